@@ -1,0 +1,115 @@
+"""Extrapolating retention and daily users."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from touchmark.defaults import FORECAST_START, SEASON
+from touchmark.functions.dates import day
+from touchmark.functions.measures import sum_if, sum_or_zero
+from touchmark.functions.traffic import ACTIVITY_TYPES, USER, has_type, has_values, is_clean, is_user_action
+from touchmark.operators.filters import between_midnights, in_window
+from touchmark.params import DateWindow, parse_date
+from touchmark.session import checkpoint
+from touchmark.sources.tables import Source, read_conversions
+
+WEEK = 7
+
+# The forecast looks back this many days, and halves the weight of a day with every half-life of its age.
+HISTORY_DAYS = 4 * WEEK
+HALF_LIFE_DAYS = 7
+
+# The part of the recent growth rate that is expected to continue.
+TREND_DAMPING = 0.5
+
+
+def retention_curve_fit(
+    spark: SparkSession, source: Source, window: DateWindow = SEASON, last_age: int = 30, min_points: int = 5
+) -> DataFrame:
+    """Fit ``rate = day1_rate * day ** b`` to the retention of each app's and publisher's installs in a window.
+
+    The fit is least squares on logarithms. ``doubling_factor``, ``2 ** b``, is the share of retention that is
+    left when the age doubles, and ``day90_rate`` is the curve's projection.
+    """
+    cohort = ["advertiser_id", "site_id", "install_publisher_id"]
+    age = F.col("install_interval_day")
+    # Every row also counts under age 0, which so yields the size of the cohort from the same scan.
+    ages = F.when(has_type("open") & age.between(1, last_age), F.array(F.lit(0), age)).otherwise(F.lit([0]))
+    log_rate, log_age = F.log(F.col("users") / F.col("cohort_users")), F.log("age")
+    level, power = F.regr_intercept(log_rate, log_age), F.regr_slope(log_rate, log_age)
+    return (
+        in_window(read_conversions(spark, source), window, "install_created")
+        .where(is_clean() & has_values(USER))
+        .withColumn("age", F.explode(ages))
+        .groupBy(*cohort, "age")
+        .agg(F.count_distinct(USER).alias("users"))
+        .withColumn("cohort_users", F.max("users").over(Window.partitionBy(*cohort)))
+        .where(F.col("age") > 0)
+        .groupBy(*cohort, "cohort_users")
+        .agg(
+            F.count("*").alias("points"),
+            F.exp(level).alias("day1_rate"),
+            F.pow(2, power).alias("doubling_factor"),
+            (F.exp(level) * F.pow(90, power)).alias("day90_rate"),
+        )
+        .where(F.col("points") >= min_points)
+    )
+
+
+def _forecast_total(totals: np.ndarray) -> np.ndarray:
+    """Continue ``HISTORY_DAYS`` daily totals for a week, as a weekday pattern times a level with damped growth."""
+    days = np.flatnonzero(totals) - HISTORY_DAYS
+    if len(days) == 0:
+        return np.zeros(WEEK)
+    log_totals, weights = np.log(totals[totals > 0]), 0.5 ** (-days / HALF_LIFE_DAYS)
+    if len(days) < 2 * WEEK:
+        return np.full(WEEK, np.exp(np.average(log_totals, weights=weights)))
+    # Growth counts from the middle of the last week, so damping it leaves that week's level in place.
+    def design(days: np.ndarray, damping: float) -> np.ndarray:
+        return np.column_stack([np.ones(len(days)), damping * (days + 4), np.eye(WEEK)[days % WEEK][:, 1:]])
+
+    root = np.sqrt(weights)
+    fit = np.linalg.lstsq(design(days, 1) * root[:, None], log_totals * root)[0]
+    return np.exp(design(np.arange(WEEK), TREND_DAMPING) @ fit)
+
+
+def dau_forecast(spark: SparkSession, source: Source, start: date | str = FORECAST_START) -> DataFrame:
+    """Forecast each app's daily users for the week from ``start``, beside the real number where that is known.
+
+    One app's counts are too noisy to show a weekly pattern or a trend, so these are fitted to the total of all
+    apps, and each app gets its recent share of that total. Only rows from before ``start`` shape the forecast.
+    """
+    start = parse_date(start)
+    offset = F.col("offset")
+    daily = checkpoint(
+        between_midnights(read_conversions(spark, source), "log_created", None, start + timedelta(WEEK))
+        .where(is_user_action() & has_type(*ACTIVITY_TYPES) & has_values("site_id"))
+        .groupBy("site_id", F.datediff(day("log_created"), F.lit(start)).alias("offset"))
+        .agg(F.count_distinct(USER).alias("users"))
+    )
+    is_history = offset.between(-HISTORY_DAYS, -1)
+    history = np.arange(-HISTORY_DAYS, 0)
+    by_day = dict(daily.where(is_history).groupBy("offset").sum("users").collect())
+    totals = np.array([by_day.get(day_no, 0) for day_no in history], dtype=float)
+    weighted_total = totals @ 0.5 ** (-history / HALF_LIFE_DAYS)
+    per_weighted_user = _forecast_total(totals) / (weighted_total or 1)
+
+    weighted_users = sum_or_zero(F.when(is_history, F.col("users") * F.pow(0.5, -offset / HALF_LIFE_DAYS)))
+    week = (
+        F.struct(
+            F.lit(start + timedelta(day_no)).alias("date"),
+            sum_if(offset == day_no, "users").alias("actual_users"),
+            (weighted_users * float(factor)).alias("forecast_users"),
+        )
+        for day_no, factor in enumerate(per_weighted_user)
+    )
+    return (
+        daily.groupBy("site_id")
+        .agg(F.min(offset).alias("first_offset"), F.array(*week).alias("week"))
+        .where(F.col("first_offset") < 0)
+        .select("site_id", F.inline("week"))
+    )
