@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import ceil
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchmark.functions.dates import duration, elapsed_seconds, time_slot
+from touchmark.functions.dates import day, duration, elapsed_seconds, time_slot
 from touchmark.functions.measures import or_default, ratio, sum_if, sums
 from touchmark.functions.traffic import (
     ACTIVITY_TYPES,
@@ -93,6 +94,15 @@ def event_purchase_chances(spark: SparkSession, source: Source, max_moves: int =
     return join_groups(visits, chances.toDF("advertiser_id", "state", "pay_chance"), ["advertiser_id", "state"])
 
 
+def _near_a_start(actions: DataFrame, hours: int) -> DataFrame:
+    """Leave out the days on which a user is too far from any re-engagement of theirs to count for one."""
+    reach = ceil(hours / 24)
+    dated = actions.withColumn("day_no", F.unix_date(day("log_created")))
+    start_days = dated.where(starts_reengagement()).select(USER, "day_no").distinct()
+    days_around = F.explode(F.sequence(F.col("day_no") - reach, F.col("day_no") + reach))
+    return dated.join(start_days.withColumn("day_no", days_around), [USER, "day_no"], "left_semi")
+
+
 def _actions_and_readings(actions: DataFrame, keys: list[str], hours: int) -> DataFrame:
     """A timeline of users' actions, plus three empty rows per start at which their running totals are read.
 
@@ -122,6 +132,7 @@ def reengagement_before_after(spark: SparkSession, source: Source, hours: int =
     """
     keys = ["advertiser_id", "reengagement_publisher_id"]
     engagement = read_conversions(spark, source).where(is_user_action() & has_type(*ENGAGEMENT_TYPES))
+    engagement = _near_a_start(engagement, hours)
     actions = without_copies(engagement, USER, "log_created", "revenues_usd", "is_reengagement", *keys)
     # A reading sorts before the actions of its instant, and so sums what happened strictly earlier.
     order = ["time", F.asc_nulls_last("side")]

@@ -61,15 +61,16 @@ def is_ill_typed(text: Column, field_type: FieldType) -> Column:
 
 
 def split_csv_record(record: Column) -> Column:
-    """The fields of a CSV record as an array of unquoted texts.
+    """The fields of a CSV record, still quoted. A comma between double quotes does not separate.
 
-    Commas separate, double quotes enclose, inner quotes are doubled and backslashes are ordinary. Unlike
-    ``from_csv``, this tells an empty field from a missing one and keeps any surplus fields.
+    Unlike ``from_csv``, this tells an empty field from a missing one and keeps any surplus fields.
     """
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD))
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
 
-    def unquote(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        is_quoted = field.startswith('"') & field.endswith('"')
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD)), unquote)
+def unquote_csv_field(field: Column) -> Column:
+    """The text of a field: enclosing quotes go, doubled inner quotes become one, and backslashes are ordinary."""
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -11,12 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchmark.defaults import SEASON_PARAMS
-from touchmark.functions.text import FieldType, split_csv_record
+from touchmark.functions.text import FieldType, split_csv_record, unquote_csv_field
 from touchmark.params import ReportParams
 from touchmark.plans import find_report
 from touchmark.session import output_folder
 from touchmark.sources.catalog import publish_table
-from touchmark.sources.csv import Field, Layout, bad_fields, export_csv, layout_of, read_csv, resolve_layout, to_typed
+from touchmark.sources.csv import (
+    Field,
+    Layout,
+    export_csv,
+    field_faults,
+    layout_of,
+    read_csv,
+    resolve_layout,
+    split_records,
+    to_typed,
+)
 from touchmark.sources.store import write_extract
 from touchmark.sources.tables import Source, open_tables
 
@@ -41,21 +51,21 @@ def _is_header() -> Column:
     return F.col("has_header") & (F.col("record_no") == 1)
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    return records.withColumn("fields", split_csv_record(F.col("record_text")))
-
-
-def _faults(records: DataFrame, layout: Sequence[Field]) -> DataFrame:
-    """One row per bad field, numbered from 0 within its record by ``fault_no``."""
-    faults = _with_fields(records).select(*records.columns, F.posexplode(bad_fields(layout)).alias("fault_no", "fault"))
-    return faults.select(*records.columns, "fault_no", "fault.*")
+def _faults(records: DataFrame, layout: Sequence[Field], first_only: bool = False) -> DataFrame:
+    """One row for every bad field, or for each record's first one."""
+    faults = [F.coalesce(*field_faults(layout))] if first_only else field_faults(layout)
+    return (
+        split_records(records, "record_text", layout)
+        .select(*records.columns, F.inline(F.array(*faults)))
+        .where(F.col("field_no").isNotNull())
+    )
 
 
 def _usual_header(records: DataFrame) -> list[str]:
     """The header that most files have. It names the columns for all of them, since fields bind by position."""
-    headers = records.where(_is_header()).groupBy("record_text").count()
-    usual = _with_fields(headers.orderBy(F.desc("count"), "record_text").limit(1)).collect()
-    return usual[0]["fields"] if usual else []
+    usual = F.mode("record_text", deterministic=True)
+    [titles] = records.where(_is_header()).agg(F.transform(split_csv_record(usual), unquote_csv_field)).first()
+    return titles or []
 
 
 def load_files(records: DataFrame, layout: Sequence[Field], output: str) -> DataFrame:
@@ -67,7 +77,7 @@ def load_files(records: DataFrame, layout: Sequence[Field], output: str) -> Data
     first_fault = F.min(F.struct("record_no", "field_no", "column", "expected", "raw_value"))
     refusals = _faults(data, layout).groupBy("file_name").agg(first_fault.alias("first"), F.count("*").alias("faults"))
     refused = write_extract(refusals.select("file_name", "first.*", "faults"), f"{output}/refused_files").read()
-    accepted = _with_fields(data.join(refused, "file_name", "left_anti"))
+    accepted = split_records(data.join(refused, "file_name", "left_anti"), "record_text", layout)
     return write_extract(to_typed(accepted, layout, keep=["file_name"]), f"{output}/extract").read()
 
 
@@ -101,7 +111,7 @@ def conform_types(
     """
     layout = resolve_layout(declared)
     records = open_tables(spark, source)["export_records"].where(~_is_header())
-    bad_records = _faults(records, layout).where(F.col("fault_no") == 0).select(*records.columns)
+    bad_records = _faults(records, layout, first_only=True).select(*records.columns)
     quarantine = write_extract(bad_records, f"{output_folder(spark, output, 'csv_check')}/quarantine")
     faults = _faults(quarantine.read(), layout)
     place = ["file_name", "record_no", "field_no"]

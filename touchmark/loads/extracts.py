@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchmark.functions.credit import ORGANIC, effective_publisher
-from touchmark.functions.dates import day
+from touchmark.functions.dates import day, month_label
 from touchmark.functions.traffic import USER, has_values, is_approved, is_clean, is_reengagement_activity
 from touchmark.operators.filters import for_advertiser, in_window, without_copies
 from touchmark.operators.lookups import (
@@ -56,8 +56,10 @@ def conversion_log_load(spark: SparkSession, source: Source, output: str | None
     rows = scan_table(spark, source, "log_conversions").withColumns({LOG_DATE: day("log_created"), "outcome": outcome})
     output = output_folder(spark, output, "conversion_log")
     is_loaded = F.col("outcome") == LOADED
-    append_new(StoredTable(spark, f"{output}/conversions", LOG_DATE), rows.where(is_loaded).drop("outcome"), ["log_id"])
-    append_new(StoredTable(spark, f"{output}/quarantine"), rows.where(~is_loaded), ["log_id"])
+    usable = rows.where(is_loaded).drop("outcome")
+    unusable = rows.where(~is_loaded).withColumn("received_month", month_label("log_received"))
+    append_new(StoredTable(spark, f"{output}/conversions", LOG_DATE), usable, ["log_id"])
+    append_new(StoredTable(spark, f"{output}/quarantine", "received_month"), unusable, ["log_id"])
     return rows.groupBy(LOG_DATE, "outcome").agg(
         F.count_distinct("log_id").alias("stored_rows"),
         (F.count("*") - F.count_distinct("log_id")).alias("dropped_copies"),

@@ -15,7 +15,7 @@ from touchmark.defaults import BATCH_CUTOFFS
 from touchmark.functions.dates import day, week_label
 from touchmark.functions.measures import sums_or_zero
 from touchmark.functions.traffic import ACTIVITY_TYPES, USER, has_type, has_values, is_clean, is_payment, is_user_action
-from touchmark.operators.filters import split_by_time, without_copies
+from touchmark.operators.filters import time_batches, without_copies
 from touchmark.operators.merges import add_user_totals, upsert
 from touchmark.session import output_folder
 from touchmark.sources.schemas import deliver
@@ -106,8 +106,8 @@ class UserProfileTable:
 def _apply_in_batches(
     table: DailyUsersTable | UserProfileTable, conversions: DataFrame, cutoffs: Sequence[date | str]
 ) -> DataFrame:
-    for batch, rows in enumerate(split_by_time(conversions, "log_received", cutoffs), start=1):
-        table.apply(rows, batch)
+    for batch, is_in_batch in enumerate(time_batches("log_received", cutoffs), start=1):
+        table.apply(conversions.where(is_in_batch), batch)
     return table.read()
 
 

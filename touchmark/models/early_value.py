@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchmark.defaults import HOLDOUT_START, SEASON
 from touchmark.functions.dates import HOUR_SECONDS, day, duration, elapsed_seconds, midnight
-from touchmark.functions.measures import sum_if, sums
+from touchmark.functions.measures import sum_if
 from touchmark.functions.traffic import USER, has_type, is_payment, is_user_action
 from touchmark.models.fitting import log_scale, predict_with_glm
 from touchmark.operators.aggregates import first_installs
@@ -35,15 +35,15 @@ def _early_features(hours: int) -> dict[str, Column]:
     counted = {
         "opens": has_type("open"),
         "events": has_type("event"),
-        "payments": F.col("paid"),
+        "payments": is_payment(),
         "recent_actions": ~_within(hours // 2),
         **{event: F.col("event_type") == event for event in _TELLING_EVENTS},
     }
     age = F.greatest(elapsed_seconds("installed_at", "log_created"), F.lit(0)) / (hours * HOUR_SECONDS)
     return {
         **{name: log_scale(F.count_if(early & condition)) for name, condition in counted.items()},
-        "has_paid": F.max(early & F.col("paid")),
-        "spent": log_scale(sum_if(early, "revenues")),
+        "has_paid": F.max(early & is_payment()),
+        "spent": log_scale(sum_if(early, "revenues_usd")),
         "last_age": F.max(F.when(early, age)),
         "is_organic": F.max(F.col("install_publisher_id") == 0),
     }
@@ -62,17 +62,14 @@ def _predict(
     held_out = F.col("installed_at") >= midnight(parse_date(holdout_start))
     actions = conversions.where(is_user_action())
     installs = first_installs(actions, "install_publisher_id").where(day("installed_at") <= parse_date(last_install))
-    instants = actions.groupBy(USER, "log_created", "log_type", "event_type").agg(
-        F.max(is_payment()).alias("paid"), *sums(revenues="revenues_usd")
-    )
     features, later = _early_features(hours), ~_within(hours)
     users = checkpoint(
-        salted_join(instants, installs, USER)
+        salted_join(actions.select(USER, "log_created", "log_type", "event_type", "revenues_usd"), installs, USER)
         .where(_within(FIRST_MONTH_HOURS))
         .groupBy(USER, held_out.alias("held_out"))
         .agg(
-            (F.count_if(later & F.col("paid")) > 0).alias("pays_later"),
-            sum_if(later, "revenues").alias("later_revenues"),
+            (F.count_if(later & is_payment()) > 0).alias("pays_later"),
+            sum_if(later, "revenues_usd").alias("later_revenues"),
             *(feature.alias(name) for name, feature in features.items()),
         )
     )

@@ -30,28 +30,41 @@ def _user_weeks(activity: DataFrame, weeks_before: int, weeks_after: int) -> Dat
     That takes activity, but no re-engagement, in the weeks before. A user who is won back only in a later week of
     the outcome is neither treated nor a clean control, and is left out for this week.
     """
-    first_start = F.min(F.when(starts_reengagement(), F.struct("log_created", "reengagement_publisher_id", "costs")))
-    lag, started = F.col("lag"), F.col("start").isNotNull()
+    won_by, won_at, price = (
+        F.when(starts_reengagement(), F.col(name)) for name in ("reengagement_publisher_id", "log_created", "costs")
+    )
+    first_win = F.min(F.when(has_values("won_at"), F.struct("won_at", "won_by", "costs")))
+    weekly = (
+        activity.groupBy("advertiser_id", USER, week_label("log_created").alias("active_week"), won_by.alias("won_by"))
+        .agg(
+            F.count("*").alias("actions"),
+            F.sum("revenues_usd").cast("double").alias("revenues"),
+            F.min(won_at).alias("won_at"),
+            F.sum(price).cast("double").alias("costs"),
+        )
+        # With each user's weeks gathered once, neither of the next two aggregates shuffles.
+        .repartition("advertiser_id", USER)
+        .groupBy("advertiser_id", USER, "active_week")
+        .agg(*sums("actions", "revenues"), first_win.alias("win"))
+    )
+    lag, won = F.col("lag"), has_values("win")
     before, during, after = lag > 0, lag == 0, lag <= 0
     return (
-        activity.groupBy("advertiser_id", USER, week_label("log_created").alias("active_week"))
-        .agg(F.count("*").alias("actions"), *sums(revenues="revenues_usd"), first_start.alias("start"))
-        # Gathering each user's weeks first keeps the copies made next out of any shuffle.
-        .repartition("advertiser_id", USER)
-        .withColumn("lag", F.explode(F.sequence(F.lit(1 - weeks_after), F.lit(weeks_before))))
+        weekly.withColumn("lag", F.explode(F.sequence(F.lit(1 - weeks_after), F.lit(weeks_before))))
         .groupBy("advertiser_id", USER, F.date_add("active_week", 7 * lag).alias("week"))
         .agg(
             F.min(F.when(before, lag)).alias("idle_weeks"),
             F.floor(F.log2(F.sum(F.when(before, F.col("actions"))))).alias("activity_level"),
-            (sum_if(before, "revenues") > 0).alias("has_paid"),
-            F.max(before & started).alias("won_before"),
-            F.max(after & started).alias("won_since"),
-            F.min(F.when(during, F.col("start"))).alias("start"),
+            (F.count_if(before & (F.col("revenues") > 0)) > 0).alias("has_paid"),
+            F.max(before & won).alias("won_before"),
+            F.max(during & won).alias("treated"),
+            F.max(after & won).alias("won_since"),
+            F.max(F.when(during, F.col("win.won_by"))).alias("reengagement_publisher_id"),
+            F.max(F.when(during, F.col("win.costs"))).alias("costs"),
             F.max(during).alias("came_back"),
-            sum_if(after, "revenues").cast("double").alias("outcome"),
+            sum_if(after, "revenues").alias("outcome"),
         )
-        .where(has_values("idle_weeks") & ~F.col("won_before") & (started | ~F.col("won_since")))
-        .select(*_STRATUM, started.alias("treated"), "start.*", "came_back", "outcome")
+        .where(has_values("idle_weeks") & ~F.col("won_before") & (F.col("treated") | ~F.col("won_since")))
     )
 
 

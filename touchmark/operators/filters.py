@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,16 +65,17 @@ def in_cohort_scope(rows: DataFrame, params: ReportParams, closed: bool = False)
     return until_horizon(in_scope(rows, params, "install_created"), params, closed)
 
 
-def split_by_time(rows: DataFrame, time: str, cutoffs: Sequence[date | str]) -> list[DataFrame]:
-    """Cut rows into consecutive batches, a new one starting on each cutoff day.
+def time_batches(time: str, cutoffs: Sequence[date | str]) -> list[Column]:
+    """Conditions that cut rows into consecutive batches, a new one starting on each cutoff day.
 
-    Every row is in exactly one batch; rows without a time are in the first.
+    Every row meets exactly one of them; rows without a time are in the first batch.
     """
-    starts = sorted({parse_date(cutoff) for cutoff in cutoffs})
+    starts = [midnight(day) for day in sorted(set(map(parse_date, cutoffs)))]
     if not starts:
-        return [rows]
-    first = rows.where(F.col(time).isNull() | (F.col(time) < midnight(starts[0])))
-    return [first, *(between_midnights(rows, time, *span) for span in zip(starts, [*starts[1:], None]))]
+        return [F.lit(True)]
+    at = F.col(time)
+    inner = [(at >= start) & (at < stop) for start, stop in pairwise(starts)]
+    return [at.isNull() | (at < starts[0]), *inner, at >= starts[-1]]
 
 
 def without_copies(conversions: DataFrame, *columns: Column | str) -> DataFrame:

@@ -8,6 +8,7 @@ the partitions that a batch changes are written.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +22,40 @@ from touchmark.sources.store import StoredTable
 
 Step = Callable[[DataFrame], DataFrame]
 
+# The most keys of one batch that are broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def has_batch(table: StoredTable, batch: int) -> bool:
     """Whether the table already holds this batch. Batches must come with rising numbers."""
     return table.notes.get("batch", -1) >= batch
 
 
+def stored_near(table: StoredTable, rows: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """A superset of the stored rows that share their partition and ``key`` with one of ``rows``.
+
+    A batch has most of its rows in the newest partition, and a few late ones in each of many older partitions.
+    The keys for the partitions with the fewest rows are broadcast, as far as ``max_keys`` allows, so that those
+    partitions are filtered where they are read instead of being shuffled whole.
+    """
+    sizes = table.partitions_of(rows)
+    by_size = sorted(sizes, key=sizes.get)
+    sparse = [name for name, keys in zip(by_size, accumulate(map(sizes.get, by_size))) if keys <= max_keys]
+    wanted = F.broadcast(rows.where(table.partition_name().isin(sparse)).select(key))
+    narrowed = table.read(sparse).join(wanted, key, "left_semi")
+    dense = by_size[len(sparse) :]
+    return narrowed.unionByName(table.read(dense)) if dense else narrowed
+
+
 def append_new(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append, once each, the rows whose ``keys`` are not stored yet.
+    """Append, once each, the rows whose ``keys`` are not stored yet. The first key is never null.
 
     Rows with equal keys must be exact copies. They then share a partition, so only the batch's own partitions
     are searched, and a copy is recognised however long after its original it comes.
     """
     new = rows.distinct()
     if table.version is not None:
-        new = join_groups(new, table.read(table.partitions_of(rows)).select(*keys), keys, "left_anti")
+        new = join_groups(new, stored_near(table, rows, keys[0]).select(*keys), keys, "left_anti")
     table.append(new)
 
 
@@ -76,8 +96,7 @@ def add_user_totals(
     standing = F.when(~has_values(USER), 0).when(F.col("paid"), 2).otherwise(1)
     arrivals = rows.select(*keys, USER, *measures, standing.alias("standing"), F.lit(0).alias("counted"))
     if sightings.version is not None:
-        known = sightings.read(sightings.partitions_of(rows)).withColumnRenamed("standing", "counted")
-        known = known.join(rows.select(USER).distinct(), USER, "left_semi")
+        known = stored_near(sightings, rows, USER).withColumnRenamed("standing", "counted")
         arrivals = arrivals.unionByName(known, allowMissingColumns=True)
     users = checkpoint(
         arrivals.groupBy(*keys, USER)
@@ -112,9 +131,10 @@ def upsert(
     if table.version is None:
         table.replace(widen_decimals(combine(arrivals)), batch=batch)
         return
+    arrivals = checkpoint(combine(arrivals))
     searched = table.read() if within is None else table.read().where(within)
-    before = checkpoint(searched.join(arrivals.select(key).distinct(), key, "left_semi"))
-    after = widen_decimals(combine(arrivals.unionByName(before.drop(table.partition_by))))
+    before = checkpoint(searched.join(arrivals, key, "left_semi"))
+    after = widen_decimals(combine(arrivals.unionByName(before).drop(table.partition_by)))
     # A row that comes out as it went in cancels, and does not cause its partition to be rewritten.
     changes = checkpoint(
         after.withColumn("change", F.lit(1))

@@ -25,8 +25,8 @@ def salted_join(
 ) -> DataFrame:
     """The same result as ``rows.join(per_key, key, how)``, where ``per_key`` has few rows for any key.
 
-    Only the hot keys' rows of ``per_key`` are replicated. The salt is a hash of the row, so a retried task sends
-    each row where it went before; identical rows share a salt and should be counted together beforehand.
+    Only the hot keys' rows of ``per_key`` are replicated. A row's salt is the partition it comes from: that
+    spreads even identical rows, and unlike a random number it is the same when a lost task is run again.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
@@ -39,8 +39,7 @@ def salted_join(
     )
     salts = or_default("salts", 1)
     # Null keys match nothing, so their rows may go anywhere.
-    row_hash = F.xxhash64(*rows.columns)
-    salt = F.when(F.col(key).isNull(), row_hash).otherwise(F.pmod(row_hash, salts))
+    salt = F.when(F.col(key).isNull(), F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
     spread = rows.join(hot_keys, key, "left").withColumn("salt", salt).drop("salts")
     replicated = per_key.join(hot_keys, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(replicated.drop("salts"), [key, "salt"], how).drop("salt")

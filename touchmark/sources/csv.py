@@ -3,8 +3,6 @@
 The dialect: UTF-8, commas separate, double quotes enclose, inner quotes are doubled, backslashes are ordinary and
 null is an empty field. On loading, an empty field is null except in a text column, where it is the empty text,
 and a field that a short record lacks is null.
-
-The loading functions work on *records*: rows with an array of texts in the column ``fields``.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchmark.functions.measures import or_default
-from touchmark.functions.text import FieldType, can_reject, is_ill_typed, parse_text, split_csv_record
+from touchmark.functions.text import FieldType, can_reject, is_ill_typed, parse_text, split_csv_record, unquote_csv_field
 from touchmark.sources.store import FileFormat, StoredTable
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -75,44 +73,54 @@ def resolve_layout(declared: Layout, header: Sequence[str | None] = ()) -> list[
     return list(fields.values())
 
 
-def bad_fields(layout: Sequence[Field]) -> Column:
-    """An array of a record's faults, each with ``field_no``, ``column``, ``expected`` and ``raw_value``.
+def _text(position: int) -> str:
+    return f"text_{position}"
+
+
+def split_records(records: DataFrame, record: str, layout: Sequence[Field]) -> DataFrame:
+    """Split the column ``record`` into the texts that :func:`field_faults` and :func:`to_typed` work on.
 
-    Of any fields beyond the layout, only the first is listed.
+    There is one per position of the layout and one for the first surplus field; null where a record has none.
     """
+    texts = {_text(index + 1): unquote_csv_field(F.get("fields", index)) for index in range(len(layout) + 1)}
+    return records.withColumn("fields", split_csv_record(F.col(record))).withColumns(texts).drop("fields")
+
+
+def field_faults(layout: Sequence[Field]) -> list[Column]:
+    """For each position that can be bad: null, or its ``field_no``, ``column``, ``expected`` and ``raw_value``."""
 
-    def fault(index: int, column: str | None, expected: str) -> Column:
+    def fault(position: int, column: str | None, expected: str) -> Column:
         return F.struct(
-            F.lit(index + 1).cast("bigint").alias("field_no"),
+            F.lit(position).cast("bigint").alias("field_no"),
             F.lit(column).cast("string").alias("column"),
             F.lit(expected).alias("expected"),
-            F.get("fields", index).alias("raw_value"),
+            F.col(_text(position)).alias("raw_value"),
         )
 
     ill_typed = [
-        F.when(is_ill_typed(F.get("fields", index), field.type), fault(index, field.name, field.type.value))
-        for index, field in enumerate(layout)
+        F.when(is_ill_typed(F.col(_text(position)), field.type), fault(position, field.name, field.type.value))
+        for position, field in enumerate(layout, start=1)
         if can_reject(field.type)
     ]
-    surplus = F.when(F.size("fields") > len(layout), fault(len(layout), None, NO_FIELD))
-    return F.array_compact(F.array(*ill_typed, surplus))
+    surplus = len(layout) + 1
+    return [*ill_typed, F.when(F.col(_text(surplus)).isNotNull(), fault(surplus, None, NO_FIELD))]
 
 
 def to_typed(records: DataFrame, layout: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
-    """Turn records into typed columns, after those in ``keep``. A bad field fails the job and names its column."""
+    """Turn split records into typed columns, after those in ``keep``. A bad field fails the job, naming its column."""
 
-    def typed(index: int, field: Field) -> Column:
-        text = F.get("fields", index)
+    def typed(position: int, field: Field) -> Column:
+        text = F.col(_text(position))
         value = parse_text(text, field.type)
         if can_reject(field.type):
             complaint = F.concat(F.lit(f"column {field.name} expects {field.type.value} but got: "), text)
             value = F.coalesce(value, F.when(text != "", F.raise_error(complaint)))
-        if index == len(layout) - 1:
+        if position == len(layout):
             complaint = f"a record has more fields after column {field.name}"
-            value = F.when(F.size("fields") > len(layout), F.raise_error(complaint)).otherwise(value)
+            value = F.when(F.col(_text(position + 1)).isNotNull(), F.raise_error(complaint)).otherwise(value)
         return value.alias(field.name)
 
-    return records.select(*keep, *(typed(index, field) for index, field in enumerate(layout)))
+    return records.select(*keep, *(typed(position, field) for position, field in enumerate(layout, start=1)))
 
 
 def read_csv(
@@ -130,15 +138,16 @@ def read_csv(
     options = {**_DIALECT, "multiLine": multi_line}
     titles = spark.read.options(**options).csv(paths).first() if header else None
     layout = resolve_layout(declared, titles or ())
-    texts = [f"text_{index}" for index in range(len(layout))]
+    parsed = {_text(position): f"parsed_{position}" for position in range(1, len(layout) + 1)}
     rows = (
         spark.read.options(**options, header=header, columnNameOfCorruptRecord="misshapen")
-        .schema(", ".join(f"{name} string" for name in [*texts, "misshapen"]))
+        .schema(", ".join(f"{name} string" for name in [*parsed.values(), "misshapen"]))
         .csv(paths)
     )
     # Spark's reader cannot tell empty fields from missing ones, but it hands over records of the wrong length whole.
-    fields = F.coalesce(split_csv_record(F.col("misshapen")), F.array(*(or_default(name, "") for name in texts)))
-    return to_typed(rows.select(fields.alias("fields")), layout)
+    is_regular = F.col("misshapen").isNull()
+    texts = {text: F.when(is_regular, or_default(name, "")).otherwise(F.col(text)) for text, name in parsed.items()}
+    return to_typed(split_records(rows, "misshapen", layout).withColumns(texts), layout)
 
 
 def export_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> StoredTable:

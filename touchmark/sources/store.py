@@ -19,7 +19,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -102,10 +102,13 @@ class StoredTable:
         written = [folder for write in self._folder.names() for folder in self._folders_in(write)]
         return [f"{self.path}/{folder}" for folder in sorted(set(written) - set(self._folders))]
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong in. One value per folder is collected, never the rows."""
-        values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
-        return {_NULL_PARTITION if value is None else value for (value,) in values.collect()}
+    def partition_name(self) -> Column:
+        """The partition that a row belongs in, as the other methods name it."""
+        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` belong in each partition. One count per folder is collected, never the rows."""
+        return dict(rows.groupBy(self.partition_by).count().select(self.partition_name(), "count").collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows. If ``partitions`` are named, no other folder is even listed."""

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from touchmark.functions.credit import is_assist
 from touchmark.functions.dates import day, duration, week_label
 from touchmark.functions.traffic import has_values, is_attributable
-from touchmark.operators.merges import append_new, has_batch
+from touchmark.operators.merges import append_new, has_batch, stored_near
 from touchmark.session import checkpoint
-from touchmark.sources.schemas import LOG_DATE
+from touchmark.sources.schemas import LOG_DATE, SCHEMAS
 from touchmark.sources.tables import Source, Tables
 from touchmark.streaming.table import StreamTable
 
@@ -26,6 +26,8 @@ MAIN = "main"
 class ConversionIngest(StreamTable):
     """Every conversion exactly once: timely ones in ``main``, by day, and late or timeless ones in ``side``."""
 
+    logs = {"log_conversions": SCHEMAS["log_conversions"].names}
+
     def select(self, logs: Tables) -> DataFrame:
         is_late = F.col("log_received") > F.col("log_created") + duration(hours=LATE_AFTER_HOURS)
         route = F.when(~has_values("log_created"), "no_time").when(is_late, "late").otherwise(MAIN)
@@ -35,7 +37,7 @@ class ConversionIngest(StreamTable):
         main = rows.where(F.col("route") == MAIN).withColumn(LOG_DATE, day("log_created"))
         side = rows.where(F.col("route") != MAIN).withColumn("week", week_label("log_received"))
         append_new(self.stored(MAIN, LOG_DATE), main, ["log_id"])
-        append_new(self.stored("side"), side, ["log_id"])
+        append_new(self.stored("side"), checkpoint(side), ["log_id"])
 
     def read(self) -> DataFrame:
         columns = ["log_id", "advertiser_id", "log_created", "log_received", "route"]
@@ -46,11 +48,14 @@ class ConversionIngest(StreamTable):
 class AssistedInstalls(StreamTable):
     """Each publisher that touched an install, with its assist flag, as soon as link and conversion have both come.
 
-    Both sides wait in the table ``arrivals``, by the week of the conversion's time. A batch is matched against
-    only its own conversion ids in the weeks within reach of its times, so either side may come first.
+    Both sides wait in the table ``arrivals``, by the week of the conversion's time. After each batch the weeks
+    within reach of its times are matched again, so either side may come first.
     """
 
-    logs = ("log_attributions", "log_conversions")
+    logs = {
+        "log_attributions": SCHEMAS["log_attributions"].names,
+        "log_conversions": ("log_id", "advertiser_id", "log_created", "log_status", "debug_mode", "is_reengagement"),
+    }
 
     def select(self, logs: Tables) -> DataFrame:
         links = logs["log_attributions"].where(F.col("conversion_type") == "install").select(
@@ -79,11 +84,11 @@ class AssistedInstalls(StreamTable):
             arrivals.append(rows, batch=batch)
 
         earliest, latest = (F.col("time") + duration(hours=sign * MATCH_WITHIN_HOURS) for sign in (-1, 1))
-        in_reach = rows.select(F.explode(F.array(week_label(earliest), week_label(latest))).alias("week"))
-        nearby = arrivals.read(arrivals.partitions_of(in_reach))
+        weeks_in_reach = F.explode(F.array_distinct(F.array(week_label(earliest), week_label(latest))))
+        nearby = stored_near(arrivals, rows.withColumn("week", weeks_in_reach), "conversion_id")
         on = ["conversion_id", "advertiser_id"]
-        links = nearby.where("is_link").distinct().join(rows.select(*on).distinct(), on, "left_semi")
-        conversions = nearby.where(~F.col("is_link")).select(*on, F.col("time").alias("log_created")).distinct()
+        links = nearby.where("is_link").distinct()
+        conversions = nearby.where(~F.col("is_link")).groupBy(*on).agg(F.max("time").alias("log_created"))
         match = ["conversion_id", "publisher_id", "attributed_publisher_id"]
         matches = (
             links.join(conversions, on)

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchmark.defaults import BATCH_CUTOFFS
-from touchmark.operators.filters import split_by_time
+from touchmark.operators.filters import time_batches
 from touchmark.session import output_folder
 from touchmark.sources.files import Folder
 from touchmark.sources.schemas import SCHEMAS
@@ -25,15 +26,22 @@ ARRIVAL_TIMES = {
     "log_attributions": "conversion_created",
 }
 
+# What most streams read of a touch and of a conversion, besides their own keys and measures.
+TOUCH_BASICS = ("advertiser_id", "log_created", "log_type", "debug_mode", "test_profile_id")
+CONVERSION_BASICS = (*TOUCH_BASICS, "log_status", "revenues_usd")
+
 
 class StreamTable(ABC):
     """A result that follows the Parquet files landing in ``<landing>/<log>.parquet/``.
 
     The stored tables and the stream's checkpoint live together under ``output``. A new object on the same folder
     resumes there, and neither loses nor doubles a row wherever the last one stopped.
+
+    Attributes:
+        logs: The logs that the stream follows, each with the columns that its files must have.
     """
 
-    logs: ClassVar[tuple[str, ...]] = ("log_conversions",)
+    logs: ClassVar[Mapping[str, Sequence[str]]]
 
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:
         self.spark = spark
@@ -63,12 +71,14 @@ class StreamTable(ABC):
             every: An interval such as ``"5 minutes"``; without it, the stream ends once it has caught up.
             max_files: The most files of each log to take in one micro-batch; by default, all that are waiting.
         """
-        options = {} if max_files is None else {"maxFilesPerTrigger": max_files}
-        logs = {
-            log: self.spark.readStream.schema(SCHEMAS[log]).options(**options).parquet(f"{landing}/{log}.parquet")
-            for log in self.logs
-        }
-        writer = self.select(logs).writeStream.foreachBatch(self.merge)
+
+        def follow(log: str) -> DataFrame:
+            reader = self.spark.readStream.schema(SCHEMAS[log]).option("recursiveFileLookup", True)
+            if max_files is not None:
+                reader = reader.option("maxFilesPerTrigger", max_files)
+            return reader.parquet(f"{landing}/{log}.parquet").select(*self.logs[log])
+
+        writer = self.select({log: follow(log) for log in self.logs}).writeStream.foreachBatch(self.merge)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
@@ -82,12 +92,22 @@ class StreamTable(ABC):
         History lands in ``output/landing`` one period at a time, in order of arrival, so each batch touches few
         partitions. The stream stops after each period and resumes from its checkpoint; live files can follow.
         """
-        landing = f"{self.output}/landing"
-        if Folder(self.spark, self.output).names():
-            raise FileExistsError(f"{self.output} already holds a stream; a replay would count its rows twice")
-        tables = open_tables(self.spark, source)
-        for period in zip(*(split_by_time(tables[log], ARRIVAL_TIMES[log], cutoffs) for log in self.logs)):
-            for log, rows in zip(self.logs, period):
-                rows.write.mode("append").parquet(f"{landing}/{log}.parquet")
-            self.catch_up(landing)
+        folder, tables = Folder(self.spark, self.output), open_tables(self.spark, source)
+        if folder.names():
+            raise FileExistsError(f"{self.output} is not empty; a replay into it could count rows twice")
+        waiting = {}
+        for log, columns in self.logs.items():
+            periods = time_batches(ARRIVAL_TIMES[log], cutoffs)
+            period = F.coalesce(*(F.when(is_in_period, number) for number, is_in_period in enumerate(periods)))
+            history = tables[log].select(*columns, period.alias("period"))
+            history.write.partitionBy("period").parquet(f"{self.output}/waiting/{log}")
+            waiting[log] = folder.names(f"waiting/{log}")
+            folder.make_subfolder(f"landing/{log}.parquet")
+        for name in (f"period={number}" for number in range(len(cutoffs) + 1)):
+            for log in self.logs:
+                if name in waiting[log]:
+                    folder.move(f"waiting/{log}/{name}", f"landing/{log}.parquet/{name}")
+                else:
+                    tables[log].where(F.lit(False)).write.parquet(f"{self.output}/landing/{log}.parquet/{name}")
+            self.catch_up(f"{self.output}/landing")
         return self.read()

@@ -14,7 +14,7 @@ from touchmark.operators.merges import add_totals, add_user_totals
 from touchmark.operators.windows import running_sum
 from touchmark.sources.schemas import deliver
 from touchmark.sources.tables import Source, Tables, open_tables
-from touchmark.streaming.table import StreamTable
+from touchmark.streaming.table import CONVERSION_BASICS, TOUCH_BASICS, StreamTable
 
 FLOOD_CLICKS = 20
 FLOOD_WINDOW = "10 minutes"
@@ -24,6 +24,7 @@ FLOOD_SLIDE = "5 minutes"
 class DailyRevenue(StreamTable):
     """Exact users, payers and revenue per day, app and install publisher. ``dimensions`` supplies the apps' names."""
 
+    logs = {"log_conversions": (*CONVERSION_BASICS, USER, "site_id", "install_publisher_id")}
     _keys = ("date", "advertiser_id", "site_id", "install_publisher_id")
 
     def __init__(self, spark: SparkSession, dimensions: Source, output: str | None = None) -> None:
@@ -54,6 +55,9 @@ class CohortValue(StreamTable):
     cohort's later days are corrected along with its own.
     """
 
+    logs = {
+        "log_conversions": (*CONVERSION_BASICS, USER, "site_id", "install_created", "install_interval_day", "installs")
+    }
     _cohort = ("advertiser_id", "site_id", "install_date")
 
     def select(self, logs: Tables) -> DataFrame:
@@ -86,7 +90,10 @@ class CohortValue(StreamTable):
 class CampaignHours(StreamTable):
     """Clicks, installs, spend and revenue per hour and campaign, from the touch and conversion streams together."""
 
-    logs = ("log_attributables", "log_conversions")
+    logs = {
+        "log_attributables": (*TOUCH_BASICS, "campaign_id", "clicks", "costs"),
+        "log_conversions": (*CONVERSION_BASICS, "campaign_id", "installs", "costs"),
+    }
     _measures = ("clicks", "installs", "costs", "revenues")
 
     def select(self, logs: Tables) -> DataFrame:
@@ -112,7 +119,7 @@ class ClickFloods(StreamTable):
     small table ``alerts`` is what monitoring reads.
     """
 
-    logs = ("log_attributables",)
+    logs = {"log_attributables": (*TOUCH_BASICS, "site_id", "publisher_id", "clicks", "costs")}
 
     def __init__(self, spark: SparkSession, output: str | None = None, threshold: int = FLOOD_CLICKS) -> None:
         super().__init__(spark, output)

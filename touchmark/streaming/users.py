@@ -13,7 +13,7 @@ from touchmark.operators.merges import upsert
 from touchmark.operators.sessions import SESSION_GAP_MINUTES, activity_spans, merge_spans
 from touchmark.sources.schemas import deliver
 from touchmark.sources.tables import Source, Tables
-from touchmark.streaming.table import StreamTable
+from touchmark.streaming.table import CONVERSION_BASICS, StreamTable
 
 
 class UserSessions(StreamTable):
@@ -22,6 +22,8 @@ class UserSessions(StreamTable):
     Sessions are stored by the week in which they end, so a batch skips all that ended well before its first action.
     """
 
+    logs = {"log_conversions": (*CONVERSION_BASICS, USER)}
+
     def select(self, logs: Tables) -> DataFrame:
         engagement = logs["log_conversions"].where(is_user_action() & has_type(*ENGAGEMENT_TYPES))
         return engagement.select(USER, "log_created", "revenues_usd")
@@ -42,6 +44,10 @@ class UserSessions(StreamTable):
 class FirstPurchases(StreamTable):
     """Each user's earliest payment, with the publisher that had the credit for the user at the time."""
 
+    logs = {
+        "log_conversions": (*CONVERSION_BASICS, USER, "log_id", "install_publisher_id", "reengagement_publisher_id")
+    }
+
     def select(self, logs: Tables) -> DataFrame:
         payments = logs["log_conversions"].where(is_user_action() & is_payment())
         publisher = effective_publisher().alias("publisher_id")
