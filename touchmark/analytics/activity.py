@@ -22,7 +22,7 @@ from touchmark.functions.traffic import (
     is_clean,
     is_user_action,
 )
-from touchmark.operators.aggregates import count_users, first_installs, per_user
+from touchmark.operators.aggregates import count_users, first_installs, per_user, union_facts
 from touchmark.operators.filters import without_copies
 from touchmark.operators.sessions import SESSION_GAP_MINUTES, activity_spans, merge_spans
 from touchmark.operators.windows import running_sum
@@ -158,19 +158,27 @@ def retention_rates(spark: SparkSession, source: Source, ages: Sequence[int] = (
 
 
 def daily_session_stats(spark: SparkSession, source: Source, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """The number, length and revenue of the sessions that start in each app on each day."""
+    """The number, length and revenue of the sessions that start in each app on each day. Copies count once.
+
+    Copies cannot move a session's bounds, and two different ids are enough to show that it has several actions.
+    So only the few rows that carry money are shuffled by id to drop their copies.
+    """
     user = [*_APP, USER]
     engagement = read_conversions(spark, source).where(is_user_action() & has_type(*ENGAGEMENT_TYPES))
+    amounts = without_copies(engagement.where(F.col("revenues_usd") != 0), *user, "log_created", "revenues_usd")
+    least_actions = F.when(F.min("log_id") == F.max("log_id"), 1).otherwise(2)
+    spans = union_facts(
+        activity_spans(engagement, user, gap_minutes, least_actions=least_actions),
+        activity_spans(amounts, user, gap_minutes, revenues=F.sum("revenues_usd")),
+    )
     return deliver(
-        without_copies(engagement, *user, "log_created", "revenues_usd")
-        .transform(activity_spans, user, gap_minutes)
-        .transform(merge_spans, user, gap_minutes)
+        merge_spans(spans, user, gap_minutes)
         .withColumn("seconds", elapsed_seconds("session_start", "session_end"))
         .groupBy(*_APP, day("session_start").alias("date"))
         .agg(
             F.count("*").alias("sessions"),
             F.count_distinct(USER).alias("users"),
-            F.count_if(F.col("actions") == 1).alias("single_action_sessions"),
+            F.count_if(F.col("least_actions") == 1).alias("single_action_sessions"),
             F.sum("seconds").alias("total_seconds"),
             F.max("seconds").alias("max_seconds"),
             *sums("revenues"),

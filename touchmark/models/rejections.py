@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchmark.defaults import HOLDOUT_START
 from touchmark.functions.dates import midnight
-from touchmark.functions.measures import or_default
+from touchmark.functions.measures import or_default, sums
 from touchmark.functions.traffic import has_type, has_values, is_production
 from touchmark.models.fitting import fit_and_store, with_prior
 from touchmark.operators.filters import without_copies
@@ -51,12 +51,15 @@ def rejected_install_scoring(
     rows = read_conversions(spark, source).where(
         is_production() & has_type("install") & has_values("log_created") & (is_judged | (status == "pending"))
     )
-    installs = checkpoint(
-        without_copies(rows, held_out.alias("held_out"), F.when(is_judged, status == "rejected").alias("rejected"), *_TRAITS)
-    )
-    training = with_prior(installs.where(~F.col("held_out")).withColumn("label", F.col("rejected").cast("double")))
+    rejected = F.when(is_judged, status == "rejected")
+    installs = checkpoint(without_copies(rows, held_out.alias("held_out"), rejected.alias("rejected"), *_TRAITS))
+
+    # Equal examples become one weighted example, so the optimiser's many passes do not grow with the installs.
+    examples = with_prior(installs.where(~F.col("held_out")).withColumn("label", F.col("rejected").cast("double")))
+    training = checkpoint(examples.groupBy(*_TRAITS, "label").agg(*sums("weight")))
+    [total_weight] = training.agg(F.sum("weight")).first()
     estimator = LogisticRegression(
-        weightCol="weight", regParam=_SHRINKAGE / training.count(), standardization=False, maxIter=100, tol=1e-4
+        weightCol="weight", regParam=_SHRINKAGE / total_weight, standardization=False, maxIter=100, tol=1e-4
     )
     model = fit_and_store(estimator, _with_features(training), output_folder(spark, output, "rejection_model"))
     score = vector_to_array(F.col("probability"))[1]

@@ -104,39 +104,53 @@ def _best_curves(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _with_proposed_spend(curves: DataFrame) -> DataFrame:
+def with_proposed_spend(curves: DataFrame, max_shift: float) -> DataFrame:
     """Split the spend on each advertiser's trusted publishers so that one more dollar yields the same on each.
 
-    At the optimum a funded publisher gets ``level * sqrt(max_lift * half_saturation) - half_saturation``. Taking
-    publishers by what their first dollar yields, the level that spends the budget exactly is the least of those
-    that would spend it on the first one, the first two, and so on.
+    For a common ``level``, that gives a publisher ``level * sqrt(max_lift * half_saturation) - half_saturation``,
+    kept within ``max_shift`` of its present spend. The total is piecewise linear in the level, with a bend where a
+    publisher leaves its lower limit or meets its upper one, so the level that spends the budget is found exactly.
     """
-    trusted, half = F.col("is_trusted"), F.col("half_saturation")
-    pool = Window.partitionBy("advertiser_id", "is_trusted")
-    best_so_far = pool.orderBy(F.desc(ratio("max_lift", half)), "publisher_id")
+    spend, half, side = F.col("daily_spend"), F.col("half_saturation"), F.col("side")
     appetite = F.sqrt(F.col("max_lift") * half)
-    level = ratio(F.sum("daily_spend").over(pool) + F.sum(half).over(best_so_far), F.sum(appetite).over(best_so_far))
-    funded = F.greatest(F.min("level").over(pool) * appetite - half, F.lit(0.0))
-    return curves.withColumn("level", level).withColumn(
-        "proposed_spend", F.when(trusted, funded).otherwise(F.col("daily_spend"))
+    pool = Window.partitionBy("advertiser_id", "is_trusted")
+    passed = pool.orderBy("bend")
+    slope = F.sum(-side * appetite).over(passed)
+    spent = slope * F.col("bend") + F.sum(side * appetite * F.col("bend")).over(passed)
+    left = F.sum(F.when(side < 0, spend * max_shift)).over(pool) - spent
+    step = F.least(ratio(left, F.greatest(slope, F.lit(0))), F.lead("bend").over(passed) - F.col("bend"))
+    wanted = F.max("level").over(pool) * appetite - half
+    limited = F.least(F.greatest(wanted, spend * (1 - max_shift)), spend * (1 + max_shift))
+    return (
+        curves.withColumn("side", F.explode(F.lit([-1, 1])))
+        .withColumn("bend", ratio(spend * (1 + side * max_shift) + half, appetite))
+        .withColumn("level", F.when(left >= 0, F.col("bend") + or_default(step, 0)))
+        .withColumn("proposed_spend", F.when(F.col("is_trusted"), limited).otherwise(spend))
+        .where(side > 0)
+        .drop("side", "bend", "level")
     )
 
 
-def spend_response_model(spark: SparkSession, source: Source, holdout_days: int = 14) -> DataFrame:
+def spend_response_model(
+    spark: SparkSession, source: Source, holdout_days: int = 14, max_shift: float = 0.5
+) -> DataFrame:
     """Fit a response curve per advertiser and publisher, and propose a daily spend that keeps each total budget.
 
-    A publisher without a clear response is not trusted: it shows no curve and keeps its spend. The last
+    No spend moves by more than the part ``max_shift``, since a curve says little far from the spend it was fitted
+    to. A publisher without a clear response is not trusted: it shows no curve and keeps its spend. The last
     ``holdout_days`` are not fitted; ``holdout_error`` is the curve's root mean squared error on them, and
     ``flat_holdout_error`` that of ignoring spend. ``extra_installs`` is the daily gain the proposal should bring.
     """
+    if not 0 <= max_shift <= 1:
+        raise ValueError(f"max_shift must be between 0 and 1, got {max_shift}")
     curves = _best_curves(_candidate_responses(_daily_series(open_tables(spark, source)), holdout_days))
     explained, days = F.col("r_squared"), F.col("days")
     is_clear = (days >= MIN_DAYS) & (explained * (days - 2) >= (1 - explained) * MIN_T_VALUE**2)
     curve = ["carryover", "half_saturation", "base_installs", "max_lift", "r_squared", "holdout_error"]
-    proposals = _with_proposed_spend(
-        curves.withColumn("is_trusted", or_default(is_clear, False)).withColumns(
-            {name: F.when(F.col("is_trusted"), F.col(name)) for name in curve}
-        )
+    proposals = (
+        curves.withColumn("is_trusted", or_default(is_clear, False))
+        .withColumns({name: F.when(F.col("is_trusted"), F.col(name)) for name in curve})
+        .transform(with_proposed_spend, max_shift)
     )
 
     def lift_at(spend: str) -> Column:

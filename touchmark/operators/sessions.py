@@ -1,23 +1,25 @@
 """Cutting activity into sessions: runs of actions with no pause longer than a gap.
 
-A span has a ``session_start``, a ``session_end``, and the ``actions`` and ``revenues`` between them.
+Besides its keys, a span has a ``session_start``, a ``session_end`` and any number of additive measures.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchmark.functions.dates import duration, time_slot
-from touchmark.functions.measures import or_default, sums, sums_or_zero
+from touchmark.functions.measures import or_default, sums
 
 SESSION_GAP_MINUTES = 30
 
 
-def activity_spans(rows: DataFrame, keys: Sequence[str], gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Fold conversions into one span per key and gap-long slot of the clock.
+def activity_spans(
+    rows: DataFrame, keys: Sequence[str], gap_minutes: int = SESSION_GAP_MINUTES, **measures: Column
+) -> DataFrame:
+    """Fold conversions into one span per key and gap-long slot of the clock, with the given aggregates.
 
     Actions within a slot cannot be more than the gap apart, so they share a session. However busy a key is, it
     is left with at most 48 spans a day at the default gap, and most of the folding happens before the shuffle.
@@ -29,8 +31,7 @@ def activity_spans(rows: DataFrame, keys: Sequence[str], gap_minutes: int = SESS
         .agg(
             F.min("log_created").alias("session_start"),
             F.max("log_created").alias("session_end"),
-            F.count("*").alias("actions"),
-            *sums_or_zero(revenues="revenues_usd"),
+            *(measure.alias(name) for name, measure in measures.items()),
         )
         .drop("slot")
     )
@@ -38,6 +39,7 @@ def activity_spans(rows: DataFrame, keys: Sequence[str], gap_minutes: int = SESS
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Join each key's spans that overlap or lie at most the gap apart. Sessions are spans too, and merge again."""
+    measures = [name for name in spans.columns if name not in (*keys, "session_start", "session_end")]
     in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.col("session_start") > busy_until + duration(minutes=gap_minutes)
@@ -48,7 +50,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap_minutes: int = SESSIO
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
-            *sums("actions", "revenues"),
+            *sums(*measures),
         )
         .drop("session_no")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchmark.functions.credit import effective_publisher
 from touchmark.functions.dates import duration, week_label
+from touchmark.functions.measures import sum_or_zero
 from touchmark.functions.traffic import ENGAGEMENT_TYPES, USER, has_type, is_payment, is_user_action
 from touchmark.operators.aggregates import earliest_per_user
 from touchmark.operators.merges import upsert
@@ -30,7 +31,7 @@ class UserSessions(StreamTable):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         first_week = rows.agg(week_label(F.min("log_created") - duration(minutes=SESSION_GAP_MINUTES))).scalar()
-        spans = activity_spans(rows, [USER])
+        spans = activity_spans(rows, [USER], actions=F.count("*"), revenues=sum_or_zero("revenues_usd"))
         upsert(self.stored("sessions"), spans, USER, self._combine, batch, within=F.col("week") >= first_week)
 
     @staticmethod
