@@ -40,7 +40,8 @@ def _same_value(actual: object, expected: object) -> bool:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The tables have the same columns, types and rows, in any order of rows."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_same_value, found, wanted)), f"{found} != {wanted}"

@@ -11,7 +11,7 @@ from random import Random
 
 from tests.rows import conversion, csv_file, link, touch
 
-AWKWARD_NAMES = ["a,b", 'say "hi"', " padded ", "two\nlines", "cr\rlf\r\n", "back\\", "# hash", "雲波", "", "Organic", None]
+AWKWARD_NAMES = ["a,b", 'say "hi"', " pad ", "two\nlines", "cr\rlf\r\n", "back\\", "# hash", "雲波", "", "Organic", None]
 
 _ANCHORS = ["2015-09-30", "2015-10-01", "2015-10-18", "2015-10-31", "2015-11-01", "2015-11-16", "2015-11-30"]
 _HOURS = [0, 0, 0.5, 0.5, 1, 1.5, 2, -2, 24, 25, 48, 72, 72, 168, 168, 169, 336, 720, 744]
@@ -66,11 +66,12 @@ def _history(user: str, size: int, first_id: int, random: Random) -> list[dict]:
                 # Touch ids deliberately look like user ids.
                 "reengagement_attributable_id_unique1": f"u{random.randrange(400)}",
             }
+        strayed = {"advertiser_id": 3, "site_id": pick([1, 99])} if random.random() < 0.05 else {}
         row = conversion(
             user,
             at,
             kind,
-            **{**home, **won_back, **({"advertiser_id": 3, "site_id": pick([1, 99])} if random.random() < 0.05 else {})},
+            **{**home, **won_back, **strayed},
             log_id=log_id,
             log_received=_near(at, random),
             install_created=installed,

@@ -28,8 +28,8 @@ def all_jobs() -> list[Callable]:
 
 
 def has_definition(job: Callable) -> bool:
-    """Whether an SQL file beside the job states its result."""
-    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql").exists()
+    """Whether an SQL file states the job's result."""
+    return any(Path(touchmark.__file__).parent.glob(f"*/{job.__name__}.sql"))
 
 
 def job_name(job: Callable) -> str:

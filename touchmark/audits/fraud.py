@@ -61,7 +61,7 @@ def click_spike_days(
 ) -> DataFrame:
     """Days on which a publisher's clicks exceed ``factor`` times its recent daily mean, with that day's installs.
 
-    The first ``baseline_days`` of the log are not judged, because their baseline is incomplete.
+    The first ``baseline_days`` of the log are never flagged, because their baseline is incomplete.
     """
     if baseline_days < 1:
         raise ValueError(f"baseline_days must be at least 1, got {baseline_days}")
@@ -82,10 +82,10 @@ def click_spike_days(
     )
     days_before = Window.partitionBy(*publisher).orderBy(F.unix_date("date")).rangeBetween(-baseline_days, -1)
     is_spike = (F.col("clicks") >= min_clicks) & (F.col("clicks") * baseline_days > F.col("recent_clicks") * factor)
-    is_judged = F.col("date") >= daily.agg(F.date_add(F.min("date"), baseline_days)).scalar()
+    has_baseline = F.col("date") >= daily.agg(F.date_add(F.min("date"), baseline_days)).scalar()
     return (
         daily.withColumn("recent_clicks", or_default(F.sum("clicks").over(days_before), 0))
-        .where(is_spike & is_judged)
+        .where(is_spike & has_baseline)
         .join(installs, [*publisher, "date"], "left")
         .withColumns({"baseline": F.col("recent_clicks") / baseline_days, "installs": or_default("installs", 0)})
         .select(*publisher, "date", "clicks", "baseline", "installs")
@@ -98,7 +98,8 @@ def shared_touch_rings(spark: SparkSession, source: Source) -> DataFrame:
     The users of a touch are each linked to its least user, its owner, rather than to one another. That connects
     the same rings with one link per user, and lets each touch be counted once, for its owner.
     """
-    credits = checkpoint(read_conversions(spark, source).where(has_values(USER, _TOUCH)).select(USER, _TOUCH).distinct())
+    credited = read_conversions(spark, source).where(has_values(USER, _TOUCH))
+    credits = checkpoint(credited.select(USER, _TOUCH).distinct())
     touches = credits.groupBy(_TOUCH).agg(F.min(USER).alias("owner"), F.count("*").alias("users"))
     links = (
         salted_join(credits, touches.where(F.col("users") > 1), _TOUCH)

@@ -6,7 +6,8 @@ LEFT JOIN postal_codes z USING (country_code, region_code, postal_code)
 LEFT JOIN sites s ON s.id = c.site_id AND s.advertiser_id = c.advertiser_id
 LEFT JOIN campaigns m ON m.id = c.campaign_id AND m.advertiser_id = c.advertiser_id
 LEFT JOIN site_events e ON e.id = c.site_event_id AND e.advertiser_id = c.advertiser_id
-LEFT JOIN publishers p ON p.id = if(c.reengagement_publisher_id > 0, c.reengagement_publisher_id, c.install_publisher_id)
+LEFT JOIN publishers p
+       ON p.id = if(c.reengagement_publisher_id > 0, c.reengagement_publisher_id, c.install_publisher_id)
 LEFT JOIN countries n ON n.code = c.country_code
 LEFT JOIN regions r ON r.code = c.region_code
 WHERE c.advertiser_id IS NOT NULL

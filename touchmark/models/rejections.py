@@ -46,12 +46,12 @@ def rejected_install_scoring(
     Newer and pending installs are ``held_out``; ``rejected`` is null for pending ones.
     """
     status = F.col("log_status")
-    is_judged = status.isin("approved", "rejected")
-    held_out = ~is_judged | (F.col("log_created") >= midnight(parse_date(holdout_start)))
+    has_verdict = status.isin("approved", "rejected")
+    held_out = ~has_verdict | (F.col("log_created") >= midnight(parse_date(holdout_start)))
     rows = read_conversions(spark, source).where(
-        is_production() & has_type("install") & has_values("log_created") & (is_judged | (status == "pending"))
+        is_production() & has_type("install") & has_values("log_created") & (has_verdict | (status == "pending"))
     )
-    rejected = F.when(is_judged, status == "rejected")
+    rejected = F.when(has_verdict, status == "rejected")
     installs = checkpoint(without_copies(rows, held_out.alias("held_out"), rejected.alias("rejected"), *_TRAITS))
 
     # Equal examples become one weighted example, so the optimiser's many passes do not grow with the installs.

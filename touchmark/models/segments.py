@@ -26,7 +26,7 @@ def user_segments(
     """Put each user in a segment by days active, days idle since, and revenue.
 
     The traits are taken on a log scale, standardised and clustered with k-means. ``output`` receives an MLlib
-    pipeline model that holds the scaling and the centres.
+    pipeline model that holds the scaling and the centres, unless all users are alike and there is nothing to fit.
     """
     histories = checkpoint(
         read_conversions(spark, source)
@@ -42,11 +42,13 @@ def user_segments(
     )
     [last_day] = histories.agg(F.max("last_day")).first()
     users = histories.withColumn("idle_days", F.datediff(F.lit(last_day), "last_day"))
-    if last_day is None:
+    # MLlib's k-means fails unless its seeding finds as many distinct points as there are to be segments.
+    segments = min(segments, users.select(*_TRAITS).distinct().count())
+    if segments < 2:
         return deliver(users, USER, *_TRAITS, F.lit(0).alias("segment"))
 
     users = users.withColumn("traits", array_to_vector(F.array(*(log_scale(F.col(name)) for name in _TRAITS))))
     scaling = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
-    clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
+    clustering = KMeans(k=segments, initSteps=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
     model = fit_and_store(Pipeline(stages=[scaling, clustering]), users, output_folder(spark, output, "segment_model"))
     return deliver(model.transform(users), USER, *_TRAITS, "segment")

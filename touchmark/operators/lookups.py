@@ -30,8 +30,8 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Mapping[str, str], **added
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping keys, which are kept once. A null key matches a null key, as it does in ``groupBy``."""
     # Structs compare their fields null-safely.
-    group = F.struct(*keys)
-    return left.withColumn("group", group).join(right.withColumn("group", group).drop(*keys), "group", how).drop("group")
+    left, right = (side.withColumn("group", F.struct(*keys)) for side in (left, right))
+    return left.join(right.drop(*keys), "group", how).drop("group")
 
 
 def _with_name(

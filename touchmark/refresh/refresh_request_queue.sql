@@ -1,5 +1,5 @@
 WITH served AS (
-    SELECT * FROM (${judge_requests})
+    SELECT * FROM (${validate_requests})
     WHERE verdict = 'ok' AND module_name = 'UA'
     QUALIFY row_number() OVER (PARTITION BY advertiser_id ORDER BY requested_at DESC, request_id DESC) = 1
 )

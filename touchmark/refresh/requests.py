@@ -24,7 +24,7 @@ OK = "ok"
 _WINDOW = ["advertiser_id", "first_day", "last_day"]
 
 
-def judge_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame) -> DataFrame:
     """Add each request's parsed ``first_day`` and ``last_day``, and a ``verdict``: 'ok' or its first fault.
 
     A request without an end runs through the day on which it was made.
@@ -59,7 +59,7 @@ def refresh_request_queue(spark: SparkSession, source: Source, output: str | Non
     to ``output/invalid_requests``.
     """
     tables, output = open_tables(spark, source), output_folder(spark, output, "request_queue")
-    requests = judge_requests(tables["refresh_requests"])
+    requests = validate_requests(tables["refresh_requests"])
     invalid = requests.where(F.col("verdict") != OK).withColumnRenamed("verdict", "reason")
     write_extract(invalid.drop("first_day", "last_day"), f"{output}/invalid_requests")
 
@@ -96,14 +96,14 @@ def _returns_by_day(activity: DataFrame) -> DataFrame:
 
 
 def requested_window_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Judge every request, and give exact users, payers and revenue for the windows of the valid ones.
+    """Validate every request, and give exact users, payers and revenue for the windows of the valid ones.
 
     A user counts for a window on their first day in it, that is, when their previous active day lies before
     its start. So the log shrinks to counts per pair of days before it meets the windows, and the work on the
     log does not grow with the number of requests.
     """
     tables = open_tables(spark, source)
-    requests = judge_requests(tables["refresh_requests"])
+    requests = validate_requests(tables["refresh_requests"])
     is_valid = F.col("verdict") == OK
     windows = requests.where(is_valid).select(*_WINDOW).distinct()
 

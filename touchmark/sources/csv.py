@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchmark.functions.measures import or_default
-from touchmark.functions.text import FieldType, can_reject, is_ill_typed, parse_text, split_csv_record, unquote_csv_field
+from touchmark.functions.text import (
+    FieldType,
+    can_reject,
+    is_ill_typed,
+    parse_text,
+    split_csv_record,
+    unquote_csv_field,
+)
 from touchmark.sources.store import FileFormat, StoredTable
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -139,12 +146,13 @@ def read_csv(
     titles = spark.read.options(**options).csv(paths).first() if header else None
     layout = resolve_layout(declared, titles or ())
     parsed = {_text(position): f"parsed_{position}" for position in range(1, len(layout) + 1)}
+    # Spark's reader cannot tell empty fields from missing ones. But as long as it parses every field, it notices
+    # records of the wrong length and hands them over whole.
     rows = (
-        spark.read.options(**options, header=header, columnNameOfCorruptRecord="misshapen")
+        spark.read.options(**options, header=header, columnPruning=False, columnNameOfCorruptRecord="misshapen")
         .schema(", ".join(f"{name} string" for name in [*parsed.values(), "misshapen"]))
         .csv(paths)
     )
-    # Spark's reader cannot tell empty fields from missing ones, but it hands over records of the wrong length whole.
     is_regular = F.col("misshapen").isNull()
     texts = {text: F.when(is_regular, or_default(name, "")).otherwise(F.col(text)) for text, name in parsed.items()}
     return to_typed(split_records(rows, "misshapen", layout).withColumns(texts), layout)

@@ -28,6 +28,9 @@ from touchmark.sources.schemas import check_schema
 
 _VERSIONS = "_versions"
 
+# Write folders are named like a partition, so that Spark discovers the real partitions below several of them.
+_WRITE_PREFIX = "write=w"
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,6 +52,7 @@ class Version:
 
     number: int
     schema: StructType
+    partition_by: str | None
     folders: Sequence[str]
     notes: Mapping[str, Any]
 
@@ -60,6 +64,8 @@ def _partition_of(folder: str) -> str:
 class StoredTable:
     """A table under ``path``, optionally with one folder per value of a date or integer column.
 
+    An existing table remembers that column, so readers need not name it.
+
     Attributes:
         version: The state found on opening or last committed through this object; None for a new table.
     """
@@ -72,12 +78,14 @@ class StoredTable:
         file_format: FileFormat = PARQUET,
     ) -> None:
         self.spark = spark
-        self.partition_by = partition_by
         self._format = file_format
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         names = self._folder.names(_VERSIONS)
         self.version = self._load_version(names[-1]) if names else None
+        self.partition_by = self.version.partition_by if self.version else partition_by
+        if partition_by not in (None, self.partition_by):
+            raise ValueError(f"{self.path} is partitioned by {self.partition_by}, not by {partition_by}")
 
     @property
     def notes(self) -> Mapping[str, Any]:
@@ -99,7 +107,8 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The full paths of replaced and abandoned data, safe to expire once no job reads or writes them."""
-        written = [folder for write in self._folder.names() for folder in self._folders_in(write)]
+        writes = (name for name in self._folder.names() if name.startswith(_WRITE_PREFIX))
+        written = [folder for write in writes for folder in self._folders_in(write)]
         return [f"{self.path}/{folder}" for folder in sorted(set(written) - set(self._folders))]
 
     def partition_name(self) -> Column:
@@ -129,7 +138,7 @@ class StoredTable:
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return the new folders for :meth:`commit`."""
-        write = f"write=w{uuid.uuid4().hex}"
+        write = _WRITE_PREFIX + uuid.uuid4().hex
         writer = rows.write
         if self.partition_by is not None:
             # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
@@ -140,9 +149,10 @@ class StoredTable:
     def commit(self, schema: StructType, folders: Sequence[str], **notes: Any) -> None:
         """Make ``folders`` the table. Raises FileExistsError if another writer has committed meanwhile."""
         number = self.version.number + 1 if self.version else 1
-        record = {"schema": schema.jsonValue(), "folders": list(folders), "notes": notes}
-        self._folder.create_text(f"{_VERSIONS}/{number:010d}.json", json.dumps(record))
-        self.version = Version(number, schema, list(folders), notes)
+        record = {"partition_by": self.partition_by, "folders": list(folders), "notes": notes}
+        text = json.dumps({"schema": schema.jsonValue(), **record})
+        self._folder.create_text(f"{_VERSIONS}/{number:010d}.json", text)
+        self.version = Version(number, schema, **record)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the whole table, schema included."""
@@ -151,7 +161,9 @@ class StoredTable:
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows without touching the stored ones. Rows that do not fit the stored schema are refused."""
         rows = self._fit(rows)
-        self.commit(rows.schema, self._folders + self.stage(rows), **notes)
+        written = self.stage(rows)
+        if written or notes or self.version is None:
+            self.commit(rows.schema, self._folders + written, **notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = (), **notes: Any) -> None:
         """Replace the partitions that ``rows`` fall in, and empty any further ``partitions`` named."""
@@ -180,8 +192,7 @@ class StoredTable:
 
     def _load_version(self, name: str) -> Version:
         record = json.loads(self._folder.read_text(f"{_VERSIONS}/{name}"))
-        schema = StructType.fromJson(record["schema"])
-        return Version(int(name.removesuffix(".json")), schema, record["folders"], record["notes"])
+        return Version(int(name.removesuffix(".json")), StructType.fromJson(record.pop("schema")), **record)
 
 
 def write_extract(rows: DataFrame, path: str) -> StoredTable:

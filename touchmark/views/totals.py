@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchmark.functions.credit import ORGANIC
 from touchmark.functions.dates import day
 from touchmark.functions.measures import sums, sums_or_zero
-from touchmark.functions.traffic import USER, has_type, is_payment, starts_reengagement
+from touchmark.functions.traffic import USER, is_payment, starts_reengagement
 from touchmark.operators.aggregates import union_facts
 from touchmark.operators.lookups import with_publisher_name
 from touchmark.operators.windows import group_total, running_sum
@@ -61,8 +61,8 @@ def campaign_install_totals(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     campaign = ["advertiser_id", "campaign_id"]
     logged = tables["log_conversions"].groupBy(*campaign).agg(*sums("installs", revenues="revenues_usd"))
-    campaigns = tables["campaigns"].withColumnRenamed("id", "campaign_id")
-    return deliver(campaigns.join(logged, campaign, "left").groupBy(*campaign).agg(*sums_or_zero("installs", "revenues")))
+    campaigns = tables["campaigns"].withColumnRenamed("id", "campaign_id").join(logged, campaign, "left")
+    return deliver(campaigns.groupBy(*campaign).agg(*sums_or_zero("installs", "revenues")))
 
 
 def totals_by_publisher_name(spark: SparkSession, source: Source) -> DataFrame:
