@@ -15,8 +15,8 @@ from tests.rows import conversion, payment, touch, values
 from touchmark.definitions import sql_definition
 from touchmark.functions.traffic import USER
 from touchmark.models.churn import churn_prediction
-from touchmark.models.curves import dau_forecast
 from touchmark.models.early_value import ltv_prediction, payer_prediction
+from touchmark.models.forecast import dau_forecast
 from touchmark.models.rejections import rejected_install_scoring
 from touchmark.models.segments import user_segments
 from touchmark.models.spend import spend_response_model, with_proposed_spend
@@ -173,7 +173,7 @@ def test_rows_from_the_future_change_no_estimate(spark, hostile, model, is_futur
         keys = ["site_id", "date"] if model is dau_forecast else [USER]
         return [row[-1] for row in values(model(spark, source), *keys, FACTS[model][0])]
 
-    assert estimates({"log_conversions": past}) == pytest.approx(estimates(hostile), rel=1e-9)
+    assert estimates({"log_conversions": past}) == estimates(hostile)
 
 
 def test_uplift_finds_a_planted_effect_that_a_plain_comparison_misses(spark, source_of):

@@ -130,31 +130,34 @@ def retention_rates(spark: SparkSession, source: Source, ages: Sequence[int] = (
     actions = read_conversions(spark, source).where(is_user_action())
     cohort = [*_APP, "install_date"]
     installs = first_installs(actions, *_APP).withColumn("install_date", day("installed_at"))
-    open_days = actions.where(has_type("open")).select(USER, day("log_created").alias("date")).distinct()
-    age = F.datediff("date", "install_date")
-    ages = sorted(set(ages))
+    user_days = actions.groupBy(USER, day("log_created").alias("date")).agg(F.max(has_type("open")).alias("opened"))
+    age, ages = F.when(F.col("opened"), F.datediff("date", "install_date")), sorted(set(ages))
+    # Users without an install stay on, in a cohort without a date, because they too tell where the log ends.
     users = (
-        installs.join(open_days, USER, "left")
+        user_days.join(installs, USER, "left")
         .groupBy(USER, *cohort)
-        .agg(F.max(age).alias("last_age"), F.array(*(F.max(age == n) for n in ages)).alias("opened_at"))
+        .agg(
+            F.max("date").alias("last_day"),
+            F.max(age).alias("last_age"),
+            F.array(*(F.max(age == n) for n in ages)).alias("opened_at"),
+        )
     )
     counts = (
         F.struct(
             F.lit(n).alias("age_day"),
+            F.count("*").alias("cohort_users"),
             F.count_if(F.col("opened_at")[index]).alias("retained_users"),
             F.count_if(F.col("last_age") >= n).alias("returning_users"),
         )
         for index, n in enumerate(ages)
     )
-    last_day = actions.agg(day(F.max("log_created"))).scalar()
-    rates = (
-        users.groupBy(*cohort)
-        .agg(F.count("*").alias("cohort_users"), F.array(*counts).alias("counts"))
-        .select(*cohort, "cohort_users", F.inline("counts"))
-        .where(F.date_add("install_date", F.col("age_day")) <= last_day)
+    cohorts = users.groupBy(*cohort).agg(F.max("last_day").alias("last_day"), F.array(*counts).alias("counts"))
+    cohorts = checkpoint(cohorts)
+    return deliver(
+        cohorts.select(*cohort, F.inline("counts"))
+        .where(F.date_add("install_date", F.col("age_day")) <= cohorts.agg(F.max("last_day")).scalar())
         .withColumn("retention_rate", ratio("retained_users", "cohort_users"))
     )
-    return deliver(rates, *cohort, "age_day", "cohort_users", "retained_users", "returning_users", "retention_rate")
 
 
 def daily_session_stats(spark: SparkSession, source: Source, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:

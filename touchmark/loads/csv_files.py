@@ -63,9 +63,9 @@ def _faults(records: DataFrame, layout: Sequence[Field], first_only: bool = Fals
 
 def _usual_header(records: DataFrame) -> list[str]:
     """The header that most files have. It names the columns for all of them, since fields bind by position."""
-    usual = F.mode("record_text", deterministic=True)
-    [titles] = records.where(_is_header()).agg(F.transform(split_csv_record(usual), unquote_csv_field)).first()
-    return titles or []
+    headers = records.where(_is_header()).groupBy("record_text").count().orderBy(F.desc("count"), "record_text")
+    usual = headers.select(F.transform(split_csv_record(F.col("record_text")), unquote_csv_field)).first()
+    return usual[0] if usual else []
 
 
 def load_files(records: DataFrame, layout: Sequence[Field], output: str) -> DataFrame:
@@ -86,7 +86,7 @@ def source_csv_typed(
 ) -> DataFrame:
     """Load the files that have a header, with names from the header and types by position."""
     records = open_tables(spark, source)["export_records"].where("has_header")
-    layout = resolve_layout(declared, _usual_header(records))
+    layout = resolve_layout(declared, _usual_header(records), taken=["file_name"])
     return load_files(records, layout, output_folder(spark, output, "csv_load"))
 
 
@@ -95,7 +95,8 @@ def source_csv_headerless(
 ) -> DataFrame:
     """Load the files that have no header, under the declared names and types."""
     records = open_tables(spark, source)["export_records"].where(~F.col("has_header"))
-    return load_files(records, resolve_layout(declared), output_folder(spark, output, "csv_load"))
+    layout = resolve_layout(declared, taken=["file_name"])
+    return load_files(records, layout, output_folder(spark, output, "csv_load"))
 
 
 def conform_types(

@@ -1,6 +1,7 @@
 """Tables that are kept right batch by batch, without reading earlier batches again.
 
 Both tables remember their last batch, so a restarted job resumes at the next one and a repeated batch is ignored.
+A batch number therefore stands for fixed rows: whatever arrives afterwards is applied under a higher number.
 """
 
 from __future__ import annotations

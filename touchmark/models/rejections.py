@@ -14,7 +14,7 @@ from touchmark.defaults import HOLDOUT_START
 from touchmark.functions.dates import midnight
 from touchmark.functions.measures import or_default, sums
 from touchmark.functions.traffic import has_type, has_values, is_production
-from touchmark.models.fitting import fit_and_store, with_prior
+from touchmark.models.fitting import fit_and_store, repeatable, with_prior
 from touchmark.operators.filters import without_copies
 from touchmark.params import parse_date
 from touchmark.session import checkpoint, output_folder
@@ -62,5 +62,5 @@ def rejected_install_scoring(
         weightCol="weight", regParam=_SHRINKAGE / total_weight, standardization=False, maxIter=100, tol=1e-4
     )
     model = fit_and_store(estimator, _with_features(training), output_folder(spark, output, "rejection_model"))
-    score = vector_to_array(F.col("probability"))[1]
+    score = repeatable(vector_to_array(F.col("probability"))[1])
     return model.transform(_with_features(installs)).select("log_id", "held_out", "rejected", score.alias("score"))

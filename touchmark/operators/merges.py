@@ -41,7 +41,7 @@ def stored_near(table: StoredTable, rows: DataFrame, key: str, max_keys: int = M
     sizes = table.partitions_of(rows)
     by_size = sorted(sizes, key=sizes.get)
     sparse = [name for name, keys in zip(by_size, accumulate(map(sizes.get, by_size))) if keys <= max_keys]
-    wanted = F.broadcast(rows.where(table.partition_name().isin(sparse)).select(key))
+    wanted = F.broadcast(rows.where(table.belongs_in(sparse)).select(key))
     narrowed = table.read(sparse).join(wanted, key, "left_semi")
     dense = by_size[len(sparse) :]
     return narrowed.unionByName(table.read(dense)) if dense else narrowed

@@ -14,6 +14,9 @@ from touchmark.session import checkpoint
 # monotonically_increasing_id() holds the partition above this many bits, and the place in it below them.
 _PLACE_BITS = 33
 
+# File names hold the partition's number in five digits, so more partitions than this would not sort by name.
+_MAX_PARTITIONS = 100_000
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
     """Sort rows ascending, nulls first, and number them from 1 in a new first column.
@@ -21,13 +24,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") ->
     Partitions of the result are in order, and so are the files written from it. Ties are ordered by input
     partition, which lets a range boundary fall within a large run of equal rows.
     """
-    ordered = (
-        rows.withColumn("origin", F.spark_partition_id())
-        .orderBy(*order, "origin")
-        .select(*rows.columns, F.monotonically_increasing_id().alias("place"))
-    )
+    tagged, keys = rows.withColumn("origin", F.spark_partition_id()), [*order, "origin"]
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MAX_PARTITIONS:
+        ordered = tagged.orderBy(*keys)
+    else:
+        ordered = tagged.repartitionByRange(_MAX_PARTITIONS, *keys).sortWithinPartitions(*keys)
     # Range boundaries are drawn anew on each run, so counting and numbering must both see this one result.
-    ordered = checkpoint(ordered)
+    ordered = checkpoint(ordered.select(*rows.columns, F.monotonically_increasing_id().alias("place")))
     partition = F.shiftright("place", _PLACE_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     rows_before = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)

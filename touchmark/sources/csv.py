@@ -64,20 +64,21 @@ def layout_of(schema: T.StructType) -> list[Field]:
     return [Field(column.name, field_type(column.dataType)) for column in schema]
 
 
-def resolve_layout(declared: Layout, header: Sequence[str | None] = ()) -> list[Field]:
+def resolve_layout(declared: Layout, header: Sequence[str | None] = (), taken: Sequence[str] = ()) -> list[Field]:
     """Name and type every position that is declared or in the header.
 
     A header's name wins over a declared one. An undeclared position is text, and without a name it is called
-    ``f<position>``. A repeated name gets its position appended.
+    ``f<position>``. A name that is repeated, or is one of ``taken``, gets its position appended.
     """
-    fields: dict[str, Field] = {}
-    for position, (field, title) in enumerate(zip_longest(declared, header), start=1):
-        field = field or Field(f"f{position}", FieldType.TEXT)
+    fields, used = [], {name.lower() for name in taken}
+    for position, (given, title) in enumerate(zip_longest(declared, header), start=1):
+        field = given or Field(f"f{position}", FieldType.TEXT)
         name = title or field.name
-        while name.lower() in fields:
+        while name.lower() in used:
             name = f"{name}_{position}"
-        fields[name.lower()] = Field(name, FieldType(field.type))
-    return list(fields.values())
+        used.add(name.lower())
+        fields.append(Field(name, FieldType(field.type)))
+    return fields
 
 
 def _text(position: int) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,16 +18,18 @@ class Folder:
         # Made absolute, because the catalog would resolve a relative path against its warehouse.
         self.path = self._fs.makeQualified(root).toString()
 
-    def _resolve(self, name: str):
+    def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._fs.exists(self._resolve(name))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries of a subfolder, without hidden ones; none if it does not exist."""
-        target = self._resolve(subfolder)
-        if not self._fs.exists(target):
+        if not self.exists(subfolder):
             return []
-        entries = self._fs.listStatus(target)
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:

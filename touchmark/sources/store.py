@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -26,8 +28,6 @@ from pyspark.sql.types import StructType
 from touchmark.sources.files import Folder
 from touchmark.sources.schemas import check_schema
 
-_VERSIONS = "_versions"
-
 # Write folders are named like a partition, so that Spark discovers the real partitions below several of them.
 _WRITE_PREFIX = "write=w"
 
@@ -57,6 +57,10 @@ class Version:
     notes: Mapping[str, Any]
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -81,8 +85,8 @@ class StoredTable:
         self._format = file_format
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        names = self._folder.names(_VERSIONS)
-        self.version = self._load_version(names[-1]) if names else None
+        latest = self._count_versions()
+        self.version = self._load_version(latest) if latest else None
         self.partition_by = self.version.partition_by if self.version else partition_by
         if partition_by not in (None, self.partition_by):
             raise ValueError(f"{self.path} is partitioned by {self.partition_by}, not by {partition_by}")
@@ -103,7 +107,7 @@ class StoredTable:
 
     def history(self) -> list[Version]:
         """Every committed state, oldest first."""
-        return [self._load_version(name) for name in self._folder.names(_VERSIONS)]
+        return [self._load_version(number) for number in range(1, self._count_versions() + 1)]
 
     def superseded_folders(self) -> list[str]:
         """The full paths of replaced and abandoned data, safe to expire once no job reads or writes them."""
@@ -111,13 +115,16 @@ class StoredTable:
         written = [folder for write in writes for folder in self._folders_in(write)]
         return [f"{self.path}/{folder}" for folder in sorted(set(written) - set(self._folders))]
 
-    def partition_name(self) -> Column:
-        """The partition that a row belongs in, as the other methods name it."""
-        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """How many of ``rows`` belong in each partition. One count per folder is collected, never the rows."""
-        return dict(rows.groupBy(self.partition_by).count().select(self.partition_name(), "count").collect())
+        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        return dict(rows.groupBy(self.partition_by).count().select(name, "count").collect())
+
+    def belongs_in(self, partitions: Collection[str]) -> Column:
+        """The condition that a row belongs in one of these partitions."""
+        value = F.col(self.partition_by)
+        is_named = value.isin([name for name in partitions if name != _NULL_PARTITION])
+        return is_named | value.isNull() if _NULL_PARTITION in partitions else is_named
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows. If ``partitions`` are named, no other folder is even listed."""
@@ -150,8 +157,7 @@ class StoredTable:
         """Make ``folders`` the table. Raises FileExistsError if another writer has committed meanwhile."""
         number = self.version.number + 1 if self.version else 1
         record = {"partition_by": self.partition_by, "folders": list(folders), "notes": notes}
-        text = json.dumps({"schema": schema.jsonValue(), **record})
-        self._folder.create_text(f"{_VERSIONS}/{number:010d}.json", text)
+        self._folder.create_text(_version_file(number), json.dumps({"schema": schema.jsonValue(), **record}))
         self.version = Version(number, schema, **record)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
@@ -176,8 +182,12 @@ class StoredTable:
         self.commit(rows.schema, kept + written, **notes)
 
     def compact(self) -> None:
-        """Rewrite the table as one write, to gather the small files of many appends."""
-        self.replace(self.read(), **self.notes)
+        """Gather the small files of many appends. Partitions that come from a single write are left alone."""
+        if self.partition_by is None:
+            self.replace(self.read(), **self.notes)
+            return
+        scattered = [name for name, writes in Counter(map(_partition_of, self._folders)).items() if writes > 1]
+        self.replace_partitions(self.read(scattered), **self.notes)
 
     def _fit(self, rows: DataFrame) -> DataFrame:
         if self.version is None:
@@ -190,9 +200,20 @@ class StoredTable:
             return [write]
         return [f"{write}/{partition}" for partition in self._folder.names(write)]
 
-    def _load_version(self, name: str) -> Version:
-        record = json.loads(self._folder.read_text(f"{_VERSIONS}/{name}"))
-        return Version(int(name.removesuffix(".json")), StructType.fromJson(record.pop("schema")), **record)
+    def _count_versions(self) -> int:
+        """Versions are numbered without gaps, so a search finds the last one without listing a long history."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.exists(_version_file(number))
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=is_missing)
+
+    def _load_version(self, number: int) -> Version:
+        record = json.loads(self._folder.read_text(_version_file(number)))
+        return Version(number, StructType.fromJson(record.pop("schema")), **record)
 
 
 def write_extract(rows: DataFrame, path: str) -> StoredTable:

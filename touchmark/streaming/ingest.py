@@ -58,24 +58,23 @@ class AssistedInstalls(StreamTable):
     }
 
     def select(self, logs: Tables) -> DataFrame:
-        links = logs["log_attributions"].where(F.col("conversion_type") == "install").select(
-            F.lit(True).alias("is_link"),
-            "conversion_id",
-            "advertiser_id",
-            F.col("conversion_created").alias("time"),
-            "publisher_id",
-            "attributed_publisher_id",
+        links = (
+            logs["log_attributions"]
+            .where(F.col("conversion_type") == "install")
+            .withColumnRenamed("conversion_created", "time")
+            .withColumn("is_link", F.lit(True))
         )
-        conversions = logs["log_conversions"].where(is_attributable()).select(
-            F.lit(False).alias("is_link"),
-            F.col("log_id").alias("conversion_id"),
-            "advertiser_id",
-            F.col("log_created").alias("time"),
+        conversions = (
+            logs["log_conversions"]
+            .where(is_attributable())
+            .withColumnsRenamed({"log_id": "conversion_id", "log_created": "time"})
+            .withColumn("is_link", F.lit(False))
         )
+        shared = ["conversion_id", "advertiser_id", "time"]
         return (
             links.unionByName(conversions, allowMissingColumns=True)
-            .where(has_values("conversion_id", "advertiser_id", "time"))
-            .withColumn("week", week_label("time"))
+            .where(has_values(*shared))
+            .select("is_link", *shared, "publisher_id", "attributed_publisher_id", week_label("time").alias("week"))
         )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
@@ -84,8 +83,9 @@ class AssistedInstalls(StreamTable):
             arrivals.append(rows, batch=batch)
 
         earliest, latest = (F.col("time") + duration(hours=sign * MATCH_WITHIN_HOURS) for sign in (-1, 1))
-        weeks_in_reach = F.explode(F.array_distinct(F.array(week_label(earliest), week_label(latest))))
-        nearby = stored_near(arrivals, rows.withColumn("week", weeks_in_reach), "conversion_id")
+        first, last = week_label(earliest), week_label(latest)
+        weeks_in_reach = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
+        nearby = stored_near(arrivals, rows.withColumn("week", F.explode(weeks_in_reach)), "conversion_id")
         on = ["conversion_id", "advertiser_id"]
         links = nearby.where("is_link").distinct()
         conversions = nearby.where(~F.col("is_link")).groupBy(*on).agg(F.max("time").alias("log_created"))

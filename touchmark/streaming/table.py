@@ -71,6 +71,9 @@ class StreamTable(ABC):
             every: An interval such as ``"5 minutes"``; without it, the stream ends once it has caught up.
             max_files: The most files of each log to take in one micro-batch; by default, all that are waiting.
         """
+        found = set(Folder(self.spark, self.output).names()) - {"landing", "waiting"}
+        if found and "checkpoint" not in found:
+            raise FileNotFoundError(f"{self.output} has lost its checkpoint; starting anew would count rows twice")
 
         def follow(log: str) -> DataFrame:
             reader = self.spark.readStream.schema(SCHEMAS[log]).option("recursiveFileLookup", True)
