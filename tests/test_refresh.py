@@ -6,13 +6,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_table
 from tests.rows import conversion, data_files, payment, values
 from touchmark import DateWindow, ReportParams, plans
 from touchmark.__main__ import main
 from touchmark.refresh.refresher import Refresher
 from touchmark.refresh.requests import refresh_request_queue
-from touchmark.refresh.runs import refresh_module, refresh_reports
+from touchmark.refresh.runs import refresh_module, refresh_reports, restate_report
 from touchmark.sources.store import StoredTable
+from touchmark.sources.tables import open_tables
 
 OCTOBER = ReportParams(DateWindow("2015-10-01", "2015-10-31"))
 NOVEMBER = ReportParams(DateWindow("2015-11-01", "2015-11-30"))
@@ -51,7 +53,7 @@ def test_a_new_window_replaces_the_table_and_every_build_is_recorded(spark, sour
     refresher.refresh(REPORT, NOVEMBER)
     assert values(spark.table(REPORT.name), "date") == [date(2015, 11, 5), date(2015, 11, 6)]
     assert values(running_reader, "date") == [date(2015, 10, 5)]
-    assert [(build.end_date.month, build.row_count) for build in refresher.builds(REPORT)] == [(10, 1), (11, 2)]
+    assert [(build.params, build.row_count) for build in refresher.builds(REPORT)] == [(OCTOBER, 1), (NOVEMBER, 2)]
 
 
 def test_only_parameters_and_columns_that_matter_cause_a_rebuild(spark, source, tmp_path):
@@ -93,6 +95,41 @@ def test_reuse_repairs_a_catalog_that_is_ahead_of_the_record_or_empty(spark, sou
         spark.sql(f"DROP TABLE {REPORT.name}")
 
 
+def test_a_moved_window_rereads_only_new_and_unsettled_days(spark, source_of, tmp_path):
+    def refresh(amount, first_day, last_day, advertiser_id=None, force=False):
+        source = source_of([payment("u", amount, f"2015-10-0{day}") for day in range(1, 9)])
+        params = ReportParams(DateWindow(f"2015-10-{first_day}", f"2015-10-{last_day}"), advertiser_id)
+        Refresher(spark, source, tmp_path, reach_back_days=2).refresh(REPORT, params, force)
+        return {day.day: revenues for day, revenues in values(spark.table(REPORT.name), "date", "revenues")}
+
+    assert refresh(10, 2, 6) == {2: 10, 3: 10, 4: 10, 5: 10, 6: 10}
+    assert refresh(20, 3, 7) == {3: 10, 4: 10, 5: 20, 6: 20, 7: 20}
+    assert refresh(30, 1, 4) == {1: 30, 2: 30, 3: 10, 4: 10}
+    assert refresh(40, 1, 3, force=True) == {1: 40, 2: 40, 3: 40}
+    assert refresh(50, 1, 2, advertiser_id=1) == {1: 50, 2: 50}
+
+
+def test_days_that_lay_in_the_future_when_built_are_not_settled(spark, source_of, tmp_path):
+    for rows, end in [([], "9999-12-31"), ([conversion(at=date.today().isoformat())], "9999-12-30")]:
+        refresher = Refresher(spark, source_of(rows), tmp_path, reach_back_days=1)
+        assert refresher.refresh(REPORT, ReportParams(DateWindow("2015-10-01", end))).row_count == len(rows)
+
+
+@pytest.mark.parametrize("name", [name for name, report in plans.REPORTS.items() if report.day_column])
+def test_a_daily_report_put_together_from_pieces_equals_a_full_build(spark, hostile, name):
+    refresher, report = Refresher(spark, hostile, reach_back_days=1), plans.REPORTS[name]
+    refresher.refresh(report, ReportParams(DateWindow("2015-10-02", "2015-10-19")))
+    refresher.refresh(report, OCTOBER)
+    assert_same_table(refresher.published(report).toArrow(), report(open_tables(spark, hostile), OCTOBER).toArrow())
+
+
+def test_a_restatement_lists_what_changed_since_the_published_build(spark, source_of, tmp_path):
+    rows = [payment("u", 1, "2015-10-05"), payment("u", 2, "2015-10-06")]
+    Refresher(spark, source_of(rows), tmp_path).refresh(REPORT, OCTOBER)
+    changes = restate_report(spark, source_of([*rows, payment("u", 3, "2015-10-06")]), REPORT.name, OCTOBER, tmp_path)
+    assert values(changes, "change", "revenues") == [(-1, 2), (1, 5)]
+
+
 def test_a_report_without_rows_is_still_published(spark, source_of):
     assert values(refresh_reports(spark, source_of([]), ["dau_revenue"]), "report", "row_count") == [("dau_revenue", 0)]
     assert spark.table("dau_revenue").schema == plans.dau_revenue.schema

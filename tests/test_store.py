@@ -98,6 +98,23 @@ def test_an_appended_extract_is_published_once_compacted(spark, days, tmp_path):
     assert table.notes == {"batch": 2}
 
 
+def test_compaction_rewrites_only_partitions_of_several_writes(spark, days, tmp_path):
+    table = StoredTable(spark, tmp_path, partition_by="day")
+    table.append(days((MONDAY, 1), (TUESDAY, 2)))
+    monday = table.locations[0]
+    table.append(days((TUESDAY, 3)))
+    table.compact()
+    assert len(table.locations) == 2 and monday in table.locations
+    assert values(table.read(), "n") == [1, 2, 3]
+
+
+def test_the_latest_of_any_number_of_versions_is_found(spark, days, tmp_path):
+    schema = days().schema
+    for number in range(1, 19):
+        StoredTable(spark, tmp_path).commit(schema, [], batch=number)
+        assert StoredTable(spark, tmp_path).notes == {"batch": number}
+
+
 def test_publishing_never_replaces_a_managed_table(spark, days, tmp_path):
     days((MONDAY, 1)).write.saveAsTable("precious")
     extract = write_extract(days((MONDAY, 2)), tmp_path)

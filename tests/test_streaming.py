@@ -127,3 +127,10 @@ def test_live_files_can_follow_a_replay_but_a_second_replay_cannot(spark, source
     assert values(stream.read(), "revenues") == [3]
     with pytest.raises(FileExistsError):
         stream.replay(source)
+
+
+def test_tables_without_their_checkpoint_are_not_streamed_into(spark, land):
+    stream = CampaignHours(spark)
+    stream.stored("totals").commit(spark.range(0).schema, [], batch=7)
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        stream.catch_up(land(log_conversions=[], log_attributables=[]))

@@ -24,6 +24,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--end", help="last day (default: today)")
     parser.add_argument("--advertiser", type=int, help="only this advertiser (default: all)")
     parser.add_argument("--horizon-days", type=int, help="days past the end that cohort reports follow")
+    parser.add_argument(
+        "--reach-back-days",
+        type=int,
+        help="when the window moves, keep a daily report's published days except this many last ones",
+    )
     parser.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="catalog namespace to publish in")
     parser.add_argument("--force", action="store_true", help="rebuild reports that are already up to date")
     return parser
@@ -38,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
     reports = MODULES[args.module] if args.module else [REPORTS[name] for name in args.reports or REPORTS]
-    refresher = Refresher(get_session(), args.source, args.output, args.namespace)
+    refresher = Refresher(get_session(), args.source, args.output, args.namespace, args.reach_back_days)
     for done in refresher.refresh_many(reports, params, args.force):
         print(f"{done.report}: {done.action}, {done.row_count} rows")
 

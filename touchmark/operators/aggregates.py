@@ -52,3 +52,9 @@ def first_installs(actions: DataFrame, *columns: str) -> DataFrame:
     """Each user's earliest install row: its time as ``installed_at``, and its ``columns``."""
     installs = earliest_per_user(actions.where(has_type("install")), *columns)
     return installs.select(USER, F.col("log_created").alias("installed_at"), *columns)
+
+
+def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that do not occur equally often in both, with the ``change`` in their number."""
+    signed = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
+    return signed.groupBy(*after.columns).agg(*sums("change")).where(F.col("change") != 0)

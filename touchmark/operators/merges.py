@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from touchmark.functions.measures import sums
 from touchmark.functions.traffic import USER, has_values
+from touchmark.operators.aggregates import net_changes
 from touchmark.operators.lookups import join_groups
 from touchmark.session import checkpoint
 from touchmark.sources.schemas import widen_decimals
@@ -136,13 +137,7 @@ def upsert(
     before = checkpoint(searched.join(arrivals, key, "left_semi"))
     after = widen_decimals(combine(arrivals.unionByName(before).drop(table.partition_by)))
     # A row that comes out as it went in cancels, and does not cause its partition to be rewritten.
-    changes = checkpoint(
-        after.withColumn("change", F.lit(1))
-        .unionByName(before.withColumn("change", F.lit(-1)))
-        .groupBy(*after.columns)
-        .agg(*sums("change"))
-        .where(F.col("change") != 0)
-    )
+    changes = checkpoint(net_changes(before, after))
     added, removed = (changes.where(F.col("change") == sign).drop("change") for sign in (1, -1))
     changed = table.partitions_of(changes)
     kept = join_groups(table.read(changed), removed, after.columns, "left_anti")

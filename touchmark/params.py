@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from typing import Any
 
 # Year-month-day with a four-digit year; month and day may drop their leading zero.
 DATE_PATTERN = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
@@ -58,3 +60,13 @@ class ReportParams:
     def __post_init__(self) -> None:
         if self.horizon_days is not None and self.horizon_days < 0:
             raise ValueError(f"horizon_days must not be negative, got {self.horizon_days}")
+
+    def to_json(self) -> dict[str, Any]:
+        """The parameters as plain values, for the record of a build."""
+        days = {"start": self.window.start.isoformat(), "end": self.window.end.isoformat()}
+        return {**days, "advertiser_id": self.advertiser_id, "horizon_days": self.horizon_days}
+
+    @classmethod
+    def from_json(cls, values: Mapping[str, Any]) -> ReportParams:
+        """The inverse of :meth:`to_json`."""
+        return cls(DateWindow(values["start"], values["end"]), values["advertiser_id"], values["horizon_days"])

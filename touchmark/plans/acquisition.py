@@ -54,10 +54,13 @@ def assisted_installs(tables: Tables, params: ReportParams) -> DataFrame:
     )
 
 
-@report("""
+@report(
+    """
     advertiser_id bigint, log_date date, publisher string, campaign string, site_name string, clicks bigint,
     installs bigint, opens bigint, events bigint
-""")
+    """,
+    day_column="log_date",
+)
 def clicks_installs_engagement(tables: Tables, params: ReportParams) -> DataFrame:
     """Daily clicks, installs, opens and events by publisher, campaign and app name, debug and test rows included.
 
@@ -105,10 +108,13 @@ def clicks_reengagement(tables: Tables, params: ReportParams) -> DataFrame:
     )
 
 
-@report("""
+@report(
+    """
     advertiser_id bigint, site_name string, event_type string, site_event_name string, publisher_name string,
     date date, open_count bigint, event_count bigint, install_count bigint
-""")
+    """,
+    day_column="date",
+)
 def engagements_by_event_name(tables: Tables, params: ReportParams) -> DataFrame:
     """Daily opens, events and installs by named event and effective publisher.
 
@@ -126,10 +132,13 @@ def engagements_by_event_name(tables: Tables, params: ReportParams) -> DataFrame
     )
 
 
-@report("""
+@report(
+    """
     advertiser_id bigint, date date, partner string, device_type string, device_carrier string, costs double,
     click_count bigint, install_count bigint, event_count bigint, open_count bigint, revenues_usd double
-""")
+    """,
+    day_column="date",
+)
 def device_engagements_clicks(tables: Tables, params: ReportParams) -> DataFrame:
     """Daily cost, clicks, conversions and revenue by partner name, device type and carrier."""
     keys = ["advertiser_id", day("log_created").alias("date"), "device_type"]

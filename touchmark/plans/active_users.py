@@ -33,11 +33,14 @@ def _users_by_install_source(tables: Tables, params: ReportParams, period: Colum
     )
 
 
-@report("""
+@report(
+    """
     advertiser_id bigint, date date, site_name string, install_publisher_id bigint,
     install_publisher_name string, daily_distinct_users bigint, daily_distinct_paying_users bigint,
     daily_revenue_sum double
-""")
+    """,
+    day_column="date",
+)
 def dau_revenue(tables: Tables, params: ReportParams) -> DataFrame:
     """Users, payers and revenue per day, app, install publisher and ad network.
 
@@ -54,7 +57,7 @@ def mau_revenue(tables: Tables, params: ReportParams) -> DataFrame:
     return _users_by_install_source(tables, params, month_label("log_created")).withColumnsRenamed(_MONTHLY_NAMES)
 
 
-@report(_MONTHLY_COLUMNS)
+@report(_MONTHLY_COLUMNS, day_column="date")
 def mau_revenue_daily(tables: Tables, params: ReportParams) -> DataFrame:
     """The monthly report's columns for each day on its own; this is not a rolling month."""
     return _users_by_install_source(tables, params, day("log_created")).withColumnsRenamed(_MONTHLY_NAMES)

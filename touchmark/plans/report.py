@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchmark.params import ReportParams
+from touchmark.params import DateWindow, ReportParams
 from touchmark.sources.schemas import cast_to
 from touchmark.sources.tables import Tables
 
@@ -22,12 +24,14 @@ class Report:
     Attributes:
         columns: The extract's columns and types, in DDL.
         horizon_days: The default horizon of a cohort report; None for a report that has no horizon.
+        day_column: For a report whose every row depends on one day of the logs only, the column with that day.
     """
 
     name: str
     plan: Plan
     columns: str
     horizon_days: int | None = None
+    day_column: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -43,7 +47,20 @@ class Report:
     def __call__(self, tables: Tables, params: ReportParams) -> DataFrame:
         return cast_to(self.plan(tables, self.effective_params(params)), self.schema)
 
+    def with_known_days(self, tables: Tables, params: ReportParams, known: DataFrame, days: DateWindow) -> DataFrame:
+        """The report, taking the rows of ``days`` from an earlier result and reading the logs only for the rest."""
+        window = params.window
+        first, last = max(days.start, window.start), min(days.end, window.end)
+        if self.day_column is None or first > last:
+            return self(tables, params)
+        rows = known.where(F.col(self.day_column).between(first, last))
+        if window.start < first:
+            rows = rows.union(self(tables, replace(params, window=DateWindow(window.start, first - timedelta(1)))))
+        if last < window.end:
+            rows = rows.union(self(tables, replace(params, window=DateWindow(last + timedelta(1), window.end))))
+        return rows
 
-def report(columns: str, horizon_days: int | None = None) -> Callable[[Plan], Report]:
-    """Declare the decorated plan to be a report of the same name, with these output columns."""
-    return lambda plan: Report(plan.__name__, plan, columns, horizon_days)
+
+def report(columns: str, horizon_days: int | None = None, day_column: str | None = None) -> Callable[[Plan], Report]:
+    """Declare the decorated plan to be a :class:`Report` of the same name."""
+    return lambda plan: Report(plan.__name__, plan, columns, horizon_days, day_column)

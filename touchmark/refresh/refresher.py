@@ -5,15 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
-from datetime import date
-from typing import Any
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from touchmark.params import ReportParams
+from touchmark.operators.aggregates import net_changes
+from touchmark.params import DateWindow, ReportParams
 from touchmark.plans import Report
 from touchmark.session import output_folder
 from touchmark.sources.catalog import DEFAULT_NAMESPACE, point_table, table_name
@@ -35,90 +35,83 @@ class Refresh:
 
     report: str
     action: str
-    start_date: date
-    end_date: date
-    advertiser_id: int | None
-    horizon_days: int | None
+    params: ReportParams
     row_count: int
-
-
-_REFRESH_SCHEMA = pa.schema(
-    {
-        "report": pa.string(),
-        "action": pa.string(),
-        "start_date": pa.date32(),
-        "end_date": pa.date32(),
-        "advertiser_id": pa.int64(),
-        "horizon_days": pa.int64(),
-        "row_count": pa.int64(),
-    }
-)
+    built_on: date
 
 
 def refresh_summary(spark: SparkSession, refreshes: Sequence[Refresh]) -> DataFrame:
     """One row per refresh."""
-    return spark.createDataFrame(pa.Table.from_pylist([asdict(done) for done in refreshes], _REFRESH_SCHEMA))
-
-
-def _recorded_params(params: ReportParams) -> dict[str, Any]:
-    return {
-        "start": params.window.start.isoformat(),
-        "end": params.window.end.isoformat(),
-        "advertiser_id": params.advertiser_id,
-        "horizon_days": params.horizon_days,
+    columns = {
+        "report": pa.array([done.report for done in refreshes], pa.string()),
+        "action": pa.array([done.action for done in refreshes], pa.string()),
+        "start_date": pa.array([done.params.window.start for done in refreshes], pa.date32()),
+        "end_date": pa.array([done.params.window.end for done in refreshes], pa.date32()),
+        "row_count": pa.array([done.row_count for done in refreshes], pa.int64()),
     }
+    return spark.createDataFrame(pa.table(columns))
 
 
-def _describe(version: Version, action: str) -> Refresh:
-    params = version.notes["params"]
-    return Refresh(
-        report=version.notes["report"],
-        action=action,
-        start_date=date.fromisoformat(params["start"]),
-        end_date=date.fromisoformat(params["end"]),
-        advertiser_id=params["advertiser_id"],
-        horizon_days=params["horizon_days"],
-        row_count=version.notes["row_count"],
-    )
+def _recorded_build(version: Version) -> Refresh:
+    notes = version.notes
+    params, built_on = ReportParams.from_json(notes["params"]), date.fromisoformat(notes["built_on"])
+    return Refresh(notes["report"], BUILT, params, notes["row_count"], built_on)
 
 
 class Refresher:
     """Builds reports from ``source`` into ``output/<report>`` and publishes them in ``namespace``.
 
     It keeps no state of its own: a new one on the same ``output`` carries on where the last one stopped.
+
+    ``reach_back_days`` says how late rows can arrive. If it is given, a daily report that moves to another window
+    keeps the days it has published, except for that many last ones, instead of computing them again.
     """
 
     def __init__(
-        self, spark: SparkSession, source: Source, output: str | None = None, namespace: str = DEFAULT_NAMESPACE
+        self,
+        spark: SparkSession,
+        source: Source,
+        output: str | None = None,
+        namespace: str = DEFAULT_NAMESPACE,
+        reach_back_days: int | None = None,
     ) -> None:
         if not spark.catalog.databaseExists(namespace):
             raise ValueError(f"the catalog has no namespace {namespace!r}")
+        if reach_back_days is not None and reach_back_days < 0:
+            raise ValueError(f"reach_back_days must not be negative, got {reach_back_days}")
         self.spark = spark
         self.output = output_folder(spark, output, "reports")
         self._tables = open_tables(spark, source)
         self._namespace = namespace
+        self._reach_back = None if reach_back_days is None else timedelta(reach_back_days)
 
     def refresh(self, report: Report, params: ReportParams, force: bool = False) -> Refresh:
         """Build and publish a report, unless its last completed build had the same parameters and columns.
 
-        The build is recorded only after it is published, so one that fails at any point is done again. Use
-        ``force`` to pick up rows that arrived since an unchanged window was built.
+        The build is recorded only after it is published, so one that fails at any point is done again. ``force``
+        ignores earlier builds; use it to pick up rows that arrived since an unchanged window was built.
         """
-        table, schema = table_name(report.name, self._namespace), report.schema
-        extract = self._extract(report)
-        wanted = _recorded_params(report.effective_params(params))
-        if not force and extract.notes.get("params") == wanted and extract.version.schema == schema:
+        params, schema = report.effective_params(params), report.schema
+        table, extract = table_name(report.name, self._namespace), self._extract(report)
+        is_usable = not force and extract.version is not None and extract.version.schema == schema
+        last = _recorded_build(extract.version) if is_usable else None
+        if last and last.params == params:
             # The catalog may be new, or may show a later build that stopped before it was recorded.
             point_table(self.spark, table, extract.locations[0], schema)
             logger.info("%s is up to date", report.name)
-            return _describe(extract.version, REUSED)
-
-        [folder] = extract.stage(report(self._tables, params))
+            return replace(last, action=REUSED)
+
+        notes = {"report": report.name, "params": params.to_json(), "built_on": date.today().isoformat()}
+        if last and (settled := self._settled_days(last, params)):
+            rows = report.with_known_days(self._tables, params, extract.read(), settled)
+        else:
+            rows = report(self._tables, params)
+        [folder] = extract.stage(rows)
         row_count = extract.read_folders([folder], schema).count()
         point_table(self.spark, table, f"{extract.path}/{folder}", schema)
-        extract.commit(schema, [folder], report=report.name, params=wanted, row_count=row_count)
+        extract.commit(schema, [folder], row_count=row_count, **notes)
         logger.info("published %s with %d rows", report.name, row_count)
-        return _describe(extract.version, BUILT)
+        return _recorded_build(extract.version)
 
     def refresh_many(
         self,
@@ -151,7 +144,23 @@ class Refresher:
 
     def builds(self, report: Report) -> list[Refresh]:
         """The record of the report's completed builds, oldest first."""
-        return [_describe(version, BUILT) for version in self._extract(report).history()]
+        return [_recorded_build(version) for version in self._extract(report).history()]
+
+    def last_changes(self, report: Report) -> DataFrame:
+        """The rows by which the report's last build differs from the one before, with the ``change`` in number."""
+        extract = self._extract(report)
+        if extract.version is None or extract.version.number < 2:
+            raise ValueError(f"{report.name} has not been built twice")
+        earlier = extract.load_version(extract.version.number - 1)
+        return net_changes(extract.read_folders(earlier.folders, earlier.schema), extract.read())
+
+    def _settled_days(self, build: Refresh, wanted: ReportParams) -> DateWindow | None:
+        """The days of an earlier build of the same advertiser that no late row can have changed since."""
+        window = build.params.window
+        if self._reach_back is None or build.params != replace(wanted, window=window):
+            return None
+        last_settled = min(window.end, build.built_on - timedelta(1)) - self._reach_back
+        return DateWindow(window.start, last_settled) if window.start <= last_settled else None
 
     def _extract(self, report: Report) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/{report.name}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchmark.defaults import SEASON, SEASON_PARAMS
+from touchmark.operators.filters import between_midnights
 from touchmark.params import DateWindow, ReportParams
 from touchmark.plans import MODULES, REPORTS, find_module, find_report
 from touchmark.refresh.refresher import Refresher, refresh_summary
@@ -33,6 +35,12 @@ MONTH_END_CLOSE = (
     RefreshOrder(DateWindow("2015-10-31", "2015-11-30")),
 )
 
+# A window of sixty days on two nights running.
+TWO_NIGHTS = (DateWindow("2015-10-01", "2015-11-29"), DateWindow("2015-10-02", "2015-11-30"))
+
+# Conversions arrive at most this long after they happen; late_arrival_profile measures it.
+MAX_DELAY_DAYS = 21
+
 
 def refresh_module(
     spark: SparkSession,
@@ -53,9 +61,7 @@ def refresh_module(
     reports = find_module(module)
     params = ReportParams(DateWindow(start, end), advertiser_id)
     done = Refresher(spark, source, output).refresh_many(reports, params, force)
-    return refresh_summary(spark, done).select(
-        F.lit(module).alias("module_name"), "report", "action", "start_date", "end_date", "row_count"
-    )
+    return refresh_summary(spark, done).select(F.lit(module).alias("module_name"), "*")
 
 
 def refresh_every_module(
@@ -101,3 +107,44 @@ def refresh_report(
     for order in orders:
         refresher.refresh(report, ReportParams(order.window), order.force)
     return refresher.published(report)
+
+
+def roll_report(
+    spark: SparkSession,
+    source: Source,
+    name: str = "clicks_installs_engagement",
+    windows: Sequence[DateWindow] = TWO_NIGHTS,
+    reach_back_days: int = MAX_DELAY_DAYS,
+    output: str | None = None,
+) -> DataFrame:
+    """Slide a daily report through ``windows``, and return the table that is published at the end.
+
+    After the first build, only new days and the ``reach_back_days`` that late rows can still change are read from
+    the logs, so a nightly run costs the same however long its window is.
+    """
+    report = find_report(name)
+    refresher = Refresher(spark, source, output, reach_back_days=reach_back_days)
+    for window in windows:
+        refresher.refresh(report, ReportParams(window))
+    return refresher.published(report)
+
+
+def restate_report(
+    spark: SparkSession,
+    source: Source,
+    name: str = "mau_revenue_daily",
+    params: ReportParams = SEASON_PARAMS,
+    output: str | None = None,
+) -> DataFrame:
+    """Rebuild a report with all rows that have arrived, and list the rows that this adds (+) and removes (-).
+
+    The comparison is with what ``output`` holds for these parameters. If it holds nothing, the report is first
+    built from the conversions that had arrived when its window ended.
+    """
+    report, tables = find_report(name), open_tables(spark, source)
+    in_time = between_midnights(tables["log_conversions"], "log_received", None, params.window.after_end(1))
+    first = Refresher(spark, ChainMap({"log_conversions": in_time}, tables), output)
+    first.refresh(report, params)
+    final = Refresher(spark, tables, first.output)
+    final.refresh(report, params, force=True)
+    return final.last_changes(report)

@@ -86,7 +86,7 @@ class StoredTable:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         latest = self._count_versions()
-        self.version = self._load_version(latest) if latest else None
+        self.version = self.load_version(latest) if latest else None
         self.partition_by = self.version.partition_by if self.version else partition_by
         if partition_by not in (None, self.partition_by):
             raise ValueError(f"{self.path} is partitioned by {self.partition_by}, not by {partition_by}")
@@ -105,9 +105,14 @@ class StoredTable:
     def _folders(self) -> list[str]:
         return list(self.version.folders) if self.version else []
 
+    def load_version(self, number: int) -> Version:
+        """One committed state; they are numbered from 1."""
+        record = json.loads(self._folder.read_text(_version_file(number)))
+        return Version(number, StructType.fromJson(record.pop("schema")), **record)
+
     def history(self) -> list[Version]:
         """Every committed state, oldest first."""
-        return [self._load_version(number) for number in range(1, self._count_versions() + 1)]
+        return [self.load_version(number) for number in range(1, self._count_versions() + 1)]
 
     def superseded_folders(self) -> list[str]:
         """The full paths of replaced and abandoned data, safe to expire once no job reads or writes them."""
@@ -211,10 +216,6 @@ class StoredTable:
             limit *= 2
         return bisect_left(range(1, limit), True, key=is_missing)
 
-    def _load_version(self, number: int) -> Version:
-        record = json.loads(self._folder.read_text(_version_file(number)))
-        return Version(number, StructType.fromJson(record.pop("schema")), **record)
-
 
 def write_extract(rows: DataFrame, path: str) -> StoredTable:
     """Replace the typed extract under ``path`` with ``rows``."""
