@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
-from tests.comparison import assert_matches_sql, run_sql
+from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 from tests.rows import conversion, payment, touch, values
 from touchmark.definitions import sql_definition
 from touchmark.functions.traffic import USER
@@ -103,14 +103,25 @@ def test_a_model_copes_with_nothing_to_learn_from(spark, source_of, model):
         assert len(result) > 0 and np.isfinite(result[FACTS[model][0]]).all()
 
 
+@pytest.mark.parametrize("model", [model for model in FACTS if model is not dau_forecast])
+def test_a_stored_model_scores_again_without_training(spark, hostile, tmp_path, model):
+    trained, reused = (model(spark, hostile, output=tmp_path / "model", train=train) for train in (True, False))
+    assert_same_table(reused.toArrow(), trained.toArrow())
+
+
 def test_payer_scores_on_held_out_users(spark, large_sample, tmp_path):
     users = frame(payer_prediction(spark, large_sample, output=tmp_path / "model")).query("held_out")
     assert_ranks_and_is_calibrated(users.pays_later, users.score, 0.68)
     assert GeneralizedLinearRegressionModel.load(str(tmp_path / "model")).getFamily() == "binomial"
 
 
-def test_predicted_value_on_held_out_users(spark, large_sample):
-    users = frame(ltv_prediction(spark, large_sample)).query("held_out")
+@pytest.mark.parametrize("clone_payments", [0, 30_000])
+def test_predicted_value_on_held_out_users(spark, large_sample, source_of, clone_payments):
+    installed = datetime(2015, 10, 5)
+    clone = [payment("clone", 5, installed + timedelta(minutes=n)) for n in range(clone_payments)]
+    clone.append(conversion("clone", installed, "install"))
+    conversions = read_conversions(spark, large_sample).union(read_conversions(spark, source_of(clone)))
+    users = frame(ltv_prediction(spark, {"log_conversions": conversions})).query("held_out")
     best_fifth = users.nlargest(ceil(len(users) / 5), "predicted")
     assert best_fifth.later_revenues.sum() >= users.later_revenues.sum() / 2
     assert 1 / 1.5 <= users.predicted.sum() / users.later_revenues.sum() <= 1.5

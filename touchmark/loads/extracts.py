@@ -23,7 +23,7 @@ from touchmark.operators.merges import append_new
 from touchmark.operators.ordering import number_rows
 from touchmark.params import DateWindow
 from touchmark.session import output_folder
-from touchmark.sources.schemas import LOG_DATE, deliver
+from touchmark.sources.schemas import LOG_DATE, LOG_ORDER, deliver
 from touchmark.sources.store import StoredTable, append_extract, write_extract
 from touchmark.sources.tables import Source, open_tables, read_conversions, scan_table
 
@@ -58,7 +58,7 @@ def conversion_log_load(spark: SparkSession, source: Source, output: str | None
     is_loaded = F.col("outcome") == LOADED
     usable = rows.where(is_loaded).drop("outcome")
     unusable = rows.where(~is_loaded).withColumn("received_month", month_label("log_received"))
-    append_new(StoredTable(spark, f"{output}/conversions", LOG_DATE), usable, ["log_id"])
+    append_new(StoredTable(spark, f"{output}/conversions", LOG_DATE, sort_by=LOG_ORDER), usable, ["log_id"])
     append_new(StoredTable(spark, f"{output}/quarantine", "received_month"), unusable, ["log_id"])
     return rows.groupBy(LOG_DATE, "outcome").agg(
         F.count_distinct("log_id").alias("stored_rows"),

@@ -11,26 +11,18 @@ from touchmark.defaults import HOLDOUT_START
 from touchmark.functions.dates import day
 from touchmark.functions.measures import sum_if
 from touchmark.functions.traffic import USER, is_payment, is_user_action
-from touchmark.models.fitting import log_scale, predict_with_glm
+from touchmark.models.fitting import log_scale, score_with_glm, train_glm
 from touchmark.operators.filters import between_midnights
 from touchmark.params import parse_date
 from touchmark.session import checkpoint, output_folder
 from touchmark.sources.tables import Source, read_conversions
 
 
-def churn_prediction(
-    spark: SparkSession, source: Source, cutoff: date | str = HOLDOUT_START, days: int = 14, output: str | None = None
-) -> DataFrame:
-    """Score the users active in the ``days`` before ``cutoff`` by their chance of staying away for as long after it.
-
-    The model, stored in ``output``, learns from the same question asked ``days`` earlier, whose answer is known
-    by the cutoff. ``churned`` shows what really happened and has no part in any score.
-    """
-    if days < 1:
-        raise ValueError(f"days must be at least 1, got {days}")
-    cutoff, span = parse_date(cutoff), timedelta(days)
+def _snapshots(conversions: DataFrame, cutoff: date, days: int) -> DataFrame:
+    """Each recently active user's features and outcome, ``as_of`` the cutoff and ``as_of`` ``days`` before it."""
+    span = timedelta(days)
     user_days = (
-        between_midnights(read_conversions(spark, source), "log_created", None, cutoff + span)
+        between_midnights(conversions, "log_created", None, cutoff + span)
         .where(is_user_action())
         .groupBy(USER, day("log_created").alias("date"))
         .agg(
@@ -51,13 +43,33 @@ def churn_prediction(
         "recent_actions": log_scale(sum_if(recent, "actions")),
         "has_paid": F.count_if(past & F.col("paid")) > 0,
     }
-    snapshots = checkpoint(
+    return checkpoint(
         user_days.withColumn("as_of", F.explode(F.lit([cutoff - span, cutoff])))
         .groupBy(USER, "as_of")
         .agg((F.count_if(following) == 0).alias("churned"), *(value.alias(name) for name, value in features.items()))
         .where(F.col("recent_days") > 0)
     )
-    is_history = F.col("as_of") < cutoff
-    path = output_folder(spark, output, "churn_model")
-    scored = predict_with_glm(snapshots, list(features), "churned", is_history, "binomial", path)
-    return scored.where(~is_history).select(USER, "churned", F.col("prediction").alias("score"))
+
+
+def churn_prediction(
+    spark: SparkSession,
+    source: Source,
+    cutoff: date | str = HOLDOUT_START,
+    days: int = 14,
+    output: str | None = None,
+    train: bool = True,
+) -> DataFrame:
+    """Score the users active in the ``days`` before ``cutoff`` by their chance of staying away for as long after it.
+
+    A logistic model learns from the same question asked ``days`` earlier, whose answer is known by the cutoff.
+    ``churned`` shows what really happened and has no part in any score.
+    """
+    if days < 1:
+        raise ValueError(f"days must be at least 1, got {days}")
+    cutoff, path = parse_date(cutoff), output_folder(spark, output, "churn_model")
+    snapshots = _snapshots(read_conversions(spark, source), cutoff, days)
+    features = snapshots.drop(USER, "as_of", "churned").columns
+    if train:
+        train_glm(snapshots.where(F.col("as_of") < cutoff), features, "churned", "binomial", path)
+    scored = score_with_glm(snapshots.where(F.col("as_of") == cutoff), features, path)
+    return scored.select(USER, "churned", F.col("prediction").alias("score"))

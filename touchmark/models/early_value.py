@@ -11,7 +11,7 @@ from touchmark.defaults import HOLDOUT_START, SEASON
 from touchmark.functions.dates import HOUR_SECONDS, day, duration, elapsed_seconds, midnight
 from touchmark.functions.measures import sum_if
 from touchmark.functions.traffic import USER, has_type, is_payment, is_user_action
-from touchmark.models.fitting import log_scale, predict_with_glm
+from touchmark.models.fitting import log_scale, score_with_glm, train_glm
 from touchmark.operators.aggregates import first_installs
 from touchmark.operators.skew import salted_join
 from touchmark.params import parse_date
@@ -19,11 +19,23 @@ from touchmark.session import checkpoint, output_folder
 from touchmark.sources.schemas import deliver
 from touchmark.sources.tables import Source, read_conversions
 
+FIRST_DAYS_HOURS = 72
+FIRST_WEEK_HOURS = 168
 FIRST_MONTH_HOURS = 720
 
 # Event types that show how far a new user has got, or that they mean to buy.
 _TELLING_EVENTS = ("registration", "tutorial_complete", "level_achieved", "add_to_cart")
 
+# Features stop growing here. A cloned device lies so far beyond any person that it would otherwise dominate a fit,
+# and get an absurd prediction of its own.
+_SATURATING_COUNT = 50
+_SATURATING_DOLLARS = 500
+
+# For the same reason, a user's revenue counts in training up to this multiple of the payers' 90th percentile.
+_OUTLIER_MULTIPLE = 20
+
+_NOT_FEATURES = (USER, "held_out", "pays_later", "later_revenues")
+
 
 def _within(hours: int) -> Column:
     return F.col("log_created") < F.col("installed_at") + duration(hours=hours)
@@ -41,39 +53,37 @@ def _early_features(hours: int) -> dict[str, Column]:
     }
     age = F.greatest(elapsed_seconds("installed_at", "log_created"), F.lit(0)) / (hours * HOUR_SECONDS)
     return {
-        **{name: log_scale(F.count_if(early & condition)) for name, condition in counted.items()},
+        **{name: log_scale(F.count_if(early & kind), _SATURATING_COUNT) for name, kind in counted.items()},
         "has_paid": F.max(early & is_payment()),
-        "spent": log_scale(sum_if(early, "revenues_usd")),
+        "spent": log_scale(sum_if(early, "revenues_usd"), _SATURATING_DOLLARS),
         "last_age": F.max(F.when(early, age)),
         "is_organic": F.max(F.col("install_publisher_id") == 0),
     }
 
 
-def _predict(
-    conversions: DataFrame,
-    hours: int,
-    label: str,
-    family: str,
-    holdout_start: date | str,
-    last_install: date | str,
-    path: str,
-) -> DataFrame:
-    """One row per user with their features, both outcomes, ``held_out`` and the ``prediction`` of ``label``."""
+def _first_months(conversions: DataFrame, hours: int, holdout_start: date | str, last_install: date | str) -> DataFrame:
+    """One row per user with ``held_out``, the features of their first ``hours`` and the outcomes after them."""
     held_out = F.col("installed_at") >= midnight(parse_date(holdout_start))
     actions = conversions.where(is_user_action())
     installs = first_installs(actions, "install_publisher_id").where(day("installed_at") <= parse_date(last_install))
-    features, later = _early_features(hours), ~_within(hours)
-    users = checkpoint(
+    later = ~_within(hours)
+    return checkpoint(
         salted_join(actions.select(USER, "log_created", "log_type", "event_type", "revenues_usd"), installs, USER)
         .where(_within(FIRST_MONTH_HOURS))
         .groupBy(USER, held_out.alias("held_out"))
         .agg(
             (F.count_if(later & is_payment()) > 0).alias("pays_later"),
             sum_if(later, "revenues_usd").alias("later_revenues"),
-            *(feature.alias(name) for name, feature in features.items()),
+            *(feature.alias(name) for name, feature in _early_features(hours).items()),
         )
     )
-    return predict_with_glm(users, list(features), label, ~F.col("held_out"), family, path)
+
+
+def _with_tamed_revenues(users: DataFrame) -> DataFrame:
+    revenues = F.col("later_revenues")
+    dollars = users.where(revenues > 0).select(F.ceil(revenues).alias("dollars"))
+    [typical] = dollars.agg(F.percentile_approx("dollars", 0.9)).first()
+    return users.withColumn("later_revenues", F.least(revenues, F.lit(typical) * _OUTLIER_MULTIPLE))
 
 
 def payer_prediction(
@@ -82,13 +92,17 @@ def payer_prediction(
     holdout_start: date | str = HOLDOUT_START,
     last_install: date | str = SEASON.end,
     output: str | None = None,
+    train: bool = True,
 ) -> DataFrame:
     """Score each user's chance of paying later in their first month, from their first three days.
 
-    A logistic model learns from users who installed before ``holdout_start`` and is stored in ``output``.
+    A logistic model learns from the users who installed before ``holdout_start``.
     """
-    path = output_folder(spark, output, "payer_model")
-    scored = _predict(read_conversions(spark, source), 72, "pays_later", "binomial", holdout_start, last_install, path)
+    users = _first_months(read_conversions(spark, source), FIRST_DAYS_HOURS, holdout_start, last_install)
+    path, features = output_folder(spark, output, "payer_model"), users.drop(*_NOT_FEATURES).columns
+    if train:
+        train_glm(users.where(~F.col("held_out")), features, "pays_later", "binomial", path)
+    scored = score_with_glm(users, features, path)
     return scored.select(USER, "held_out", "pays_later", F.col("prediction").alias("score"))
 
 
@@ -98,13 +112,16 @@ def ltv_prediction(
     holdout_start: date | str = HOLDOUT_START,
     last_install: date | str = SEASON.end,
     output: str | None = None,
+    train: bool = True,
 ) -> DataFrame:
     """Predict each user's revenue in the rest of their first month, from their first week.
 
-    A Poisson model learns from users who installed before ``holdout_start`` and is stored in ``output``. It suits
-    an amount that is mostly 0, and it never predicts a negative one.
+    A Poisson model learns from the users who installed before ``holdout_start``. It suits an amount that is mostly
+    0, and it never predicts a negative one.
     """
-    path = output_folder(spark, output, "value_model")
-    conversions = read_conversions(spark, source)
-    scored = _predict(conversions, 168, "later_revenues", "poisson", holdout_start, last_install, path)
+    users = _first_months(read_conversions(spark, source), FIRST_WEEK_HOURS, holdout_start, last_install)
+    path, features = output_folder(spark, output, "value_model"), users.drop(*_NOT_FEATURES).columns
+    if train:
+        train_glm(_with_tamed_revenues(users.where(~F.col("held_out"))), features, "later_revenues", "poisson", path)
+    scored = score_with_glm(users, features, path)
     return deliver(scored, USER, "held_out", "later_revenues", F.col("prediction").alias("predicted"))

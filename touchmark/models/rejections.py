@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from touchmark.defaults import HOLDOUT_START
 from touchmark.functions.dates import midnight
 from touchmark.functions.measures import or_default, sums
 from touchmark.functions.traffic import has_type, has_values, is_production
-from touchmark.models.fitting import fit_and_store, repeatable, with_prior
+from touchmark.models.fitting import repeatable, with_prior
 from touchmark.operators.filters import without_copies
 from touchmark.params import parse_date
 from touchmark.session import checkpoint, output_folder
@@ -37,13 +37,28 @@ def _with_features(installs: DataFrame) -> DataFrame:
     return hasher.transform(installs.withColumns(texts))
 
 
+def _train(installs: DataFrame, path: str) -> None:
+    """Equal installs become one weighted example, so the optimiser's many passes do not grow with the log."""
+    examples = with_prior(installs.withColumn("label", F.col("rejected").cast("double")))
+    training = checkpoint(examples.groupBy(*_TRAITS, "label").agg(*sums("weight")))
+    [total_weight] = training.agg(F.sum("weight")).first()
+    estimator = LogisticRegression(
+        weightCol="weight", regParam=_SHRINKAGE / total_weight, standardization=False, maxIter=100, tol=1e-4
+    )
+    estimator.fit(_with_features(training)).save(path)
+
+
 def rejected_install_scoring(
-    spark: SparkSession, source: Source, holdout_start: date | str = HOLDOUT_START, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    holdout_start: date | str = HOLDOUT_START,
+    output: str | None = None,
+    train: bool = True,
 ) -> DataFrame:
     """Score each install's chance of rejection from its source and device.
 
-    A logistic model learns from the verdicts on installs before ``holdout_start`` and is stored in ``output``.
-    Newer and pending installs are ``held_out``; ``rejected`` is null for pending ones.
+    A logistic model learns from the verdicts on installs before ``holdout_start``. Newer and pending installs are
+    ``held_out``; ``rejected`` is null for pending ones.
     """
     status = F.col("log_status")
     has_verdict = status.isin("approved", "rejected")
@@ -53,14 +68,9 @@ def rejected_install_scoring(
     )
     rejected = F.when(has_verdict, status == "rejected")
     installs = checkpoint(without_copies(rows, held_out.alias("held_out"), rejected.alias("rejected"), *_TRAITS))
-
-    # Equal examples become one weighted example, so the optimiser's many passes do not grow with the installs.
-    examples = with_prior(installs.where(~F.col("held_out")).withColumn("label", F.col("rejected").cast("double")))
-    training = checkpoint(examples.groupBy(*_TRAITS, "label").agg(*sums("weight")))
-    [total_weight] = training.agg(F.sum("weight")).first()
-    estimator = LogisticRegression(
-        weightCol="weight", regParam=_SHRINKAGE / total_weight, standardization=False, maxIter=100, tol=1e-4
-    )
-    model = fit_and_store(estimator, _with_features(training), output_folder(spark, output, "rejection_model"))
+    path = output_folder(spark, output, "rejection_model")
+    if train:
+        _train(installs.where(~F.col("held_out")), path)
+    scored = LogisticRegressionModel.load(path).transform(_with_features(installs))
     score = repeatable(vector_to_array(F.col("probability"))[1])
-    return model.transform(_with_features(installs)).select("log_id", "held_out", "rejected", score.alias("score"))
+    return scored.select("log_id", "held_out", "rejected", score.alias("score"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchmark.functions.dates import day
 from touchmark.functions.measures import sums
 from touchmark.functions.traffic import USER, is_user_action
-from touchmark.models.fitting import fit_and_store, log_scale
+from touchmark.models.fitting import log_scale
 from touchmark.session import checkpoint, output_folder
 from touchmark.sources.schemas import deliver
 from touchmark.sources.tables import Source, read_conversions
@@ -20,17 +20,10 @@ from touchmark.sources.tables import Source, read_conversions
 _TRAITS = ("active_days", "idle_days", "revenues")
 
 
-def user_segments(
-    spark: SparkSession, source: Source, segments: int = 5, seed: int = 0, output: str | None = None
-) -> DataFrame:
-    """Put each user in a segment by days active, days idle since, and revenue.
-
-    The traits are taken on a log scale, standardised and clustered with k-means. ``output`` receives an MLlib
-    pipeline model that holds the scaling and the centres, unless all users are alike and there is nothing to fit.
-    """
+def _user_traits(conversions: DataFrame) -> DataFrame:
+    """Each user's traits, and the vector ``traits`` of their logarithms."""
     histories = checkpoint(
-        read_conversions(spark, source)
-        .where(is_user_action())
+        conversions.where(is_user_action())
         .groupBy(USER, day("log_created").alias("date"))
         .agg(*sums(revenues="revenues_usd"))
         .groupBy(USER)
@@ -42,13 +35,24 @@ def user_segments(
     )
     [last_day] = histories.agg(F.max("last_day")).first()
     users = histories.withColumn("idle_days", F.datediff(F.lit(last_day), "last_day"))
-    # MLlib's k-means fails unless its seeding finds as many distinct points as there are to be segments.
-    segments = min(segments, users.select(*_TRAITS).distinct().count())
-    if segments < 2:
-        return deliver(users, USER, *_TRAITS, F.lit(0).alias("segment"))
-
-    users = users.withColumn("traits", array_to_vector(F.array(*(log_scale(F.col(name)) for name in _TRAITS))))
-    scaling = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
-    clustering = KMeans(k=segments, initSteps=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
-    model = fit_and_store(Pipeline(stages=[scaling, clustering]), users, output_folder(spark, output, "segment_model"))
-    return deliver(model.transform(users), USER, *_TRAITS, "segment")
+    return users.withColumn("traits", array_to_vector(F.array(*(log_scale(F.col(name)) for name in _TRAITS))))
+
+
+def user_segments(
+    spark: SparkSession, source: Source, segments: int = 5, output: str | None = None, train: bool = True
+) -> DataFrame:
+    """Put each user in a segment by days active, days idle since, and revenue.
+
+    The traits are taken on a log scale, standardised and clustered with k-means. The stored model is an MLlib
+    pipeline that holds the scaling and the centres; there is none if all users are alike.
+    """
+    users, path = _user_traits(read_conversions(spark, source)), output_folder(spark, output, "segment_model")
+    if train:
+        # MLlib's k-means fails unless its seeding finds as many distinct points as there are to be segments.
+        segments = min(segments, users.select(*_TRAITS).distinct().count())
+        if segments < 2:
+            return deliver(users, USER, *_TRAITS, F.lit(0).alias("segment"))
+        scaling = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
+        clustering = KMeans(k=segments, initSteps=segments, seed=0, maxIter=100, tol=0.005, predictionCol="segment")
+        Pipeline(stages=[scaling, clustering]).fit(users).save(path)
+    return deliver(PipelineModel.load(path).transform(users), USER, *_TRAITS, "segment")

@@ -20,6 +20,9 @@ TIME = T.TimestampNTZType()
 # A log that is stored by day has this partition column: the date of log_created.
 LOG_DATE = "log_date"
 
+# Within a day it is sorted by the columns that jobs filter on most selectively.
+LOG_ORDER = ("advertiser_id", "log_type")
+
 
 class SchemaMismatch(ValueError):
     """Rows do not have the columns or types that a table declares."""

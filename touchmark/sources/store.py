@@ -34,6 +34,10 @@ _WRITE_PREFIX = "write=w"
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Rows that Spark estimates at no more than this size are written by this many tasks.
+_SMALL_BATCH_BYTES = 16 << 20
+_SMALL_BATCH_TASKS = 16
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -65,10 +69,21 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _arrange_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Gather a small partition into one file, and spread a large one over many tasks.
+
+    Rebalancing does both, but would leave all files of a small batch to a single task, to create one by one.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_BATCH_BYTES:
+        return rows.repartition(_SMALL_BATCH_TASKS, partition_by)
+    return rows.hint("rebalance", partition_by)
+
+
 class StoredTable:
     """A table under ``path``, optionally with one folder per value of a date or integer column.
 
-    An existing table remembers that column, so readers need not name it.
+    An existing table remembers that column, so readers need not name it. The files of a partition are sorted by
+    ``sort_by``, so that Parquet can skip most of their pages for a filter on those columns.
 
     Attributes:
         version: The state found on opening or last committed through this object; None for a new table.
@@ -80,9 +95,11 @@ class StoredTable:
         path: str,
         partition_by: str | None = None,
         file_format: FileFormat = PARQUET,
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self._format = file_format
+        self._sort_by = sort_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         latest = self._count_versions()
@@ -151,11 +168,10 @@ class StoredTable:
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return the new folders for :meth:`commit`."""
         write = _WRITE_PREFIX + uuid.uuid4().hex
-        writer = rows.write
-        if self.partition_by is not None:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.format(self._format.name).options(**self._format.options).save(f"{self.path}/{write}")
+        partitioning = [] if self.partition_by is None else [self.partition_by]
+        if partitioning:
+            rows = _arrange_for_writing(rows, self.partition_by).sortWithinPartitions(*partitioning, *self._sort_by)
+        rows.write.save(f"{self.path}/{write}", self._format.name, partitionBy=partitioning, **self._format.options)
         return self._folders_in(write)
 
     def commit(self, schema: StructType, folders: Sequence[str], **notes: Any) -> None:

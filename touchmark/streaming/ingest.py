@@ -10,7 +10,7 @@ from touchmark.functions.dates import day, duration, week_label
 from touchmark.functions.traffic import has_values, is_attributable
 from touchmark.operators.merges import append_new, has_batch, stored_near
 from touchmark.session import checkpoint
-from touchmark.sources.schemas import LOG_DATE, SCHEMAS
+from touchmark.sources.schemas import LOG_DATE, LOG_ORDER, SCHEMAS
 from touchmark.sources.tables import Source, Tables
 from touchmark.streaming.table import StreamTable
 
@@ -36,7 +36,7 @@ class ConversionIngest(StreamTable):
     def merge(self, rows: DataFrame, batch: int) -> None:
         main = rows.where(F.col("route") == MAIN).withColumn(LOG_DATE, day("log_created"))
         side = rows.where(F.col("route") != MAIN).withColumn("week", week_label("log_received"))
-        append_new(self.stored(MAIN, LOG_DATE), main, ["log_id"])
+        append_new(self.stored(MAIN, LOG_DATE, LOG_ORDER), main, ["log_id"])
         append_new(self.stored("side"), checkpoint(side), ["log_id"])
 
     def read(self) -> DataFrame:

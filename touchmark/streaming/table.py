@@ -59,9 +59,9 @@ class StreamTable(ABC):
     def read(self) -> DataFrame:
         """The result as of the last merged batch."""
 
-    def stored(self, name: str, partition_by: str = "week") -> StoredTable:
+    def stored(self, name: str, partition_by: str = "week", sort_by: Sequence[str] = ()) -> StoredTable:
         """Open one of this stream's tables at its latest version."""
-        return StoredTable(self.spark, f"{self.output}/{name}", partition_by)
+        return StoredTable(self.spark, f"{self.output}/{name}", partition_by, sort_by=sort_by)
 
     def start(self, landing: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Start following ``landing``.
