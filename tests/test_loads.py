@@ -114,6 +114,8 @@ def test_a_restarted_refresh_resumes_at_the_next_batch(spark, source_of, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoredTable, "commit", stop_between_the_two_tables)
         incremental_dau_refresh(spark, source, output=tmp_path)
+    with pytest.raises(ValueError, match="batch 2 was stopped halfway"):
+        DailyUsersTable(spark, tmp_path).apply(read_conversions(spark, source), 3)
     assert values(incremental_dau_refresh(spark, source, output=tmp_path), "users", "payers", "revenues") == [(1, 1, 3)]
     assert [version.notes["batch"] for version in DailyUsersTable(spark, tmp_path).totals.history()] == [1, 2, 3]
 

@@ -10,6 +10,7 @@ from tests.comparison import assert_same_table
 from tests.rows import conversion, data_files, payment, values
 from touchmark import DateWindow, ReportParams, plans
 from touchmark.__main__ import main
+from touchmark.plans.report import sql_report
 from touchmark.refresh.refresher import Refresher
 from touchmark.refresh.requests import refresh_request_queue
 from touchmark.refresh.runs import refresh_module, refresh_reports, restate_report
@@ -130,6 +131,17 @@ def test_a_restatement_lists_what_changed_since_the_published_build(spark, sourc
     assert values(changes, "change", "revenues") == [(-1, 2), (1, 5)]
 
 
+def test_a_report_written_in_sql_is_refreshed_like_any_other(spark, source):
+    statement = """
+        SELECT count(*) AS opens FROM {log_conversions}
+        WHERE date(log_created) BETWEEN :start AND :end AND (:advertiser_id IS NULL OR advertiser_id = :advertiser_id)
+    """
+    reports = [sql_report("open_counts", statement, "opens bigint")]
+    for params, opens in [(NOVEMBER, 2), (replace(NOVEMBER, advertiser_id=2), 0)]:
+        Refresher(spark, source).refresh_many(reports, params)
+        assert values(spark.table("open_counts"), "opens") == [opens]
+
+
 def test_a_report_without_rows_is_still_published(spark, source_of):
     assert values(refresh_reports(spark, source_of([]), ["dau_revenue"]), "report", "row_count") == [("dau_revenue", 0)]
     assert spark.table("dau_revenue").schema == plans.dau_revenue.schema

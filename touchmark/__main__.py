@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from touchmark.params import DateWindow, ReportParams
 from touchmark.plans import MODULES, REPORTS
 from touchmark.refresh.refresher import Refresher
 from touchmark.session import get_session
 from touchmark.sources.catalog import DEFAULT_NAMESPACE
+from touchmark.sources.csv import export_csv
+from touchmark.sources.jdbc import Database, database_tables
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -18,8 +22,11 @@ def _parser() -> argparse.ArgumentParser:
     chosen.add_argument("--module", choices=MODULES, help="refresh the reports of this module")
     chosen.add_argument("--reports", choices=REPORTS, nargs="+", metavar="NAME", help="refresh these reports")
     chosen.add_argument("--all", action="store_true", help="refresh every report")
-    parser.add_argument("--source", required=True, help="folder with one <table>.parquet per input table")
+    inputs = parser.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--source", help="folder with one <table>.parquet per input table")
+    inputs.add_argument("--database", type=Path, help="JSON file with the url, properties and tables of a database")
     parser.add_argument("--output", required=True, help="folder that keeps the extracts between runs")
+    parser.add_argument("--csv", help="folder to which each report is also exported as CSV")
     parser.add_argument("--start", required=True, help="first day, as year-month-day")
     parser.add_argument("--end", help="last day (default: today)")
     parser.add_argument("--advertiser", type=int, help="only this advertiser (default: all)")
@@ -40,11 +47,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         params = ReportParams(DateWindow(args.start, args.end), args.advertiser, args.horizon_days)
-    except ValueError as error:
+        database = Database(**json.loads(args.database.read_text())) if args.database else None
+    except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
     reports = MODULES[args.module] if args.module else [REPORTS[name] for name in args.reports or REPORTS]
-    refresher = Refresher(get_session(), args.source, args.output, args.namespace, args.reach_back_days)
+
+    spark = get_session()
+    source = database_tables(spark, database) if database else args.source
+    refresher = Refresher(spark, source, args.output, args.namespace, args.reach_back_days)
     for done in refresher.refresh_many(reports, params, args.force):
+        if args.csv:
+            export_csv(refresher.published(REPORTS[done.report]), f"{args.csv}/{done.report}")
         print(f"{done.report}: {done.action}, {done.row_count} rows")
 
 

@@ -27,9 +27,14 @@ Step = Callable[[DataFrame], DataFrame]
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def last_batch(table: StoredTable) -> int:
+    """The number of the last batch that the table holds; -1 if there is none."""
+    return table.notes.get("batch", -1)
+
+
 def has_batch(table: StoredTable, batch: int) -> bool:
     """Whether the table already holds this batch. Batches must come with rising numbers."""
-    return table.notes.get("batch", -1) >= batch
+    return batch <= last_batch(table)
 
 
 def stored_near(table: StoredTable, rows: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -92,6 +97,8 @@ def add_user_totals(
     """
     if has_batch(sightings, batch):
         return
+    if last_batch(table) not in (last_batch(sightings), batch):
+        raise ValueError(f"batch {last_batch(table)} was stopped halfway; apply it again before batch {batch}")
     keys = [name for name in rows.columns if name not in (*measures, USER, "paid")]
     # A user's standing in a group only rises: 0 is not seen, 1 is seen and 2 is seen paying.
     standing = F.when(~has_values(USER), 0).when(F.col("paid"), 2).otherwise(1)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,3 +64,18 @@ class Report:
 def report(columns: str, horizon_days: int | None = None, day_column: str | None = None) -> Callable[[Plan], Report]:
     """Declare the decorated plan to be a :class:`Report` of the same name."""
     return lambda plan: Report(plan.__name__, plan, columns, horizon_days, day_column)
+
+
+def sql_report(name: str, statement: str, columns: str, horizon_days: int | None = None) -> Report:
+    """A report that is written in Spark SQL.
+
+    The statement names input tables in braces, as ``{log_conversions}``, and may use the typed parameters
+    ``:start``, ``:end``, ``:advertiser_id`` and ``:horizon_days``; the last two can be null.
+    """
+
+    def plan(tables: Tables, params: ReportParams) -> DataFrame:
+        used = {table: tables[table] for table in tables if f"{{{table}}}" in statement}
+        values = {**asdict(params.window), "advertiser_id": params.advertiser_id, "horizon_days": params.horizon_days}
+        return SparkSession.active().sql(statement, args=values, **used)
+
+    return Report(name, plan, columns, horizon_days)

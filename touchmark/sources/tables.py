@@ -17,8 +17,8 @@ Tables = Mapping[str, DataFrame]
 Source = str | Tables
 
 
-class _LazyTables(Mapping):
-    """Opens each table on first use, so that its files are listed once however many plans read it."""
+class LazyTables(Mapping):
+    """The input tables, each opened on first use and only once, however many plans read it."""
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
         self._open_table = cache(open_table)
@@ -39,7 +39,7 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of a source by name. Parquet is read under its declared schema, never an inferred one."""
     if isinstance(source, Mapping):
         return source
-    return _LazyTables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet"))
+    return LazyTables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet"))
 
 
 def catalog_tables(spark: SparkSession, log_namespace: str, dimension_namespace: str) -> Tables:
@@ -49,7 +49,7 @@ def catalog_tables(spark: SparkSession, log_namespace: str, dimension_namespace:
         namespace = log_namespace if name.startswith("log_") else dimension_namespace
         return spark.table(f"{namespace}.{name}")
 
-    return _LazyTables(open_table)
+    return LazyTables(open_table)
 
 
 def read_conversions(spark: SparkSession, source: Source) -> DataFrame:
