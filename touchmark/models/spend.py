@@ -32,7 +32,10 @@ _PUBLISHER = ["advertiser_id", "publisher_id"]
 
 
 def _daily_series(tables: Tables) -> DataFrame:
-    """Each paid publisher's ``spend`` and ``installs`` on every day from its first to its last."""
+    """Each paid publisher's ``spend`` and ``installs`` by day, with zeros for the quiet days that follow a busy one.
+
+    Quiet days are added only while spend can still carry over, so one wrong clock does not add decades of them.
+    """
     keys = ["advertiser_id", "publisher_id", day("log_created").alias("date")]
     touches = tables["log_attributables"].where(is_production())
     conversions = tables["log_conversions"].where(is_clean() & (F.col("installs") != 0))
@@ -45,7 +48,7 @@ def _daily_series(tables: Tables) -> DataFrame:
         facts.where(has_values("advertiser_id", "date") & (F.col("publisher_id") > 0))
         .groupBy(*_PUBLISHER, "date")
         .agg(*sums_or_zero("spend", "installs"))
-        .withColumn("until", F.coalesce(F.date_sub(next_date, 1), "date"))
+        .withColumn("until", F.least(F.coalesce(F.date_sub(next_date, 1), "date"), F.date_add("date", CARRYOVER_DAYS)))
         .select(*_PUBLISHER, "spend", "installs", F.posexplode(date_range("date", "until")).alias("gap", "date"))
         .select(
             *_PUBLISHER,
@@ -63,7 +66,7 @@ def _candidate_responses(series: DataFrame, holdout_days: int) -> DataFrame:
     carried = decayed_sum * (1 - decay) / (1 - F.pow(decay, CARRYOVER_DAYS))
     recent = publisher.orderBy("date").rowsBetween(1 - CARRYOVER_DAYS, 0)
     return (
-        series.withColumn("held_out", F.datediff(F.max("date").over(publisher), "date") < holdout_days)
+        series.withColumn("held_out", F.lead("date", holdout_days).over(publisher.orderBy("date")).isNull())
         .withColumn("usual_spend", F.avg(F.when(~F.col("held_out"), F.col("spend"))).over(publisher))
         .withColumn("recent_spend", F.collect_list("spend").over(recent))
         .withColumn("carryover", F.explode(F.lit(list(CARRYOVERS))))

@@ -15,7 +15,6 @@ from touchmark.functions.traffic import (
     is_user_action,
     starts_reengagement,
 )
-from touchmark.sources.schemas import deliver
 from touchmark.sources.tables import Source, read_conversions
 
 # Users are alike if they agree on all of these.
@@ -68,6 +67,49 @@ def _user_weeks(activity: DataFrame, weeks_before: int, weeks_after: int) -> Dat
     )
 
 
+def _compare_with_controls(user_weeks: DataFrame) -> DataFrame:
+    """One row per stratum and publisher: its treated ``users`` and their mean ``gain`` over the stratum's controls."""
+    cells = user_weeks.groupBy(*_STRATUM, "treated", "reengagement_publisher_id").agg(
+        F.count("*").alias("users"),
+        F.avg("outcome").alias("mean"),
+        F.var_pop("outcome").alias("variance"),
+        F.avg(F.when(F.col("came_back"), F.col("outcome"))).alias("returner_mean"),
+        *sums("costs"),
+    )
+
+    def of_controls(value: Column) -> Column:
+        return F.max(F.when(~F.col("treated"), value)).over(Window.partitionBy(*_STRATUM))
+
+    comparisons = {
+        "gain": F.col("mean") - of_controls(F.col("mean")),
+        "gain_over_returners": F.col("mean") - of_controls(F.col("returner_mean")),
+        "control_noise": of_controls(F.col("variance") / F.col("users")),
+    }
+    return cells.withColumns(comparisons).where("treated")
+
+
+def _pool_strata(compared: DataFrame) -> DataFrame:
+    """Average each publisher's strata by their treated users. The error is that of both sides' means together."""
+    users, gain, is_matched = F.col("users"), F.col("gain"), has_values("gain")
+
+    def per_user(value: Column) -> Column:
+        return ratio(F.sum(users * value), sum_if(value.isNotNull(), "users"))
+
+    matched = sum_if(is_matched, "users")
+    treated_variance = F.abs(per_user(F.col("variance") + gain**2) - per_user(gain) ** 2)
+    noise = ratio(treated_variance, matched - 1) + ratio(per_user(users * F.col("control_noise")), matched)
+    return compared.groupBy(*_PUBLISHER).agg(
+        F.sum(users).alias("reengaged_users"),
+        matched.alias("matched_users"),
+        per_user(F.when(is_matched, F.col("mean"))).alias("revenues_per_user"),
+        per_user(gain).alias("uplift_per_user"),
+        F.sqrt(noise).alias("standard_error"),
+        per_user(F.col("gain_over_returners")).alias("uplift_over_returners"),
+        F.sum(users * gain).alias("extra_revenues"),
+        sum_if(is_matched, "costs").alias("costs"),
+    )
+
+
 def reengagement_uplift(spark: SparkSession, source: Source, weeks_before: int = 4, weeks_after: int = 2) -> DataFrame:
     """Compare, per publisher, the revenue of users it won back with that of similar users whom nobody did.
 
@@ -83,47 +125,9 @@ def reengagement_uplift(spark: SparkSession, source: Source, weeks_before: int =
         raise ValueError("weeks_before and weeks_after must be at least 1")
     activity = read_conversions(spark, source).where(is_user_action() & has_type(*ACTIVITY_TYPES))
     unfinished_week = activity.agg(week_label(F.date_add(F.max("log_created").cast("date"), 1))).scalar()
-    cells = (
+    return (
         _user_weeks(activity, weeks_before, weeks_after)
         .where(F.date_add("week", 7 * weeks_after) <= unfinished_week)
-        .groupBy(*_STRATUM, "treated", "reengagement_publisher_id")
-        .agg(
-            F.count("*").alias("users"),
-            F.avg("outcome").alias("mean"),
-            F.var_pop("outcome").alias("variance"),
-            F.avg(F.when(F.col("came_back"), F.col("outcome"))).alias("returner_mean"),
-            *sums("costs"),
-        )
-    )
-
-    def of_controls(value: Column) -> Column:
-        return F.max(F.when(~F.col("treated"), value)).over(Window.partitionBy(*_STRATUM))
-
-    users, mean = F.col("users"), F.col("mean")
-    compared = cells.withColumns(
-        {
-            "gain": mean - of_controls(mean),
-            "gain_over_returners": mean - of_controls(F.col("returner_mean")),
-            "control_noise": of_controls(F.col("variance") / users),
-        }
-    ).where("treated")
-
-    def per_user(value: Column) -> Column:
-        return ratio(F.sum(users * value), sum_if(value.isNotNull(), "users"))
-
-    gain, is_matched = F.col("gain"), has_values("gain")
-    matched = sum_if(is_matched, "users")
-    spread = F.abs(per_user(F.col("variance") + gain**2) - per_user(gain) ** 2)
-    noise = ratio(spread, matched - 1) + ratio(per_user(users * F.col("control_noise")), matched)
-    return deliver(
-        compared.groupBy(*_PUBLISHER).agg(
-            F.sum(users).alias("reengaged_users"),
-            matched.alias("matched_users"),
-            per_user(F.when(is_matched, mean)).alias("revenues_per_user"),
-            per_user(gain).alias("uplift_per_user"),
-            F.sqrt(noise).alias("standard_error"),
-            per_user(F.col("gain_over_returners")).alias("uplift_over_returners"),
-            F.sum(users * gain).alias("extra_revenues"),
-            sum_if(is_matched, "costs").alias("costs"),
-        )
+        .transform(_compare_with_controls)
+        .transform(_pool_strata)
     )
