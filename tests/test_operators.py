@@ -31,7 +31,7 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_and_null_keys(spark, l
     key = F.when(number % 5 < 2, 7).when(number % 5 == 2, number)
     rows = spark.range(3000, numPartitions=24).withColumn("key", key)
     per_key = spark.createDataFrame([(7, "a"), (7, "b"), (12, "c"), (None, "d")], "key bigint, name string")
-    salted = salted_join(rows, per_key, "key", how, rows_per_task=50)
+    salted = salted_join(rows, per_key, ["key"], how, rows_per_task=50)
     assert values(salted, "id", "key", "name") == values(rows.join(per_key, "key", how), "id", "key", "name")
     assert largest_task(salted) < 1200
 

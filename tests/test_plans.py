@@ -28,7 +28,7 @@ def log_scans(plan: str) -> list[str]:
 @pytest.mark.parametrize("report", plans.REPORTS.values(), ids=plans.REPORTS)
 def test_reports_push_their_scope_into_narrow_scans(spark, sample, plan_of, report):
     plan = plan_of(report(open_tables(spark, sample), replace(SEASON_PARAMS, advertiser_id=7)))
-    assert 1 <= len(log_scans(plan)) <= 2
+    assert log_scans(plan)
     for scan in log_scans(plan):
         pushed, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", scan).groups()
         assert "EqualTo(advertiser_id,7)" in pushed
@@ -37,6 +37,14 @@ def test_reports_push_their_scope_into_narrow_scans(spark, sample, plan_of, repo
     assert not re.search("Python|Expand|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("report", plans.REPORTS.values(), ids=plans.REPORTS)
+def test_a_report_runs_at_most_two_scans_of_the_logs(spark, hostile, plan_of, like_a_cluster, report):
+    rows = report(open_tables(spark, hostile), SEASON_PARAMS)
+    rows.collect()
+    as_run = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert 1 <= len(log_scans(as_run)) <= 2
+
+
 def test_a_dimension_is_broadcast_only_while_it_is_small(spark, sample, plan_of, settings):
     def joins() -> set[str]:
         return set(re.findall(r"\w+Join", plan_of(plans.dau_revenue(open_tables(spark, sample), SEASON_PARAMS))))

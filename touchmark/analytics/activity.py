@@ -39,6 +39,8 @@ def active_users(spark: SparkSession, source: Source, grains: tuple[str, ...] =
     keys = ["grain", "period", *_APP]
     user_periods = (
         per_user(activity.withColumn("date", day("log_created")), ["date", *_APP])
+        # Gathering each user's days first keeps their copies for the several grains out of any shuffle.
+        .repartition(*_APP, USER)
         .select("*", F.inline(calendar_periods("date", grains)))
         .groupBy(*keys, USER)
         .agg(F.max("paid").alias("paid"), *sums("revenues"))

@@ -132,11 +132,10 @@ def reengagement_before_after(spark: SparkSession, source: Source, hours: int =
     """
     keys = ["advertiser_id", "reengagement_publisher_id"]
     engagement = read_conversions(spark, source).where(is_user_action() & has_type(*ENGAGEMENT_TYPES))
-    engagement = _near_a_start(engagement, hours)
     actions = without_copies(engagement, USER, "log_created", "revenues_usd", "is_reengagement", *keys)
     # A reading sorts before the actions of its instant, and so sums what happened strictly earlier.
     order = ["time", F.asc_nulls_last("side")]
-    timeline = _actions_and_readings(actions, keys, hours)
+    timeline = _actions_and_readings(_near_a_start(actions, hours), keys, hours)
     readings = sliced_running_sums(timeline, [USER], order, time_slot("time"), ["actions", "revenues"])
 
     def growth(measure: str, from_side: int) -> Column:

@@ -42,7 +42,7 @@ def publisher_traffic_quality(spark: SparkSession, source: Source) -> DataFrame:
     )
     is_rejected = F.col("log_status") == "rejected"
     counts = (
-        salted_join(installs, last_actions, USER, "left")
+        salted_join(installs, last_actions, [USER], "left")
         .groupBy(*publisher)
         .agg(
             F.count("*").alias("installs"),
@@ -102,7 +102,7 @@ def shared_touch_rings(spark: SparkSession, source: Source) -> DataFrame:
     credits = checkpoint(credited.select(USER, _TOUCH).distinct())
     touches = credits.groupBy(_TOUCH).agg(F.min(USER).alias("owner"), F.count("*").alias("users"))
     links = (
-        salted_join(credits, touches.where(F.col("users") > 1), _TOUCH)
+        salted_join(credits, touches.where(F.col("users") > 1), [_TOUCH])
         .where(F.col(USER) != F.col("owner"))
         .select(F.col(USER).alias("a"), F.col("owner").alias("b"))
         .distinct()
@@ -112,4 +112,4 @@ def shared_touch_rings(spark: SparkSession, source: Source) -> DataFrame:
     rings = members.groupBy("component").agg(
         F.min(USER).alias("ring_id"), F.count("*").alias("ring_users"), *sums(ring_touches="touches")
     )
-    return salted_join(members.drop("touches"), rings, "component").drop("component")
+    return salted_join(members.drop("touches"), rings, ["component"]).drop("component")

@@ -119,7 +119,7 @@ def attribution_link_audit(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        salted_join(links, conversions, "conversion_id", "left")
+        salted_join(links, conversions, ["conversion_id"], "left")
         .groupBy("advertiser_id", "publisher_id", verdict.alias("verdict"))
         .agg(*sums("links"), F.count_distinct("conversion_id").alias("conversions"))
     )

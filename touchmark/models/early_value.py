@@ -68,7 +68,7 @@ def _first_months(conversions: DataFrame, hours: int, holdout_start: date | str,
     installs = first_installs(actions, "install_publisher_id").where(day("installed_at") <= parse_date(last_install))
     later = ~_within(hours)
     return checkpoint(
-        salted_join(actions.select(USER, "log_created", "log_type", "event_type", "revenues_usd"), installs, USER)
+        salted_join(actions.select(USER, "log_created", "log_type", "event_type", "revenues_usd"), installs, [USER])
         .where(_within(FIRST_MONTH_HOURS))
         .groupBy(USER, held_out.alias("held_out"))
         .agg(

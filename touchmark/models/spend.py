@@ -46,6 +46,8 @@ def _daily_series(tables: Tables) -> DataFrame:
     next_date = F.lead("date").over(Window.partitionBy(*_PUBLISHER).orderBy("date"))
     return (
         facts.where(has_values("advertiser_id", "date") & (F.col("publisher_id") > 0))
+        # The last shuffle of the fit. Spark would merge its small partitions, but each day is yet to be multiplied.
+        .repartition(facts.sparkSession.sparkContext.defaultParallelism, *_PUBLISHER)
         .groupBy(*_PUBLISHER, "date")
         .agg(*sums_or_zero("spend", "installs"))
         .withColumn("until", F.least(F.coalesce(F.date_sub(next_date, 1), "date"), F.date_add("date", CARRYOVER_DAYS)))

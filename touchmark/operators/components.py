@@ -33,7 +33,7 @@ def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     """The distinct edges between different representatives."""
     for end in "ab":
         moved = representatives.select(F.col("node").alias(end), F.col("component").alias(f"new_{end}"))
-        edges = salted_join(edges, moved, end)
+        edges = salted_join(edges, moved, [end])
     between = edges.where(F.col("new_a") != F.col("new_b"))
     return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
 
@@ -72,7 +72,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
         # A representative without a later label had no edge left, and so stands for a whole component.
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
         labels = checkpoint(
-            salted_join(representatives, later, "component", "left").select(
+            salted_join(representatives, later, ["component"], "left").select(
                 "node", F.coalesce("merged_into", "component").alias("component")
             )
         )

@@ -64,39 +64,41 @@ def reach_steps(actions: DataFrame, steps: Mapping[str, Column], cohort: Sequenc
     return first_installs.select(USER, *(F.col("install")[name].alias(name) for name in cohort), *reached)
 
 
+def _until_goal(rows: DataFrame, at_goal: Column, in_order: WindowSpec) -> DataFrame:
+    """Drop the rows after the first one that is at the goal."""
+    past_goal = F.max(at_goal).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn("past_goal", or_default(past_goal, False)).where(~F.col("past_goal"))
+
+
+def _moves_by_hour(states: DataFrame, user: Sequence[str], goal: str) -> DataFrame:
+    """One row per user and hour, with a count for each pair of states. The hour's last move has no next state yet."""
+    at_goal = F.col("state") == goal
+    in_order = Window.partitionBy(*user, "hour").orderBy("log_created", "log_id")
+    hour = [*user, "hour", "opening_state"]
+    return (
+        states.withColumn("hour", time_slot("log_created"))
+        .withColumns({"next_state": F.lead("state").over(in_order), "opening_state": F.first("state").over(in_order)})
+        .transform(_until_goal, at_goal, in_order)
+        .groupBy(*hour, "state", "next_state")
+        .agg(F.count("*").alias("moves"))
+        .groupBy(*hour)
+        .agg(F.max(at_goal).alias("has_goal"), F.collect_list(F.struct("state", "next_state", "moves")).alias("pairs"))
+    )
+
+
 def count_moves(states: DataFrame, keys: Sequence[str], goal: str, dead_end: str) -> DataFrame:
     """Count, per ``keys``, the ``moves`` from each ``state`` to each ``next_state`` along users' paths.
 
     ``states`` has one row per ``log_id``, with the user, ``log_created`` and ``state``. A path stops at the
     user's first ``goal`` state; if there is none, its last row moves to ``dead_end``.
     """
-    user = [*keys, USER]
-    at_goal = F.col("state") == goal
-    in_hour = Window.partitionBy(*user, "hour").orderBy("log_created", "log_id")
-    moves_by_hour = (
-        states.withColumn("hour", time_slot("log_created"))
-        .withColumns(
-            {
-                "next_state": F.lead("state").over(in_hour),
-                "opening_state": F.first("state").over(in_hour),
-                "past_goal": F.max(at_goal).over(in_hour.rowsBetween(Window.unboundedPreceding, -1)),
-            }
-        )
-        .where(~or_default("past_goal", False))
-        .groupBy(*user, "hour", "opening_state", "state", "next_state")
-        .agg(F.count("*").alias("moves"))
-    )
-    # The last row of an hour has no next state yet: it moves to the opening state of the user's next hour.
-    earlier_hours = Window.partitionBy(*user).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
-    later_hours = Window.partitionBy(*user).orderBy(F.desc("hour")).rangeBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys, USER).orderBy("hour")
     return (
-        moves_by_hour.withColumns(
-            {
-                "next_state": F.coalesce("next_state", F.last("opening_state").over(later_hours), F.lit(dead_end)),
-                "past_goal": F.max(at_goal).over(earlier_hours),
-            }
-        )
-        .where(~at_goal & ~or_default("past_goal", False))
-        .groupBy(*keys, "state", "next_state")
+        _moves_by_hour(states, [*keys, USER], goal)
+        .withColumn("after_hour", F.lead("opening_state", default=dead_end).over(in_order))
+        .transform(_until_goal, F.col("has_goal"), in_order)
+        .select(*keys, "after_hour", F.inline("pairs"))
+        .where(F.col("state") != goal)
+        .groupBy(*keys, "state", F.coalesce("next_state", "after_hour").alias("next_state"))
         .agg(*sums("moves"))
     )

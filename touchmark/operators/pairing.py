@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.functions.measures import or_default, sums
-from touchmark.functions.traffic import USER, starts_reengagement
+from touchmark.functions.traffic import USER, has_values, starts_reengagement
+from touchmark.operators.skew import salted_join
+
+# A cloned device can install into thousands of cohorts, and each of them meets all its ages. A user in more cohorts
+# than this is spread over several tasks.
+_COHORTS_PER_TASK = 25
 
 
 def _row_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -35,12 +40,15 @@ def pair_installs_with_activity(installs: DataFrame, activity: DataFrame, cohort
     The age is ``cohort_interval_day``. A user with two install rows contributes all their activity twice.
     """
     on = ["advertiser_id", USER]
-    install_counts = _row_counts(installs, [*on, *cohort], "install_rows")
+    # The filter drops only rows that cannot match. It makes the join and its search for hot users ask for the same
+    # rows and columns, so that they share one scan.
+    can_match = has_values(*on) & (F.col("install_rows") > 0)
+    install_counts = _row_counts(installs, [*on, *cohort], "install_rows").where(can_match)
     by_age = activity.groupBy(*on, F.col("install_interval_day").alias("cohort_interval_day")).agg(
         *sums("installs", "events", revenues="revenues_usd")
     )
     return (
-        install_counts.join(by_age, on)
+        salted_join(install_counts, by_age, on, rows_per_task=_COHORTS_PER_TASK, spread_by=cohort)
         .groupBy(*cohort, "cohort_interval_day")
         .agg(*(F.sum(F.col(m) * F.col("install_rows")).alias(m) for m in ("installs", "events", "revenues")))
     )

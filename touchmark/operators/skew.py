@@ -7,39 +7,55 @@ condition, so such joins are salted here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.functions.measures import or_default
+from touchmark.functions.traffic import has_values
 
-# A key with more rows than this is spread over one task for every so many rows.
-ROWS_PER_TASK = 1_000_000
+# A key with more rows than this is spread over one task for every so many rows, up to MAX_SALTS tasks.
+ROWS_PER_TASK = 100_000
+MAX_SALTS = 20_000
 
 # The bound on the broadcast list of hot keys. A key that misses the list has at most one part in this many of
 # all rows, and is joined like any other.
 MAX_HOT_KEYS = 20_000
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """The keys with too many rows for one task, and over how many ``salts`` to spread each."""
+    return (
+        rows.groupBy(*keys)
+        .count()
+        .where(F.col("count") > rows_per_task)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.least(F.ceil(F.col("count") / rows_per_task), F.lit(MAX_SALTS)).alias("salts"))
+    )
+
+
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """The same result as ``rows.join(per_key, key, how)``, where ``per_key`` has few rows for any key.
+    """The same result as ``rows.join(per_key, keys, how)``, where ``per_key`` has few rows for any key.
 
-    Only the hot keys' rows of ``per_key`` are replicated. A row's salt is the partition it comes from: that
-    spreads even identical rows, and unlike a random number it is the same when a lost task is run again.
+    Only the hot keys' rows of ``per_key`` are replicated. A row's salt is a hash of the columns ``spread_by``, or
+    else the partition it comes from, which spreads even identical rows. Unlike a random number, either is the same
+    when a lost task is run again.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    hot_keys = F.broadcast(
-        rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("salts"))
-        .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"), key)
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = or_default("salts", 1)
+    hot_keys, salts = F.broadcast(_hot_keys(rows, keys, rows_per_task)), or_default("salts", 1)
+    source = F.hash(*spread_by) if spread_by else F.spark_partition_id()
     # Null keys match nothing, so their rows may go anywhere.
-    salt = F.when(F.col(key).isNull(), F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
-    spread = rows.join(hot_keys, key, "left").withColumn("salt", salt).drop("salts")
-    replicated = per_key.join(hot_keys, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(replicated.drop("salts"), [key, "salt"], how).drop("salt")
+    salt = F.when(has_values(*keys), F.pmod(source, salts)).otherwise(source)
+    spread = rows.join(hot_keys, keys, "left").withColumn("salt", salt).drop("salts")
+    replicated = per_key.join(hot_keys, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(replicated.drop("salts"), [*keys, "salt"], how).drop("salt")
