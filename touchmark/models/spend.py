@@ -116,14 +116,18 @@ def with_proposed_spend(curves: DataFrame, max_shift: float) -> DataFrame:
     kept within ``max_shift`` of its present spend. The total is piecewise linear in the level, with a bend where a
     publisher leaves its lower limit or meets its upper one, so the level that spends the budget is found exactly.
     """
-    spend, half, side = F.col("daily_spend"), F.col("half_saturation"), F.col("side")
+    spend, half = F.col("daily_spend"), F.col("half_saturation")
     appetite = F.sqrt(F.col("max_lift") * half)
     pool = Window.partitionBy("advertiser_id", "is_trusted")
-    passed = pool.orderBy("bend")
+
+    # Each publisher gets two rows, for its bends: side -1 at its lower limit and side 1 at its upper one.
+    side, passed = F.col("side"), pool.orderBy("bend")
     slope = F.sum(-side * appetite).over(passed)
+    # At each bend: what is spent beyond all lower limits, what is left, and how much further that lifts the level.
     spent = slope * F.col("bend") + F.sum(side * appetite * F.col("bend")).over(passed)
     left = F.sum(F.when(side < 0, spend * max_shift)).over(pool) - spent
     step = F.least(ratio(left, F.greatest(slope, F.lit(0))), F.lead("bend").over(passed) - F.col("bend"))
+
     wanted = F.max("level").over(pool) * appetite - half
     limited = F.least(F.greatest(wanted, spend * (1 - max_shift)), spend * (1 + max_shift))
     return (

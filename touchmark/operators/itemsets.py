@@ -38,7 +38,7 @@ def frequent_itemsets(
     """
     is_frequent = F.col(measures[0]) >= min_support
     singles = baskets.select(F.explode("basket").alias("item"), *measures).groupBy("item").agg(*sums(*measures))
-    # At most the mean basket size over the minimum share of baskets: 50 items per basket slot at 2 percent.
+    # Few items can be frequent: no more than the mean size of a basket divided by the minimum share of baskets.
     remaining = sorted(item for (item,) in singles.where(is_frequent).select("item").collect())
 
     def frequent(candidates: DataFrame) -> DataFrame:

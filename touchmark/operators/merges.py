@@ -141,7 +141,9 @@ def upsert(
         return
     arrivals = checkpoint(combine(arrivals))
     searched = table.read() if within is None else table.read().where(within)
-    before = checkpoint(searched.join(arrivals, key, "left_semi"))
+    # With few enough keys, the table is only scanned and not shuffled.
+    wanted = F.broadcast(arrivals.select(key)) if arrivals.count() <= MAX_BROADCAST_KEYS else arrivals
+    before = checkpoint(searched.join(wanted, key, "left_semi"))
     after = widen_decimals(combine(arrivals.unionByName(before).drop(table.partition_by)))
     # A row that comes out as it went in cancels, and does not cause its partition to be rewritten.
     changes = checkpoint(net_changes(before, after))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchmark.defaults import SEASON, SEASON_PARAMS
+from touchmark.defaults import FIRST_MONTH, LAST_TWO_NIGHTS, SEASON, SEASON_PARAMS, SECOND_MONTH
 from touchmark.operators.filters import between_midnights
 from touchmark.params import DateWindow, ReportParams
 from touchmark.plans import MODULES, REPORTS, find_module, find_report
@@ -27,17 +27,14 @@ class RefreshOrder(NamedTuple):
     force: bool = False
 
 
-# A month-end close: publish October, confirm it, rebuild it for late rows, then move on to November.
+# A month-end close: publish a month, confirm it, rebuild it for late rows, then move on to the next.
 MONTH_END_CLOSE = (
-    RefreshOrder(DateWindow("2015-10-01", "2015-10-31")),
-    RefreshOrder(DateWindow("2015-10-01", "2015-10-31")),
-    RefreshOrder(DateWindow("2015-10-01", "2015-10-31"), force=True),
-    RefreshOrder(DateWindow("2015-10-31", "2015-11-30")),
+    RefreshOrder(FIRST_MONTH),
+    RefreshOrder(FIRST_MONTH),
+    RefreshOrder(FIRST_MONTH, force=True),
+    RefreshOrder(SECOND_MONTH),
 )
 
-# A window of sixty days on two nights running.
-TWO_NIGHTS = (DateWindow("2015-10-01", "2015-11-29"), DateWindow("2015-10-02", "2015-11-30"))
-
 # Conversions arrive at most this long after they happen; late_arrival_profile measures it.
 MAX_DELAY_DAYS = 21
 
@@ -113,7 +110,7 @@ def roll_report(
     spark: SparkSession,
     source: Source,
     name: str = "clicks_installs_engagement",
-    windows: Sequence[DateWindow] = TWO_NIGHTS,
+    windows: Sequence[DateWindow] = LAST_TWO_NIGHTS,
     reach_back_days: int = MAX_DELAY_DAYS,
     output: str | None = None,
 ) -> DataFrame:

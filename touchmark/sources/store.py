@@ -14,6 +14,7 @@ retention policy what it may expire. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections import Counter
@@ -28,6 +29,8 @@ from pyspark.sql.types import StructType
 from touchmark.sources.files import Folder
 from touchmark.sources.schemas import check_schema
 
+logger = logging.getLogger(__name__)
+
 # Write folders are named like a partition, so that Spark discovers the real partitions below several of them.
 _WRITE_PREFIX = "write=w"
 
@@ -180,6 +183,7 @@ class StoredTable:
         record = {"partition_by": self.partition_by, "folders": list(folders), "notes": notes}
         self._folder.create_text(_version_file(number), json.dumps({"schema": schema.jsonValue(), **record}))
         self.version = Version(number, schema, **record)
+        logger.info("committed version %d of %s with %s", number, self.path, notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the whole table, schema included."""

@@ -52,7 +52,8 @@ class CohortValue(StreamTable):
     """Exact users, installs and cumulative revenue per app, install date and age.
 
     The table is stored by the week of the install, so a late row finds its whole cohort in one partition and the
-    cohort's later days are corrected along with its own.
+    cohort's later days are corrected along with its own. The far larger record of who was counted is stored by the
+    week in which a cohort reaches that age, so a batch reads only recent weeks of it, however old its cohorts are.
     """
 
     logs = {
@@ -61,12 +62,14 @@ class CohortValue(StreamTable):
     _cohort = ("advertiser_id", "site_id", "install_date")
 
     def select(self, logs: Tables) -> DataFrame:
+        reached_on = F.unix_date("install_date").cast("bigint") + F.col("install_interval_day")
         return (
             logs["log_conversions"]
             .where(is_clean() & has_values("install_created", "install_interval_day"))
             .withColumn("install_date", day("install_created"))
             .select(
                 week_label("install_created").alias("week"),
+                F.floor(reached_on / 7).alias("age_week"),
                 *self._cohort,
                 "install_interval_day",
                 USER,
@@ -77,14 +80,14 @@ class CohortValue(StreamTable):
         )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        totals, sightings = self.stored("totals"), self.stored("sightings")
+        totals, sightings = self.stored("totals"), self.stored("sightings", "age_week")
         add_user_totals(totals, sightings, rows, ["installs", "revenues"], batch, self._accumulate)
 
     def _accumulate(self, cohorts: DataFrame) -> DataFrame:
         return cohorts.withColumn("revenues_cum", running_sum("revenues", self._cohort, ["install_interval_day"]))
 
     def read(self) -> DataFrame:
-        return deliver(self.stored("totals").read().drop("week", "payers"))
+        return deliver(self.stored("totals").read().drop("week", "age_week", "payers"))
 
 
 class CampaignHours(StreamTable):
