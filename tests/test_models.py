@@ -25,51 +25,14 @@ from touchmark.sources.tables import read_conversions
 
 ACTIONS = sql_definition("is_user_action")
 
-
-def first_month(outcome: str, hours: int) -> str:
-    return f"""
-        SELECT i.install_id_unique1, i.log_created >= '2015-11-16' AS held_out, {outcome}
-        FROM ({sql_definition("first_installs")}) i
-        LEFT JOIN ({ACTIONS}) a ON a.install_id_unique1 = i.install_id_unique1
-            AND a.log_created >= i.log_created + INTERVAL {hours} HOUR
-            AND a.log_created < i.log_created + INTERVAL 720 HOUR
-        WHERE i.log_created < '2015-12-01' GROUP BY ALL"""
-
-
-# For each model: the column that it estimates, and SQL for all its other columns.
+# For each model: the column that it estimates, and the SQL definition of all its other columns.
 FACTS = {
-    payer_prediction: ("score", first_month("count(*) FILTER (a.revenues_usd > 0) > 0 AS pays_later", 72)),
-    ltv_prediction: ("predicted", first_month("coalesce(sum(a.revenues_usd), 0)::DOUBLE AS later_revenues", 168)),
-    churn_prediction: (
-        "score",
-        f"""SELECT install_id_unique1,
-                   NOT bool_or(log_created::DATE BETWEEN '2015-11-16' AND '2015-11-29') AS churned
-            FROM ({ACTIONS}) GROUP BY ALL HAVING bool_or(log_created::DATE BETWEEN '2015-11-02' AND '2015-11-15')""",
-    ),
-    rejected_install_scoring: (
-        "score",
-        """SELECT DISTINCT log_id, log_status = 'pending' OR log_created >= '2015-11-16' AS held_out,
-                  nullif(log_status, 'pending') = 'rejected' AS rejected
-           FROM log_conversions
-           WHERE log_type = 'install' AND debug_mode = 0 AND test_profile_id = 0 AND log_created IS NOT NULL
-             AND log_status IN ('approved', 'rejected', 'pending')""",
-    ),
-    user_segments: (
-        "segment",
-        f"""SELECT install_id_unique1, count(DISTINCT log_created::DATE) AS active_days,
-                   max(max(log_created::DATE)) OVER () - max(log_created::DATE) AS idle_days,
-                   greatest(sum(revenues_usd), 0)::DOUBLE AS revenues
-            FROM ({ACTIONS}) GROUP BY install_id_unique1""",
-    ),
-    dau_forecast: (
-        "forecast_users",
-        f"""SELECT site_id, DATE '2015-11-23' + ahead::INT AS date,
-                   count(DISTINCT install_id_unique1)
-                       FILTER (log_created::DATE - DATE '2015-11-23' = ahead) AS actual_users
-            FROM (SELECT *, unnest(range(7)) AS ahead FROM ({ACTIONS}))
-            WHERE site_id IS NOT NULL AND log_type IN ('install', 'open', 'event')
-            GROUP BY site_id, ahead HAVING min(log_created) < '2015-11-23'""",
-    ),
+    payer_prediction: ("score", "payer_labels"),
+    ltv_prediction: ("predicted", "later_revenues"),
+    churn_prediction: ("score", "churn_labels"),
+    rejected_install_scoring: ("score", "rejection_labels"),
+    user_segments: ("segment", "user_traits"),
+    dau_forecast: ("forecast_users", "forecast_week_users"),
 }
 
 
@@ -88,9 +51,9 @@ def assert_ranks_and_is_calibrated(labels: pd.Series, scores: pd.Series, min_are
 
 @pytest.mark.parametrize("model", FACTS)
 def test_rows_and_labels_are_exact_and_estimates_always_exist(spark, hostile, model):
-    estimate, sql = FACTS[model]
+    estimate, definition = FACTS[model]
     result = model(spark, hostile)
-    assert assert_matches_sql(result.drop(estimate), hostile, sql) > 0
+    assert assert_matches_sql(result.drop(estimate), hostile, sql_definition(definition)) > 0
     estimates = frame(result)[estimate]
     assert np.isfinite(estimates).all() and (estimates >= 0).all()
 

@@ -13,8 +13,6 @@ from touchmark.sketches import overlap, users
 from touchmark.sources.store import StoredTable
 from touchmark.sources.tables import open_tables
 
-ACTIVITY = f"SELECT * FROM ({sql_definition('is_user_action')}) WHERE log_type IN ('install', 'open', 'event')"
-
 
 @pytest.fixture(params=["large_sample", "hostile"])
 def folder(request):
@@ -40,14 +38,7 @@ def is_close(estimate, exact, scale=None):
 
 
 def test_active_users_come_from_bounded_daily_summaries(spark, folder, tmp_path):
-    exact = f"""
-        SELECT advertiser_id, site_id, grain, period, count(*) AS log_rows, count(DISTINCT install_id_unique1) AS users
-        FROM (
-            SELECT *, unnest(['day', 'week', 'month', 'all']) AS grain, unnest([
-                log_created::DATE, date_trunc('week', log_created)::DATE - 1,
-                date_trunc('month', log_created)::DATE, NULL
-            ]) AS period FROM ({ACTIVITY})
-        ) GROUP BY ALL"""
+    exact = sql_definition("exact_active_users")
     estimates = users.approx_active_users(spark, folder, tmp_path)
     for (rows, estimate), (exact_rows, exact_users) in paired(estimates, folder, exact, 4):
         assert rows == exact_rows and is_close(estimate, exact_users)
@@ -56,23 +47,14 @@ def test_active_users_come_from_bounded_daily_summaries(spark, folder, tmp_path)
 
 
 def test_rolling_users_and_payers(spark, folder):
-    exact = f"""
-        SELECT advertiser_id, install_publisher_id, log_created::DATE + age::INT AS date,
-               count(DISTINCT install_id_unique1) AS users,
-               count(DISTINCT install_id_unique1) FILTER (revenues_usd > 0) AS payers,
-               coalesce(sum(revenues_usd), 0)::DOUBLE AS revenues
-        FROM (SELECT *, unnest(range(30)) AS age FROM ({ACTIVITY})) GROUP BY ALL HAVING min(age) = 0"""
+    exact = sql_definition("exact_rolling_users")
     for found, wanted in paired(users.approx_rolling_users(spark, folder), folder, exact, 3):
         assert is_close(found[0], wanted[0]) and is_close(found[1], wanted[1]) and (found[1] == 0) == (wanted[1] == 0)
         assert found[2] == pytest.approx(wanted[2], rel=1e-12)
 
 
 def test_value_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
-    exact = f"""
-        SELECT advertiser_id, site_id, list(value ORDER BY value) AS ascending FROM (
-            SELECT advertiser_id, site_id, install_id_unique1, sum(revenues_usd)::DOUBLE AS value
-            FROM ({sql_definition("is_clean")}) WHERE install_id_unique1 IS NOT NULL GROUP BY ALL HAVING value > 0
-        ) GROUP BY ALL"""
+    exact = sql_definition("exact_user_values")
     for (n, *quantiles), (ascending,) in paired(users.approx_user_value_quantiles(spark, folder), folder, exact, 2):
         assert n == len(ascending) and quantiles == sorted(quantiles)
         for p, estimate in zip((0.5, 0.9, 0.99), quantiles):
@@ -81,10 +63,7 @@ def test_value_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
 
 
 def test_heavy_users_are_all_found_and_light_ones_never(spark, folder):
-    sql = """
-        SELECT advertiser_id, install_id_unique1, count(*) AS n,
-               sum(n) OVER (PARTITION BY advertiser_id)::BIGINT AS total
-        FROM log_conversions WHERE advertiser_id IS NOT NULL AND install_id_unique1 IS NOT NULL GROUP BY 1, 2"""
+    sql = sql_definition("exact_user_rows")
     found, exact = keyed(users.approx_heavy_users(spark, folder).toArrow(), 2), keyed(run_sql(folder, sql), 2)
     assert {key for key, (rows, total) in exact.items() if rows >= 0.01 * total} <= found.keys()
     for key, (estimate, total) in found.items():
@@ -93,15 +72,7 @@ def test_heavy_users_are_all_found_and_light_ones_never(spark, folder):
 
 
 def test_publisher_overlap(spark, folder):
-    exact = """
-        WITH large AS (
-            SELECT advertiser_id, publisher_id, list(DISTINCT conversion_id) AS ids FROM log_attributions
-            WHERE advertiser_id IS NOT NULL AND conversion_id IS NOT NULL AND publisher_id > 0 GROUP BY 1, 2
-            QUALIFY 100 * count(*) >= sum(count(*)) OVER (PARTITION BY advertiser_id)
-        )
-        SELECT advertiser_id, a.publisher_id AS low, b.publisher_id AS high,
-               len(list_distinct(a.ids || b.ids)) AS either, len(list_intersect(a.ids, b.ids)) AS shared
-        FROM large a JOIN large b USING (advertiser_id) WHERE a.publisher_id < b.publisher_id"""
+    exact = sql_definition("exact_publisher_overlap")
     for (either, both), (union, shared) in paired(overlap.approx_publisher_overlap(spark, folder), folder, exact, 3):
         assert 0 <= both <= either and is_close(either, union) and is_close(both, shared, scale=union)
 

@@ -129,6 +129,17 @@ def test_live_files_can_follow_a_replay_but_a_second_replay_cannot(spark, source
         stream.replay(source)
 
 
+def test_a_stream_resumes_after_its_tables_were_compacted(spark, land):
+    stream = CohortValue(spark)
+    for user in "ab":
+        stream.catch_up(land(log_conversions=[payment(user, 1)]))
+    for table in stream.stored_tables():
+        table.compact()
+    assert [len(table.locations) for table in stream.stored_tables()] == [1, 1]
+    stream.catch_up(land(log_conversions=[payment("a", 1)]))
+    assert values(stream.read(), "users", "revenues") == [(2, 3)]
+
+
 def test_tables_without_their_checkpoint_are_not_streamed_into(spark, land):
     stream = CampaignHours(spark)
     stream.stored("totals").commit(spark.range(0).schema, [], batch=7)

@@ -12,7 +12,7 @@ _PACKAGE = Path(__file__).parent
 
 
 def sql_definition(name: str) -> str:
-    """The SQL statement for the function called ``name``."""
+    """The SQL statement called ``name``, which for an exact job is the name of its function."""
     path = next(_PACKAGE.glob(f"*/{name}.sql"), None)
     if path is None:
         raise KeyError(f"{name} has no SQL definition")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -19,6 +19,9 @@ from touchmark.sources.tables import Source, read_conversions
 
 _TRAITS = ("active_days", "idle_days", "revenues")
 
+# About one start of k-means in forty ends in a clearly poor local optimum, so the best of several is kept.
+_SEEDS = (0, 1)
+
 
 def _user_traits(conversions: DataFrame) -> DataFrame:
     """Each user's traits, and the vector ``traits`` of their logarithms."""
@@ -38,6 +41,13 @@ def _user_traits(conversions: DataFrame) -> DataFrame:
     return users.withColumn("traits", array_to_vector(F.array(*(log_scale(F.col(name)) for name in _TRAITS))))
 
 
+def _fit(users: DataFrame, segments: int) -> PipelineModel:
+    scaling = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(users)
+    clustering = KMeans(k=segments, initSteps=segments, maxIter=100, tol=0.005, predictionCol="segment")
+    fits = [clustering.setSeed(seed).fit(scaling.transform(users)) for seed in _SEEDS]
+    return PipelineModel([scaling, min(fits, key=lambda fit: fit.summary.trainingCost)])
+
+
 def user_segments(
     spark: SparkSession, source: Source, segments: int = 5, output: str | None = None, train: bool = True
 ) -> DataFrame:
@@ -52,7 +62,5 @@ def user_segments(
         segments = min(segments, users.select(*_TRAITS).distinct().count())
         if segments < 2:
             return deliver(users, USER, *_TRAITS, F.lit(0).alias("segment"))
-        scaling = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
-        clustering = KMeans(k=segments, initSteps=segments, seed=0, maxIter=100, tol=0.005, predictionCol="segment")
-        Pipeline(stages=[scaling, clustering]).fit(users).save(path)
+        _fit(users, segments).save(path)
     return deliver(PipelineModel.load(path).transform(users), USER, *_TRAITS, "segment")

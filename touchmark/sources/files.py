@@ -54,9 +54,7 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry, so that all its files appear under the new name at once."""
-        if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
+        target = self._resolve(new_name)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._resolve(name), target):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
-
-    def make_subfolder(self, name: str) -> None:
-        """Create a subfolder unless it exists."""
-        self._fs.mkdirs(self._resolve(name))

@@ -60,6 +60,7 @@ class Version:
     number: int
     schema: StructType
     partition_by: str | None
+    sort_by: Sequence[str]
     folders: Sequence[str]
     notes: Mapping[str, Any]
 
@@ -85,8 +86,8 @@ def _arrange_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
 class StoredTable:
     """A table under ``path``, optionally with one folder per value of a date or integer column.
 
-    An existing table remembers that column, so readers need not name it. The files of a partition are sorted by
-    ``sort_by``, so that Parquet can skip most of their pages for a filter on those columns.
+    The files of a partition are sorted by ``sort_by``, so that Parquet can skip most of their pages for a filter on
+    those columns. An existing table remembers both choices, so whoever opens it later need not repeat them.
 
     Attributes:
         version: The state found on opening or last committed through this object; None for a new table.
@@ -102,12 +103,12 @@ class StoredTable:
     ) -> None:
         self.spark = spark
         self._format = file_format
-        self._sort_by = sort_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         latest = self._count_versions()
         self.version = self.load_version(latest) if latest else None
         self.partition_by = self.version.partition_by if self.version else partition_by
+        self._sort_by = list(sort_by or (self.version.sort_by if self.version else ()))
         if partition_by not in (None, self.partition_by):
             raise ValueError(f"{self.path} is partitioned by {self.partition_by}, not by {partition_by}")
 
@@ -180,7 +181,7 @@ class StoredTable:
     def commit(self, schema: StructType, folders: Sequence[str], **notes: Any) -> None:
         """Make ``folders`` the table. Raises FileExistsError if another writer has committed meanwhile."""
         number = self.version.number + 1 if self.version else 1
-        record = {"partition_by": self.partition_by, "folders": list(folders), "notes": notes}
+        record = {"partition_by": self.partition_by, "sort_by": self._sort_by, "folders": list(folders), "notes": notes}
         self._folder.create_text(_version_file(number), json.dumps({"schema": schema.jsonValue(), **record}))
         self.version = Version(number, schema, **record)
         logger.info("committed version %d of %s with %s", number, self.path, notes)

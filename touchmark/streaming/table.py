@@ -63,6 +63,11 @@ class StreamTable(ABC):
         """Open one of this stream's tables at its latest version."""
         return StoredTable(self.spark, f"{self.output}/{name}", partition_by, sort_by=sort_by)
 
+    def stored_tables(self) -> list[StoredTable]:
+        """All tables that the stream has written, for example to compact them between two runs."""
+        tables = (StoredTable(self.spark, f"{self.output}/{name}") for name in Folder(self.spark, self.output).names())
+        return [table for table in tables if table.version is not None]
+
     def start(self, landing: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Start following ``landing``.
 
@@ -71,8 +76,7 @@ class StreamTable(ABC):
             every: An interval such as ``"5 minutes"``; without it, the stream ends once it has caught up.
             max_files: The most files of each log to take in one micro-batch; by default, all that are waiting.
         """
-        found = set(Folder(self.spark, self.output).names()) - {"landing", "waiting"}
-        if found and "checkpoint" not in found:
+        if not Folder(self.spark, self.output).exists("checkpoint") and self.stored_tables():
             raise FileNotFoundError(f"{self.output} has lost its checkpoint; starting anew would count rows twice")
 
         def follow(log: str) -> DataFrame:
@@ -98,19 +102,18 @@ class StreamTable(ABC):
         folder, tables = Folder(self.spark, self.output), open_tables(self.spark, source)
         if folder.names():
             raise FileExistsError(f"{self.output} is not empty; a replay into it could count rows twice")
-        waiting = {}
         for log, columns in self.logs.items():
             periods = time_batches(ARRIVAL_TIMES[log], cutoffs)
             period = F.coalesce(*(F.when(is_in_period, number) for number, is_in_period in enumerate(periods)))
             history = tables[log].select(*columns, period.alias("period"))
             history.write.partitionBy("period").parquet(f"{self.output}/waiting/{log}")
-            waiting[log] = folder.names(f"waiting/{log}")
-            folder.make_subfolder(f"landing/{log}.parquet")
-        for name in (f"period={number}" for number in range(len(cutoffs) + 1)):
+        for number in range(len(cutoffs) + 1):
             for log in self.logs:
-                if name in waiting[log]:
-                    folder.move(f"waiting/{log}/{name}", f"landing/{log}.parquet/{name}")
+                waiting, landed = f"waiting/{log}/period={number}", f"landing/{log}.parquet/period={number}"
+                if folder.exists(waiting):
+                    folder.move(waiting, landed)
                 else:
-                    tables[log].where(F.lit(False)).write.parquet(f"{self.output}/landing/{log}.parquet/{name}")
+                    # An empty file still makes a batch, so the tables exist even if the log has no rows.
+                    tables[log].where(F.lit(False)).write.parquet(f"{self.output}/{landed}")
             self.catch_up(f"{self.output}/landing")
         return self.read()
