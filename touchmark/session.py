@@ -8,6 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchmark.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these; they only make jobs faster and leave less behind.
@@ -53,6 +55,7 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot take them."""
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    shared = Folder(spark, shared_folder(spark)).path
+    if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{shared}/"):
+        spark.sparkContext.setCheckpointDir(shared)
     return rows.checkpoint()
