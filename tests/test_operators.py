@@ -68,8 +68,8 @@ def test_numbering_splits_a_large_run_of_copies(spark, like_a_cluster):
     assert largest_task(numbered) < 750
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_random_edges(spark, max_task_edges):
+@pytest.mark.parametrize("edges_per_task", [5, 10_000])
+def test_components_of_a_chain_a_star_and_random_edges(spark, edges_per_task):
     random = Random(0)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(80)] + [("hub", f"spoke{n}") for n in range(60)]
     edges += [(f"r{random.randrange(90)}", f"r{random.randrange(90)}") for _ in range(45)] + [("loop", "loop")] * 2
@@ -77,7 +77,7 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, max_task_edges):
     for a, b in edges:
         expected.update(dict.fromkeys(expected[a] | expected[b], expected[a] | expected[b]))
 
-    labels = connected_components(spark.createDataFrame(edges, "a string, b string"), max_task_edges).collect()
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string"), edges_per_task).collect()
     found = defaultdict(set)
     for node, component in labels:
         found[component].add(node)

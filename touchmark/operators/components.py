@@ -2,78 +2,49 @@
 
 In each pass every node is replaced by the neighbour, or itself, with the lowest hash. Whatever the graph's shape,
 this removes a constant share of the nodes on average, so long chains take only logarithmically many passes and
-each pass is cheaper than the one before.
+each pass is cheaper than the one before. The edges of a hub are spread over tasks according to its degree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from touchmark.operators.skew import salted_join
+from touchmark.operators.skew import ROWS_PER_TASK, salted_join
 from touchmark.session import checkpoint
 
-# Once this few edges remain, one task finishes sooner than another pass over the cluster would.
-MAX_TASK_EDGES = 1_000_000
-
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each ``node`` to the lowest-hashed ``component`` among itself and its neighbours."""
-    lowest = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"))
+    """Each ``node`` with its ``count`` of edges and the lowest-hashed ``component`` among itself and its neighbours."""
+    lowest = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
-    return ends.groupBy("node").agg(F.min("lowest")["id"].alias("component"))
-
-
-def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
-    """The distinct edges between different representatives."""
-    for end in "ab":
-        moved = representatives.select(F.col("node").alias(end), F.col("component").alias(f"new_{end}"))
-        edges = salted_join(edges, moved, [end])
-    between = edges.where(F.col("new_a") != F.col("new_b"))
-    return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
-
+    return ends.groupBy("node").agg(
+        F.min_by("lowest", F.xxhash64(F.lit(seed), "lowest")).alias("component"), F.count("*").alias("count")
+    )
 
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    """Label the nodes of a small graph by repeatedly hooking each tree onto a lower-numbered neighbour."""
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-        a, b = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, degrees: DataFrame, edges_per_task: int) -> DataFrame:
+    """Replace the node in ``column`` by its ``component`` in ``labels``, if it has one there."""
+    moves = labels.select(F.col("node").alias(column), F.col("component").alias("moved_to"))
+    sizes = degrees.select(F.col("node").alias(column), "count")
+    moved = salted_join(rows, moves, [column], "left", edges_per_task, spread_by=rows.columns, sizes=sizes)
+    return moved.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)
 
-    id_type = edges.schema["a"].dataType
-    schema = StructType([StructField("node", id_type), StructField("component", id_type)])
-    return edges.coalesce(1).mapInArrow(label, schema)
 
-
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component``: the id of one of its members."""
-    edges = checkpoint(edges.select("a", "b"))
     passes = []
-    while edges.count() > max_task_edges:
-        passes.append(checkpoint(_representatives(edges, seed=len(passes))))
-        edges = checkpoint(_contract(edges, passes[-1]))
-
-    labels = _finish_in_one_task(edges)
-    for representatives in reversed(passes):
-        # A representative without a later label had no edge left, and so stands for a whole component.
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
-        labels = checkpoint(
-            salted_join(representatives, later, ["component"], "left").select(
-                "node", F.coalesce("merged_into", "component").alias("component")
-            )
-        )
-    return labels
+    edges = checkpoint(edges.select("a", "b"))
+    while not passes or not edges.isEmpty():
+        representatives = checkpoint(_representatives(edges, seed=len(passes)))
+        passes.append(representatives)
+        for end in "ab":
+            edges = _relabel(edges, end, representatives, representatives, edges_per_task)
+        between = edges.where(F.col("a") != F.col("b"))
+        edges = checkpoint(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    # A representative without a later label had no edge left, and so stands for a whole component.
+    labels = passes.pop().select("node", "component")
+    for earlier in reversed(passes):
+        labels = _relabel(earlier.select("node", "component"), "component", labels, earlier, edges_per_task)
+    return checkpoint(labels)

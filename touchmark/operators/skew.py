@@ -24,12 +24,10 @@ MAX_SALTS = 20_000
 MAX_HOT_KEYS = 20_000
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
-    """The keys with too many rows for one task, and over how many ``salts`` to spread each."""
+def hot_keys(sizes: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The keys whose ``count`` of rows is too high for one task, and over how many ``salts`` to spread each."""
     return (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_task)
+        sizes.where(F.col("count") > rows_per_task)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(*keys, F.least(F.ceil(F.col("count") / rows_per_task), F.lit(MAX_SALTS)).alias("salts"))
@@ -43,19 +41,22 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
     spread_by: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The same result as ``rows.join(per_key, keys, how)``, where ``per_key`` has few rows for any key.
 
     Only the hot keys' rows of ``per_key`` are replicated. A row's salt is a hash of the columns ``spread_by``, or
     else the partition it comes from, which spreads even identical rows. Unlike a random number, either is the same
-    when a lost task is run again.
+    when a lost task is run again. A caller that already knows about how many rows each key has passes that
+    ``count`` as ``sizes``, which saves a pass over ``rows``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    hot_keys, salts = F.broadcast(_hot_keys(rows, keys, rows_per_task)), or_default("salts", 1)
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    hot, salts = F.broadcast(hot_keys(sizes, keys, rows_per_task)), or_default("salts", 1)
     source = F.hash(*spread_by) if spread_by else F.spark_partition_id()
     # Null keys match nothing, so their rows may go anywhere.
     salt = F.when(has_values(*keys), F.pmod(source, salts)).otherwise(source)
-    spread = rows.join(hot_keys, keys, "left").withColumn("salt", salt).drop("salts")
-    replicated = per_key.join(hot_keys, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = rows.join(hot, keys, "left").withColumn("salt", salt).drop("salts")
+    replicated = per_key.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(replicated.drop("salts"), [*keys, "salt"], how).drop("salt")
