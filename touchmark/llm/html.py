@@ -89,12 +89,12 @@ class _Path:
 
 
 class _Page(HTMLParser):
-    """A page's blocks of text in order, and its tag paths with every parent before its children."""
+    """A page's blocks in order, each as its path, text and linked characters, and its paths, parents first."""
 
     def __init__(self, html: str) -> None:
         super().__init__()
         self.paths = [_Path(None, "")]
-        self.blocks: list[tuple[_Path, str]] = []
+        self.blocks: list[tuple[_Path, str, int]] = []
         self._path = self.paths[0]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -113,15 +113,16 @@ class _Page(HTMLParser):
             self._skipped_depth += tag == self._skipped_tag
             return
         self._skipped_depth = 0
-        words = _name_words(dict(attrs)) if attrs and tag not in ("html", "body") else frozenset()
+        attributes = dict(attrs)
+        words = _name_words(attributes) if attrs and tag not in ("html", "body") else frozenset()
         if tag in _UNREADABLE or (tag in _INLINE and tag not in _VOID and self._is_inline_furniture(words)):
             self._skipped_tag, self._skipped_depth = tag, 1
         elif tag in _INLINE:
-            self._in_link |= tag == "a" and "href" in dict(attrs)
+            self._in_link |= tag == "a" and "href" in attributes
         else:
             self._end_block()
             if tag not in _VOID:
-                self._enter(tag, words)
+                self._enter(tag, words, attributes.get("class"))
 
     def handle_endtag(self, tag: str) -> None:
         if self._skipped_depth and tag == self._skipped_tag:
@@ -145,13 +146,16 @@ class _Page(HTMLParser):
         # Highlighted source code has spans named "comment".
         return "hidden" in words or not (self._open["pre"] or words.isdisjoint(_FURNITURE_WORDS))
 
-    def _enter(self, tag: str, words: frozenset[str]) -> None:
+    def _enter(self, tag: str, words: frozenset[str], classes: str | None) -> None:
         while self._path.tag == "p" or self._path.tag in _IMPLIED_ENDS.get(tag, ()):
             self._leave()
-        if (tag, words) not in self._path.children:
-            self.paths.append(_Path(self._path, tag, words))
-            self._path.children[tag, words] = self.paths[-1]
-        self._path = self._path.children[tag, words]
+        # Layout boxes are told apart by their class, and by their position if they have none.
+        parent = self._path
+        step = (tag, words, (classes or len(parent.children)) if tag in _LAYOUT or tag == "td" else None)
+        if step not in parent.children:
+            self.paths.append(_Path(parent, tag, words))
+            parent.children[step] = self.paths[-1]
+        self._path = parent.children[step]
         self._path.elements += 1
         self._open[tag] += 1
 
@@ -162,7 +166,7 @@ class _Page(HTMLParser):
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append((self._path, text))
+            self.blocks.append((self._path, text, self._link_chars))
             self._path.blocks += 1
             self._path.chars += len(text)
             self._path.link_chars += min(self._link_chars, len(text))
@@ -171,7 +175,7 @@ class _Page(HTMLParser):
 
 
 def _name_words(attrs: dict[str, str | None]) -> frozenset[str]:
-    """The words by which an element is named, and "hidden" if it is not shown. Numbers do not split a path."""
+    """The words by which an element is named, and "hidden" if it is not shown."""
     names = _STATE_NAMES.sub("", " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop")))
     hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDING_STYLE.search(attrs.get("style") or "")
     words = {word.lower() for word in _NAME_WORDS.findall(names)} - {"hidden"}
@@ -227,7 +231,7 @@ def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
 
     def closeness(path: _Path) -> float:
         is_box = path.tag in _LAYOUT or (path.tag == "td" and bool(path.children))
-        is_paragraph = not path.children and 1 < path.elements >= path.blocks
+        is_paragraph = not path.children and path.blocks <= path.elements and (path.elements > 1 or not path.words)
         return _DAMPING if path is article or (is_box and not is_paragraph and not inside[path]) else 1.0
 
     scores = {path: path.fused_ratio * (1 if inside[path] or not article else _OUTSIDE_WEIGHT) for path in paths}
@@ -244,8 +248,9 @@ def main_text(html: str, threshold: float = 0.5, max_link_share: float = 0.6) ->
     scores = _smoothed_scores(_without_furniture(page.paths))
     cutoff = threshold * max(scores.values())
     kept, precedes_content = [], False
-    for path, text in reversed(page.blocks):
-        if path in scores and (path.tag in _HEADINGS or path.link_chars <= max_link_share * path.chars):
+    for path, text, link_chars in reversed(page.blocks):
+        link_share = min(link_chars / len(text), path.link_chars / path.chars)
+        if path in scores and (path.tag in _HEADINGS or link_share <= max_link_share):
             is_content = scores[path] >= cutoff > 0
             if is_content or (precedes_content and path.tag in _HEADINGS):
                 kept.append(text)
@@ -264,6 +269,6 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, max_link_share:
     Args:
         pages: The column ``html``.
         threshold: The share of the page's best smoothed score that a content path reaches.
-        max_link_share: Paths with more of their text inside links are navigation, wherever they lie.
+        max_link_share: A block is navigation, wherever it lies, if it and its path have more of their text in links.
     """
     return pages.withColumn("text", map_texts(lambda html: main_text(html, threshold, max_link_share), "html", "string"))
