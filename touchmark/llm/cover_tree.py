@@ -32,6 +32,16 @@ def _ranges(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(bounds[:, 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
 
 
+def _first_largest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` largest values, or all if there are fewer; of equal values, the leftmost."""
+    if scores.shape[1] <= k:
+        return np.broadcast_to(np.arange(scores.shape[1]), scores.shape)
+    kth = np.partition(scores, -k)[:, -k, None]
+    above, tied = scores > kth, scores == kth
+    chosen = above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True)))
+    return np.nonzero(chosen)[1].reshape(-1, k)
+
+
 @dataclass(frozen=True)
 class CoverTree:
     """Vectors reordered so that every node owns a range of them, whose first one is its centre. Node 0 is the root.
@@ -101,7 +111,7 @@ class DualTreeSearch:
         self.products = 0
 
         # The centres of the leaves give every query a first kth score, so that pruning can start at the roots.
-        self._offer(slice(0, len(queries.ids)), data.members[self._is_leaf, 0])
+        self._offer_to_node(0, data.members[self._is_leaf, 0])
         self._descend()
 
     def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,27 +119,36 @@ class DualTreeSearch:
         found = self._scores != _NO_SCORE
         return np.repeat(self._queries.ids, found.sum(axis=1)), self._ids[found], self._scores[found]
 
+    def _offer_to_node(self, node: int, points: np.ndarray) -> None:
+        """Score a node's queries, a few at a time since equal ones share a leaf, against points they have not met."""
+        start, end = self._queries.members[node]
+        by_id = points[np.argsort(self._data.ids[points])]
+        for first in range(start, end, LEAF_SIZE):
+            self._offer(slice(first, min(first + LEAF_SIZE, end)), by_id)
+
     def _offer(self, group: slice, points: np.ndarray) -> None:
-        """Score a range of queries against data points that they have not met, and keep the best."""
-        ids = self._data.ids[points]
         scores = (self._query_vectors[group] @ self._data_vectors[points].T).astype(np.int64)
-        scores[self._queries.ids[group, None] == ids] = _NO_SCORE
+        scores[self._queries.ids[group, None] == self._data.ids[points]] = _NO_SCORE
         self.products += scores.size
-        scores = np.hstack([self._scores[group], scores])
-        ids = np.hstack([self._ids[group], np.broadcast_to(ids, (len(scores), len(ids)))])
-        rows, columns = np.nonzero(scores >= np.partition(scores, -self._k)[:, -self._k, None])
-        ranked = columns[np.lexsort((ids[rows, columns], ~scores[rows, columns], rows))]
-        best = ranked[np.searchsorted(rows, np.arange(len(scores)))[:, None] + np.arange(self._k)]
+        columns = _first_largest(scores, self._k)
+        scores = np.hstack([self._scores[group], np.take_along_axis(scores, columns, 1)])
+        ids = np.hstack([self._ids[group], self._data.ids[points[columns]]])
+        best = np.lexsort((ids, ~scores))[:, : self._k]
         self._scores[group], self._ids[group] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
 
-    def _prune(self, node: int, frontier: np.ndarray) -> np.ndarray:
-        """The data nodes that might still beat the worst kth score under a query node, most promising first."""
-        centre, end = self._queries.members[node]
-        centres, reach, radii = self._data.members[frontier, 0], self._queries.radius[node], self._data.radius[frontier]
-        bounds = self._data_vectors[centres] @ self._query_vectors[centre] + self._slack
-        bounds += reach * self._data_norms[centres] + radii * self._query_norms[centre] + reach * radii
-        alive = bounds >= self._scores[centre:end, -1].min()
-        return frontier[alive][np.argsort(-bounds[alive])]
+    def _prune(self, node: int, frontier: np.ndarray, singly: bool = False) -> np.ndarray:
+        """The data nodes that might still beat the worst kth score under a query node, most promising first.
+
+        ``singly`` goes one level below a leaf, where each query is a ball of radius 0 with its own kth score.
+        """
+        start, end = self._queries.members[node]
+        worst = self._scores[start:end, -1:]
+        balls, reach = (slice(start, end), 0) if singly else (slice(start, start + 1), self._queries.radius[node])
+        centres, radii = self._data.members[frontier, 0], self._data.radius[frontier]
+        bounds = self._query_vectors[balls] @ self._data_vectors[centres].T + self._slack
+        bounds += reach * self._data_norms[centres] + radii * self._query_norms[balls, None] + reach * radii
+        room = (bounds - (worst if singly else worst.min())).max(axis=0)
+        return frontier[room >= 0][np.argsort(-room[room >= 0])]
 
     def _descend(self) -> None:
         pending = [(0, np.array([0]))]
@@ -152,5 +171,5 @@ class DualTreeSearch:
         batch = MAX_CHILDREN
         while len(leaves):
             beyond_centres = self._data.members[leaves[:batch]] + (1, 0)
-            self._offer(slice(*self._queries.members[node]), _ranges(beyond_centres))
-            leaves, batch = self._prune(node, leaves[batch:]), 8 * batch
+            self._offer_to_node(node, _ranges(beyond_centres))
+            leaves, batch = self._prune(node, leaves[batch:], singly=True), 8 * batch
