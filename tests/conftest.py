@@ -56,16 +56,22 @@ def like_a_cluster(settings: Callable[[dict[str, str]], None]) -> None:
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Realistic logs of about 20,000 conversions."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
     """Ten times the sample: enough to measure the accuracy of models and sketches."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

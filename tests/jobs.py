@@ -10,6 +10,8 @@ from pathlib import Path
 
 import touchmark
 
+_PACKAGES = ("analytics", "audits", "loads", "models", "refresh", "sketches", "sources", "streaming", "views")
+
 
 def _is_job(function: Callable) -> bool:
     required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
@@ -17,8 +19,12 @@ def _is_job(function: Callable) -> bool:
 
 
 def all_jobs() -> list[Callable]:
-    """Every job, in the order of the modules."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(touchmark.__path__, "touchmark."))
+    """Every job over the marketing logs, in the order of the modules."""
+    modules = (
+        importlib.import_module(f"touchmark.{package}.{found.name}")
+        for package in _PACKAGES
+        for found in pkgutil.iter_modules([str(Path(touchmark.__file__).parent / package)])
+    )
     return [
         function
         for module in modules

@@ -86,7 +86,7 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, edges_per_task):
 
 
 @pytest.mark.parametrize(("origin", "conserve"), [(None, True), ("n0", False)])
-def test_propagation_in_tasks_and_by_joins_equals_matrix_powers(spark, origin, conserve):
+def test_propagation_with_split_hubs_equals_matrix_powers(spark, origin, conserve):
     random = Random(0)
     graphs = {None: 7, 1: 6, 2: 2}
     edges, expected = [], []
@@ -97,13 +97,13 @@ def test_propagation_in_tasks_and_by_joins_equals_matrix_powers(spark, origin, c
                 matrix[target, source] = random.random() / 2
                 edges.append((key, f"n{source}", f"n{target}", float(matrix[target, source])))
         value = np.full(size, 1 / size) if origin is None else np.eye(size)[0]
-        for _ in range(4):
+        for _ in range(7):
             value = matrix @ value
             value += conserve * (1 - value.sum()) / size
         expected += [(key, f"n{node}", pytest.approx(value[node])) for node in range(size)]
 
     frame = spark.createDataFrame(edges, "key bigint, source string, target string, weight double")
-    assert values(propagate(frame, "key", 4, origin, conserve, max_task_edges=3), "key", "node", "value") == expected
+    assert values(propagate(frame, "key", 7, origin, edges_per_task=1), "key", "node", "value") == expected
 
 
 @pytest.mark.parametrize("items_per_pass", [3, 10])

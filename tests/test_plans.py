@@ -66,11 +66,11 @@ def test_a_log_stored_by_day_is_pruned_by_the_window(spark, source_of, plan_of,
 @pytest.mark.parametrize(
     "job", [job for job in all_jobs() if re.search("analytics|audits|sketches", job.__module__)], ids=job_name
 )
-def test_analyses_need_no_cross_join_global_window_or_row_wise_python(spark, hostile, plan_of, monkeypatch, job):
+def test_analyses_need_no_cross_join_single_task_or_python(spark, hostile, plan_of, monkeypatch, job):
     frame_type = type(spark.range(0))
     checkpoint, seen = frame_type.checkpoint, []
     monkeypatch.setattr(frame_type, "checkpoint", lambda rows: seen.append(plan_of(rows)) or checkpoint(rows))
     seen.append(plan_of(job(spark, hostile)))
     for plan in seen:
-        assert not re.search("EvalPython|CartesianProduct|NestedLoop", plan)
+        assert not re.search(r"Python|Pandas|Arrow|Coalesce 1\b|CartesianProduct|NestedLoop", plan)
         assert not re.search(r"Sort .*\n.*Exchange SinglePartition|Window .*\n.*Exchange SinglePartition", plan)

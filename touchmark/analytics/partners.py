@@ -143,7 +143,7 @@ def publisher_assist_rank(spark: SparkSession, source: Source, steps: int = 20,
         .agg(F.count("*").alias("assists"))
     )
     share = ratio("assists", group_total("assists", ["advertiser_id", "source"]))
-    scores = propagate(assists.withColumn("weight", damping * share), "advertiser_id", steps, conserve=True)
+    scores = propagate(assists.withColumn("weight", damping * share), "advertiser_id", steps)
     publisher = ["advertiser_id", "publisher_id"]
     facts = union_facts(
         assists.select("advertiser_id", "target", "assists").toDF(*publisher, "assists_given"),

@@ -2,88 +2,91 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from touchmark.functions.measures import sums
+from touchmark.functions.measures import or_default, sums
+from touchmark.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
 from touchmark.session import checkpoint
 
-# A graph with at most this many edges is iterated inside one task; a larger one by joins across the cluster.
-MAX_TASK_EDGES = 1_000_000
-
-
-def _propagate_in_tasks(edges: DataFrame, steps: int, origin: str | None, conserve: bool) -> DataFrame:
-    def iterate(graph: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays([*graph["source"].chunks, *graph["target"].chunks]).dictionary_encode()
-        source, target = np.split(ends.indices.to_numpy(), 2)
-        nodes, weight = ends.dictionary, graph["weight"].to_numpy()
-        size = len(nodes)
-        if origin is None:
-            value = np.full(size, 1 / size)
-        else:
-            value = (nodes.to_numpy(zero_copy_only=False) == origin).astype(float)
-        for _ in range(steps):
-            value = np.bincount(target, weight * value[source], size)
-            if conserve:
-                value += (1 - value.sum()) / size
-        return pa.table({"graph": pa.repeat(graph["graph"][0], size), "node": nodes, "value": value})
-
-    fields = edges.schema
-    schema = StructType([fields["graph"], StructField("node", fields["source"].dataType)]).add("value", DoubleType())
-    return edges.groupBy("graph").applyInArrow(iterate, schema)
-
-
-def _propagate_by_joins(edges: DataFrame, steps: int, origin: str | None, conserve: bool) -> DataFrame:
-    nodes = edges.select("graph", F.explode(F.array("source", "target")).alias("node")).distinct()
-
-    def top_up(values: DataFrame) -> DataFrame:
-        missing = values.groupBy("graph").agg(((1 - F.sum("value")) / F.count("*")).alias("share"))
-        return values.join(missing, "graph").select("graph", "node", (F.col("value") + F.col("share")).alias("value"))
-
-    start = F.lit(0.0) if origin is None else (F.col("node") == origin).cast("double")
-    values = checkpoint(nodes.withColumn("value", start))
-    zeros = values.withColumn("value", F.lit(0.0))
-    values = top_up(values) if origin is None else values
-    for _ in range(steps):
-        passed = edges.join(values.withColumnRenamed("node", "source"), ["graph", "source"]).select(
-            "graph", F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value")
+# This many steps run as one query. More would save writes, but lengthen the plan and the work that a lost executor undoes.
+STEPS_PER_CHECKPOINT = 5
+
+_SENDER = ["graph", "source"]
+
+
+def _iterate(edges: DataFrame, values: DataFrame, inflow: DataFrame, steps: int, edges_per_task: int) -> DataFrame:
+    """Replace the ``values`` by what their edges carry plus the ``inflow``, ``steps`` times.
+
+    The edges are salted once, so that a hub's lie in many tasks. A step then moves only the values, and the steps of one
+    query share a single shuffle of the edges.
+    """
+    hubs = F.broadcast(checkpoint(hot_keys(edges.groupBy(*_SENDER).count(), _SENDER, edges_per_task)))
+    salts = or_default("salts", 1)
+    edges = checkpoint(edges.join(hubs, _SENDER, "left").withColumn("salt", F.pmod(F.hash("target"), salts)).drop("salts"))
+    for step in range(1, steps + 1):
+        passed = (
+            values.withColumnRenamed("node", "source")
+            .join(hubs, _SENDER, "left")
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            .join(edges, [*_SENDER, "salt"])
+            .select("graph", F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value"))
         )
-        values = checkpoint(passed.unionByName(zeros).groupBy("graph", "node").agg(*sums("value")))
-        values = top_up(values) if conserve else values
+        values = passed.unionByName(inflow).groupBy("graph", "node").agg(*sums("value"))
+        if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+            values = checkpoint(values)
     return values
 
 
+def _iterate_conserving(edges: DataFrame, nodes: DataFrame, steps: int, edges_per_task: int) -> DataFrame:
+    """Start from equal values, and keep each graph's total at 1.
+
+    An extra node, the pool, holds the share that every node gets on top of what its edges bring. That share depends
+    linearly on the previous values, so edges to and from the pool compute it within the same join.
+    """
+    pool = F.struct(F.lit(None)).cast(edges.schema["source"].dataType.simpleString())
+    sizes = checkpoint(nodes.groupBy("graph").count())
+
+    def edge(source: Column, target: Column, weight: Column) -> Column:
+        return F.struct(source.alias("source"), target.alias("target"), weight.alias("weight"))
+
+    deliveries = [(F.col("target"), F.col("weight")), (pool, -F.col("weight") / F.col("count"))]
+    flows = [edge(source, *delivery) for source in (F.col("source"), pool) for delivery in deliveries]
+    extended = (
+        salted_join(edges, sizes, ["graph"], rows_per_task=edges_per_task)
+        .select("graph", F.inline(F.array(*flows)))
+        .groupBy(*_SENDER, "target")
+        .agg(*sums("weight"))
+    )
+    equal = sizes.select("graph", pool.alias("node"), (1 / F.col("count")).alias("value"))
+    values = _iterate(checkpoint(extended), equal, equal, steps, edges_per_task)
+    shares = values.where(F.isnull("node.id")).drop("node")
+    shared = salted_join(nodes, shares, ["graph"], rows_per_task=edges_per_task, spread_by=["node"], sizes=sizes)
+    return shared.unionByName(values.where(F.isnotnull("node.id"))).groupBy("graph", "node").agg(*sums("value"))
+
+
 def propagate(
-    edges: DataFrame,
-    key: str,
-    steps: int,
-    origin: str | None = None,
-    conserve: bool = False,
-    max_task_edges: int = MAX_TASK_EDGES,
+    edges: DataFrame, key: str, steps: int, origin: str | None = None, edges_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Give each ``node`` of each ``key``'s graph its ``value`` after a number of steps.
 
     In a step, every node receives ``weight`` times the value of ``source`` along each edge whose ``target`` it is.
 
     Args:
-        edges: The columns ``key``, ``source``, ``target`` and ``weight``.
+        edges: The columns ``key``, ``source``, ``target`` and ``weight``; nodes are never null.
         key: The column that tells the graphs apart; null is a graph of its own.
         steps: How many steps to take.
-        origin: The node that starts with the value 1, or None to share that value equally among all nodes.
-        conserve: After each step, share whatever the values fall short of 1 equally among all nodes.
-        max_task_edges: The size above which a graph is not given to a single task.
+        origin: The node that starts with the value 1. With None, all nodes share that value equally, and after each
+            step they also share whatever their values fall short of 1.
+        edges_per_task: A node with more edges than this has them spread over several tasks.
     """
-    # Joining on a struct matches a null key with itself.
-    edges = checkpoint(edges.select(F.struct(key).alias("graph"), "source", "target", "weight"))
-    large = edges.groupBy("graph").count().where(F.col("count") > max_task_edges)
-    if large.isEmpty():
-        values = _propagate_in_tasks(edges, steps, origin, conserve)
+    # Joining on structs matches a null key with itself, and leaves the null node free to serve as the pool.
+    ends = (F.struct(F.col(end).alias("id")).alias(end) for end in ("source", "target"))
+    edges = checkpoint(edges.select(F.struct(key).alias("graph"), *ends, "weight"))
+    nodes = checkpoint(edges.select("graph", F.explode(F.array("source", "target")).alias("node")).distinct())
+    if origin is None:
+        values = _iterate_conserving(edges, nodes, steps, edges_per_task)
     else:
-        small_edges, large_edges = (checkpoint(edges.join(large, "graph", how)) for how in ("left_anti", "left_semi"))
-        values = _propagate_in_tasks(small_edges, steps, origin, conserve).unionByName(
-            _propagate_by_joins(large_edges, steps, origin, conserve)
-        )
-    return values.select(F.col("graph")[key].alias(key), "node", "value")
+        start = nodes.withColumn("value", (F.col("node.id") == origin).cast("double"))
+        values = _iterate(edges, start, nodes.withColumn("value", F.lit(0.0)), steps, edges_per_task)
+    return values.select(F.col("graph")[key].alias(key), F.col("node.id").alias("node"), "value")
