@@ -12,10 +12,12 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
 from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 from tests.rows import conversion, payment, touch, values
+from touchmark import DateWindow
 from touchmark.definitions import sql_definition
 from touchmark.functions.traffic import USER
 from touchmark.models.churn import churn_prediction
 from touchmark.models.early_value import ltv_prediction, payer_prediction
+from touchmark.models.fitting import latest_fit
 from touchmark.models.forecast import dau_forecast
 from touchmark.models.rejections import rejected_install_scoring
 from touchmark.models.segments import user_segments
@@ -67,15 +69,17 @@ def test_a_model_copes_with_nothing_to_learn_from(spark, source_of, model):
 
 
 @pytest.mark.parametrize("model", [model for model in FACTS if model is not dau_forecast])
-def test_a_stored_model_scores_again_without_training(spark, hostile, tmp_path, model):
+def test_the_latest_of_several_fits_scores_again_without_training(spark, hostile, source_of, tmp_path, model):
+    model(spark, source_of([]), output=tmp_path / "model")
     trained, reused = (model(spark, hostile, output=tmp_path / "model", train=train) for train in (True, False))
     assert_same_table(reused.toArrow(), trained.toArrow())
+    assert len(list(tmp_path.glob("model/fit-*"))) == 2 and frame(reused)[FACTS[model][0]].nunique() > 2
 
 
 def test_payer_scores_on_held_out_users(spark, large_sample, tmp_path):
     users = frame(payer_prediction(spark, large_sample, output=tmp_path / "model")).query("held_out")
     assert_ranks_and_is_calibrated(users.pays_later, users.score, 0.68)
-    assert GeneralizedLinearRegressionModel.load(str(tmp_path / "model")).getFamily() == "binomial"
+    assert GeneralizedLinearRegressionModel.load(latest_fit(tmp_path / "model")).getFamily() == "binomial"
 
 
 @pytest.mark.parametrize("clone_payments", [0, 30_000])
@@ -109,7 +113,7 @@ def test_segments_are_tight_and_stored(spark, large_sample, tmp_path):
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert distances[users.index, users.segment].sum() <= 0.35 * (points.to_numpy() ** 2).sum()
     assert (distances.argmin(axis=1) == users.segment).mean() >= 0.97
-    scaling, clustering = PipelineModel.load(str(tmp_path / "model")).stages
+    scaling, clustering = PipelineModel.load(latest_fit(tmp_path / "model")).stages
     assert scaling.mean.toArray() == pytest.approx(logs.mean().to_numpy())
     assert np.array(clustering.clusterCenters()) == pytest.approx(centres.to_numpy(), abs=0.05)
 
@@ -180,7 +184,8 @@ def test_the_spend_model_recovers_planted_curves_and_keeps_the_budget(spark, sou
             count = round(50 + max_lift * carried / (carried + 100) + random.gauss(0, 2))
             touches.append(touch(at, publisher_id=publisher, costs=spend))
             installs.append(conversion(at=at, kind="install", install_publisher_id=publisher, installs=count))
-    found = frame(spend_response_model(spark, source_of(installs, log_attributables=touches)))
+    window = DateWindow("2015-09-01", "2015-12-29")
+    found = frame(spend_response_model(spark, source_of(installs, log_attributables=touches), window))
     strong, weak, flat = found.sort_values("publisher_id").itertuples()
     assert (strong.carryover, weak.carryover, flat.is_trusted) == (0.6, 0.0, False)
     assert (strong.max_lift, weak.max_lift, strong.half_saturation) == pytest.approx((2000, 300, 100), rel=0.15)
@@ -204,3 +209,28 @@ def test_the_budget_split_equals_one_found_by_bisection(spark, max_shift):
             split = wanted.clip(spend * (1 - max_shift), spend * (1 + max_shift))
             low, high = (level, high) if split.sum() < spend.sum() else (low, level)
         assert pool.proposed_spend.to_numpy() == pytest.approx(split, abs=1e-6)
+
+
+def test_quiet_days_count_in_the_daily_spend_and_in_the_holdout(spark, source_of):
+    touches = [touch(datetime(2015, 9, 1) + timedelta(day), costs=100) for day in [*range(5, 15), *range(60, 70)]]
+    source = source_of(log_attributables=[*touches, touch("1999-01-01", costs=100)])
+    found = spend_response_model(spark, source, DateWindow("2015-09-01", "2015-12-09"))
+    assert values(found, "daily_spend", "days") == [(20, 86)]
+
+
+def test_long_idle_users_are_matched_and_a_wrong_clock_finishes_no_week(spark, source_of):
+    won = {"is_reengagement": 1, "reengagement_publisher_id": 7}
+    rows = [conversion(user, "2015-09-01") for user in ("sleeper", "returner", "gone", "gone too", "and gone")]
+    rows += [payment("sleeper", 10, "2015-10-20", **won), payment("returner", 4, "2015-10-21")]
+    rows += [payment("returner", 1, "2015-11-30", **won), conversion("clock", "2017-01-01", log_received="2015-11-30")]
+    columns = ["reengaged_users", "unfinished_users", "matched_users", "uplift_per_user", "uplift_over_returners"]
+    assert values(reengagement_uplift(spark, source_of(rows)), *columns) == [(2, 1, 1, 10 - 4 / 4, 10 - 4)]
+
+
+@pytest.mark.parametrize("history_days", [10, 42])
+def test_a_flat_app_stays_flat_beside_one_with_a_weekly_peak(spark, source_of, history_days):
+    days = [datetime(2015, 11, 22) - timedelta(n) for n in range(history_days)]
+    rows = [conversion(f"f{n}", at, site_id=1) for at in days for n in range(10)]
+    rows += [conversion(f"p{n}", at, site_id=2) for at in days for n in range(300 if at.weekday() == 6 else 30)]
+    forecast = values(dau_forecast(spark, source_of(rows)), "site_id", "date", "forecast_users")
+    assert [users for _, _, users in forecast] == pytest.approx([10] * 7 + [30] * 6 + [300], rel=0.01)

@@ -7,9 +7,13 @@ from touchmark.params import DateWindow, ReportParams
 SEASON = DateWindow("2015-10-01", "2015-11-30")
 SEASON_PARAMS = ReportParams(SEASON)
 
+# Every day that the logs cover.
+LOGGED_DAYS = DateWindow("2015-09-21", "2016-01-04")
+
 # The season's two months. The second starts a day early, to take in the last late rows of the first.
 FIRST_MONTH = DateWindow("2015-10-01", "2015-10-31")
 SECOND_MONTH = DateWindow("2015-10-31", "2015-11-30")
+LAST_MONTH = DateWindow("2015-11-01", "2015-11-30")
 
 # A window of sixty days on the season's last two nights.
 LAST_TWO_NIGHTS = (DateWindow("2015-10-01", "2015-11-29"), DateWindow("2015-10-02", "2015-11-30"))

@@ -1,5 +1,5 @@
 """Predictions, segments, forecasts and causal estimates, fitted with Spark's aggregates and MLlib.
 
-A job that takes ``output`` and ``train`` saves its model in that folder, which must be new, and scores with the saved
-copy. With ``train=False`` it scores with the model that an earlier run left there.
+A job that takes ``output`` and ``train`` saves each fit in a new subfolder there, and scores with the saved copy. With
+``train=False`` it scores with the latest complete fit that an earlier run left.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,22 +27,31 @@ FIRST_MONTH_HOURS = 720
 # Event types that show how far a new user has got, or that they mean to buy.
 _TELLING_EVENTS = ("registration", "tutorial_complete", "level_achieved", "add_to_cart")
 
-# Features stop growing here. A cloned device lies so far beyond any person that it would otherwise dominate a fit,
-# and get an absurd prediction of its own.
-_SATURATING_COUNT = 50
-_SATURATING_DOLLARS = 500
+_NOT_FEATURES = (USER, "held_out", "pays_later", "later_revenues")
 
-# For the same reason, a user's revenue counts in training up to this multiple of the payers' 90th percentile.
-_OUTLIER_MULTIPLE = 20
 
-_NOT_FEATURES = (USER, "held_out", "pays_later", "later_revenues")
+@dataclass(frozen=True)
+class Ceilings:
+    """Where values stop growing. A cloned device lies so far beyond any person that it would otherwise dominate a fit.
+
+    No user or row is left out, and reported outcomes are never clipped. ``math.inf`` lifts a ceiling.
+
+    Attributes:
+        count: The most actions of one kind that a feature counts.
+        dollars: The most early spending that a feature counts.
+        revenue_multiple: A user's revenue counts in training up to this multiple of the payers' 90th percentile.
+    """
+
+    count: float = 50
+    dollars: float = 500
+    revenue_multiple: float = 20
 
 
 def _within(hours: int) -> Column:
     return F.col("log_created") < F.col("installed_at") + duration(hours=hours)
 
 
-def _early_features(hours: int) -> dict[str, Column]:
+def _early_features(hours: int, ceilings: Ceilings) -> dict[str, Column]:
     """Aggregates of a user's actions that look only at the first ``hours`` after the install."""
     early = _within(hours)
     counted = {
@@ -53,15 +63,17 @@ def _early_features(hours: int) -> dict[str, Column]:
     }
     age = F.greatest(elapsed_seconds("installed_at", "log_created"), F.lit(0)) / (hours * HOUR_SECONDS)
     return {
-        **{name: log_scale(F.count_if(early & kind), _SATURATING_COUNT) for name, kind in counted.items()},
+        **{name: log_scale(F.count_if(early & kind), ceilings.count) for name, kind in counted.items()},
         "has_paid": F.max(early & is_payment()),
-        "spent": log_scale(sum_if(early, "revenues_usd"), _SATURATING_DOLLARS),
+        "spent": log_scale(sum_if(early, "revenues_usd"), ceilings.dollars),
         "last_age": F.max(F.when(early, age)),
         "is_organic": F.max(F.col("install_publisher_id") == 0),
     }
 
 
-def _first_months(conversions: DataFrame, hours: int, holdout_start: date | str, last_install: date | str) -> DataFrame:
+def _first_months(
+    conversions: DataFrame, hours: int, holdout_start: date | str, last_install: date | str, ceilings: Ceilings
+) -> DataFrame:
     """One row per user with ``held_out``, the features of their first ``hours`` and the outcomes after them."""
     held_out = F.col("installed_at") >= midnight(parse_date(holdout_start))
     actions = conversions.where(is_user_action())
@@ -74,16 +86,16 @@ def _first_months(conversions: DataFrame, hours: int, holdout_start: date | str,
         .agg(
             (F.count_if(later & is_payment()) > 0).alias("pays_later"),
             sum_if(later, "revenues_usd").alias("later_revenues"),
-            *(feature.alias(name) for name, feature in _early_features(hours).items()),
+            *(feature.alias(name) for name, feature in _early_features(hours, ceilings).items()),
         )
     )
 
 
-def _with_tamed_revenues(users: DataFrame) -> DataFrame:
+def _with_tamed_revenues(users: DataFrame, multiple: float) -> DataFrame:
     revenues = F.col("later_revenues")
     dollars = users.where(revenues > 0).select(F.ceil(revenues).alias("dollars"))
     [typical] = dollars.agg(F.percentile_approx("dollars", 0.9)).first()
-    return users.withColumn("later_revenues", F.least(revenues, F.lit(typical) * _OUTLIER_MULTIPLE))
+    return users.withColumn("later_revenues", F.least(revenues, F.lit(typical) * multiple))
 
 
 def payer_prediction(
@@ -93,12 +105,13 @@ def payer_prediction(
     last_install: date | str = SEASON.end,
     output: str | None = None,
     train: bool = True,
+    ceilings: Ceilings = Ceilings(),
 ) -> DataFrame:
     """Score each user's chance of paying later in their first month, from their first three days.
 
     A logistic model learns from the users who installed before ``holdout_start``.
     """
-    users = _first_months(read_conversions(spark, source), FIRST_DAYS_HOURS, holdout_start, last_install)
+    users = _first_months(read_conversions(spark, source), FIRST_DAYS_HOURS, holdout_start, last_install, ceilings)
     path, features = output_folder(spark, output, "payer_model"), users.drop(*_NOT_FEATURES).columns
     if train:
         train_glm(users.where(~F.col("held_out")), features, "pays_later", "binomial", path)
@@ -113,15 +126,17 @@ def ltv_prediction(
     last_install: date | str = SEASON.end,
     output: str | None = None,
     train: bool = True,
+    ceilings: Ceilings = Ceilings(),
 ) -> DataFrame:
     """Predict each user's revenue in the rest of their first month, from their first week.
 
     A Poisson model learns from the users who installed before ``holdout_start``. It suits an amount that is mostly
     0, and it never predicts a negative one.
     """
-    users = _first_months(read_conversions(spark, source), FIRST_WEEK_HOURS, holdout_start, last_install)
+    users = _first_months(read_conversions(spark, source), FIRST_WEEK_HOURS, holdout_start, last_install, ceilings)
     path, features = output_folder(spark, output, "value_model"), users.drop(*_NOT_FEATURES).columns
     if train:
-        train_glm(_with_tamed_revenues(users.where(~F.col("held_out"))), features, "later_revenues", "poisson", path)
+        examples = _with_tamed_revenues(users.where(~F.col("held_out")), ceilings.revenue_multiple)
+        train_glm(examples, features, "later_revenues", "poisson", path)
     scored = score_with_glm(users, features, path)
     return deliver(scored, USER, "held_out", "later_revenues", F.col("prediction").alias("predicted"))

@@ -14,7 +14,7 @@ from touchmark.defaults import HOLDOUT_START
 from touchmark.functions.dates import midnight
 from touchmark.functions.measures import or_default, sums
 from touchmark.functions.traffic import has_type, has_values, is_production
-from touchmark.models.fitting import repeatable, with_prior
+from touchmark.models.fitting import latest_fit, repeatable, store_fit, with_prior
 from touchmark.operators.filters import without_copies
 from touchmark.params import parse_date
 from touchmark.session import checkpoint, output_folder
@@ -45,7 +45,7 @@ def _train(installs: DataFrame, path: str) -> None:
     estimator = LogisticRegression(
         weightCol="weight", regParam=_SHRINKAGE / total_weight, standardization=False, maxIter=100, tol=1e-4
     )
-    estimator.fit(_with_features(training)).save(path)
+    store_fit(estimator.fit(_with_features(training)), path)
 
 
 def rejected_install_scoring(
@@ -71,6 +71,6 @@ def rejected_install_scoring(
     path = output_folder(spark, output, "rejection_model")
     if train:
         _train(installs.where(~F.col("held_out")), path)
-    scored = LogisticRegressionModel.load(path).transform(_with_features(installs))
+    scored = LogisticRegressionModel.load(latest_fit(path)).transform(_with_features(installs))
     score = repeatable(vector_to_array(F.col("probability"))[1])
     return scored.select("log_id", "held_out", "rejected", score.alias("score"))

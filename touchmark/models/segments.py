@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchmark.functions.dates import day
 from touchmark.functions.measures import sums
 from touchmark.functions.traffic import USER, is_user_action
-from touchmark.models.fitting import log_scale
+from touchmark.models.fitting import latest_fit, log_scale, store_fit
 from touchmark.session import checkpoint, output_folder
 from touchmark.sources.schemas import deliver
 from touchmark.sources.tables import Source, read_conversions
@@ -42,6 +42,12 @@ def _user_traits(conversions: DataFrame) -> DataFrame:
 
 
 def _fit(users: DataFrame, segments: int) -> PipelineModel:
+    # MLlib's k-means needs at least two centres, and as many distinct points as centres.
+    kinds = users.select(*_TRAITS).distinct().count()
+    if kinds < 2:
+        far_apart = array_to_vector(F.array_repeat(-1.0 - F.col("id"), len(_TRAITS)))
+        users = users.select("traits").union(users.sparkSession.range(2 - kinds).select(far_apart))
+    segments = max(min(segments, kinds), 2)
     scaling = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(users)
     clustering = KMeans(k=segments, initSteps=segments, maxIter=100, tol=0.005, predictionCol="segment")
     fits = [clustering.setSeed(seed).fit(scaling.transform(users)) for seed in _SEEDS]
@@ -54,13 +60,12 @@ def user_segments(
     """Put each user in a segment by days active, days idle since, and revenue.
 
     The traits are taken on a log scale, standardised and clustered with k-means. The stored model is an MLlib
-    pipeline that holds the scaling and the centres; there is none if all users are alike.
+    pipeline that holds the scaling and the centres. Equal users share a segment, so segments stay empty if there are
+    fewer kinds of user than ``segments``.
     """
+    if segments < 2:
+        raise ValueError(f"segments must be at least 2, got {segments}")
     users, path = _user_traits(read_conversions(spark, source)), output_folder(spark, output, "segment_model")
     if train:
-        # MLlib's k-means fails unless its seeding finds as many distinct points as there are to be segments.
-        segments = min(segments, users.select(*_TRAITS).distinct().count())
-        if segments < 2:
-            return deliver(users, USER, *_TRAITS, F.lit(0).alias("segment"))
-        _fit(users, segments).save(path)
-    return deliver(PipelineModel.load(path).transform(users), USER, *_TRAITS, "segment")
+        store_fit(_fit(users, segments), path)
+    return deliver(PipelineModel.load(latest_fit(path)).transform(users), USER, *_TRAITS, "segment")

@@ -7,13 +7,18 @@ they follow installs rather than cause them.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchmark.defaults import LOGGED_DAYS
 from touchmark.functions.dates import date_range, day
 from touchmark.functions.measures import or_default, ratio, sums, sums_or_zero
 from touchmark.functions.traffic import has_values, is_clean, is_production
 from touchmark.operators.aggregates import union_facts
+from touchmark.operators.filters import in_window
+from touchmark.params import DateWindow
 from touchmark.sources.schemas import deliver
 from touchmark.sources.tables import Source, Tables, open_tables
 
@@ -31,36 +36,33 @@ MIN_T_VALUE = 3
 _PUBLISHER = ["advertiser_id", "publisher_id"]
 
 
-def _daily_series(tables: Tables) -> DataFrame:
-    """Each paid publisher's ``spend`` and ``installs`` by day, with zeros for the quiet days that follow a busy one.
-
-    Quiet days are added only while spend can still carry over, so one wrong clock does not add decades of them.
-    """
+def _daily_series(tables: Tables, window: DateWindow) -> DataFrame:
+    """Each paid publisher's ``spend`` and ``installs`` on every day of the window, with zeros for quiet days."""
     keys = ["advertiser_id", "publisher_id", day("log_created").alias("date")]
-    touches = tables["log_attributables"].where(is_production())
-    conversions = tables["log_conversions"].where(is_clean() & (F.col("installs") != 0))
+    touches = in_window(tables["log_attributables"], window).where(is_production())
+    conversions = in_window(tables["log_conversions"], window).where(is_clean() & (F.col("installs") != 0))
     facts = union_facts(
         touches.groupBy(*keys).agg(*sums(spend="costs")),
         conversions.withColumnRenamed("install_publisher_id", "publisher_id").groupBy(*keys).agg(*sums("installs")),
     )
-    next_date = F.lead("date").over(Window.partitionBy(*_PUBLISHER).orderBy("date"))
+    # Each busy day also stands for the quiet days after it, and the first one for those before it too.
+    in_order = Window.partitionBy(*_PUBLISHER).orderBy("busy_day")
+    since = F.when(F.row_number().over(in_order) == 1, F.lit(window.start)).otherwise(F.col("busy_day"))
+    until = or_default(F.date_sub(F.lead("busy_day").over(in_order), 1), window.end)
+    is_busy = F.col("date") == F.col("busy_day")
     return (
-        facts.where(has_values("advertiser_id", "date") & (F.col("publisher_id") > 0))
+        facts.where(has_values("advertiser_id") & (F.col("publisher_id") > 0))
         # The last shuffle of the fit. Spark would merge its small partitions, but each day is yet to be multiplied.
         .repartition(facts.sparkSession.sparkContext.defaultParallelism, *_PUBLISHER)
-        .groupBy(*_PUBLISHER, "date")
+        .groupBy(*_PUBLISHER, F.col("date").alias("busy_day"))
         .agg(*sums_or_zero("spend", "installs"))
-        .withColumn("until", F.least(F.coalesce(F.date_sub(next_date, 1), "date"), F.date_add("date", CARRYOVER_DAYS)))
-        .select(*_PUBLISHER, "spend", "installs", F.posexplode(date_range("date", "until")).alias("gap", "date"))
-        .select(
-            *_PUBLISHER,
-            "date",
-            *(F.greatest(F.when(F.col("gap") == 0, F.col(n)), F.lit(0.0)).alias(n) for n in ("spend", "installs")),
-        )
+        .withColumns({"since": since, "until": until})
+        .withColumn("date", F.explode(date_range("since", "until")))
+        .select(*_PUBLISHER, "date", *(F.greatest(F.when(is_busy, F.col(n)), F.lit(0.0)).alias(n) for n in ("spend", "installs")))
     )
 
 
-def _candidate_responses(series: DataFrame, holdout_days: int) -> DataFrame:
+def _candidate_responses(series: DataFrame, last_fitted: date) -> DataFrame:
     """Each day once per candidate curve, with its ``response`` between 0 and 1."""
     publisher = Window.partitionBy(*_PUBLISHER)
     decay = F.col("carryover")
@@ -68,7 +70,7 @@ def _candidate_responses(series: DataFrame, holdout_days: int) -> DataFrame:
     carried = decayed_sum * (1 - decay) / (1 - F.pow(decay, CARRYOVER_DAYS))
     recent = publisher.orderBy("date").rowsBetween(1 - CARRYOVER_DAYS, 0)
     return (
-        series.withColumn("held_out", F.lead("date", holdout_days).over(publisher.orderBy("date")).isNull())
+        series.withColumn("held_out", F.col("date") > last_fitted)
         .withColumn("usual_spend", F.avg(F.when(~F.col("held_out"), F.col("spend"))).over(publisher))
         .withColumn("recent_spend", F.collect_list("spend").over(recent))
         .withColumn("carryover", F.explode(F.lit(list(CARRYOVERS))))
@@ -141,18 +143,25 @@ def with_proposed_spend(curves: DataFrame, max_shift: float) -> DataFrame:
 
 
 def spend_response_model(
-    spark: SparkSession, source: Source, holdout_days: int = 14, max_shift: float = 0.5
+    spark: SparkSession,
+    source: Source,
+    window: DateWindow = LOGGED_DAYS,
+    holdout_days: int = 14,
+    max_shift: float = 0.5,
 ) -> DataFrame:
     """Fit a response curve per advertiser and publisher, and propose a daily spend that keeps each total budget.
 
+    Daily figures are means over all days of the ``window``, quiet ones included.
+
     No spend moves by more than the part ``max_shift``, since a curve says little far from the spend it was fitted
-    to. A publisher without a clear response is not trusted: it shows no curve and keeps its spend. The last
+    to. A publisher without a clear response is not trusted: it shows no curve and keeps its spend. The window's last
     ``holdout_days`` are not fitted; ``holdout_error`` is the curve's root mean squared error on them, and
     ``flat_holdout_error`` that of ignoring spend. ``extra_installs`` is the daily gain the proposal should bring.
     """
     if not 0 <= max_shift <= 1:
         raise ValueError(f"max_shift must be between 0 and 1, got {max_shift}")
-    curves = _best_curves(_candidate_responses(_daily_series(open_tables(spark, source)), holdout_days))
+    series = _daily_series(open_tables(spark, source), window)
+    curves = _best_curves(_candidate_responses(series, window.end - timedelta(holdout_days)))
     explained, days = F.col("r_squared"), F.col("days")
     is_clear = (days >= MIN_DAYS) & (explained * (days - 2) >= (1 - explained) * MIN_T_VALUE**2)
     curve = ["carryover", "half_saturation", "base_installs", "max_lift", "r_squared", "holdout_error"]

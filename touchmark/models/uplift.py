@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchmark.functions.dates import week_label
+from touchmark.functions.dates import day, week_label
 from touchmark.functions.measures import ratio, sum_if, sums
 from touchmark.functions.traffic import (
     ACTIVITY_TYPES,
@@ -15,19 +17,20 @@ from touchmark.functions.traffic import (
     is_user_action,
     starts_reengagement,
 )
+from touchmark.params import parse_date
+from touchmark.session import checkpoint
 from touchmark.sources.tables import Source, read_conversions
 
 # Users are alike if they agree on all of these.
-_STRATUM = ["advertiser_id", "week", "idle_weeks", "activity_level", "has_paid"]
+_STRATUM = ["advertiser_id", "week", "idle_weeks", "activity_level", "has_paid", "won_before"]
 
 _PUBLISHER = ["advertiser_id", "reengagement_publisher_id"]
 
 
 def _user_weeks(activity: DataFrame, weeks_before: int, weeks_after: int) -> DataFrame:
-    """One row for each week in which a user could have been won back, with their past and their outcome.
+    """One row for each week near some activity of a user, with their past and their outcome.
 
-    That takes activity, but no re-engagement, in the weeks before. A user who is won back only in a later week of
-    the outcome is neither treated nor a clean control, and is left out for this week.
+    Users with no activity in the weeks before have null ``idle_weeks`` and ``activity_level``: the long-idle stratum.
     """
     won_by, won_at, price = (
         F.when(starts_reengagement(), F.col(name)) for name in ("reengagement_publisher_id", "log_created", "costs")
@@ -41,16 +44,17 @@ def _user_weeks(activity: DataFrame, weeks_before: int, weeks_after: int) -> Dat
             F.min(won_at).alias("won_at"),
             F.sum(price).cast("double").alias("costs"),
         )
-        # With each user's weeks gathered once, neither of the next two aggregates shuffles.
+        # With each user's weeks gathered once, none of the next steps shuffles.
         .repartition("advertiser_id", USER)
         .groupBy("advertiser_id", USER, "active_week")
         .agg(*sums("actions", "revenues"), first_win.alias("win"))
+        .withColumn("first_week", F.min("active_week").over(Window.partitionBy("advertiser_id", USER)))
     )
     lag, won = F.col("lag"), has_values("win")
     before, during, after = lag > 0, lag == 0, lag <= 0
     return (
         weekly.withColumn("lag", F.explode(F.sequence(F.lit(1 - weeks_after), F.lit(weeks_before))))
-        .groupBy("advertiser_id", USER, F.date_add("active_week", 7 * lag).alias("week"))
+        .groupBy("advertiser_id", USER, "first_week", F.date_add("active_week", 7 * lag).alias("week"))
         .agg(
             F.min(F.when(before, lag)).alias("idle_weeks"),
             F.floor(F.log2(F.sum(F.when(before, F.col("actions"))))).alias("activity_level"),
@@ -63,27 +67,56 @@ def _user_weeks(activity: DataFrame, weeks_before: int, weeks_after: int) -> Dat
             F.max(during).alias("came_back"),
             sum_if(after, "revenues").alias("outcome"),
         )
-        .where(has_values("idle_weeks") & ~F.col("won_before") & (F.col("treated") | ~F.col("won_since")))
     )
 
 
-def _compare_with_controls(user_weeks: DataFrame) -> DataFrame:
-    """One row per stratum and publisher: its treated ``users`` and their mean ``gain`` over the stratum's controls."""
-    cells = user_weeks.groupBy(*_STRATUM, "treated", "reengagement_publisher_id").agg(
-        F.count("*").alias("users"),
-        F.avg("outcome").alias("mean"),
-        F.var_pop("outcome").alias("variance"),
-        F.avg(F.when(F.col("came_back"), F.col("outcome"))).alias("returner_mean"),
-        *sums("costs"),
+def _cells(user_weeks: DataFrame) -> DataFrame:
+    """The sums of outcomes per stratum, for its controls and for each publisher's treated users.
+
+    A control was known before the week and is not won back during the outcome. Most long-idle controls do nothing at
+    all, and have no row: their number is that of the users known by then, less those who have one.
+    """
+    outcome, is_known = F.col("outcome"), F.col("first_week") < F.col("week")
+    treated = F.when(F.col("treated") | (is_known & ~F.col("won_since")), F.col("treated"))
+    cell, measures = [*_STRATUM, "treated", "reengagement_publisher_id"], ["users", "total", "squares", "returners", "returned", "costs"]
+    seen = checkpoint(
+        user_weeks.withColumn("treated", treated)
+        .groupBy(*cell)
+        .agg(
+            F.count("*").alias("users"),
+            F.sum(outcome).alias("total"),
+            F.sum(outcome**2).alias("squares"),
+            F.count_if("came_back").alias("returners"),
+            sum_if(F.col("came_back"), "outcome").alias("returned"),
+            *sums("costs"),
+            F.count_if(is_known).alias("known"),
+            F.count_if(F.col("first_week") == F.col("week")).alias("new"),
+        )
     )
+    known_by_then = F.sum("new").over(Window.partitionBy("advertiser_id").orderBy("week")) - F.col("new")
+    silent = (
+        seen.groupBy("advertiser_id", "week")
+        .agg(*sums("known", "new"))
+        .withColumns({"users": known_by_then - F.col("known"), "total": F.lit(0.0), "squares": F.lit(0.0)})
+        .withColumns(dict.fromkeys(["has_paid", "won_before", "treated"], F.lit(False)))
+    )
+    return seen.unionByName(silent, allowMissingColumns=True).where(has_values("treated")).groupBy(*cell).agg(*sums(*measures))
+
+
+def _compare_with_controls(cells: DataFrame) -> DataFrame:
+    """The treated cells with their mean ``gain`` over the stratum's controls, once the outcome is ``finished``."""
+    mean = ratio("total", "users")
+    variance = F.abs(ratio("squares", "users") - mean**2)
 
     def of_controls(value: Column) -> Column:
-        return F.max(F.when(~F.col("treated"), value)).over(Window.partitionBy(*_STRATUM))
+        return F.max(F.when(F.col("finished") & ~F.col("treated"), value)).over(Window.partitionBy(*_STRATUM))
 
     comparisons = {
-        "gain": F.col("mean") - of_controls(F.col("mean")),
-        "gain_over_returners": F.col("mean") - of_controls(F.col("returner_mean")),
-        "control_noise": of_controls(F.col("variance") / F.col("users")),
+        "mean": mean,
+        "variance": variance,
+        "gain": mean - of_controls(mean),
+        "gain_over_returners": mean - of_controls(ratio("returned", "returners")),
+        "control_noise": of_controls(ratio(variance, "users")),
     }
     return cells.withColumns(comparisons).where("treated")
 
@@ -100,6 +133,7 @@ def _pool_strata(compared: DataFrame) -> DataFrame:
     noise = ratio(treated_variance, matched - 1) + ratio(per_user(users * F.col("control_noise")), matched)
     return compared.groupBy(*_PUBLISHER).agg(
         F.sum(users).alias("reengaged_users"),
+        sum_if(~F.col("finished"), "users").alias("unfinished_users"),
         matched.alias("matched_users"),
         per_user(F.when(is_matched, F.col("mean"))).alias("revenues_per_user"),
         per_user(gain).alias("uplift_per_user"),
@@ -110,24 +144,30 @@ def _pool_strata(compared: DataFrame) -> DataFrame:
     )
 
 
-def reengagement_uplift(spark: SparkSession, source: Source, weeks_before: int = 4, weeks_after: int = 2) -> DataFrame:
+def reengagement_uplift(
+    spark: SparkSession, source: Source, weeks_before: int = 4, weeks_after: int = 2, as_of: date | str | None = None
+) -> DataFrame:
     """Compare, per publisher, the revenue of users it won back with that of similar users whom nobody did.
 
-    Users are similar if, for the same advertiser and week, they have been idle for as long, were about as active
-    and agree on having paid. The outcome is their revenue in the ``weeks_after`` from that week on.
+    Users are similar if, for the same advertiser and week, they have been idle for as long, were about as active and
+    agree on having paid and on having been won back in the ``weeks_before``; all who were idle for longer are alike.
+    The outcome is their revenue in the ``weeks_after`` from that week on.
 
     The logs do not show who saw an ad and ignored it, so two estimates bracket the effect. ``uplift_per_user``
     credits the ad with the return itself; ``uplift_over_returners`` compares only with similar users who came back
-    unprompted that week, as if everyone would have returned anyway. Users without any similar control are counted
-    in ``reengaged_users`` but not in ``matched_users`` or the estimates.
+    unprompted that week, as if everyone would have returned anyway.
+
+    ``reengaged_users`` counts everyone, once per week in which they were won back. The estimates rest on the
+    ``matched_users``. The others have no similar control, or are ``unfinished_users`` whose outcome reaches beyond the
+    day ``as_of``, by default the last on which a row was received: unlike a device's clock, that can be trusted.
     """
     if min(weeks_before, weeks_after) < 1:
         raise ValueError("weeks_before and weeks_after must be at least 1")
     activity = read_conversions(spark, source).where(is_user_action() & has_type(*ACTIVITY_TYPES))
-    unfinished_week = activity.agg(week_label(F.date_add(F.max("log_created").cast("date"), 1))).scalar()
+    last_day = activity.agg(day(F.max("log_received"))).first()[0] if as_of is None else parse_date(as_of)
     return (
-        _user_weeks(activity, weeks_before, weeks_after)
-        .where(F.date_add("week", 7 * weeks_after) <= unfinished_week)
+        _cells(_user_weeks(activity, weeks_before, weeks_after))
+        .withColumn("finished", F.date_add("week", 7 * weeks_after) <= F.lit(last_day))
         .transform(_compare_with_controls)
         .transform(_pool_strata)
     )
