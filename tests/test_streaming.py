@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql
 from tests.hostile import hostile_tables
-from tests.rows import conversion, link, payment, touch, values, write_table
+from tests.rows import conversion, data_files, link, payment, touch, values, write_table
 from touchmark.definitions import sql_definition
 from touchmark.sources.store import StoredTable
 from touchmark.streaming.ingest import AssistedInstalls, ConversionIngest
@@ -111,7 +111,7 @@ def test_an_alert_appears_at_the_threshold_and_keeps_growing(spark, land):
         landing = land(log_attributables=[touch("2015-10-05 12:04:59", clicks=clicks)])
     stream = ClickFloods(spark, threshold=3)
     stream.catch_up(landing, max_files=1)
-    assert len(stream.stored("windows").history()) == 3
+    assert len(stream.stored("windows", "date").history()) == 3
     assert values(stream.read(), "window_start", "clicks") == [
         (datetime(2015, 10, 5, 11, 55), 7),
         (datetime(2015, 10, 5, 12, 0), 7),
@@ -145,3 +145,16 @@ def test_tables_without_their_checkpoint_are_not_streamed_into(spark, land):
     stream.stored("totals").commit(spark.range(0).schema, [], batch=7)
     with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
         stream.catch_up(land(log_conversions=[], log_attributables=[]))
+
+
+def test_each_date_stays_one_folder_however_many_batches_come(spark, land):
+    for number in range(20):
+        rows = [conversion(at=f"2015-10-0{day}", log_id=10 * number + day) for day in (1, 2)]
+        landing = land(log_conversions=[*rows, conversion(at="2015-10-01", log_id=1)])
+    stream = ConversionIngest(spark)
+    stream.catch_up(landing, max_files=1)
+    main = stream.stored("main", "log_date")
+    assert len({path.rpartition("/")[0] for path in data_files(main.path)}) == len(main.locations) == 2
+    assert main.superseded_folders() == [] and main.read().count() == 40
+    main.compact()
+    assert [len(data_files(location)) for location in main.locations] == [1, 1] and stream.read().count() == 40

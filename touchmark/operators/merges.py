@@ -1,8 +1,8 @@
 """Merging a batch of rows into stored tables, exactly once.
 
-Scheduled loads and streams share these steps. Each is one atomic commit, and doing it again for the same batch
-changes nothing, so a batch can be replayed after a failure at any point. Tables are partitioned by time, and only
-the partitions that a batch changes are written.
+Scheduled loads and streams share these steps. Doing one again for the same batch changes nothing, so a batch can
+be replayed after a failure at any point. Tables are partitioned by time, and only the partitions that a batch changes
+are written.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from touchmark.functions.measures import sums
 from touchmark.functions.traffic import USER, has_values
 from touchmark.operators.aggregates import net_changes
-from touchmark.operators.lookups import join_groups
 from touchmark.session import checkpoint
 from touchmark.sources.schemas import widen_decimals
 from touchmark.sources.store import StoredTable
@@ -26,6 +25,9 @@ Step = Callable[[DataFrame], DataFrame]
 # The most keys of one batch that are broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# An index of this many batches is folded into one folder with one entry per key.
+MAX_INDEX_FOLDERS = 30
+
 
 def last_batch(table: StoredTable) -> int:
     """The number of the last batch that the table holds; -1 if there is none."""
@@ -57,12 +59,15 @@ def append_new(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None
     """Append, once each, the rows whose ``keys`` are not stored yet. The first key is never null.
 
     Rows with equal keys must be exact copies. They then share a partition, so only the batch's own partitions
-    are searched, and a copy is recognised however long after its original it comes.
+    are searched, and a copy is recognised however long after its original it comes. For the same reason a batch that
+    was stored only in part can simply be offered again, so files go straight into their partition's one folder.
     """
-    new = rows.distinct()
+    # Copies shrink to one per task before the shuffle, and the anti-join reuses that shuffle since its key is the same.
+    identity = F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)
+    new = rows.withColumn("identity", identity).dropDuplicates(["identity"])
     if table.version is not None:
-        new = join_groups(new, stored_near(table, rows, keys[0]).select(*keys), keys, "left_anti")
-    table.append(new)
+        new = new.join(stored_near(table, rows, keys[0]).select(identity.alias("identity")), "identity", "left_anti")
+    table.extend(new.drop("identity"))
 
 
 def add_totals(
@@ -121,18 +126,33 @@ def add_user_totals(
     sightings.append(users.where(F.col("standing") > F.col("counted")).select(*keys, USER, "standing"), batch=batch)
 
 
-def upsert(
-    table: StoredTable, arrivals: DataFrame, key: str, combine: Step, batch: int, within: Column | None = None
+def _keys_of(rows: DataFrame, key: str) -> DataFrame:
+    """The keys of checkpointed rows. If there are few enough, what is joined to them is only scanned, not shuffled."""
+    return F.broadcast(rows.select(key)) if rows.count() <= MAX_BROADCAST_KEYS else rows.select(key)
+
+
+def _rewrite(table: StoredTable, before: DataFrame, after: DataFrame, keys: list[str], **notes: int) -> None:
+    """Replace the stored rows ``before`` by those ``after``. The non-null ``keys`` identify a stored row."""
+    # A row that comes out as it went in cancels, and does not cause its partition to be rewritten.
+    changes = checkpoint(net_changes(before, after))
+    added, removed = (changes.where(F.col("change") == sign).drop("change") for sign in (1, -1))
+    changed = table.partitions_of(changes)
+    gone = F.broadcast(removed.select(*keys)) if sum(changed.values()) <= MAX_BROADCAST_KEYS else removed.select(*keys)
+    table.replace_partitions(table.read(changed).join(gone, keys, "left_anti").unionByName(added), changed, **notes)
+
+
+def upsert_within(
+    table: StoredTable, arrivals: DataFrame, keys: list[str], combine: Step, batch: int, within: Column
 ) -> None:
-    """Replace the stored rows of each arriving ``key`` by ``combine`` of those rows and the arrivals.
+    """Replace the stored rows that arrivals belong with by ``combine`` of those rows and the arrivals.
 
     Args:
-        table: The table to change. Its rows must be distinct.
+        table: The table to change.
         arrivals: Rows like the stored ones, without the partition column.
-        key: The non-null column by which stored rows and arrivals belong together.
+        keys: The non-null columns that identify a stored row. Rows belong together if they agree on the first.
         combine: Reduces such rows to those to store, and adds the partition column. Rows may change partition.
         batch: The number of this batch.
-        within: Narrows the search to the stored rows that the arrivals can affect.
+        within: The partitions in which the arrivals can affect a row; no others are read.
     """
     if has_batch(table, batch):
         return
@@ -140,14 +160,60 @@ def upsert(
         table.replace(widen_decimals(combine(arrivals)), batch=batch)
         return
     arrivals = checkpoint(combine(arrivals))
-    searched = table.read() if within is None else table.read().where(within)
-    # With few enough keys, the table is only scanned and not shuffled.
-    wanted = F.broadcast(arrivals.select(key)) if arrivals.count() <= MAX_BROADCAST_KEYS else arrivals
-    before = checkpoint(searched.join(wanted, key, "left_semi"))
+    before = checkpoint(table.read().where(within).join(_keys_of(arrivals, keys[0]), keys[0], "left_semi"))
     after = widen_decimals(combine(arrivals.unionByName(before).drop(table.partition_by)))
-    # A row that comes out as it went in cancels, and does not cause its partition to be rewritten.
-    changes = checkpoint(net_changes(before, after))
-    added, removed = (changes.where(F.col("change") == sign).drop("change") for sign in (1, -1))
-    changed = table.partitions_of(changes)
-    kept = join_groups(table.read(changed), removed, after.columns, "left_anti")
-    table.replace_partitions(kept.unionByName(added), changed, batch=batch)
+    _rewrite(table, before, after, keys, batch=batch)
+
+
+class _PartitionIndex:
+    """Which partition of a table holds each key: two narrow columns in place of a scan of the whole table.
+
+    Each batch adds a folder of its keys' places, and the latest entry counts. The table's own commit names the
+    version of the index that goes with it, so the entries of a batch that failed are never read.
+    """
+
+    def __init__(self, table: StoredTable, key: str) -> None:
+        self._key, self._partition = key, table.partition_by
+        self._stored = StoredTable(table.spark, f"{table.path}/index")
+        self._folders = self._stored.load_version(table.notes["index"]).folders if "index" in table.notes else []
+        if table.version is not None and not self._folders:
+            self.record(table.read(), last_batch(table))
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy(self._key).agg(
+            F.max_by(self._partition, "batch").alias(self._partition), F.max("batch").alias("batch")
+        )
+
+    def _entries(self) -> DataFrame:
+        return self._stored.read_folders(self._folders, self._stored.version.schema)
+
+    def locate(self, keys: DataFrame) -> DataFrame:
+        """The partition of each of these keys that is stored."""
+        return self._latest(self._entries().join(keys, self._key, "left_semi"))
+
+    def record(self, rows: DataFrame, batch: int) -> int:
+        """Note where ``rows`` will lie, and return the version for the table's commit to name."""
+        entries = rows.select(self._key, self._partition, F.lit(batch).cast("bigint").alias("batch"))
+        if len(self._folders) >= MAX_INDEX_FOLDERS:
+            entries, self._folders = self._latest(entries.unionByName(self._entries())), []
+        self._folders = [*self._folders, *self._stored.stage(entries.sortWithinPartitions(self._key))]
+        self._stored.commit(entries.schema, self._folders)
+        return self._stored.version.number
+
+
+def upsert(table: StoredTable, arrivals: DataFrame, key: str, combine: Step, batch: int) -> None:
+    """Like :func:`upsert_within`, for a table with one row per ``key`` that may lie in any partition.
+
+    An index beside the table tells which partitions hold the arriving keys, and only those are read.
+    """
+    if has_batch(table, batch):
+        return
+    index, arrivals = _PartitionIndex(table, key), checkpoint(widen_decimals(combine(arrivals)))
+    if table.version is None:
+        table.replace(arrivals, batch=batch, index=index.record(arrivals, batch))
+        return
+    wanted = _keys_of(arrivals, key)
+    before = checkpoint(table.read(table.partitions_of(index.locate(wanted))).join(wanted, key, "left_semi"))
+    after = checkpoint(widen_decimals(combine(arrivals.unionByName(before).drop(table.partition_by))))
+    moved = after.join(before, [key, table.partition_by], "left_anti")
+    _rewrite(table, before, after, [key], batch=batch, index=index.record(moved, batch))

@@ -25,12 +25,12 @@ class Folder:
         """Whether there is an entry of this name."""
         return self._fs.exists(self._resolve(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted entries of a subfolder, without hidden ones; none if it does not exist."""
+    def names(self, subfolder: str = "", hidden: bool = False) -> list[str]:
+        """The sorted entries of a subfolder, ``hidden`` ones only on request; none if it does not exist."""
         if not self.exists(subfolder):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(subfolder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
@@ -58,3 +58,8 @@ class Folder:
         self._fs.mkdirs(target.getParent())
         if not self._fs.rename(self._resolve(name), target):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
+    def remove_if_empty(self, name: str) -> None:
+        """Remove a folder, provided that nothing at all is in it."""
+        if not self.names(name, hidden=True):
+            self._fs.delete(self._resolve(name), False)

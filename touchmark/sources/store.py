@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from bisect import bisect_left
 from collections import Counter
@@ -35,7 +36,10 @@ logger = logging.getLogger(__name__)
 _WRITE_PREFIX = "write=w"
 
 # The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# What the names of the files of one write have in common.
+_JOB_ID = re.compile("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 # Rows that Spark estimates at no more than this size are written by this many tasks.
 _SMALL_BATCH_BYTES = 16 << 20
@@ -73,7 +77,7 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _arrange_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
+def arrange_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
     """Gather a small partition into one file, and spread a large one over many tasks.
 
     Rebalancing does both, but would leave all files of a small batch to a single task, to create one by one.
@@ -143,14 +147,14 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """How many of ``rows`` belong in each partition. One count per folder is collected, never the rows."""
-        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
         return dict(rows.groupBy(self.partition_by).count().select(name, "count").collect())
 
     def belongs_in(self, partitions: Collection[str]) -> Column:
         """The condition that a row belongs in one of these partitions."""
         value = F.col(self.partition_by)
-        is_named = value.isin([name for name in partitions if name != _NULL_PARTITION])
-        return is_named | value.isNull() if _NULL_PARTITION in partitions else is_named
+        is_named = value.isin([name for name in partitions if name != NULL_PARTITION])
+        return is_named | value.isNull() if NULL_PARTITION in partitions else is_named
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows. If ``partitions`` are named, no other folder is even listed."""
@@ -174,7 +178,7 @@ class StoredTable:
         write = _WRITE_PREFIX + uuid.uuid4().hex
         partitioning = [] if self.partition_by is None else [self.partition_by]
         if partitioning:
-            rows = _arrange_for_writing(rows, self.partition_by).sortWithinPartitions(*partitioning, *self._sort_by)
+            rows = arrange_for_writing(rows, self.partition_by).sortWithinPartitions(*partitioning, *self._sort_by)
         rows.write.save(f"{self.path}/{write}", self._format.name, partitionBy=partitioning, **self._format.options)
         return self._folders_in(write)
 
@@ -197,6 +201,24 @@ class StoredTable:
         if written or notes or self.version is None:
             self.commit(rows.schema, self._folders + written, **notes)
 
+    def extend(self, rows: DataFrame) -> None:
+        """Add rows to a partitioned table, moving their files into the folders that their partitions already have.
+
+        However many batches come, a partition stays one folder. In return the files appear one by one and in every
+        version, so after a failure the caller must leave out the rows that are already stored.
+        """
+        rows = self._fit(rows)
+        homes = {_partition_of(folder): folder for folder in self._folders}
+        written = self.stage(rows)
+        if written or self.version is None:
+            opened = [folder for folder in written if _partition_of(folder) not in homes]
+            self.commit(rows.schema, self._folders + opened, **self.notes)
+        for folder in written:
+            if home := homes.get(_partition_of(folder)):
+                for name in self._folder.names(folder):
+                    self._folder.move(f"{folder}/{name}", f"{home}/{name}")
+                self._folder.remove_if_empty(folder)
+
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = (), **notes: Any) -> None:
         """Replace the partitions that ``rows`` fall in, and empty any further ``partitions`` named."""
         if self.partition_by is None:
@@ -212,7 +234,8 @@ class StoredTable:
         if self.partition_by is None:
             self.replace(self.read(), **self.notes)
             return
-        scattered = [name for name, writes in Counter(map(_partition_of, self._folders)).items() if writes > 1]
+        writes = {(_partition_of(f), _JOB_ID.search(name)[0]) for f in self._folders for name in self._folder.names(f)}
+        scattered = [name for name, count in Counter(partition for partition, _ in writes).items() if count > 1]
         self.replace_partitions(self.read(scattered), **self.notes)
 
     def _fit(self, rows: DataFrame) -> DataFrame:

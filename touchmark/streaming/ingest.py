@@ -24,7 +24,7 @@ MAIN = "main"
 
 
 class ConversionIngest(StreamTable):
-    """Every conversion exactly once: timely ones in ``main``, by day, and late or timeless ones in ``side``."""
+    """Every conversion exactly once: timely ones in ``main``, one folder per day, and all others in ``side``."""
 
     logs = {"log_conversions": SCHEMAS["log_conversions"].names}
 
@@ -34,10 +34,11 @@ class ConversionIngest(StreamTable):
         return logs["log_conversions"].withColumn("route", route)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
+        rows = checkpoint(rows)
         main = rows.where(F.col("route") == MAIN).withColumn(LOG_DATE, day("log_created"))
         side = rows.where(F.col("route") != MAIN).withColumn("week", week_label("log_received"))
         append_new(self.stored(MAIN, LOG_DATE, LOG_ORDER), main, ["log_id"])
-        append_new(self.stored("side"), checkpoint(side), ["log_id"])
+        append_new(self.stored("side"), side, ["log_id"])
 
     def read(self) -> DataFrame:
         columns = ["log_id", "advertiser_id", "log_created", "log_received", "route"]

@@ -40,11 +40,11 @@ class DailyRevenue(StreamTable):
         )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        add_user_totals(self.stored("totals"), self.stored("sightings"), rows, ["revenues"], batch)
+        add_user_totals(self.stored("totals", "date"), self.stored("sightings"), rows, ["revenues"], batch)
 
     def read(self) -> DataFrame:
         # Names are added on reading, so a renamed app does not leave its old name on earlier days.
-        named = with_site_name(self.stored("totals").read(), open_tables(self.spark, self._dimensions))
+        named = with_site_name(self.stored("totals", "date").read(), open_tables(self.spark, self._dimensions))
         return deliver(named, *self._keys, "site_name", "users", "payers", "revenues")
 
 
@@ -106,13 +106,13 @@ class CampaignHours(StreamTable):
         return union_facts(
             clicks.select(*keys, "clicks", "costs"),
             conversions.select(*keys, "installs", "costs", F.col("revenues_usd").alias("revenues")),
-        ).withColumns({"week": week_label("hour_start"), **{name: or_default(name, 0) for name in self._measures}})
+        ).withColumns({"date": day("hour_start"), **{name: or_default(name, 0) for name in self._measures}})
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        add_totals(self.stored("totals"), rows, self._measures, batch)
+        add_totals(self.stored("totals", "date"), rows, self._measures, batch)
 
     def read(self) -> DataFrame:
-        return deliver(self.stored("totals").read().drop("week"))
+        return deliver(self.stored("totals", "date").read().drop("date"))
 
 
 class ClickFloods(StreamTable):
@@ -138,21 +138,21 @@ class ClickFloods(StreamTable):
                 F.window("log_created", FLOOD_WINDOW, FLOOD_SLIDE)["start"].alias("window_start"),
                 *(or_default(name, 0).alias(name) for name in ("clicks", "costs")),
             )
-            .withColumn("week", week_label("window_start"))
+            .withColumn("date", day("window_start"))
         )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        windows, alerts = self.stored("windows"), self.stored("alerts")
+        windows, alerts = self.stored("windows", "date"), self.stored("alerts", "date")
         add_totals(windows, rows, ["clicks", "costs"], batch)
         is_flood = F.col("clicks") >= self.threshold
         if alerts.notes.get("threshold") == self.threshold:
-            weeks = windows.partitions_of(rows)
-            alerts.replace_partitions(windows.read(weeks).where(is_flood), weeks, threshold=self.threshold)
+            days = windows.partitions_of(rows)
+            alerts.replace_partitions(windows.read(days).where(is_flood), days, threshold=self.threshold)
         else:
             alerts.replace(windows.read().where(is_flood), threshold=self.threshold)
 
     def read(self) -> DataFrame:
-        return deliver(self.stored("alerts").read().drop("week"))
+        return deliver(self.stored("alerts", "date").read().drop("date"))
 
 
 def stream_dau_revenue(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

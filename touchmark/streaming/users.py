@@ -10,7 +10,7 @@ from touchmark.functions.dates import duration, week_label
 from touchmark.functions.measures import sum_or_zero
 from touchmark.functions.traffic import ENGAGEMENT_TYPES, USER, has_type, is_payment, is_user_action
 from touchmark.operators.aggregates import earliest_per_user
-from touchmark.operators.merges import upsert
+from touchmark.operators.merges import upsert, upsert_within
 from touchmark.operators.sessions import SESSION_GAP_MINUTES, activity_spans, merge_spans
 from touchmark.sources.schemas import deliver
 from touchmark.sources.tables import Source, Tables
@@ -32,7 +32,8 @@ class UserSessions(StreamTable):
     def merge(self, rows: DataFrame, batch: int) -> None:
         first_week = rows.agg(week_label(F.min("log_created") - duration(minutes=SESSION_GAP_MINUTES))).scalar()
         spans = activity_spans(rows, [USER], actions=F.count("*"), revenues=sum_or_zero("revenues_usd"))
-        upsert(self.stored("sessions"), spans, USER, self._combine, batch, within=F.col("week") >= first_week)
+        keys, within = [USER, "session_start"], F.col("week") >= first_week
+        upsert_within(self.stored("sessions"), spans, keys, self._combine, batch, within)
 
     @staticmethod
     def _combine(spans: DataFrame) -> DataFrame:
