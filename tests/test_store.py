@@ -87,14 +87,19 @@ def test_the_slower_of_two_writers_is_refused(spark, days, tmp_path):
     assert values(StoredTable(spark, tmp_path).read(), "n") == [1]
 
 
-def test_an_appended_extract_is_published_once_compacted(spark, days, tmp_path):
-    table = StoredTable(spark, tmp_path)
-    for n in (1, 2):
-        table.append(days((MONDAY, n)), batch=n)
-    with pytest.raises(ValueError, match="compact it first"):
-        publish_table(table, "appended")
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_an_appended_extract_is_published_as_it_stands(spark, days, tmp_path, partition_by):
+    table, stored = StoredTable(spark, tmp_path / "it's here", partition_by), []
+    for batch in ([], [(MONDAY, 1)], [(MONDAY, 2), (None, 3)]):
+        table.stage(days((MONDAY, 99)))
+        table.append(days(*batch), batch=len(batch))
+        assert not stored or values(spark.table("appended"), "n", "day") == stored
+        written = data_files(tmp_path)
+        stored += [(n, day) for day, n in batch]
+        assert values(publish_table(table, "appended"), "n", "day") == stored
+        assert spark.table("appended").dtypes == days().dtypes and data_files(tmp_path) == written
     table.compact()
-    assert values(publish_table(table, "appended"), "n") == [1, 2]
+    assert values(publish_table(table, "appended"), "n") == [1, 2, 3]
     assert table.notes == {"batch": 2}
 
 
@@ -115,11 +120,13 @@ def test_the_latest_of_any_number_of_versions_is_found(spark, days, tmp_path):
         assert StoredTable(spark, tmp_path).notes == {"batch": number}
 
 
-def test_publishing_never_replaces_a_managed_table(spark, days, tmp_path):
+def test_publishing_never_replaces_a_managed_table_or_a_foreign_view(spark, days, tmp_path):
     days((MONDAY, 1)).write.saveAsTable("precious")
     extract = write_extract(days((MONDAY, 2)), tmp_path)
-    with pytest.raises(ValueError, match="not a published extract"):
-        publish_table(extract, "precious")
+    spark.sql("CREATE VIEW precious_view AS SELECT 1 AS n")
+    for name in ("precious", "precious_view"):
+        with pytest.raises(ValueError, match="not a published extract"):
+            publish_table(extract, name)
     with pytest.raises(ValueError, match="not a valid catalog name"):
         publish_table(extract, "two words")
     assert values(spark.table("precious"), "n") == [1]

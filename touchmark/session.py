@@ -46,10 +46,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
-    """The caller's ``output`` folder, or else a new one for ``job`` inside the shared folder."""
+    """The caller's ``output`` folder, or else a new one for ``job`` in the shared folder's ``results``.
+
+    Catalog tables may point there, so unlike the checkpoints beside it, ``results`` must not expire.
+    """
     if output is not None:
         return str(output).rstrip("/")
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/results/{job}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

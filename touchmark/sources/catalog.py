@@ -1,16 +1,20 @@
-"""Publishing stored extracts as catalog tables, where BI tools find them by name."""
+"""Publishing stored extracts in the catalog, where BI tools find them by name. No data is ever copied."""
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from touchmark.sources.store import StoredTable
+from touchmark.sources.store import NULL_PARTITION, StoredTable
 
 DEFAULT_NAMESPACE = "default"
 
+# The comment by which a view is known to be one of ours.
+_VIEW_COMMENT = "A published extract"
+
 
 def table_name(name: str, namespace: str = DEFAULT_NAMESPACE) -> str:
     """The qualified and quoted name of a table. Both parts must be plain identifiers."""
@@ -20,27 +24,81 @@ def table_name(name: str, namespace: str = DEFAULT_NAMESPACE) -> str:
     return f"`{namespace}`.`{name}`"
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _published_as(spark: SparkSession, table: str) -> str | None:
+    """'TABLE' or 'VIEW' for an earlier publication, None for a free name. Anything else is someone else's data."""
+    if not spark.catalog.tableExists(table):
+        return None
+    found = spark.catalog.getTable(table)
+    if found.tableType == "EXTERNAL":
+        return "TABLE"
+    if found.tableType == "VIEW" and found.description == _VIEW_COMMENT:
+        return "VIEW"
+    raise ValueError(f"{table} exists and is not a published extract")
+
+
 def point_table(spark: SparkSession, table: str, location: str, schema: StructType) -> None:
-    """Make the external ``table`` show the Parquet files in ``location``; no data is copied.
+    """Make the external ``table`` show the Parquet files in ``location``.
 
     While the columns stay the same this is a single catalog update, so readers see either the old rows or the
-    new ones. A managed table or a view of that name is someone else's data and is never replaced.
+    new ones. A managed table or a foreign view of that name is never replaced.
     """
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not a published extract")
-        if spark.table(table).schema.simpleString() == schema.simpleString():
-            literal = location.replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{literal}'")
-            return
-        spark.sql(f"DROP TABLE {table}")
+    kind = _published_as(spark, table)
+    if kind == "TABLE" and spark.table(table).schema.simpleString() == schema.simpleString():
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
+        return
+    if kind:
+        spark.sql(f"DROP {kind} {table}")
     spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
 
 
+def _publish_folders(extract: StoredTable, name: str, namespace: str) -> None:
+    """Publish an extract of several folders as a view, which picks the committed ones from a table of them all.
+
+    The choice involves only partition columns, so other folders are never opened, and filters on the extract's own
+    partition column prune as usual. Replacing the view is a single catalog update.
+    """
+    spark, schema, view = extract.spark, extract.version.schema, table_name(name, namespace)
+    kind = _published_as(spark, view)
+    layout = hashlib.sha256(f"{extract.path} {schema.simpleString()}".encode()).hexdigest()[:12]
+    files = table_name(f"{name}_files_{layout}", namespace)
+    columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    partitioning = ["write", *filter(None, [extract.partition_by])]
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {files} ({columns}, `write` string) USING parquet "
+        f"PARTITIONED BY ({', '.join(map(_quoted, partitioning))}) LOCATION {_literal(extract.path)}"
+    )
+    spark.catalog.recoverPartitions(files)
+
+    folder = " || '/' || ".join(
+        f"{_literal(column + '=')} || coalesce(string({_quoted(column)}), '{NULL_PARTITION}')" for column in partitioning
+    )
+    committed = ", ".join(map(_literal, extract.version.folders)) or "NULL"
+    if kind == "TABLE":
+        spark.sql(f"DROP TABLE {view}")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {view} COMMENT '{_VIEW_COMMENT}' AS "
+        f"SELECT {', '.join(map(_quoted, schema.names))} FROM {files} WHERE {folder} IN ({committed})"
+    )
+
+
 def publish_table(extract: StoredTable, name: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Expose an extract under ``name``, in place of what was published there before, and return the table."""
-    if extract.partition_by is not None or len(extract.locations) != 1:
-        raise ValueError(f"{extract.path} must be one unpartitioned folder to be published; compact it first")
+    """Expose an extract as it stands under ``name``, in place of what was published there before, and return that.
+
+    It may be partitioned or have grown by appends. Later changes show only once it is published again.
+    """
     table = table_name(name, namespace)
-    point_table(extract.spark, table, extract.locations[0], extract.version.schema)
+    if extract.version is None:
+        raise FileNotFoundError(f"nothing has been committed to {extract.path}")
+    if extract.partition_by is None and len(extract.locations) == 1:
+        point_table(extract.spark, table, extract.locations[0], extract.version.schema)
+    else:
+        _publish_folders(extract, name, namespace)
     return extract.spark.table(table)
