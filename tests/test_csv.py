@@ -45,11 +45,11 @@ def test_an_export_loads_back_unchanged_here_and_in_other_tools(spark, tmp_path)
     export_csv(frame.limit(1), tmp_path)
     export = export_csv(frame, tmp_path)
 
-    loaded = read_csv(spark, export.locations, layout_of(frame.schema))
+    loaded = read_csv(spark, str(tmp_path / "csv"), layout_of(frame.schema))
     assert loaded.dtypes == frame.dtypes
     assert sorted(map(tuple, loaded.collect())) == sorted((text or "", *rest) for text, *rest in rows)
     by_python = []
-    for path in data_files(export.locations[0]):
+    for path in data_files(export):
         with open(path, newline="", encoding="utf-8") as file:
             by_python += [record["t"] for record in csv.DictReader(file)]
     assert sorted(by_python) == sorted(row[0] or "" for row in rows)
@@ -87,12 +87,25 @@ def test_a_bad_file_is_refused_whole_and_listed_with_its_column(spark, source_of
     header = "id,who.name,note,extra"
     records = csv_file("good", [header, "1,a,b,c"], True) + csv_file("bad", [header, "2,a", "x,a", "y,a"], True)
     loaded = source_csv_typed(spark, source_of(export_records=records), LAYOUT, tmp_path)
-    assert loaded.columns == ["file_name", *header.split(",")]
-    assert list(map(tuple, loaded.collect())) == [("good", 1, "a", "b", "c")]
+    stored = StoredTable(spark, tmp_path / "extract").read()
+    assert stored.columns == ["file_name", *header.split(",")] == [*loaded.columns, "extra"]
+    assert list(map(tuple, stored.collect())) == [("good", 1, "a", "b", "c")]
     refused = StoredTable(spark, tmp_path / "refused_files").read()
     assert values(refused, "file_name", "record_no", "column", "raw_value", "faults") == [("bad", 3, "id", "x", 2)]
 
 
+@pytest.mark.parametrize("wider_files", [0, 1, 3])
+def test_a_files_verdict_does_not_depend_on_its_neighbours(spark, source_of, tmp_path, wider_files):
+    records = csv_file("stray", ["n,name,note", "1,a,b,c"], True) + csv_file("short header", ["n", "2,a,b"], True)
+    for number in range(wider_files):
+        records += csv_file(f"wide{number}", ["id,name,note,x,y" if number else "n,name,note,y,x", "3,a,b,c,d"], True)
+    loaded = source_csv_typed(spark, source_of(export_records=records), LAYOUT, tmp_path)
+    assert loaded.columns == ["file_name", "n", "name", "note"] and values(loaded, "n") == [2] + [3] * wider_files
+    assert values(StoredTable(spark, tmp_path / "refused_files").read(), "file_name") == ["stray"]
+    if wider_files == 3:
+        assert values(StoredTable(spark, tmp_path / "extract").read(), "x") == [None, "c", "c", "d"]
+
+
 def test_a_second_load_replaces_the_extract(spark, source_of, tmp_path):
     for number in ("1", "2"):
         loaded = source_csv_headerless(spark, source_of(export_records=csv_file("f", [number])), LAYOUT, tmp_path)

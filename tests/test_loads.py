@@ -6,9 +6,11 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from tests.comparison import assert_matches_sql
 from tests.rows import conversion, data_files, payment, values
 from touchmark import DateWindow
 from touchmark.analytics.value import lapsed_payer_audience
+from touchmark.definitions import sql_definition
 from touchmark.functions.traffic import USER
 from touchmark.loads.extracts import (
     REENGAGEMENT_ORDER,
@@ -17,7 +19,8 @@ from touchmark.loads.extracts import (
     sort_rows,
     tenant_log_extracts,
 )
-from touchmark.loads.incremental import DailyUsersTable, UserProfileTable, incremental_dau_refresh
+from touchmark.loads.incremental import DailyUsersTable, UserProfileTable, incremental_dau_refresh, user_profile_upsert
+from touchmark.operators import merges
 from touchmark.sources.schemas import SCHEMAS
 from touchmark.sources.store import StoredTable
 from touchmark.sources.tables import read_conversions
@@ -57,17 +60,15 @@ def test_loading_the_same_input_again_changes_nothing(spark, source_of, tmp_path
 
 def test_a_rerun_for_one_advertiser_replaces_only_its_folder(spark, source_of, tmp_path):
     tenant_log_extracts(spark, source_of([conversion(log_id=n, advertiser_id=n) for n in (1, 2, 3)]), output=tmp_path)
-    before = partition_folders(StoredTable(spark, tmp_path))
-    assert {name: values(spark.read.parquet(folder), "log_id") for name, folder in before.items()} == {
-        "1": [1],
-        "2": [2],
-        "3": [3],
-    }
+    untouched = data_files(tmp_path / "advertiser_id=1")
+    assert [values(spark.read.parquet(f"{tmp_path}/advertiser_id={n}"), "log_id") for n in (1, 2, 3)] == [[1], [2], [3]]
 
     changed = source_of([conversion(log_id=10 * n, advertiser_id=n) for n in (1, 2)])
     assert values(tenant_log_extracts(spark, changed, 2, tmp_path), "log_id") == [1, 3, 20]
     assert values(tenant_log_extracts(spark, changed, 3, tmp_path), "log_id") == [1, 20]
-    assert partition_folders(StoredTable(spark, tmp_path))["1"] == before["1"]
+    assert sorted(pq.read_table(tmp_path)["log_id"].to_pylist()) == [1, 20]
+    assert data_files(tmp_path / "advertiser_id=1") == untouched
+    assert tenant_log_extracts(spark, source_of([]), output=tmp_path).isEmpty()
 
 
 def test_sorted_files_read_in_name_order(spark, hostile, tmp_path, like_a_cluster):
@@ -107,7 +108,7 @@ def test_a_restarted_refresh_resumes_at_the_next_batch(spark, source_of, tmp_pat
     commit = StoredTable.commit
 
     def stop_between_the_two_tables(table, schema, folders, **notes):
-        if notes["batch"] == 2 and table.path.endswith("sightings"):
+        if notes.get("batch") == 2 and table.path.endswith("sightings"):
             raise InterruptedError
         commit(table, schema, folders, **notes)
 
@@ -148,10 +149,42 @@ def test_the_audience_is_exported_per_advertiser_as_of_a_day(spark, source_of, t
         payment("active", 5, "2015-10-18"),
         payment("won back", 5, "2015-10-02", is_reengagement=1),
     ]
+    lapsed_payer_audience(spark, source_of([payment("earlier", 1, advertiser_id=n) for n in (1, 3)]), output=tmp_path)
     audience = lapsed_payer_audience(spark, source_of(rows), as_of="2015-11-01", output=tmp_path)
     assert values(audience, USER, "idle_days") == [("lapsed", 31), ("other", 15)]
     exported = {}
-    for path in data_files(tmp_path):
+    for path in tmp_path.glob("advertiser_id=*/*.csv"):
         with open(path, newline="") as file:
-            exported[path.split("/")[-2]] = [record[USER] for record in csv.DictReader(file)]
+            assert path.parent.name not in exported
+            exported[path.parent.name] = [record[USER] for record in csv.DictReader(file)]
     assert exported == {"advertiser_id=1": ["lapsed"], "advertiser_id=2": ["other"]}
+
+
+@pytest.mark.parametrize("job", [incremental_dau_refresh, user_profile_upsert])
+def test_a_rerun_on_a_grown_log_equals_a_full_computation(spark, source_of, tmp_path, job):
+    first = payment("a", 1, log_received="2015-11-10")
+    same_instant = [first, payment("b", 2, log_received="2015-11-10")]
+    later = [payment("a", 4, log_received="2015-11-11"), payment("c", 8, log_received="2015-12-02")]
+    log = []
+    for arrivals in ([], [first], same_instant, later, [payment("c", 16, log_received="2015-12-03")], []):
+        log += arrivals
+        source = source_of(log)
+        assert_matches_sql(job(spark, source, output=tmp_path), source, sql_definition(job.__name__))
+
+
+def test_a_batch_opens_only_the_weeks_of_its_own_users(spark, batch_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(merges, "MAX_INDEX_FOLDERS", 2)
+    UserProfileTable(spark, tmp_path).apply(batch_of(*(conversion(f"u{n}", f"2015-0{n}-15") for n in range(1, 8))), 1)
+    read_folders, opened = StoredTable.read_folders, set()
+
+    def watched(table, folders, schema):
+        opened.update(folder.rpartition("week=")[2] for folder in folders if "week=" in folder)
+        return read_folders(table, folders, schema)
+
+    monkeypatch.setattr(StoredTable, "read_folders", watched)
+    moves = [("2015-10-05", "2015-03-08"), ("2015-10-12", "2015-10-04"), ("2015-10-19", "2015-10-11")]
+    for batch, (at, stored_week) in enumerate(moves, start=2):
+        opened.clear()
+        UserProfileTable(spark, tmp_path).apply(batch_of(conversion("u3", at)), batch)
+        assert opened == {stored_week}
+    assert values(UserProfileTable(spark, tmp_path).read(), "actions") == [1] * 6 + [4]

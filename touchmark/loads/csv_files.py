@@ -5,6 +5,7 @@ Records are checked and converted wherever they lie, so one huge file is spread
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from touchmark.defaults import SEASON_PARAMS
 from touchmark.functions.text import FieldType, split_csv_record, unquote_csv_field
 from touchmark.params import ReportParams
 from touchmark.plans import find_report
-from touchmark.session import output_folder
+from touchmark.session import checkpoint, output_folder
 from touchmark.sources.catalog import publish_table
 from touchmark.sources.csv import (
     Field,
@@ -51,34 +52,66 @@ def _is_header() -> Column:
     return F.col("has_header") & (F.col("record_no") == 1)
 
 
-def _faults(records: DataFrame, layout: Sequence[Field], first_only: bool = False) -> DataFrame:
+def _faults(
+    records: DataFrame, layout: Sequence[Field], first_only: bool = False, width: Column | None = None
+) -> DataFrame:
     """One row for every bad field, or for each record's first one."""
     faults = [F.coalesce(*field_faults(layout))] if first_only else field_faults(layout)
     return (
-        split_records(records, "record_text", layout)
+        split_records(records, "record_text", layout, width)
         .select(*records.columns, F.inline(F.array(*faults)))
         .where(F.col("field_no").isNotNull())
     )
 
 
-def _usual_header(records: DataFrame) -> list[str]:
-    """The header that most files have. It names the columns for all of them, since fields bind by position."""
-    headers = records.where(_is_header()).groupBy("record_text").count().orderBy(F.desc("count"), "record_text")
-    usual = headers.select(F.transform(split_csv_record(F.col("record_text")), unquote_csv_field)).first()
-    return usual[0] if usual else []
+def _refusals(data: DataFrame, layout: Sequence[Field]) -> DataFrame:
+    """Each file with bad fields, with their number and the first of them, named as the file's own header names it."""
+    column = F.coalesce(F.nullif(F.get("header", F.col("field_no").cast("int") - 1), F.lit("")), "column")
+    first_fault = F.min(F.struct("record_no", "field_no", column.alias("column"), "expected", "raw_value"))
+    return (
+        _faults(data, layout, width=F.array_size("header"))
+        .groupBy("file_name")
+        .agg(first_fault.alias("first"), F.count("*").alias("faults"))
+        .select("file_name", "first.*", "faults")
+    )
+
+
+def _agreed_names(headers: Sequence[Sequence[str]], width: int) -> list[str | None]:
+    """For each position, the name that the headers give it, unless they differ."""
+    names = [{header[index] for header in headers if any(header[index : index + 1])} for index in range(width)]
+    return [given.pop() if len(given) == 1 else None for given in names]
+
 
+def _undeclared_columns(headers: Sequence[Sequence[str]], layout: Sequence[Field]) -> dict[str, Column]:
+    """The text of every column that some header names beyond the layout; null in the files that lack it."""
+    indexes = defaultdict(list)
+    for header in headers:
+        fields = resolve_layout(layout, [None] * len(layout) + header[len(layout) :], taken=["file_name"])
+        for index in range(len(layout), len(header)):
+            indexes[fields[index].name].append(F.when(F.col("header") == F.lit(header), index))
+    fields = split_csv_record(F.col("record_text"))
+    return {name: unquote_csv_field(F.get(fields, F.coalesce(*index))) for name, index in indexes.items()}
 
-def load_files(records: DataFrame, layout: Sequence[Field], output: str) -> DataFrame:
-    """Replace ``output/extract`` with the typed records of all files that have no bad field, and return it.
 
-    Every other file is refused whole, and listed in ``output/refused_files`` with its first bad field.
+def load_files(records: DataFrame, declared: Layout, output: str) -> DataFrame:
+    """Replace ``output/extract`` with the typed records of all files without a bad field; return the declared columns.
+
+    A file is judged by itself: a field is bad if it does not fit its type, or lies beyond both the declared fields and
+    the file's own header. Such a file is refused whole, and listed in ``output/refused_files``. A declared column takes
+    its name from the accepted files' headers if they agree on one, and further columns that they name are stored as text.
     """
-    data = records.where(~_is_header())
-    first_fault = F.min(F.struct("record_no", "field_no", "column", "expected", "raw_value"))
-    refusals = _faults(data, layout).groupBy("file_name").agg(first_fault.alias("first"), F.count("*").alias("faults"))
-    refused = write_extract(refusals.select("file_name", "first.*", "faults"), f"{output}/refused_files").read()
-    accepted = split_records(data.join(refused, "file_name", "left_anti"), "record_text", layout)
-    return write_extract(to_typed(accepted, layout, keep=["file_name"]), f"{output}/extract").read()
+    header = F.transform(split_csv_record(F.col("record_text")), unquote_csv_field)
+    files = checkpoint(records.where(_is_header()).select("file_name", header.alias("header")))
+    data = records.where(~_is_header()).join(files, "file_name", "left")
+    refused = write_extract(_refusals(data, resolve_layout(declared)), f"{output}/refused_files").read()
+
+    # The different headers make up the extract's schema.
+    headers = sorted(row.header for row in files.join(refused, "file_name", "left_anti").select("header").distinct().collect())
+    layout = resolve_layout(declared, _agreed_names(headers, len(declared)), taken=["file_name"])
+    undeclared = _undeclared_columns(headers, layout)
+    accepted = split_records(data.join(refused, "file_name", "left_anti"), "record_text", layout, F.array_size("header"))
+    typed = to_typed(accepted, layout, ["file_name"], [text.alias(name) for name, text in undeclared.items()])
+    return write_extract(typed, f"{output}/extract").read().drop(*undeclared)
 
 
 def source_csv_typed(
@@ -86,8 +119,7 @@ def source_csv_typed(
 ) -> DataFrame:
     """Load the files that have a header, with names from the header and types by position."""
     records = open_tables(spark, source)["export_records"].where("has_header")
-    layout = resolve_layout(declared, _usual_header(records), taken=["file_name"])
-    return load_files(records, layout, output_folder(spark, output, "csv_load"))
+    return load_files(records, declared, output_folder(spark, output, "csv_load"))
 
 
 def source_csv_headerless(
@@ -95,8 +127,7 @@ def source_csv_headerless(
 ) -> DataFrame:
     """Load the files that have no header, under the declared names and types."""
     records = open_tables(spark, source)["export_records"].where(~F.col("has_header"))
-    layout = resolve_layout(declared, taken=["file_name"])
-    return load_files(records, layout, output_folder(spark, output, "csv_load"))
+    return load_files(records, declared, output_folder(spark, output, "csv_load"))
 
 
 def conform_types(
@@ -137,6 +168,6 @@ def report_csv_extract(
     """
     report = find_report(name)
     output = output_folder(spark, output, "csv_report")
-    export = export_csv(report(open_tables(spark, source), params), f"{output}/csv")
-    extract = write_extract(read_csv(spark, export.locations, layout_of(report.schema)), f"{output}/extract")
+    export = export_csv(report(open_tables(spark, source), params), output)
+    extract = write_extract(read_csv(spark, export, layout_of(report.schema)), f"{output}/extract")
     return publish_table(extract, f"{name}_from_csv")

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchmark.defaults import BATCH_CUTOFFS
 from touchmark.functions.credit import ORGANIC, effective_publisher
 from touchmark.functions.dates import day, month_label
+from touchmark.functions.measures import sums_or_zero
 from touchmark.functions.traffic import USER, has_values, is_approved, is_clean, is_reengagement_activity
-from touchmark.operators.filters import for_advertiser, in_window, without_copies
+from touchmark.operators.filters import for_advertiser, in_window, time_batches, without_copies
 from touchmark.operators.lookups import (
     PLACE,
     with_campaign_name,
@@ -22,9 +28,11 @@ from touchmark.operators.lookups import (
 from touchmark.operators.merges import append_new
 from touchmark.operators.ordering import number_rows
 from touchmark.params import DateWindow
-from touchmark.session import output_folder
+from touchmark.session import checkpoint, output_folder
+from touchmark.sources.catalog import publish_table
+from touchmark.sources.handover import hand_over_by
 from touchmark.sources.schemas import LOG_DATE, LOG_ORDER, deliver
-from touchmark.sources.store import StoredTable, append_extract, write_extract
+from touchmark.sources.store import PARQUET, StoredTable, append_extract, write_extract
 from touchmark.sources.tables import Source, open_tables, read_conversions, scan_table
 
 LOADED = "loaded"
@@ -71,7 +79,8 @@ def tenant_log_extracts(
 ) -> DataFrame:
     """Give each advertiser a folder with its own clean conversions, all names and coordinates resolved.
 
-    With ``advertiser_id``, only that advertiser's folder is replaced. Returns the rows of all folders.
+    The folder is always ``output/advertiser_id=<id>``. With ``advertiser_id``, only that advertiser's folder is
+    replaced. Returns the rows of all folders.
     """
     tables = open_tables(spark, source)
     conversions = for_advertiser(tables["log_conversions"], advertiser_id)
@@ -89,12 +98,9 @@ def tenant_log_extracts(
     )
     names = ["site_name", "campaign_name", "site_event_name", "publisher_name", "country_name", "region_name"]
     rows = deliver(named, "log_id", *facts, *names, "latitude", "longitude", "revenues_usd")
-    extracts = StoredTable(spark, output_folder(spark, output, "tenant_extracts"), partition_by="advertiser_id")
-    if advertiser_id is None:
-        extracts.replace(rows)
-    else:
-        extracts.replace_partitions(rows, [str(advertiser_id)])
-    return extracts.read()
+    output = output_folder(spark, output, "tenant_extracts")
+    places = hand_over_by(rows, output, "advertiser_id", PARQUET, None if advertiser_id is None else [advertiser_id])
+    return spark.read.schema(rows.schema).option("basePath", output).parquet(*places).select(*rows.columns)
 
 
 def sort_rows(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -116,3 +122,36 @@ def append_revenue_extract(spark: SparkSession, source: Source, window: DateWind
     Appending removes nothing, so days that two windows share appear twice.
     """
     return append_extract(revenue_rows(read_conversions(spark, source), window), output).read()
+
+
+def append_and_publish(conversions: DataFrame, output: str, name: str) -> DataFrame:
+    """Append a batch's approved conversions to the extract in ``output``, stored by day, and publish all of it.
+
+    The extract is created if need be, and stored rows are neither copied nor rewritten. Returns the published table.
+    """
+    extract = StoredTable(conversions.sparkSession, output, LOG_DATE, sort_by=LOG_ORDER)
+    extract.append(conversions.where(is_approved()).withColumn(LOG_DATE, day("log_created")))
+    return publish_table(extract, name)
+
+
+def publish_appended_extract(
+    spark: SparkSession,
+    source: Source,
+    cutoffs: Sequence[date | str] = BATCH_CUTOFFS,
+    name: str = "approved_conversions",
+    output: str | None = None,
+) -> DataFrame:
+    """Backfill a new extract through :func:`append_and_publish`, a new batch of arrivals starting on each cutoff day.
+
+    Returns the rows, users and revenue per day that readers of ``name`` saw after each ``batch``.
+    """
+    conversions, output, seen = read_conversions(spark, source), output_folder(spark, output, name), []
+    if StoredTable(spark, output).version is not None:
+        raise FileExistsError(f"{output} already holds an extract; a backfill would store its rows twice")
+    for batch, is_in_batch in enumerate(time_batches("log_received", cutoffs), start=1):
+        days = append_and_publish(conversions.where(is_in_batch), output, name).groupBy(LOG_DATE)
+        figures = days.agg(
+            F.count("*").alias("row_count"), F.count_distinct(USER).alias("users"), *sums_or_zero(revenues="revenues_usd")
+        )
+        seen.append(checkpoint(deliver(figures, F.lit(batch).alias("batch"), "*")))
+    return reduce(DataFrame.unionByName, seen)

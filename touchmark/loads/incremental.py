@@ -1,15 +1,17 @@
 """Tables that are kept right batch by batch, without reading earlier batches again.
 
-Both tables remember their last batch, so a restarted job resumes at the next one and a repeated batch is ignored.
-A batch number therefore stands for fixed rows: whatever arrives afterwards is applied under a higher number.
+A table remembers its last batch, so a repeated batch is ignored. A batch number therefore stands for fixed rows, and
+whatever arrives afterwards is applied under a higher number; ``catch_up`` cuts a growing log into such batches.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchmark.defaults import BATCH_CUTOFFS
@@ -18,21 +20,88 @@ from touchmark.functions.measures import sums_or_zero
 from touchmark.functions.traffic import ACTIVITY_TYPES, USER, has_type, has_values, is_clean, is_payment, is_user_action
 from touchmark.operators.filters import time_batches, without_copies
 from touchmark.operators.merges import add_user_totals, upsert
-from touchmark.session import output_folder
+from touchmark.session import checkpoint, output_folder
 from touchmark.sources.schemas import deliver
 from touchmark.sources.store import StoredTable
 from touchmark.sources.tables import Source, read_conversions
 
+_BEFORE_ALL_TIMES = "0001-01-01"
 
-class DailyUsersTable:
+
+def _instant(text: str) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
+
+
+class _Mark(NamedTuple):
+    """How far the log has been taken: all that was received before ``time``, and the ``rows`` of that very instant."""
+
+    time: Column
+    rows: DataFrame
+
+
+class IncrementalTable(ABC):
+    """A table that follows the conversion log, which grows in order of ``log_received``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._marks = StoredTable(spark, f"{path}/marks")
+
+    @abstractmethod
+    def apply(self, conversions: DataFrame, batch: int, label: int | None = None) -> None:
+        """Merge one batch of conversions. The rows that it changes show ``label``, or else its number."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table, with the label of the ``last_batch`` that changed each row."""
+
+    def unseen(self, conversions: DataFrame, seen: DataFrame) -> DataFrame:
+        """Those conversions of one instant that are yet to be counted."""
+        return conversions.exceptAll(seen)
+
+    def catch_up(self, conversions: DataFrame, cutoffs: Sequence[date | str] = ()) -> DataFrame:
+        """Apply whatever the log has gained since the last run, and return the table.
+
+        A new period starts on each cutoff day, and each period with new rows makes one batch, labelled with the
+        period's number. A batch's end is recorded before it is applied, so one that was stopped is repeated with the
+        same rows, even if the log has grown meanwhile.
+        """
+        received, fresh = F.col("log_received"), conversions
+        if self._marks.version is not None:
+            self._apply_last_marked(conversions)
+            fresh = self._after(conversions, self._mark(self._marks.version.number))
+        periods = enumerate(time_batches("log_received", cutoffs), start=1)
+        period = F.coalesce(*(F.when(is_in_period, number) for number, is_in_period in periods))
+        ends = sorted(fresh.groupBy(period.alias("period")).agg(F.max(received).cast("string")).collect())
+        # An empty log still makes a first batch, so that the table exists.
+        for label, until in ends if ends or self._marks.version else [(1, _BEFORE_ALL_TIMES)]:
+            self._marks.replace(conversions.where(received == _instant(until)), until=until, label=label)
+            self._apply_last_marked(conversions)
+        return self.read()
+
+    def _mark(self, batch: int) -> _Mark:
+        version = self._marks.load_version(batch)
+        return _Mark(_instant(version.notes["until"]), self._marks.read_folders(version.folders, version.schema))
+
+    def _after(self, conversions: DataFrame, mark: _Mark) -> DataFrame:
+        received = F.col("log_received")
+        tied = self.unseen(conversions.where(received == mark.time), mark.rows)
+        return conversions.where(received > mark.time).unionByName(checkpoint(tied))
+
+    def _apply_last_marked(self, conversions: DataFrame) -> None:
+        batch = self._marks.version.number
+        end = self._mark(batch)
+        rows = conversions.where(F.col("log_received") < end.time).unionByName(end.rows)
+        self.apply(self._after(rows, self._mark(batch - 1)) if batch > 1 else rows, batch, self._marks.notes["label"])
+
+
+class DailyUsersTable(IncrementalTable):
     """Exact users, payers and revenue per day and app. A batch replaces only the days that it has rows for."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
         self.totals = StoredTable(spark, f"{path}/totals", partition_by="date")
         self.sightings = StoredTable(spark, f"{path}/sightings", partition_by="week")
 
-    def apply(self, conversions: DataFrame, batch: int) -> None:
-        """Merge one batch of conversions."""
+    def apply(self, conversions: DataFrame, batch: int, label: int | None = None) -> None:
         rows = conversions.where(is_clean() & has_type(*ACTIVITY_TYPES) & has_values("log_created")).select(
             week_label("log_created").alias("week"),
             day("log_created").alias("date"),
@@ -44,27 +113,29 @@ class DailyUsersTable:
         )
 
         def stamp(days: DataFrame) -> DataFrame:
-            return days.withColumn("last_batch", F.lit(batch).cast("bigint"))
+            return days.withColumn("last_batch", F.lit(label or batch).cast("bigint"))
 
         add_user_totals(self.totals, self.sightings, rows, ["revenues"], batch, stamp)
 
     def read(self) -> DataFrame:
-        """The table, with the last batch that changed each day."""
         return deliver(self.totals.read().drop("week"))
 
 
-class UserProfileTable:
+class UserProfileTable(IncrementalTable):
     """One row per user: first and last activity, lifetime revenue, and the device and country last seen.
 
-    Profiles are stored by the week of their last activity, so a batch leaves the weeks of dormant users alone.
-    Copies of a conversion count once provided they are in one batch, as they are when batches are cut by time.
+    Profiles are stored by the week of their last activity, so a batch neither reads nor writes dormant weeks.
+    Copies of a conversion count once within a batch, and ``catch_up`` keeps them out of later ones.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
         self.profiles = StoredTable(spark, path, partition_by="week")
 
-    def apply(self, conversions: DataFrame, batch: int) -> None:
-        """Insert the batch's new users and update its known ones."""
+    def unseen(self, conversions: DataFrame, seen: DataFrame) -> DataFrame:
+        return conversions.join(seen, "log_id", "left_anti")
+
+    def apply(self, conversions: DataFrame, batch: int, label: int | None = None) -> None:
         details = ["log_created", "device_type", "country_code"]
         arrivals = without_copies(conversions.where(is_user_action()), USER, "revenues_usd", *details).select(
             USER,
@@ -72,7 +143,7 @@ class UserProfileTable:
             F.struct("log_created", "log_id", "device_type", "country_code").alias("latest"),
             F.lit(1).alias("actions"),
             F.col("revenues_usd").alias("revenues"),
-            F.lit(batch).cast("bigint").alias("last_batch"),
+            F.lit(label or batch).cast("bigint").alias("last_batch"),
         )
         upsert(self.profiles, arrivals, USER, self._combine, batch)
 
@@ -90,7 +161,6 @@ class UserProfileTable:
         )
 
     def read(self) -> DataFrame:
-        """The profiles."""
         return deliver(
             self.profiles.read(),
             USER,
@@ -104,20 +174,12 @@ class UserProfileTable:
         )
 
 
-def _apply_in_batches(
-    table: DailyUsersTable | UserProfileTable, conversions: DataFrame, cutoffs: Sequence[date | str]
-) -> DataFrame:
-    for batch, is_in_batch in enumerate(time_batches("log_received", cutoffs), start=1):
-        table.apply(conversions.where(is_in_batch), batch)
-    return table.read()
-
-
 def incremental_dau_refresh(
     spark: SparkSession, source: Source, cutoffs: Sequence[date | str] = BATCH_CUTOFFS, output: str | None = None
 ) -> DataFrame:
     """Feed the log to a :class:`DailyUsersTable` in order of arrival, a new batch starting on each cutoff day."""
     table = DailyUsersTable(spark, output_folder(spark, output, "daily_users"))
-    return _apply_in_batches(table, read_conversions(spark, source), cutoffs)
+    return table.catch_up(read_conversions(spark, source), cutoffs)
 
 
 def user_profile_upsert(
@@ -125,4 +187,4 @@ def user_profile_upsert(
 ) -> DataFrame:
     """Feed the log to a :class:`UserProfileTable` in order of arrival, a new batch starting on each cutoff day."""
     table = UserProfileTable(spark, output_folder(spark, output, "user_profiles"))
-    return _apply_in_batches(table, read_conversions(spark, source), cutoffs)
+    return table.catch_up(read_conversions(spark, source), cutoffs)

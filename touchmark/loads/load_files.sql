@@ -1,7 +1,15 @@
-WITH fields AS (${csv_fields}), records AS (
+WITH fields AS (${csv_fields}), widths AS (
+    SELECT file_name, has_header, record_no, len(regexp_extract_all(',' || record_text, ',("(?:[^"]|"")*"|[^,]*)')) AS width
+    FROM export_records
+), refused AS (
+    SELECT file_name, has_header FROM fields WHERE is_bad AND field_no <= 9
+    UNION
+    SELECT file_name, has_header FROM widths
+    GROUP BY ALL HAVING max(width) > greatest(9, max(width) FILTER (has_header AND record_no = 1))
+), records AS (
     SELECT file_name, has_header, list(raw_value ORDER BY field_no) AS f
     FROM fields
-    ANTI JOIN (SELECT file_name, has_header FROM fields WHERE is_bad) USING (file_name, has_header)
+    ANTI JOIN refused USING (file_name, has_header)
     GROUP BY file_name, has_header, record_no
 )
 SELECT file_name, has_header, nullif(f[1], '')::BIGINT AS entry_id, nullif(f[2], '')::TIMESTAMP AS created,

@@ -24,7 +24,8 @@ from touchmark.functions.text import (
     split_csv_record,
     unquote_csv_field,
 )
-from touchmark.sources.store import FileFormat, StoredTable
+from touchmark.sources.handover import hand_over
+from touchmark.sources.store import FileFormat
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -85,12 +86,15 @@ def _text(position: int) -> str:
     return f"text_{position}"
 
 
-def split_records(records: DataFrame, record: str, layout: Sequence[Field]) -> DataFrame:
+def split_records(records: DataFrame, record: str, layout: Sequence[Field], width: Column | None = None) -> DataFrame:
     """Split the column ``record`` into the texts that :func:`field_faults` and :func:`to_typed` work on.
 
     There is one per position of the layout and one for the first surplus field; null where a record has none.
+    A field is surplus if it lies beyond the layout and also beyond the record's own ``width``, if that is given.
     """
-    texts = {_text(index + 1): unquote_csv_field(F.get("fields", index)) for index in range(len(layout) + 1)}
+    surplus = len(layout) if width is None else F.greatest(width, F.lit(len(layout)))
+    indexes = enumerate([*range(len(layout)), surplus], start=1)
+    texts = {_text(position): unquote_csv_field(F.get("fields", index)) for position, index in indexes}
     return records.withColumn("fields", split_csv_record(F.col(record))).withColumns(texts).drop("fields")
 
 
@@ -114,8 +118,10 @@ def field_faults(layout: Sequence[Field]) -> list[Column]:
     return [*ill_typed, F.when(F.col(_text(surplus)).isNotNull(), fault(surplus, None, NO_FIELD))]
 
 
-def to_typed(records: DataFrame, layout: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
-    """Turn split records into typed columns, after those in ``keep``. A bad field fails the job, naming its column."""
+def to_typed(
+    records: DataFrame, layout: Sequence[Field], before: Sequence[str] = (), after: Sequence[Column] = ()
+) -> DataFrame:
+    """Turn split records into typed columns, between any others. A bad field fails the job, naming its column."""
 
     def typed(position: int, field: Field) -> Column:
         text = F.col(_text(position))
@@ -128,7 +134,14 @@ def to_typed(records: DataFrame, layout: Sequence[Field], keep: Sequence[str] =
             value = F.when(F.col(_text(position + 1)).isNotNull(), F.raise_error(complaint)).otherwise(value)
         return value.alias(field.name)
 
-    return records.select(*keep, *(typed(position, field) for position, field in enumerate(layout, start=1)))
+    return records.select(*before, *(typed(*numbered) for numbered in enumerate(layout, start=1)), *after)
+
+
+def retype(rows: DataFrame, layout: Sequence[Field]) -> DataFrame:
+    """Give columns the layout's names and types by position, as strictly as loading their text would."""
+    names = [_text(position) for position in range(1, len(layout) + 1)]
+    texts = rows.toDF(*names).withColumns({name: F.col(name).cast("string") for name in names})
+    return to_typed(texts.withColumn(_text(len(layout) + 1), F.lit(None)), layout)
 
 
 def read_csv(
@@ -159,8 +172,6 @@ def read_csv(
     return to_typed(split_records(rows, "misshapen", layout).withColumns(texts), layout)
 
 
-def export_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> StoredTable:
-    """Replace the CSV export under ``path``. Every file has a header; the result's ``locations`` hold them."""
-    export = StoredTable(rows.sparkSession, path, partition_by, CSV)
-    export.replace(rows)
-    return export
+def export_csv(rows: DataFrame, output: str, place: str = "csv") -> str:
+    """Replace the CSV files in ``output/place``, and return that folder's full path. Every file has a header."""
+    return hand_over(rows, output, place, CSV)

@@ -20,10 +20,10 @@ View = Callable[[SparkSession, Source], DataFrame]
 def export_view(
     spark: SparkSession, source: Source, view: View = named_touches, output: str | None = None
 ) -> DataFrame:
-    """Replace the CSV export in ``output`` with a view, and return what its receiver loads: null text is empty."""
+    """Replace the CSV files in ``output/csv`` with a view, and return what its receiver loads: null text is empty."""
     rows = view(spark, source)
     export = export_csv(rows, output_folder(spark, output, view.__name__))
-    return read_csv(spark, export.locations, layout_of(rows.schema))
+    return read_csv(spark, export, layout_of(rows.schema))
 
 
 def store_view(
