@@ -1,5 +1,7 @@
 """Publishing, reusing and restarting reports."""
 
+import csv
+import json
 from dataclasses import replace
 from datetime import date
 
@@ -10,7 +12,9 @@ from tests.comparison import assert_same_table
 from tests.rows import conversion, data_files, payment, values
 from touchmark import DateWindow, ReportParams, plans
 from touchmark.__main__ import main
+from touchmark.plans.custom import Definitions
 from touchmark.plans.report import sql_report
+from touchmark.refresh.csv_handover import hand_over_module
 from touchmark.refresh.refresher import Refresher
 from touchmark.refresh.requests import refresh_request_queue
 from touchmark.refresh.runs import refresh_module, refresh_reports, restate_report
@@ -191,8 +195,73 @@ def test_served_advertisers_are_replaced_and_others_keep_their_rows(spark, sourc
     refresh_request_queue(spark, source_of(rows, refresh_requests=first), tmp_path)
 
     second = [request(4, 1, "2015-10-5"), request(5, 2, "2015-11-01")]
-    second += [request(6, 3, "2015-12-01"), request(7, 3, "", "")]
+    second += [request(6, 3, "2015-12-01"), request(7, 3, "", ""), request(8, 3, "2015-10-01", "Other")]
     served = refresh_request_queue(spark, source_of(rows, refresh_requests=second), tmp_path)
     assert values(served, "advertiser_id", "request_id", "revenues") == [(1, 4, 1), (3, 3, 3)]
     invalid = StoredTable(spark, tmp_path / "invalid_requests").read()
-    assert values(invalid, "request_id", "reason") == [(6, "bad_order"), (7, "bad_module")]
+    assert values(invalid, "request_id", "reason") == [(6, "bad_order"), (7, "bad_date")]
+
+
+def test_a_stopped_restatement_leaves_nothing_partial_to_reuse(spark, source_of, tmp_path, monkeypatch):
+    source = source_of([payment("u", 1), payment("u", 2, log_received="2015-11-02")])
+    refresh = Refresher.refresh
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Refresher, "refresh", lambda *args, force=False: 1 / 0 if force else refresh(*args))
+        restate_report(spark, source, REPORT.name, OCTOBER, tmp_path)
+    assert Refresher(spark, source, tmp_path).refresh(REPORT, OCTOBER).action == "built"
+    assert values(spark.table(REPORT.name), "revenues") == [3]
+
+
+@pytest.fixture
+def define(tmp_path_factory):
+    """Writes a caller's module 'Mine', made of a standard report and of ``own`` with this statement and these types."""
+    folder = tmp_path_factory.mktemp("definitions")
+
+    def write(statement: str, types: list, reports: tuple = ("dau_revenue", "own")) -> Definitions:
+        (folder / "modules.json").write_text(json.dumps({"Mine": reports}))
+        (folder / "own.sql").write_text(statement)
+        (folder / "own.types.json").write_text(json.dumps(types))
+        return Definitions(folder / "modules.json", folder)
+
+    return write
+
+
+def test_a_callers_report_is_built_reused_and_built_again_once_edited(spark, source, define, tmp_path, capsys):
+    arguments = ["--source", source, "--output", str(tmp_path), "--start", "2015-11-01", "--module", "Mine"]
+    for factor in (1, 1, 10):
+        statement = f"SELECT {factor} * count(*) AS `all opens`, 7 AS gap, 1 AS flag, 8 AS rest FROM {{log_conversions}}"
+        files = define(f"{statement} WHERE log_created >= :start", ["integer", None, "bit"])
+        main([*arguments, "--module-file", str(files.module_file), "--report-folder", str(files.report_folder)])
+    actions = [line.split()[1] for line in capsys.readouterr().out.splitlines()]
+    assert actions == ["built,", "built,", "reused,", "reused,", "reused,", "built,"]
+    assert spark.table("own").first().asDict() == {"all opens": 20, "gap": "7", "flag": True, "rest": "8"}
+
+
+def test_a_callers_mistakes_publish_nothing(spark, source, define, tmp_path):
+    def refresh(*definition):
+        refresh_module(spark, source, "Mine", "2015-10-01", definitions=define(*definition), output=tmp_path)
+
+    for mistake in [(["integer", "text"],), (["number"],), ([], ("dau_revenue", "missing")), ([], ("../own",))]:
+        with pytest.raises(ValueError):
+            refresh("SELECT 1 AS n", *mistake)
+    assert not list(tmp_path.iterdir())
+    with pytest.raises(Exception, match="column n expects integer but got: 12.50"):
+        refresh("SELECT 12.50 AS n", ["integer"], ("own",))
+    assert StoredTable(spark, tmp_path / "own").version is None
+
+
+def test_a_handover_replaces_its_own_files_and_no_others(spark, source, tmp_path):
+    def received(report: str) -> list[str]:
+        files = (path.read_text().splitlines() for path in (tmp_path / report).rglob("*.csv"))
+        return sorted(record["date"] for lines in files for record in csv.DictReader(lines))
+
+    hand_over_module(spark, source, "UA", OCTOBER.window, tmp_path)
+    hand_over_module(spark, source, "Engagement", OCTOBER.window, tmp_path)
+    (tmp_path / "dau_revenue" / "notes.txt").write_text("the caller's own")
+    other_report = data_files(tmp_path / "retention_24h")
+    assert hand_over_module(spark, source, "UA", NOVEMBER.window, tmp_path)[0] == ("dau_revenue", "dau_revenue", 2)
+    assert received("dau_revenue") == ["2015-11-05", "2015-11-06"]
+    assert hand_over_module(spark, source, "UA", DateWindow("2001-01-01", "2001-01-01"), tmp_path)[0].row_count == 0
+    assert received("dau_revenue") == [] and list((tmp_path / "dau_revenue").glob("*.csv"))
+    assert data_files(tmp_path / "retention_24h") == other_report
+    assert (tmp_path / "dau_revenue" / "notes.txt").read_text() == "the caller's own"

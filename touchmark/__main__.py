@@ -8,25 +8,29 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from touchmark.params import DateWindow, ReportParams
-from touchmark.plans import MODULES, REPORTS
+from touchmark.plans import REPORTS
+from touchmark.plans.custom import Definitions
 from touchmark.refresh.refresher import Refresher
 from touchmark.session import get_session
 from touchmark.sources.catalog import DEFAULT_NAMESPACE
 from touchmark.sources.csv import export_csv
 from touchmark.sources.jdbc import Database, database_tables
+from touchmark.sources.tables import open_tables
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="touchmark", description="Build and publish attribution reports.")
     chosen = parser.add_mutually_exclusive_group(required=True)
-    chosen.add_argument("--module", choices=MODULES, help="refresh the reports of this module")
-    chosen.add_argument("--reports", choices=REPORTS, nargs="+", metavar="NAME", help="refresh these reports")
-    chosen.add_argument("--all", action="store_true", help="refresh every report")
+    chosen.add_argument("--module", help="refresh the reports of this module")
+    chosen.add_argument("--reports", nargs="+", metavar="NAME", help="refresh these reports")
+    chosen.add_argument("--all", action="store_true", help="refresh every standard report")
+    parser.add_argument("--module-file", help="JSON file with your own modules, each a list of report names")
+    parser.add_argument("--report-folder", help="folder with your own reports, as <name>.sql and <name>.types.json")
     inputs = parser.add_mutually_exclusive_group(required=True)
     inputs.add_argument("--source", help="folder with one <table>.parquet per input table")
     inputs.add_argument("--database", type=Path, help="JSON file with the url, properties and tables of a database")
     parser.add_argument("--output", required=True, help="folder that keeps the extracts between runs")
-    parser.add_argument("--csv", help="folder to which each report is also exported as CSV")
+    parser.add_argument("--csv", help="folder in which each report also replaces the CSV files in <report>/")
     parser.add_argument("--start", required=True, help="first day, as year-month-day")
     parser.add_argument("--end", help="last day (default: today)")
     parser.add_argument("--advertiser", type=int, help="only this advertiser (default: all)")
@@ -42,23 +46,26 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Check the arguments before Spark starts, refresh the reports and print one line for each."""
+    """Check the arguments before anything is written, refresh the reports and print one line for each."""
     parser = _parser()
     args = parser.parse_args(argv)
+    definitions = Definitions(args.module_file, args.report_folder)
     try:
         params = ReportParams(DateWindow(args.start, args.end), args.advertiser, args.horizon_days)
         database = Database(**json.loads(args.database.read_text())) if args.database else None
+        names = definitions.report_names(args.module) if args.module else args.reports or REPORTS
+        spark = get_session()
+        tables = database_tables(spark, database) if database else open_tables(spark, args.source)
+        reports = {name: definitions.report(name, tables) for name in names}
     except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
-    reports = MODULES[args.module] if args.module else [REPORTS[name] for name in args.reports or REPORTS]
 
-    spark = get_session()
-    source = database_tables(spark, database) if database else args.source
-    refresher = Refresher(spark, source, args.output, args.namespace, args.reach_back_days)
-    for done in refresher.refresh_many(reports, params, args.force):
+    refresher = Refresher(spark, tables, args.output, args.namespace, args.reach_back_days)
+    for done in refresher.refresh_many(list(reports.values()), params, args.force):
+        line = f"{done.report}: {done.action}, {done.row_count} rows"
         if args.csv:
-            export_csv(refresher.published(REPORTS[done.report]), f"{args.csv}/{done.report}")
-        print(f"{done.report}: {done.action}, {done.row_count} rows")
+            line += f", CSV in {export_csv(refresher.published(reports[done.report]), args.csv, done.report)}"
+        print(line)
 
 
 if __name__ == "__main__":

@@ -52,10 +52,3 @@ def find_report(name: str) -> Report:
     if name not in REPORTS:
         raise ValueError(f"unknown report {name!r}; choose from {', '.join(REPORTS)}")
     return REPORTS[name]
-
-
-def find_module(name: str) -> tuple[Report, ...]:
-    """The reports of the module of this name."""
-    if name not in MODULES:
-        raise ValueError(f"unknown module {name!r}; choose from {', '.join(MODULES)}")
-    return MODULES[name]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
@@ -25,6 +26,7 @@ class Report:
         columns: The extract's columns and types, in DDL.
         horizon_days: The default horizon of a cohort report; None for a report that has no horizon.
         day_column: For a report whose every row depends on one day of the logs only, the column with that day.
+        revision: Changes with a definition that lies outside the library, so that earlier builds are not reused.
     """
 
     name: str
@@ -32,6 +34,7 @@ class Report:
     columns: str
     horizon_days: int | None = None
     day_column: str | None = None
+    revision: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -78,4 +81,4 @@ def sql_report(name: str, statement: str, columns: str, horizon_days: int | None
         values = {**asdict(params.window), "advertiser_id": params.advertiser_id, "horizon_days": params.horizon_days}
         return SparkSession.active().sql(statement, args=values, **used)
 
-    return Report(name, plan, columns, horizon_days)
+    return Report(name, plan, columns, horizon_days, revision=hashlib.sha256(statement.encode()).hexdigest())

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from touchmark.operators.aggregates import net_changes
 from touchmark.params import DateWindow, ReportParams
 from touchmark.plans import Report
 from touchmark.session import output_folder
@@ -58,6 +57,13 @@ def _recorded_build(version: Version) -> Refresh:
     return Refresh(notes["report"], BUILT, params, notes["row_count"], built_on)
 
 
+def _last_build(extract: StoredTable, report: Report) -> Refresh | None:
+    """The extract's last completed build, provided that the report was defined then as it is now."""
+    if extract.version is None or (extract.version.schema, extract.notes.get("revision")) != (report.schema, report.revision):
+        return None
+    return _recorded_build(extract.version)
+
+
 class Refresher:
     """Builds reports from ``source`` into ``output/<report>`` and publishes them in ``namespace``.
 
@@ -86,15 +92,14 @@ class Refresher:
         self._reach_back = None if reach_back_days is None else timedelta(reach_back_days)
 
     def refresh(self, report: Report, params: ReportParams, force: bool = False) -> Refresh:
-        """Build and publish a report, unless its last completed build had the same parameters and columns.
+        """Build and publish a report, unless its last completed build had the same parameters and definition.
 
         The build is recorded only after it is published, so one that fails at any point is done again. ``force``
         ignores earlier builds; use it to pick up rows that arrived since an unchanged window was built.
         """
         params, schema = report.effective_params(params), report.schema
         table, extract = table_name(report.name, self._namespace), self._extract(report)
-        is_usable = not force and extract.version is not None and extract.version.schema == schema
-        last = _recorded_build(extract.version) if is_usable else None
+        last = None if force else _last_build(extract, report)
         if last and last.params == params:
             # The catalog may be new, or may show a later build that stopped before it was recorded.
             point_table(self.spark, table, extract.locations[0], schema)
@@ -109,7 +114,7 @@ class Refresher:
         [folder] = extract.stage(rows)
         row_count = extract.read_folders([folder], schema).count()
         point_table(self.spark, table, f"{extract.path}/{folder}", schema)
-        extract.commit(schema, [folder], row_count=row_count, **notes)
+        extract.commit(schema, [folder], row_count=row_count, revision=report.revision, **notes)
         logger.info("published %s with %d rows", report.name, row_count)
         return _recorded_build(extract.version)
 
@@ -146,13 +151,11 @@ class Refresher:
         """The record of the report's completed builds, oldest first."""
         return [_recorded_build(version) for version in self._extract(report).history()]
 
-    def last_changes(self, report: Report) -> DataFrame:
-        """The rows by which the report's last build differs from the one before, with the ``change`` in number."""
+    def stored_rows(self, report: Report, params: ReportParams) -> DataFrame | None:
+        """The rows of the report's last build if it had these parameters; they stay readable after later builds."""
         extract = self._extract(report)
-        if extract.version is None or extract.version.number < 2:
-            raise ValueError(f"{report.name} has not been built twice")
-        earlier = extract.load_version(extract.version.number - 1)
-        return net_changes(extract.read_folders(earlier.folders, earlier.schema), extract.read())
+        last = _last_build(extract, report)
+        return extract.read() if last and last.params == report.effective_params(params) else None
 
     def _settled_days(self, build: Refresh, wanted: ReportParams) -> DateWindow | None:
         """The days of an earlier build of the same advertiser that no late row can have changed since."""

@@ -24,8 +24,8 @@ OK = "ok"
 _WINDOW = ["advertiser_id", "first_day", "last_day"]
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Add each request's parsed ``first_day`` and ``last_day``, and a ``verdict``: 'ok' or its first fault.
+def validate_dates(requests: DataFrame) -> DataFrame:
+    """Add each request's parsed ``first_day`` and ``last_day``, and a ``verdict`` on them: 'ok' or their first fault.
 
     A request without an end runs through the day on which it was made.
     """
@@ -35,14 +35,19 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         "last_day": F.when(end.isNull(), day("requested_at")).otherwise(parse_text(end, FieldType.DATE)),
     }
     verdict = (
-        F.when(~or_default(F.col("module_name").isin(*MODULES), False), "bad_module")
-        .when(~has_values("first_day", "last_day"), "bad_date")
+        F.when(~has_values("first_day", "last_day"), "bad_date")
         .when(F.col("first_day") > F.col("last_day"), "bad_order")
         .otherwise(OK)
     )
     return requests.withColumns(days).withColumn("verdict", verdict)
 
 
+def validate_requests(requests: DataFrame) -> DataFrame:
+    """Like :func:`validate_dates`, but a module other than the standard ones is a request's first fault."""
+    verdict = F.when(F.col("module_name").isin(*MODULES), F.col("verdict")).otherwise("bad_module")
+    return validate_dates(requests).withColumn("verdict", verdict)
+
+
 def _requested_activity(tables: Tables, requests: DataFrame) -> DataFrame:
     """Dated activity within the overall span of the requests. The span is a constant, so it reaches the scan."""
     first, last = requests.agg(F.min("first_day"), F.max("last_day")).first()
@@ -55,11 +60,11 @@ def refresh_request_queue(spark: SparkSession, source: Source, output: str | Non
     """Publish daily users, payers and revenue per app for each advertiser's latest valid 'UA' request.
 
     The rows of a served advertiser replace all its earlier rows in the table ``requested_daily_users``, even
-    if its new window is empty; other advertisers keep theirs. Invalid requests are written, with the reason,
-    to ``output/invalid_requests``.
+    if its new window is empty; other advertisers keep theirs. Requests with invalid dates are written, with the
+    reason, to ``output/invalid_requests``.
     """
     tables, output = open_tables(spark, source), output_folder(spark, output, "request_queue")
-    requests = validate_requests(tables["refresh_requests"])
+    requests = validate_dates(tables["refresh_requests"])
     invalid = requests.where(F.col("verdict") != OK).withColumnRenamed("verdict", "reason")
     write_extract(invalid.drop("first_day", "last_day"), f"{output}/invalid_requests")
 
@@ -69,13 +74,10 @@ def refresh_request_queue(spark: SparkSession, source: Source, output: str | Non
         .agg(F.max(F.struct("requested_at", "request_id", "first_day", "last_day")).alias("latest"))
         .select("advertiser_id", "latest.*")
     )
-    daily = deliver(
-        _requested_activity(tables, served)
-        .join(served, "advertiser_id")
-        .where(F.col("date").between(F.col("first_day"), F.col("last_day")))
-        .transform(user_totals, ["request_id", "advertiser_id", "site_id", "date"])
-        .fillna(0, ["revenues"])
-    )
+    # The log is totalled before it meets the requests, since one advertiser may own most of its rows.
+    totals = user_totals(_requested_activity(tables, served), ["advertiser_id", "site_id", "date"]).fillna(0, ["revenues"])
+    requested = totals.join(served, "advertiser_id").where(F.col("date").between(F.col("first_day"), F.col("last_day")))
+    daily = deliver(requested, "request_id", *totals.columns)
     extract = StoredTable(spark, f"{output}/requested_daily_users")
     if extract.version is not None:
         daily = daily.unionByName(extract.read().join(served, "advertiser_id", "left_anti"))

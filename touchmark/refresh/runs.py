@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchmark.defaults import FIRST_MONTH, LAST_TWO_NIGHTS, SEASON, SEASON_PARAMS, SECOND_MONTH
+from touchmark.operators.aggregates import net_changes
 from touchmark.operators.filters import between_midnights
 from touchmark.params import DateWindow, ReportParams
-from touchmark.plans import MODULES, REPORTS, find_module, find_report
+from touchmark.plans import MODULES, REPORTS, find_report
+from touchmark.plans.custom import Definitions
 from touchmark.refresh.refresher import Refresher, refresh_summary
 from touchmark.session import output_folder
 from touchmark.sources.tables import Source, open_tables
@@ -47,17 +49,17 @@ def refresh_module(
     end: date | str | None = None,
     *,
     advertiser_id: int | None = None,
+    definitions: Definitions = Definitions(),
     force: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Build and publish a module's reports from ``start`` through ``end``, which defaults to today.
 
-    Reports that ``output`` already holds for these parameters are reused. Returns one row per report, with
-    what was done and the number of rows published.
+    ``definitions`` adds the caller's own module file and report folder. Reports that ``output`` already holds for
+    these parameters are reused. Returns one row per report, with what was done and the number of rows published.
     """
-    reports = find_module(module)
-    params = ReportParams(DateWindow(start, end), advertiser_id)
-    done = Refresher(spark, source, output).refresh_many(reports, params, force)
+    params, tables = ReportParams(DateWindow(start, end), advertiser_id), open_tables(spark, source)
+    done = Refresher(spark, tables, output).refresh_many(definitions.module(module, tables), params, force)
     return refresh_summary(spark, done).select(F.lit(module).alias("module_name"), "*")
 
 
@@ -135,13 +137,14 @@ def restate_report(
 ) -> DataFrame:
     """Rebuild a report with all rows that have arrived, and list the rows that this adds (+) and removes (-).
 
-    The comparison is with what ``output`` holds for these parameters. If it holds nothing, the report is first
-    built from the conversions that had arrived when its window ended.
+    The comparison is with what ``output`` holds for these parameters. If it holds nothing, it is with the report over
+    the conversions that had arrived when the window ended, which is neither stored nor published.
     """
     report, tables = find_report(name), open_tables(spark, source)
-    in_time = between_midnights(tables["log_conversions"], "log_received", None, params.window.after_end(1))
-    first = Refresher(spark, ChainMap({"log_conversions": in_time}, tables), output)
-    first.refresh(report, params)
-    final = Refresher(spark, tables, first.output)
-    final.refresh(report, params, force=True)
-    return final.last_changes(report)
+    refresher = Refresher(spark, tables, output)
+    before = refresher.stored_rows(report, params)
+    if before is None:
+        in_time = between_midnights(tables["log_conversions"], "log_received", None, params.window.after_end(1))
+        before = report(ChainMap({"log_conversions": in_time}, tables), params)
+    refresher.refresh(report, params, force=True)
+    return net_changes(before, refresher.published(report))
