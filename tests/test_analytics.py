@@ -8,6 +8,8 @@ from tests.rows import conversion, link, payment, touch, values
 from touchmark.analytics import activity, journeys, partners, value
 from touchmark.audits import fraud, revenue
 from touchmark.functions.traffic import USER
+from touchmark.models.retention import retention_curve_fit
+from touchmark.refresh.requests import requested_window_totals
 
 
 def event(user, at, event_type):
@@ -139,3 +141,97 @@ def test_rings_follow_chains_and_never_take_a_touch_for_a_user(spark, source_of)
     rows = [conversion(user, reengagement_attributable_id_unique1=touched) for user, touched in credits]
     rings = fraud.shared_touch_rings(spark, source_of(rows))
     assert values(rings, USER, "ring_id", "ring_users", "ring_touches") == [(user, "b", 3, 3) for user in "bcd"]
+
+
+def test_a_long_chain_and_a_hub_each_make_one_ring(spark, source_of):
+    def credited(user, touch_id):
+        return conversion(user, reengagement_attributable_id_unique1=touch_id)
+
+    chain = [credited(f"c{n:04d}", f"t{n + step}") for n in range(1000) for step in (0, 1)]
+    hub = [credited(f"h{n:04d}", "forwarded") for n in range(3000)]
+    rings = fraud.shared_touch_rings(spark, source_of(chain + hub)).groupBy("ring_id", "ring_users", "ring_touches")
+    assert sorted(map(tuple, rings.count().collect())) == [("c0000", 1000, 1001, 1000), ("h0000", 3000, 1, 3000)]
+
+
+def test_the_assist_rank_of_a_hub_equals_its_recurrence(spark, source_of):
+    winners = [conversion(kind="install", install_publisher_id=n) for n in range(2, 1001)]
+    hub, spoke = 1 / 1000, 1 / 1000
+    for _ in range(20):
+        share = (0.15 + 0.85 * hub) / 1000
+        hub, spoke = share + 0.85 * 999 * spoke, share
+    ranks = partners.publisher_assist_rank(spark, source_of(log_attributions=[link(won, 1) for won in winners]))
+    assert values(ranks, "score") == pytest.approx([spoke] * 999 + [hub])
+
+
+def test_waits_run_from_the_first_install_to_the_first_payment_after_it(spark, source_of):
+    rows = [conversion(user, "2015-10-05 12:00", "install") for user in "abcd"]
+    rows += [conversion("a", "2015-10-05 12:00:05", "install", install_publisher_id=9), payment("no install", 1)]
+    rows += [payment("a", 1, "2015-10-05 12:00:10.9"), payment("a", 1, "2015-10-06"), payment("b", 1, "2015-10-05 12:00")]
+    rows += [payment("c", 1, "2015-10-05 11:00"), payment("c", 1, "2015-10-05 14:00"), payment("d", -1, "2015-10-06")]
+    waits = journeys.time_to_first_purchase(spark, source_of(rows))
+    assert values(waits, "install_publisher_id", "users", "payers", "p50_seconds", "p90_seconds") == [(4, 4, 3, 10, 7200)]
+
+
+def test_a_user_in_two_regions_counts_once_for_the_country(spark, source_of):
+    rows = [payment("a", 1, country_code="DE", region_code="BY"), payment("a", 2, country_code="DE"), payment("b", 4)]
+    rollup = value.geo_value_rollup(spark, source_of(rows, countries=[{"code": "DE", "name": "Germany"}]))
+    assert values(rollup, "level", "country_name", "region_code", "users", "revenues") == [
+        ("advertiser", None, None, 2, 7),
+        ("country", None, None, 1, 4),
+        ("country", "Germany", None, 1, 3),
+        ("region", None, None, 1, 4),
+        ("region", "Germany", None, 1, 2),
+        ("region", "Germany", "BY", 1, 1),
+    ]
+
+
+def test_campaign_returns_add_both_logs_costs_and_never_divide_by_zero(spark, source_of):
+    touches = [touch(campaign_id=1, clicks=4, costs=1), touch(campaign_id=2, log_type="impression", clicks=0, costs=2)]
+    rows = [conversion(kind="install", campaign_id=1, costs=3), payment("u", 10, campaign_id=1), payment("u", 5)]
+    returns = partners.campaign_returns(spark, source_of(rows, log_attributables=touches))
+    columns = ["campaign_id", "impressions", "costs", "installs_per_click", "cost_per_install", "return_on_spend"]
+    assert values(returns, *columns) == [(None, 0, 0, None, None, None), (1, 0, 4, 0.25, 4, 2.5), (2, 1, 2, None, None, 0)]
+
+
+def test_top_publishers_break_ties_by_id_and_remember_only_the_month_before(spark, source_of):
+    rows = [payment("u", 1, "2015-09-30", install_publisher_id=n) for n in range(7)]
+    rows += [payment("u", 1, at, reengagement_publisher_id=6) for at in ("2015-10-01", "2015-12-01")]
+    assert values(partners.top_publishers(spark, source_of(rows)), "month", "revenue_rank", "publisher_id", "previous_rank") == [
+        *((date(2015, 9, 1), n, n, None) for n in range(1, 6)),
+        (date(2015, 10, 1), 1, 6, 6),
+        (date(2015, 12, 1), 1, 6, None),
+    ]
+
+
+def test_shifted_credit_is_a_share_of_all_that_the_install_source_earned(spark, source_of):
+    rows = [payment("a", 6), payment("a", 1, reengagement_publisher_id=7, is_reengagement=1)]
+    rows += [payment("b", 1, reengagement_publisher_id=7), payment("c", 2, reengagement_publisher_id=-1)]
+    shifts = partners.reengagement_credit_shift(spark, source_of(rows, publishers=[{"id": 7, "name": "Seven"}]))
+    columns = ["from_name", "to_name", "users", "reengagements", "revenues", "share_of_source"]
+    assert values(shifts, *columns) == [("Organic", "Seven", 2, 1, 2, 0.2)]
+
+
+def test_a_requested_window_counts_a_returning_user_once(spark, source_of):
+    windows = [("UA", "2015-10-1", None), ("LTV", "2015-10-02", "2015-10-02"), ("ua", "x", None)]
+    windows += [("UA", "2015-02-30", None), ("UA", "2015-10-04", None), ("UA", "2015-01-01", "2015-01-01")]
+    asked = {"advertiser_id": 1, "requested_at": "2015-10-03 08:00"}
+    requests = [
+        {**asked, "request_id": n, "module_name": module, "start_date": start, "end_date": end}
+        for n, (module, start, end) in enumerate(windows)
+    ]
+    rows = [payment("a", 1, "2015-10-01"), conversion("a", "2015-10-02"), payment("a", 2, "2015-10-03 23:59")]
+    totals = requested_window_totals(spark, source_of([*rows, payment("b", 4, "2015-10-04")], refresh_requests=requests))
+    assert [row[1:] for row in values(totals, *totals.columns)] == [
+        ("ok", 1, 1, 3),
+        ("ok", 1, 0, 0),
+        *((verdict, None, None, None) for verdict in ("bad_module", "bad_date", "bad_order")),
+        ("ok", 0, 0, 0),
+    ]
+
+
+def test_retention_that_halves_as_age_doubles_is_fitted_exactly(spark, source_of):
+    rows = [conversion(f"u{n}", kind="install") for n in range(32)]
+    rows += [conversion(f"u{n}", install_interval_day=age) for age in (1, 2, 4, 8, 16) for n in range(16 // age)]
+    rows += [conversion("too few points", install_interval_day=age, site_id=11) for age in (1, 2, 3, 4, 31)]
+    [curve] = retention_curve_fit(spark, source_of(rows)).collect()
+    assert curve[3:] == pytest.approx((32, 5, 0.5, 0.5, 0.5 / 90))
