@@ -12,7 +12,7 @@ from touchmark.llm.html import extract_main_text, main_text
 from touchmark.llm.queries import page_texts
 
 BLOCKS = ["A headline", prose(1, 80), "Short.", "A subheading", "one", "two", prose(2, 60)]
-BODY = "<p>{1}</p><p>{2}<h2>{3}</h2><ul><li>{4}<li>{5}</ul><p>{6}</p>".format(*BLOCKS)
+BODY = "<p>{1}</p><p>{2}<h2 id='related-work'>{3}</h2><ul><li>{4}<li>{5}</ul><p>{6}</p>".format(*BLOCKS)
 TITLE = f"<h1>{BLOCKS[0]}</h1>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 6)}</a></li>' for n in range(8)) + "</ul>"
 NOISE, RANT = prose(3, 20), prose(4, 400)
@@ -21,14 +21,17 @@ LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><p>{NOISE}</p></header><nav>{LINKS}</nav><main><article><header>{TITLE}
         </header>{BODY}<footer>{NOISE}</footer></article><aside><p>{RANT}</p></aside></main><footer>{NOISE}</footer>""",
     "named boxes": f"""<div id="siteHeader">{NOISE}</div><div class="cookie-bar"><p>{NOISE}</p></div>
-        <div class="page has-sidebar"><div class="post">{TITLE}<div class="text">{BODY}</div><div class="ad">{NOISE}</div>
+        <div class="page has-sidebar"><div class="post">{TITLE}<div class="text">{BODY}</div>
+        <div class="ad">{NOISE}</div>
         </div><div id="comments"><article><p>{RANT}</p></article></div><div class="sidebar">{RANT}</div></div>""",
     "meaningless names": f"""<div class="a">{LINKS}</div><div class="b">{NOISE}</div><div class="c"><div class="d">
-        {TITLE}{BODY}</div><div class="e"><h3>Readers</h3><div class="f"><p>{RANT}</p></div></div></div><div>{NOISE}</div>""",
+        {TITLE}{BODY}</div><div class="e"><h3>Readers</h3><div class="f"><p>{RANT}</p></div></div></div>
+        <div>{NOISE}</div>""",
     "no names": f"""<div>{LINKS}</div><div><p>{NOISE}</p></div><div>{TITLE}{BODY}</div><div><p>{NOISE}</p></div>""",
     "numbered names": f"""<div class="c1"><p>{NOISE}</p></div><div class="c2">{TITLE}{BODY}</div><div class="c3">
         <p>{RANT}</p></div>""",
-    "lesser headline": f"""<div>{LINKS}</div><h2>{BLOCKS[0]}</h2><div class="x">{BODY}</div><div class="y">{NOISE}</div>""",
+    "lesser headline": f"""<div>{LINKS}</div><h2>{BLOCKS[0]}</h2><div class="x">{BODY}</div>
+        <div class="y">{NOISE}</div>""",
     "table": f"""<table><tr><td>{LINKS}<td>{TITLE}{BODY}<td><p>{NOISE}</p><tr><td>{NOISE}</table>""",
     "form around all": f"""<form><nav>{LINKS}</nav><div>{TITLE}{BODY}{LINKS}</div></form><form><p>{NOISE}</p></form>""",
     "unseen parts": f"""<article>{TITLE}<script>var p = "<p>no</p>";</script><style>p {{}}</style><!-- no --><![if x]>
@@ -48,9 +51,14 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "a&b cd e 😀 &lt; f\ng <p>"
 
 
+def test_broken_markup_still_parts_blocks():
+    assert main_text("<div>a</p>b</br>c &#" + "9" * 5000 + ";</span></div></div>") == "a\nb\nc \ufffd"
+
+
 def test_odd_rows(spark):
     deep, long = "<div>" * 20_000 + "Deep.", "<article>" + "<p>Again, and again.</p>" * 50_000
-    rows = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav><footer>{NOISE}"), (4, deep), (5, long), *[(None, "</p>Bare")] * 2]
+    rows = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav><footer>{NOISE}"), (4, deep), (5, long)]
+    rows += [(None, "</p>Bare")] * 2
     pages = with_clashes(frame(spark, rows, "page_id bigint, html string"), "text")
     assert values(extract_main_text(pages), "page_id", "text") == [
         *[(None, "Bare")] * 2,

@@ -22,7 +22,9 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr picture q ruby s "
     "samp small source span strike strong sub sup time tt u var wbr".split()
 )
-_UNREADABLE = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREADABLE = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LAYOUT = frozenset(["", "html", "body", "div", "main", "article", "center"])
 
@@ -40,16 +42,19 @@ _IMPLIED_ENDS = {
 # Tags, and words in a class, id or role, by which pages mark their furniture and their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr login masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr "
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related replies reply respond share sharing side sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar widget".split()
 )
 _HEADER_WORDS = frozenset(["header", "head"])
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAMES = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert numbers of thousands of digits, which name no character anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _MARKS = ".,;:!?。，、；：！？،।"
 
 # The share of a score that passes from one layout box to the box around it.
@@ -100,7 +105,7 @@ class _Page(HTMLParser):
         self._parts: list[str] = []
         self._link_chars, self._in_link = 0, False
         self._skipped_tag, self._skipped_depth = "", 0
-        self.feed(html)
+        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self.close()
         self._end_block()
 
@@ -114,7 +119,7 @@ class _Page(HTMLParser):
             return
         self._skipped_depth = 0
         attributes = dict(attrs)
-        words = _name_words(attributes) if attrs and tag not in ("html", "body") else frozenset()
+        words = _name_words(tag, attributes) if attrs and tag not in ("html", "body") else frozenset()
         if tag in _UNREADABLE or (tag in _INLINE and tag not in _VOID and self._is_inline_furniture(words)):
             self._skipped_tag, self._skipped_depth = tag, 1
         elif tag in _INLINE:
@@ -131,10 +136,10 @@ class _Page(HTMLParser):
             return
         elif tag == "a":
             self._in_link = False
-        elif self._open[tag]:
+        elif tag not in _INLINE:
             self._skipped_depth = 0
             self._end_block()
-            while self._leave() != tag:
+            while self._open[tag] and self._leave() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
@@ -174,9 +179,11 @@ class _Page(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
-def _name_words(attrs: dict[str, str | None]) -> frozenset[str]:
+def _name_words(tag: str, attrs: dict[str, str | None]) -> frozenset[str]:
     """The words by which an element is named, and "hidden" if it is not shown."""
-    names = _STATE_NAMES.sub("", " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop")))
+    # The id of a heading or an anchor repeats its text, as in "related-work", and says nothing about its role.
+    naming = ("class", "role", "itemprop", *([] if tag in _HEADINGS or tag in _INLINE else ["id"]))
+    names = _STATE_NAMES.sub("", " ".join(attrs.get(name) or "" for name in naming))
     hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDING_STYLE.search(attrs.get("style") or "")
     words = {word.lower() for word in _NAME_WORDS.findall(names)} - {"hidden"}
     return frozenset(words | {"hidden"} if hidden or "hidden" in names.split() else words)
@@ -214,7 +221,8 @@ def _article(paths: list[_Path]) -> _Path | None:
     prose = _sum_upwards(paths, {path: path.prose for path in paths if path.tag not in _HEADINGS})
     box_of: dict[_Path, _Path | None] = {paths[0]: None}
     for path in paths[1:]:
-        holds_prose = prose[path] >= (1 if path.tag in ("article", "main") else min(_ARTICLE_CHARS, prose[paths[0]] / 2))
+        needed = 1 if path.tag in ("article", "main") else min(_ARTICLE_CHARS, prose[paths[0]] / 2)
+        holds_prose = prose[path] >= needed
         is_box = holds_prose and path.tag not in ("html", "body", "header") and path.words.isdisjoint(_HEADER_WORDS)
         box_of[path] = path if is_box and prose[path] else box_of[path.parent]
     headed = [box_of[path] for path in paths if path.tag == "h1" and box_of[path]]
@@ -271,4 +279,5 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, max_link_share:
         threshold: The share of the page's best smoothed score that a content path reaches.
         max_link_share: A block is navigation, wherever it lies, if it and its path have more of their text in links.
     """
-    return pages.withColumn("text", map_texts(lambda html: main_text(html, threshold, max_link_share), "html", "string"))
+    text = map_texts(lambda html: main_text(html, threshold, max_link_share), "html", "string")
+    return pages.withColumn("text", text)
