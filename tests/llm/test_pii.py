@@ -55,6 +55,8 @@ def test_checksums_confirm_and_context_decides_the_doubtful_kinds(docs_of):
         ("pay 4111 1111 1111 1112 now", "pay 4111 1111 1111 1112 now"),
         ("to GB82 WEST 1234 5698 7654 32 ASAP", "to [IBAN] ASAP"),
         ("to GB83WEST12345698765432", "to GB83WEST12345698765432"),
+        ("call (555) 010-0199 or +1 555 010 0199", "call [LOCAL_PHONE] or [PHONE]"),
+        ("lot 555-010-0199", "lot 555-010-0199"),
         ("SSN: 123-45-6789", "SSN: [SSN]"),
         ("part 123-45-6789", "part 123-45-6789"),
         ('API_KEY = "abcdef0a1b2c3d4e5f6a7b8c9d"', 'API_KEY = "[SECRET]"'),

@@ -107,6 +107,8 @@ _IBAN_SHAPES = "|".join(
     for length, countries in _IBAN_COUNTRIES.items()
 )
 
+_PHONE_WORDS = ("phone", "tel", "call", "mobile", "fax")
+
 # The first five score high enough to be reported in any context; the others need a supporting word.
 RECOGNIZERS = (
     Recognizer(
@@ -118,8 +120,14 @@ RECOGNIZERS = (
     ),
     Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.75, ("ip", "address", "host", "client"), _is_ip_address),
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, ("card", "visa", "mastercard", "credit"), _is_card_number),
-    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, ("phone", "tel", "call", "mobile", "fax"), _is_phone_number),
+    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, _PHONE_WORDS, _is_phone_number),
     Recognizer("iban", rf"(?=[A-Z]{{2}}[0-9])\b(?:{_IBAN_SHAPES})\b", 0.85, ("iban", "bank", "account"), _is_iban),
+    Recognizer(
+        "local_phone",
+        r"(?=[(0-9])(?<![0-9+-])(?<![0-9][ .])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+        0.4,
+        _PHONE_WORDS,
+    ),
     Recognizer(
         "ssn",
         r"(?=[0-8])(?<![0-9-])(?!000|666)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
@@ -158,16 +166,22 @@ def _recognize(text: Column, recognizer: Recognizer, rank: int) -> Column:
 
     def locate(matches: Column, gaps: Column) -> Column:
         ends = running_totals(F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match)))
-        return bind(ends, lambda end: F.transform(matches, lambda match, i: span(match, gaps[i], gaps[i + 1], end[i + 1])))
+        return bind(
+            ends, lambda end: F.transform(matches, lambda match, i: span(match, gaps[i], gaps[i + 1], end[i + 1]))
+        )
 
     spans = bind(
         F.regexp_extract_all(text, F.lit(recognizer.pattern), 0),
-        lambda found: F.when(F.size(found) > 0, bind(F.split(text, recognizer.pattern), lambda gaps: locate(found, gaps))),
+        lambda found: F.when(
+            F.size(found) > 0, bind(F.split(text, recognizer.pattern), lambda gaps: locate(found, gaps))
+        ),
     )
     return spans.cast(_SPANS_TYPE)
 
 
-def personal_spans(text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5) -> Column:
+def personal_spans(
+    text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
+) -> Column:
     """The confirmed spans of a text that reach ``min_score``, by start and then in the order of the recognizers.
 
     Each has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0, and a ``score``. Spans of
@@ -183,7 +197,8 @@ def personal_spans(text: Column | str, recognizers: Sequence[Recognizer] = RECOG
 
     proposed = gather([F.when(text.rlike(needs), gather(found)) for needs, found in searches.items()])
     ordered = F.sort_array(F.filter(proposed, lambda span: span["score"] >= min_score))
-    return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "score"))))
+    fields = ("kind", "start", "end", "score")
+    return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
 
 def _redacted(text: Column, spans: Column) -> Column:
