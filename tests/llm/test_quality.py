@@ -54,7 +54,9 @@ def test_odd_rows(spark, docs_of):
     labels = [(n, n % 2) for n in range(60)]
     noise = [(1, 1), (None, 0), (100, None), (101, 7), (103, 0), (103, 1)]
     docs = with_clashes(docs_of(taught + odd), "score", "features", "quality")
-    clean, noisy = (values(score_quality(docs, frame(spark, rows, LABELS)), "doc_id", "score") for rows in (labels, labels + noise))
+    clean, noisy = (
+        values(score_quality(docs, frame(spark, rows, LABELS)), "doc_id", "score") for rows in (labels, labels + noise)
+    )
     scores = dict(noisy)
     assert len(noisy) == 66 and scores == pytest.approx(dict(clean))
     assert [round(scores[n]) for n in range(60)] == [n % 2 for n in range(60)]

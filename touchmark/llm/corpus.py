@@ -13,6 +13,9 @@ from pyspark.sql.types import DataType
 # The most rows of a few fixed-width columns that are ever broadcast: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A word of any script. Naming a-z first spares most lower-case text the lookup of Unicode categories.
+WORD = r"[a-z\p{L}\p{N}\p{M}]++"
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The table stored as ``<name>.parquet`` in the folder ``source``."""
@@ -46,11 +49,14 @@ def broadcast_if_small(rows: DataFrame, size: int, limit: int = MAX_BROADCAST_RO
 
 
 def map_texts(function: Callable[[str], object], text: Column | str, result_type: str) -> Column:
-    """``function`` of each whole text, null read as empty. Texts travel in Arrow batches and are decoded one by one."""
+    """``function`` of each whole text, with null read as empty and bytes that are not UTF-8 as U+FFFD.
+
+    Texts travel in Arrow batches, and are decoded one by one.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.array([function(value.as_py() or "") for value in texts], arrow_type)
 
-    return F.arrow_udf(apply, spark_type)(text)
+    return F.arrow_udf(apply, spark_type)(F.make_valid_utf8(text))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchmark.llm.corpus import map_texts
+from touchmark.llm.corpus import MAX_BROADCAST_ROWS, map_texts
 
 # Classes of ASCII characters whose share of a text is measured. Prose uses the third, and hardly ever the fourth.
 _PROSE_MARKS = ".,;:?'\"()-"
@@ -27,7 +27,7 @@ _CHARACTER_CLASSES = {
     "symbols": "".join(mark for mark in string.punctuation if mark not in _PROSE_MARKS),
     "line_breaks": "\n",
 }
-_CLASS_MEMBERS = np.array([[chr(code) in members for code in range(256)] for members in _CHARACTER_CLASSES.values()], float)
+_CLASS_MEMBERS = np.array([[chr(code) in kind for code in range(256)] for kind in _CHARACTER_CLASSES.values()], float)
 
 # In most languages, words up to this many bytes are the function words that lists and keyword spam lack.
 _SHORT_WORD = 3
@@ -120,7 +120,9 @@ def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return averages[0, 1:], averages[1:, 1:] - np.outer(averages[0, 1:], averages[0, 1:])
 
 
-def fit_quality_model(features: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1) -> QualityModel:
+def fit_quality_model(
+    features: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1
+) -> QualityModel:
     """Fit the classifier to every document that has a label.
 
     Rows with a null ``doc_id``, labels other than 0 and 1, and ids whose labels disagree teach nothing. A repeated
@@ -167,12 +169,16 @@ def is_held_out() -> Column:
 def score_quality(docs: DataFrame, labels: DataFrame, name: str = "score") -> DataFrame:
     """Learn from the labelled documents as ``fit_quality_model`` does, then score the ``text`` of all.
 
-    Texts are read twice, to fit and to score, so that they never pass through a shuffle.
+    Texts are read twice, to fit and to score, so that they never pass through a shuffle. If the labels are few enough
+    to broadcast, the first reading skips the documents that have none.
 
     Returns:
         Every row, repeated and id-less ones included, with a score from 0 to 1 that depends on its whole text alone;
         null is scored as empty, and equal texts tie. Other columns pass through, unless the score's ``name`` replaces
         one. No rows in, no rows out.
     """
-    model = fit_quality_model(docs.select("doc_id", text_features().alias("features")), labels)
+    labelled = labels.select("doc_id")
+    are_few = labelled.count() <= MAX_BROADCAST_ROWS
+    examples = docs.join(F.broadcast(labelled), "doc_id", "left_semi") if are_few else docs
+    model = fit_quality_model(examples.select("doc_id", text_features().alias("features")), labels)
     return docs.withColumn(name, model.score(text_features()))
