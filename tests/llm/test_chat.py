@@ -23,7 +23,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         {"type": "audio", "uri": "purr.wav", "seconds": 1.5},
     ]
     answer = [{"text": "See"}, {"type": "document", "uri": "cats.pdf", "pages": 2}, {"type": "image"}, None]
-    [row] = format_conversations(frame(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)], TYPED_TURNS)).collect()
+    turns = frame(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)], TYPED_TURNS)
+    [row] = format_conversations(turns).collect()
     assert row.text == (
         "<|turn|>user<|content|><|image|>\n😀 <\\|image|>?\n<|audio|></s>"
         "<|turn|>assistant<|content|>See\n<|document|>\n<|image|>\n</s>"
@@ -57,16 +58,19 @@ def test_control_strings_in_texts_and_roles_forge_nothing_and_survive(spark):
 
 def test_a_long_conversation_is_split_into_segments(spark):
     turns = frame(spark, [(1, n, "assistant", str(n)) for n in range(5)], TURNS).withColumn("parts", text_parts("text"))
-    assert values(format_conversations(turns, segment_turns=2), "segment", trained_text()) == [(0, "01"), (1, "23"), (2, "4")]
+    segments = format_conversations(turns, segment_turns=2)
+    assert values(segments, "segment", trained_text()) == [(0, "01"), (1, "23"), (2, "4")]
 
 
 def test_odd_rows(spark):
     long = "<" + "\\" * 500_000 + "é" * 500_000
     rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, "user", "z"), (1, 1, None, None)]
-    turns = with_clashes(frame(spark, [*rows, (None, 0, "assistant", long)], TURNS), "segment", "parts", "turns", "placed")
+    rows.append((None, 0, "assistant", long))
+    turns = with_clashes(frame(spark, rows, TURNS), "segment", "parts", "turns", "placed", "count")
     assert values(chat_digests(turns), "conv_id", "n_turns", "turns_sha256", "loss_sha256") == [
         (None, 1, digest(f"assistant\n{long}\n"), digest(long)),
         (1, 5, digest("user\na\nuser\na\nuser\nb\n\n\nuser\nz\n"), digest("")),
     ]
-    assert values(format_conversations(frame(spark, [(1, 0, "user", None)], TYPED_TURNS)), read_turns()) == [[("user", "")]]
+    without_parts = format_conversations(frame(spark, [(1, 0, "user", None)], TYPED_TURNS))
+    assert values(without_parts, read_turns()) == [[("user", "")]]
     assert chat_digests(frame(spark, [], TURNS)).collect() == []

@@ -54,7 +54,8 @@ def test_odd_rows(spark, docs_of):
     items = [(1, item), (1, item), (None, "Short item"), (2, None), (3, "?!")]
     rows = [(1, None), (2, ""), (3, item[:-5]), (3, item[:-5]), (4, item[:-11]), (5, f"{prose(1, 100_000)} {item}")]
     rows += [(None, "a SHORT, item"), (None, "short of an item")]
-    docs, benchmark = (with_clashes(each, "key", "item", "size", "words") for each in (docs_of(rows), frame(spark, items, ITEMS)))
+    names = ("key", "item", "size", "words", "wanted")
+    docs, benchmark = with_clashes(docs_of(rows), *names), with_clashes(frame(spark, items, ITEMS), *names)
     assert values(find_contamination(docs, benchmark), *PAIRS) == [(None, None, 1, 1), (3, 1, 4, 5), (5, 1, 5, 5)]
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and values(kept, "doc_id", "key") == [(n, "mine") for n in (None, 1, 2, 4)]

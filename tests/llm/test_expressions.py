@@ -17,7 +17,7 @@ def test_running_totals_at_and_around_block_borders(spark):
 
 
 def test_substrings_count_code_points_and_keep_byte_order_marks(spark):
-    text, spans = "﻿a😀﻿é z", [(0, 2), (2, 3), (3, 7), (5, 5), (4, 1)]
+    text, spans = "\ufeffa😀\ufeffé z", [(0, 2), (2, 3), (3, 7), (5, 5), (4, 1)]
     cut = frame(spark, [(text, spans)], f"text string, {SPANS}").select(substrings(F.col("text"), F.col("spans")))
     assert cut.first()[0] == [text[start:end] for start, end in spans]
 

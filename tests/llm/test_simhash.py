@@ -60,7 +60,8 @@ def test_the_groups_of_a_table_equal_those_of_all_pairs(spark, sample, docs_of,
     texts += [(10_000 + n, prose(0, 1000 + 10 * n)) for n in range(60)]
     docs_of(texts).write.parquet(f"{tmp_path}/documents.parquet")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
-    lowest = lowest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3])
+    near = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
+    lowest = lowest_reachable(prints, near)
     expected = [(doc_id, f"{value:016x}", lowest[doc_id]) for doc_id, value in prints.items()]
     assert values(near_duplicates(spark, tmp_path), "doc_id", "fingerprint", "component_id") == expected
     assert any((prints[doc_id] ^ prints[leader]).bit_count() > 3 for doc_id, leader in lowest.items())

@@ -104,7 +104,8 @@ class DualTreeSearch:
         if largest >= 2**62:
             raise OverflowError("the inner products of these vectors may not fit in 64 bits")
         exact_type = np.float64 if largest < 2**52 else np.int64
-        self._query_vectors, self._data_vectors = (tree.vectors[:, :width].astype(exact_type) for tree in (queries, data))
+        self._query_vectors = queries.vectors[:, :width].astype(exact_type)
+        self._data_vectors = data.vectors[:, :width].astype(exact_type)
         self._slack = _SLACK * largest
         self._scores = np.full((len(queries.ids), k), _NO_SCORE)
         self._ids = np.zeros((len(queries.ids), k), np.int64)

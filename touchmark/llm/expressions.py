@@ -40,7 +40,9 @@ def running_totals(values: Column) -> Column:
         sums = F.transform(blocks, lambda block: F.aggregate(block, zero, lambda so_far, value: so_far + value))
         return bind(
             _totals_from(zero, sums),
-            lambda before: F.transform(blocks, lambda block, i: F.slice(_totals_from(before[i], block), 1, F.size(block))),
+            lambda before: F.transform(
+                blocks, lambda block, i: F.slice(_totals_from(before[i], block), 1, F.size(block))
+            ),
         )
 
     return F.flatten(bind(bind(F.concat(values, F.array(F.lit(0))), cut), total))

@@ -53,7 +53,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source: str) -> Da
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Replace personal data by marks, and recount ``n_chars`` where a text changed. Every row stays; null stays null."""
+    """Replace personal data by marks, and recount ``n_chars`` where a text changed. All rows and nulls stay."""
     original = unused_name(docs, "original")
     redacted = redact_pii(docs.withColumn(original, F.col("text")))
     if "n_chars" in docs.columns:
