@@ -150,6 +150,23 @@ def _requests(random: Random) -> list[dict]:
     ]
 
 
+def _exposures(random: Random) -> list[dict]:
+    pick, rows = random.choice, []
+    for exposure_id in range(400):
+        at = _near(datetime.fromisoformat(pick(_ANCHORS)), random)
+        row = {
+            "exposure_id": exposure_id,
+            "advertiser_id": pick([1, 2]),
+            "publisher_id": pick([1] * 30 + _PUBLISHERS),
+            "install_id_unique1": pick(["clone", f"u{random.randrange(110)}", f"u{random.randrange(110)}"]),
+            "log_created": at,
+            "log_received": at,
+            "held_out": random.random() < 0.4,
+        }
+        rows.append(_with_nulls(row, random, keep=("exposure_id", "log_received")))
+    return rows + rows[::10]
+
+
 def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
     """All input tables. One user has a third of the conversions, and copies are scattered through every log."""
     random = Random(seed)
@@ -173,6 +190,7 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
         **logs,
         "export_records": files,
         "refresh_requests": _requests(random),
+        "reengagement_exposures": _exposures(random),
         "sites": owned,
         "campaigns": owned,
         "site_events": owned,

@@ -19,6 +19,7 @@ from touchmark.models.churn import churn_prediction
 from touchmark.models.early_value import ltv_prediction, payer_prediction
 from touchmark.models.fitting import latest_fit
 from touchmark.models.forecast import dau_forecast
+from touchmark.models.holdout import holdout_lift
 from touchmark.models.rejections import rejected_install_scoring
 from touchmark.models.segments import user_segments
 from touchmark.models.spend import spend_response_model, with_proposed_spend
@@ -234,3 +235,17 @@ def test_a_flat_app_stays_flat_beside_one_with_a_weekly_peak(spark, source_of, h
     rows += [conversion(f"p{n}", at, site_id=2) for at in days for n in range(300 if at.weekday() == 6 else 30)]
     forecast = values(dau_forecast(spark, source_of(rows)), "site_id", "date", "forecast_users")
     assert [users for _, _, users in forecast] == pytest.approx([10] * 7 + [30] * 6 + [300], rel=0.01)
+
+
+def test_the_holdout_lift_is_not_fooled_by_holding_out_more_idle_users(spark, source_of):
+    """Ads add 2 dollars. Payers spend 20 anyway and mostly see them, so the plain difference would be 14."""
+    rows, exposures = [], []
+    users = [(True, False)] * 4 + [(True, True), (False, False)] + [(False, True)] * 4
+    for number, (pays, held_out) in enumerate(users):
+        user = f"u{number}"
+        rows += [payment(user, 1, "2015-10-10")] * pays + [payment(user, 20 * pays + 2 * (not held_out), "2015-10-21")]
+        for at, group in [("2015-10-20", held_out), ("2015-10-22", not held_out)]:
+            ad = {"advertiser_id": 1, "publisher_id": 7, USER: user, "log_created": at, "held_out": group}
+            exposures.append({"exposure_id": len(exposures), **ad})
+    [test] = holdout_lift(spark, source_of(rows + rows[:3], reengagement_exposures=exposures)).collect()
+    assert tuple(test) == (1, 7, 5, 5, 5, 2, 0)

@@ -98,6 +98,16 @@ SCHEMAS = {
         conversion_created=TIME,
         is_nonwindowed_attribution=INT,
     ),
+    # One win-back ad that was shown to a user in a hold-out test, or withheld.
+    "reengagement_exposures": schema_of(
+        exposure_id=BIGINT,
+        advertiser_id=BIGINT,
+        publisher_id=BIGINT,
+        install_id_unique1=TEXT,
+        log_created=TIME,
+        log_received=TIME,
+        held_out=BOOLEAN,
+    ),
     # One raw record of a CSV file that waits to be loaded.
     "export_records": schema_of(file_name=TEXT, record_no=BIGINT, has_header=BOOLEAN, record_text=TEXT),
     # The arguments of one requested refresh, exactly as they were typed.
