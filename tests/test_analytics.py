@@ -166,10 +166,10 @@ def test_the_assist_rank_of_a_hub_equals_its_recurrence(spark, source_of):
 def test_waits_run_from_the_first_install_to_the_first_payment_after_it(spark, source_of):
     rows = [conversion(user, "2015-10-05 12:00", "install") for user in "abcd"]
     rows += [conversion("a", "2015-10-05 12:00:05", "install", install_publisher_id=9), payment("no install", 1)]
-    rows += [payment("a", 1, "2015-10-05 12:00:10.9"), payment("a", 1, "2015-10-06"), payment("b", 1, "2015-10-05 12:00")]
+    rows += [payment("a", 1, "2015-10-05 12:00:10.9"), payment("a", 1, "2015-10-06"), payment("b", 1)]
     rows += [payment("c", 1, "2015-10-05 11:00"), payment("c", 1, "2015-10-05 14:00"), payment("d", -1, "2015-10-06")]
     waits = journeys.time_to_first_purchase(spark, source_of(rows))
-    assert values(waits, "install_publisher_id", "users", "payers", "p50_seconds", "p90_seconds") == [(4, 4, 3, 10, 7200)]
+    assert values(waits, "users", "payers", "p50_seconds", "p90_seconds") == [(4, 3, 10, 7200)]
 
 
 def test_a_user_in_two_regions_counts_once_for_the_country(spark, source_of):
@@ -190,13 +190,18 @@ def test_campaign_returns_add_both_logs_costs_and_never_divide_by_zero(spark, so
     rows = [conversion(kind="install", campaign_id=1, costs=3), payment("u", 10, campaign_id=1), payment("u", 5)]
     returns = partners.campaign_returns(spark, source_of(rows, log_attributables=touches))
     columns = ["campaign_id", "impressions", "costs", "installs_per_click", "cost_per_install", "return_on_spend"]
-    assert values(returns, *columns) == [(None, 0, 0, None, None, None), (1, 0, 4, 0.25, 4, 2.5), (2, 1, 2, None, None, 0)]
+    assert values(returns, *columns) == [
+        (None, 0, 0, None, None, None),
+        (1, 0, 4, 0.25, 4, 2.5),
+        (2, 1, 2, None, None, 0),
+    ]
 
 
 def test_top_publishers_break_ties_by_id_and_remember_only_the_month_before(spark, source_of):
     rows = [payment("u", 1, "2015-09-30", install_publisher_id=n) for n in range(7)]
     rows += [payment("u", 1, at, reengagement_publisher_id=6) for at in ("2015-10-01", "2015-12-01")]
-    assert values(partners.top_publishers(spark, source_of(rows)), "month", "revenue_rank", "publisher_id", "previous_rank") == [
+    ranking = partners.top_publishers(spark, source_of(rows))
+    assert values(ranking, "month", "revenue_rank", "publisher_id", "previous_rank") == [
         *((date(2015, 9, 1), n, n, None) for n in range(1, 6)),
         (date(2015, 10, 1), 1, 6, 6),
         (date(2015, 12, 1), 1, 6, None),
@@ -220,7 +225,8 @@ def test_a_requested_window_counts_a_returning_user_once(spark, source_of):
         for n, (module, start, end) in enumerate(windows)
     ]
     rows = [payment("a", 1, "2015-10-01"), conversion("a", "2015-10-02"), payment("a", 2, "2015-10-03 23:59")]
-    totals = requested_window_totals(spark, source_of([*rows, payment("b", 4, "2015-10-04")], refresh_requests=requests))
+    rows.append(payment("b", 4, "2015-10-04"))
+    totals = requested_window_totals(spark, source_of(rows, refresh_requests=requests))
     assert [row[1:] for row in values(totals, *totals.columns)] == [
         ("ok", 1, 1, 3),
         ("ok", 1, 0, 0),

@@ -60,5 +60,6 @@ def test_only_rows_received_on_a_later_day_restate_one(spark, source_of):
 def test_an_install_is_silent_unless_approved_activity_follows_it(spark, source_of):
     rejected = conversion("r", kind="install", log_status="rejected", costs=2)
     rows = [rejected, rejected, conversion("r", "2015-10-06", log_status="pending"), conversion(None, kind="install")]
-    rows += [conversion("a", kind="install"), conversion("a"), conversion("b", kind="install"), conversion("b", "2015-10-04")]
+    rows += [conversion("a", kind="install"), conversion("a")]
+    rows += [conversion("b", kind="install"), conversion("b", "2015-10-04")]
     assert rows_of(fraud.publisher_traffic_quality(spark, source_of(rows))) == [(1, 4, None, 4, 1, 3, 2, 0.25, 0.75)]

@@ -229,7 +229,7 @@ def define(tmp_path_factory):
 def test_a_callers_report_is_built_reused_and_built_again_once_edited(spark, source, define, tmp_path, capsys):
     arguments = ["--source", source, "--output", str(tmp_path), "--start", "2015-11-01", "--module", "Mine"]
     for factor in (1, 1, 10):
-        statement = f"SELECT {factor} * count(*) AS `all opens`, 7 AS gap, 1 AS flag, 8 AS rest FROM {{log_conversions}}"
+        statement = f"SELECT {factor} * count(*) `all opens`, 7 gap, 1 flag, 8 rest FROM {{log_conversions}}"
         files = define(f"{statement} WHERE log_created >= :start", ["integer", None, "bit"])
         main([*arguments, "--module-file", str(files.module_file), "--report-folder", str(files.report_folder)])
     actions = [line.split()[1] for line in capsys.readouterr().out.splitlines()]

@@ -98,7 +98,7 @@ def load_files(records: DataFrame, declared: Layout, output: str) -> DataFrame:
 
     A file is judged by itself: a field is bad if it does not fit its type, or lies beyond both the declared fields and
     the file's own header. Such a file is refused whole, and listed in ``output/refused_files``. A declared column takes
-    its name from the accepted files' headers if they agree on one, and further columns that they name are stored as text.
+    its name from the accepted files' headers if they agree on one. Further columns that they name are stored as text.
     """
     header = F.transform(split_csv_record(F.col("record_text")), unquote_csv_field)
     files = checkpoint(records.where(_is_header()).select("file_name", header.alias("header")))
@@ -106,10 +106,12 @@ def load_files(records: DataFrame, declared: Layout, output: str) -> DataFrame:
     refused = write_extract(_refusals(data, resolve_layout(declared)), f"{output}/refused_files").read()
 
     # The different headers make up the extract's schema.
-    headers = sorted(row.header for row in files.join(refused, "file_name", "left_anti").select("header").distinct().collect())
+    accepted_files = files.join(refused, "file_name", "left_anti")
+    headers = sorted(row.header for row in accepted_files.select("header").distinct().collect())
     layout = resolve_layout(declared, _agreed_names(headers, len(declared)), taken=["file_name"])
     undeclared = _undeclared_columns(headers, layout)
-    accepted = split_records(data.join(refused, "file_name", "left_anti"), "record_text", layout, F.array_size("header"))
+    accepted = data.join(refused, "file_name", "left_anti")
+    accepted = split_records(accepted, "record_text", layout, F.array_size("header"))
     typed = to_typed(accepted, layout, ["file_name"], [text.alias(name) for name, text in undeclared.items()])
     return write_extract(typed, f"{output}/extract").read().drop(*undeclared)
 

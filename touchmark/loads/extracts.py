@@ -151,7 +151,9 @@ def publish_appended_extract(
     for batch, is_in_batch in enumerate(time_batches("log_received", cutoffs), start=1):
         days = append_and_publish(conversions.where(is_in_batch), output, name).groupBy(LOG_DATE)
         figures = days.agg(
-            F.count("*").alias("row_count"), F.count_distinct(USER).alias("users"), *sums_or_zero(revenues="revenues_usd")
+            F.count("*").alias("row_count"),
+            F.count_distinct(USER).alias("users"),
+            *sums_or_zero(revenues="revenues_usd"),
         )
         seen.append(checkpoint(deliver(figures, F.lit(batch).alias("batch"), "*")))
     return reduce(DataFrame.unionByName, seen)

@@ -58,7 +58,8 @@ def _daily_series(tables: Tables, window: DateWindow) -> DataFrame:
         .agg(*sums_or_zero("spend", "installs"))
         .withColumns({"since": since, "until": until})
         .withColumn("date", F.explode(date_range("since", "until")))
-        .select(*_PUBLISHER, "date", *(F.greatest(F.when(is_busy, F.col(n)), F.lit(0.0)).alias(n) for n in ("spend", "installs")))
+        .withColumns({name: F.greatest(F.when(is_busy, F.col(name)), F.lit(0.0)) for name in ("spend", "installs")})
+        .select(*_PUBLISHER, "date", "spend", "installs")
     )
 
 

@@ -78,7 +78,7 @@ def _cells(user_weeks: DataFrame) -> DataFrame:
     """
     outcome, is_known = F.col("outcome"), F.col("first_week") < F.col("week")
     treated = F.when(F.col("treated") | (is_known & ~F.col("won_since")), F.col("treated"))
-    cell, measures = [*_STRATUM, "treated", "reengagement_publisher_id"], ["users", "total", "squares", "returners", "returned", "costs"]
+    cell = [*_STRATUM, "treated", "reengagement_publisher_id"]
     seen = checkpoint(
         user_weeks.withColumn("treated", treated)
         .groupBy(*cell)
@@ -100,7 +100,8 @@ def _cells(user_weeks: DataFrame) -> DataFrame:
         .withColumns({"users": known_by_then - F.col("known"), "total": F.lit(0.0), "squares": F.lit(0.0)})
         .withColumns(dict.fromkeys(["has_paid", "won_before", "treated"], F.lit(False)))
     )
-    return seen.unionByName(silent, allowMissingColumns=True).where(has_values("treated")).groupBy(*cell).agg(*sums(*measures))
+    compared = seen.unionByName(silent, allowMissingColumns=True).where(has_values("treated"))
+    return compared.groupBy(*cell).agg(*sums("users", "total", "squares", "returners", "returned", "costs"))
 
 
 def _compare_with_controls(cells: DataFrame) -> DataFrame:

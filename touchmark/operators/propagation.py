@@ -9,7 +9,7 @@ from touchmark.functions.measures import or_default, sums
 from touchmark.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
 from touchmark.session import checkpoint
 
-# This many steps run as one query. More would save writes, but lengthen the plan and the work that a lost executor undoes.
+# This many steps run as one query. More would save writes, but a lost executor would undo more work.
 STEPS_PER_CHECKPOINT = 5
 
 _SENDER = ["graph", "source"]
@@ -18,12 +18,13 @@ _SENDER = ["graph", "source"]
 def _iterate(edges: DataFrame, values: DataFrame, inflow: DataFrame, steps: int, edges_per_task: int) -> DataFrame:
     """Replace the ``values`` by what their edges carry plus the ``inflow``, ``steps`` times.
 
-    The edges are salted once, so that a hub's lie in many tasks. A step then moves only the values, and the steps of one
+    The edges are salted once, so that a hub's lie in many tasks. A step then moves only values, and the steps of one
     query share a single shuffle of the edges.
     """
     hubs = F.broadcast(checkpoint(hot_keys(edges.groupBy(*_SENDER).count(), _SENDER, edges_per_task)))
     salts = or_default("salts", 1)
-    edges = checkpoint(edges.join(hubs, _SENDER, "left").withColumn("salt", F.pmod(F.hash("target"), salts)).drop("salts"))
+    salt = F.pmod(F.hash("target"), salts).alias("salt")
+    edges = checkpoint(edges.join(hubs, _SENDER, "left").select(*edges.columns, salt))
     for step in range(1, steps + 1):
         passed = (
             values.withColumnRenamed("node", "source")

@@ -59,7 +59,8 @@ def _recorded_build(version: Version) -> Refresh:
 
 def _last_build(extract: StoredTable, report: Report) -> Refresh | None:
     """The extract's last completed build, provided that the report was defined then as it is now."""
-    if extract.version is None or (extract.version.schema, extract.notes.get("revision")) != (report.schema, report.revision):
+    is_same = extract.version and extract.version.schema == report.schema
+    if not is_same or extract.notes.get("revision") != report.revision:
         return None
     return _recorded_build(extract.version)
 

@@ -75,7 +75,8 @@ def refresh_request_queue(spark: SparkSession, source: Source, output: str | Non
         .select("advertiser_id", "latest.*")
     )
     # The log is totalled before it meets the requests, since one advertiser may own most of its rows.
-    totals = user_totals(_requested_activity(tables, served), ["advertiser_id", "site_id", "date"]).fillna(0, ["revenues"])
+    activity = _requested_activity(tables, served)
+    totals = user_totals(activity, ["advertiser_id", "site_id", "date"]).fillna(0, ["revenues"])
     requested = totals.join(served, "advertiser_id").where(F.col("date").between(F.col("first_day"), F.col("last_day")))
     daily = deliver(requested, "request_id", *totals.columns)
     extract = StoredTable(spark, f"{output}/requested_daily_users")

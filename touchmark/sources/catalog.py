@@ -78,7 +78,8 @@ def _publish_folders(extract: StoredTable, name: str, namespace: str) -> None:
     spark.catalog.recoverPartitions(files)
 
     folder = " || '/' || ".join(
-        f"{_literal(column + '=')} || coalesce(string({_quoted(column)}), '{NULL_PARTITION}')" for column in partitioning
+        f"{_literal(column + '=')} || coalesce(string({_quoted(column)}), '{NULL_PARTITION}')"
+        for column in partitioning
     )
     committed = ", ".join(map(_literal, extract.version.folders)) or "NULL"
     if kind == "TABLE":
