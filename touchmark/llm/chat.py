@@ -19,6 +19,8 @@ PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height:
 
 TURN, CONTENT, END = "<|turn|>", "<|content|>", "</s>"
 
+SEGMENT_TURNS = 1024
+
 # What follows the opening bracket in this template's control strings, and in those that common tokenizers reserve.
 _CONTROL_TAIL = r"\\*+(?:\||/?s>|/?INST\])"
 
@@ -91,7 +93,8 @@ def _fragments(turn: Column, visitor: PartVisitor, trained_role: str) -> Column:
 
     def content(flat: Column, index: Column) -> Column:
         is_text = flat["kind"].isNull()
-        own = fragment(flat["text"], is_text & (turn["role"] == trained_role), F.when(~is_text, flat.dropFields("text")))
+        trained = is_text & (turn["role"] == trained_role)
+        own = fragment(flat["text"], trained, F.when(~is_text, flat.dropFields("text")))
         return F.array(markup(F.when(index > 0, "\n").otherwise("")), own)
 
     parts = F.flatten(F.transform(F.transform(turn["parts"], visitor.visit), content))
@@ -99,8 +102,16 @@ def _fragments(turn: Column, visitor: PartVisitor, trained_role: str) -> Column:
     return F.concat(F.array(markup(opening)), parts, F.array(markup(F.lit(END))))
 
 
+def segment_of(turn: str, segment_turns: int = SEGMENT_TURNS) -> Column:
+    """The ``segment`` of its conversation that a turn number falls in."""
+    return F.floor(F.col(turn) / segment_turns).alias("segment")
+
+
 def format_conversations(
-    turns: DataFrame, visitor: PartVisitor = PartVisitor(), trained_role: str = "assistant", segment_turns: int = 1024
+    turns: DataFrame,
+    visitor: PartVisitor = PartVisitor(),
+    trained_role: str = "assistant",
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """Write each conversation as one text with a loss mask and a list of its attachments.
 
@@ -127,7 +138,7 @@ def format_conversations(
     )
     attached = F.filter("placed", lambda each: each["attachment"].isNotNull())
     return (
-        turns.select("conv_id", F.floor(F.col("turn") / segment_turns).alias("segment"), "turn", "role", "parts")
+        turns.select("conv_id", segment_of("turn", segment_turns), "turn", "role", "parts")
         .groupBy("conv_id", "segment")
         .agg(fragments.alias("fragments"))
         .select("conv_id", "segment", placed.alias("placed"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchmark.llm import chat, stages
 from touchmark.llm.contamination import find_contamination
-from touchmark.llm.corpus import read_table
+from touchmark.llm.corpus import broadcast_if_small, read_table
 from touchmark.llm.html import extract_main_text
 from touchmark.llm.license_templates import MENTION
 from touchmark.llm.licenses import scan_licenses
@@ -16,6 +16,7 @@ from touchmark.llm.pii import find_pii
 from touchmark.llm.quality import is_held_out, score_quality
 from touchmark.llm.repeats import remove_repeats
 from touchmark.llm.simhash import near_duplicate_groups
+from touchmark.session import checkpoint
 
 # The kinds of personal data that are counted one by one.
 _BASE_KINDS = ("email", "ip", "card", "phone")
@@ -26,11 +27,12 @@ def _label_list(matches: Column) -> Column:
 
 
 def _span_list(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    listed = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(listed, ",")
 
 
 def license_scan(spark: SparkSession, source: str) -> DataFrame:
-    """Per document, where licenses are named (the base), all the ``labels`` that templates give it, and the best score."""
+    """Per document, where licenses are named (the base), the ``labels`` of all templates, and the best score."""
     matches = F.col("licenses")
     mentions = F.filter(matches, lambda match: match["score"] == MENTION)
     return scan_licenses(read_table(spark, source, "documents")).select(
@@ -92,28 +94,39 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations of plain ``text``, and digest what can be read back from the output and its loss mask.
 
-    Comparing these with digests of the input proves that formatting lost and forged nothing. Segments are formatted and
-    read back apart, but SHA-256 is sequential, so the last step does hold one conversation's text in one row.
+    Comparing these with digests of the input proves that formatting lost and forged nothing. A conversation of one
+    segment is digested where it is formatted. SHA-256 is sequential, so a longer one's texts do meet in one row.
     """
-    formatted = chat.format_conversations(turns.withColumn("parts", chat.text_parts("text")))
+    conversation = F.struct("conv_id").alias("conversation")
+    segments = turns.select(conversation, chat.segment_of("turn")).distinct().groupBy("conversation").count()
+    split = checkpoint(segments.where(F.col("count") > 1))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["content"], F.lit("\n")))
-    segment = F.struct(F.isnull("segment"), "segment", F.array_join(lines, "").alias("transcript"), "trained")
-    in_order = F.sort_array(F.collect_list(segment))
-    trained = F.array_join(in_order["trained"], "")
+
+    def digest(text: str) -> Column:
+        is_whole = F.isnull("count")
+        parts = F.collect_list(F.when(~is_whole, F.struct(F.isnull("segment"), "segment", text)))
+        joined = F.array_join(F.sort_array(parts)[text], "")
+        return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), F.sha2(joined, 256))
+
     return (
-        formatted.withColumns({"turns": chat.read_turns(), "trained": chat.trained_text()})
+        chat.format_conversations(turns.withColumn("parts", chat.text_parts("text")))
+        .select("*", conversation, chat.read_turns().alias("turns"), chat.trained_text().alias("trained"))
+        .withColumn("transcript", F.array_join(lines, ""))
+        .join(broadcast_if_small(split, split.count()), "conversation", "left")
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
-            F.sha2(F.array_join(in_order["transcript"], ""), 256).alias("turns_sha256"),
-            F.length(trained).cast("bigint").alias("loss_chars"),
-            F.sha2(trained, 256).alias("loss_sha256"),
+            digest("transcript").alias("turns_sha256"),
+            F.sum(F.length("trained")).alias("loss_chars"),
+            digest("trained").alias("loss_sha256"),
             F.sum(F.length("text")).alias("formatted_chars"),
         )
     )
 
 
-def nearest_embeddings(spark: SparkSession, source: str, k: int = 5, query_every: int = 50, scale: int = 256) -> DataFrame:
+def nearest_embeddings(
+    spark: SparkSession, source: str, k: int = 5, query_every: int = 50, scale: int = 256
+) -> DataFrame:
     """For each embedding whose id is a multiple of ``query_every``, its exact ``k`` best matches among all others."""
     vectors = read_table(spark, source, "embeddings").select("vec_id", quantize("embedding", scale).alias("vector"))
     return top_k_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
