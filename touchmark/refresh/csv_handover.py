@@ -59,7 +59,7 @@ def hand_over_module(
 
 
 def _control_totals(spark: SparkSession, output: str, handover: Handover) -> DataFrame:
-    received = read_csv(spark, f"{output}/{handover.place}", layout_of(find_report(handover.report).schema))
+    received = read_csv(spark, f"{output}/{handover.place}/*.csv", layout_of(find_report(handover.report).schema))
     date, measure = CONTROL_TOTALS[handover.report]
     return received.groupBy(
         F.lit(handover.report).alias("report"),
