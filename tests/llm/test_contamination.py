@@ -64,3 +64,9 @@ def test_odd_rows(spark, docs_of):
 def test_empty_tables(spark, docs_of):
     assert find_contamination(docs_of([]), frame(spark, [(1, "a b c d e")], ITEMS)).collect() == []
     assert values(drop_contaminated(docs_of([(1, "a b c d e")]), frame(spark, [], ITEMS)), "doc_id") == [1]
+
+
+def test_a_document_that_quotes_a_whole_benchmark(spark, docs_of):
+    items = [(n, prose(n, 30)) for n in range(3000)]
+    found = find_contamination(docs_of([(1, " ".join(text for _, text in items))]), frame(spark, items, ITEMS))
+    assert values(found, "item_id", "containment") == [(n, 1) for n in range(3000)]

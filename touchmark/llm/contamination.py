@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchmark.llm.corpus import MAX_BROADCAST_ROWS, broadcast_if_small, document_key, or_empty, unused_name
+from touchmark.llm.corpus import MAX_BROADCAST_ROWS, WORD, broadcast_if_small, document_key, or_empty, unused_name
 from touchmark.llm.expressions import bind, indexes
 from touchmark.operators.skew import salted_join
 from touchmark.session import checkpoint
@@ -23,7 +23,7 @@ _SPARE_HASHES = 4
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(or_empty("text")), F.lit(r"[\p{L}\p{N}\p{M}]++"), 0)
+    return F.regexp_extract_all(F.lower(or_empty("text")), F.lit(WORD), 0)
 
 
 def _spelled_out(*words: Column) -> Column:
@@ -34,7 +34,8 @@ def _shingles(widths: Sequence[int], combine: Callable[..., Column]) -> Column:
     """``combine`` of every run of consecutive words of ``text`` that has one of the widths."""
 
     def runs(words: Column, width: int) -> Column:
-        return F.transform(indexes(F.size(words) - (width - 1)), lambda i: combine(*(words[i + j] for j in range(width))))
+        starts = indexes(F.size(words) - (width - 1))
+        return F.transform(starts, lambda start: combine(*(words[start + i] for i in range(width))))
 
     return bind(_words(), lambda words: F.concat(*(runs(words, width) for width in widths)))
 
@@ -42,7 +43,8 @@ def _shingles(widths: Sequence[int], combine: Callable[..., Column]) -> Column:
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """Each distinct ``item`` that has words, with its distinct ``shingles``, their ``width`` and their ``size``."""
     width = F.least(F.size("words"), F.lit(shingle_words))
-    runs = F.transform(indexes(F.size("words") - width + 1), lambda i: F.array_join(F.slice("words", i + 1, width), " "))
+    starts = indexes(F.size("words") - width + 1)
+    runs = F.transform(starts, lambda start: F.array_join(F.slice("words", start + 1, width), " "))
     return (
         benchmark.select("item_id", _words().alias("words"))
         .where(F.size("words") > 0)
@@ -81,43 +83,56 @@ def _sketches(items: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _look_up(rows: DataFrame, index: DataFrame, key: str, size: int, max_broadcast_rows: int) -> DataFrame:
-    """Join to an index of a measured size: by broadcast if it is small, and else with hot keys spread out."""
-    return rows.join(F.broadcast(index), key) if size <= max_broadcast_rows else salted_join(rows, index, [key])
+def _hits(probes: DataFrame, sketches: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Join documents' hashes to the sketches, by broadcast if these are few enough.
+
+    Otherwise a bitmap of their hashes, in at most that many rows of 64 bits, stops most probes before the shuffle.
+    """
+    if sketches.count() <= max_broadcast_rows:
+        return probes.join(F.broadcast(sketches), "hash")
+    word = F.pmod(F.shiftright("hash", 6), F.lit(max(max_broadcast_rows, 1))).alias("word")
+    bit = F.expr("shiftleft(1L, int(hash & 63))")
+    bitmap = sketches.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    passed = probes.select("*", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return salted_join(checkpoint(passed.select(*probes.columns)), sketches, ["hash"])
 
 
 def _contained_items(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float, max_broadcast_rows: int
 ) -> DataFrame:
-    """The verified pairs of a document ``key`` and an ``item``, with their ``shared`` shingles and the item's ``size``."""
+    """The verified pairs of a document ``key`` and an ``item``, with the ``shared`` part of the item's ``size``."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
     items = checkpoint(_items(benchmark, shingle_words))
-    widths, n_shingles = items.agg(F.collect_set("width"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    widths = sorted(widths or [shingle_words])
+    widths = sorted(items.agg(F.collect_set("width")).first()[0] or [shingle_words])
     docs = docs.select(document_key().alias("key"), "text")
 
     probes = docs.select("key", F.explode(F.array_distinct(_shingles(widths, F.xxhash64))).alias("hash"))
     candidates = checkpoint(
-        _look_up(probes, checkpoint(_sketches(items, threshold)), "hash", n_shingles, max_broadcast_rows)
+        _hits(probes, checkpoint(_sketches(items, threshold)), max_broadcast_rows)
         .groupBy("key", "item", "at_least")
         .count()
         .where(F.col("count") >= F.col("at_least"))
-        .groupBy("key")
-        .agg(F.collect_list("item").alias("items"))
+        .select("key", "item")
     )
-    n_candidates = candidates.agg(F.sum(F.size("items"))).first()[0] or 0
 
-    suspects = (
-        docs.join(broadcast_if_small(candidates, n_candidates, max_broadcast_rows), "key")
+    # A document is searched once for the shingles of all its candidates, even if it quotes a whole benchmark.
+    wanted = checkpoint(
+        salted_join(candidates, items, ["item"]).select("key", "item", "size", F.explode("shingles").alias("shingle"))
+    )
+    suspect_keys = broadcast_if_small(candidates.select("key"), candidates.count(), max_broadcast_rows)
+    present = (
+        docs.join(suspect_keys, "key", "left_semi")
         .dropDuplicates(["key"])
-        .select("key", "text", F.explode("items").alias("item"))
+        .join(wanted.groupBy("key").agg(F.collect_set("shingle").alias("wanted")), "key")
+        .select("key", F.explode(F.array_intersect(_shingles(widths, _spelled_out), "wanted")).alias("shingle"))
     )
-    shared = F.size(F.array_intersect(_shingles(widths, _spelled_out), "shingles"))
-    measured = _look_up(suspects, items, "item", n_shingles, max_broadcast_rows).select(
-        "key", "item", shared.alias("shared"), "size"
+    return (
+        wanted.join(present, ["key", "shingle"], "left_semi")
+        .groupBy("key", "item", "size")
+        .agg(F.count("*").cast("int").alias("shared"))
+        .where(F.col("shared") / F.col("size") >= threshold)
     )
-    return checkpoint(measured).where(F.col("shared") / F.col("size") >= threshold)
 
 
 def find_contamination(
@@ -136,7 +151,7 @@ def find_contamination(
         benchmark: The columns ``item_id`` and ``text``; others are ignored.
         shingle_words: The words in a shingle. A shorter item is a single shingle, and must occur whole.
         threshold: The share of an item's distinct shingles that makes a match; reaching it exactly is enough.
-        max_broadcast_rows: The most benchmark shingles or candidates to broadcast; more are joined by a shuffle.
+        max_broadcast_rows: The most hashes, shingles or ids to broadcast; more are joined by a shuffle.
 
     Returns:
         ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and their ratio ``containment``. Texts are
@@ -161,6 +176,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns, repeats and nulls."""
     key = unused_name(docs, "key")
-    found = _contained_items(docs, benchmark, shingle_words, threshold, max_broadcast_rows).select(F.col("key").alias(key))
+    pairs = _contained_items(docs, benchmark, shingle_words, threshold, max_broadcast_rows)
+    found = checkpoint(pairs.select(F.col("key").alias(key)).distinct())
     found = broadcast_if_small(found, found.count(), max_broadcast_rows)
     return docs.withColumn(key, document_key()).join(found, key, "left_anti").drop(key)
