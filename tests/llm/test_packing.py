@@ -14,10 +14,11 @@ from tokenizers import Tokenizer
 
 from tests.llm.texts import frame, prose, with_clashes
 from tests.rows import values
+from touchmark.llm import tokens
 from touchmark.llm.corpus import read_table
 from touchmark.llm.packing import assemble_sequences, pack_pieces, plan_bins
 from touchmark.llm.queries import packed_documents
-from touchmark.llm.tokens import TOKEN_ID, BatchEncoder, tokenize_pieces
+from touchmark.llm.tokens import BatchEncoder, tokenize_pieces
 
 PIECES = "doc_id bigint, piece int, length bigint"
 
@@ -34,13 +35,17 @@ def count_gapless_sequences(rows: list, capacity: int) -> int:
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_a_batch_is_encoded_as_its_texts_would_be_one_by_one(tokenizer_file, name):
-    tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(tokenizer_file), name))
-    random = Random(0)
-    bits = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ́̌\x00.,'sJİΣé7😀字", "'ll", "Word", "<|endoftext|>"]
-    texts = ["".join(random.choices(bits, k=random.randrange(25))) for _ in range(1500)]
-    encoded = BatchEncoder(tokenizer.to_str()).encode(pa.array(["skipped", *texts])[1:])
-    assert [ids.tolist() for ids in encoded] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+def test_remembered_words_give_the_ids_that_whole_texts_would(tokenizer_file, monkeypatch, name):
+    path = os.path.join(os.path.dirname(tokenizer_file), name)
+    tokenizer, random = Tokenizer.from_file(path), Random(0)
+    bits = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u0301\u030c\x00.,'sJİΣé7😀字", "'ll", "Word", "<|endoftext|>"]
+    bits += [*"!?-:<|>_S", "<|ENDOFTEXT|>"]
+    encoder = BatchEncoder(tokenizer.to_str())
+    monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 3000)
+    for _ in range(8):
+        texts = ["".join(random.choices(bits, k=random.randrange(25))) for _ in range(1000)]
+        encoded = [ids.tolist() for ids in encoder.encode(pa.array(["skipped", *texts])[1:])]
+        assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_each_bin_is_the_fullest_that_the_remaining_pieces_allow():
@@ -63,7 +68,7 @@ def test_slack_is_avoided_where_best_fit_decreasing_needs_a_third_bin():
 def test_a_table_is_cut_exactly_and_packed_near_the_lower_bound(spark, sample, tokenizer_file, like_a_cluster):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file), []
     for doc_id, text in values(read_table(spark, sample, "documents"), "doc_id", "text"):
-        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], TOKEN_ID)
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
         for piece, start in enumerate(range(0, len(ids), 4096)):
             part = ids[start : start + 4096]
             expected.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))

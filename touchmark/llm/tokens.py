@@ -2,60 +2,100 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import AddedToken, Tokenizer
 
 from touchmark.llm.corpus import or_empty
 
 TOKEN_ID = np.dtype("<u4")
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+# An encoder that knows more words than this, about 60 MB with their ids, starts afresh.
+MAX_KNOWN_WORDS = 1_500_000
+
+_PIECE = pa.struct(
+    {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+)
+_PIECES_PER_BATCH = 256
 _WORDS_PER_CALL = 500
-_WHITE_SPACE_PROBE = " One  two,\tthree.\n\nIt's 4 "
+
+# Where a letter or digit meets punctuation, all in ASCII. The apostrophe is left out, as it may begin a contraction.
+_BEFORE_PUNCTUATION = r"([A-Za-z0-9])([!-&(-/:;=?])"
+_PROBE = " One  two,\tTHREE.\n\nIt's 4.5!?"
+
+
+def _words_of(chunks: pa.Array) -> pa.ListArray:
+    """Cut punctuation from the words of chunks without white space, and lower A-Z, so that fewer are distinct.
+
+    Case is kept next to combining marks, which compose differently with capitals, and near special tokens.
+    """
+    lowered = pc.if_else(pc.match_substring_regex(chunks, r"[\pM<]"), chunks, pc.ascii_lower(chunks))
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, _BEFORE_PUNCTUATION, r"\1 \2"))
 
 
 class BatchEncoder:
-    """Encodes a batch of texts exactly as the tokenizer would encode each, without added special tokens.
+    """Encodes batches of texts exactly as the tokenizer would encode each, without added special tokens.
 
-    If the tokenizer drops white space, a word's ids do not depend on its neighbours. Each distinct word of the batch
-    is then encoded only once, which is several times faster.
+    If the tokenizer ignores case and white space and parts words from punctuation, a word's ids do not depend on its
+    surroundings. Each word is then encoded only once and remembered, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._ids([_WHITE_SPACE_PROBE]), self._ids(_WHITE_SPACE_PROBE.split()))
+        probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        words = _words_of(pa.array(probe.split())).flatten().to_pylist()
+        self._by_word = np.array_equal(self._ids([probe]), self._ids(words))
         if self._by_word:
             # No word holds a line break, so as a token of its own it can separate many words within one call.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
-    def _ids(self, texts: Sequence[str] | Iterator[str]) -> np.ndarray:
+    def _ids(self, texts: Iterable[str]) -> np.ndarray:
         encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
         return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        groups = (words[i : i + _WORDS_PER_CALL].to_numpy(False) for i in range(0, len(words), _WORDS_PER_CALL))
+        if len(self._known_words) > MAX_KNOWN_WORDS:
+            self._forget()
+        # A dictionary lists values in the order of their first appearance, so the known words keep their numbers.
+        known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words.cast(pa.string())]).dictionary_encode()
+        new = numbered.dictionary[known:]
+        groups = (new[i : i + _WORDS_PER_CALL].to_numpy(False) for i in range(0, len(new), _WORDS_PER_CALL))
         ids = self._ids("\n".join(group) + "\n" for group in groups)
         is_break = ids == self._tokenizer.token_to_id("\n")
-        ends = np.flatnonzero(is_break) - np.arange(len(words))
-        return pa.LargeListArray.from_arrays(np.append(0, ends), ids[~is_break])
+        offsets = np.append(0, np.flatnonzero(is_break) - np.arange(len(new)))
+        self._known_ids = pa.concat_arrays([self._known_ids, pa.LargeListArray.from_arrays(offsets, ids[~is_break])])
+        self._known_words = numbered.dictionary
+        return self._known_ids.take(numbered.indices[known:])
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.LargeListArray:
+        words = _words_of(chunks)
+        ids = self._encode_words(words.flatten())
+        return pa.LargeListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
         if not self._by_word:
-            return [self._ids([text.as_py()]) for text in texts]
-        words = pc.ascii_split_whitespace(texts)
-        distinct = words.flatten().dictionary_encode()
-        by_word = self._encode_words(distinct.dictionary).take(distinct.indices)
-        return np.split(by_word.values.to_numpy(), by_word.offsets.take(words.offsets[1:]).to_numpy())[:-1]
+            return (self._ids([text.as_py()]) for text in texts)
+        chunks = pc.ascii_split_whitespace(texts)
+        bounds, chunks = chunks.offsets.to_pylist(), chunks.flatten().dictionary_encode()
+        ids, numbers = self._encode_chunks(chunks.dictionary), chunks.indices
+        return (ids.take(numbers[start:end]).values.to_numpy() for start, end in pairwise(bounds))
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -72,28 +112,23 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_i
         little-endian unsigned 32-bit integers). A null or empty text is the one token ``end_id``. Repeated rows and
         null ids give pieces like any other. No rows in, no rows out.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A Python worker keeps a broadcast value between tasks, and with it the encoder and the words it has learnt.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     closing = np.array([end_id], TOKEN_ID)
 
+    def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = BatchEncoder(shared.value["definition"])
+        for doc_id, content in zip(batch["doc_id"].to_pylist(), shared.value["encoder"].encode(batch["text"])):
+            ids = np.concatenate([content, closing])
+            for piece, start in enumerate(range(0, len(ids), max_length)):
+                part = ids[start : start + max_length]
+                yield doc_id, piece, start, len(part), part.tobytes()
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or BatchEncoder(definition.value)
-            rows, starts, pieces = [], [], []
-            for row, ids in enumerate(encoder.encode(batch["text"])):
-                ids = np.concatenate([ids, closing])
-                for start in range(0, len(ids), max_length):
-                    rows.append(row)
-                    starts.append(start)
-                    pieces.append(ids[start : start + max_length].tobytes())
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "piece": pa.array([start // max_length for start in starts], pa.int32()),
-                    "start": starts,
-                    "length": [len(piece) // TOKEN_ID.itemsize for piece in pieces],
-                    "ids": pieces,
-                }
-            )
-
-    return docs.select(docs["doc_id"].cast("bigint"), or_empty("text").alias("text")).mapInArrow(cut, _PIECES)
+        pieces = (piece for batch in batches for piece in pieces_of(batch))
+        while rows := list(islice(pieces, _PIECES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _PIECE))
+
+    texts = docs.select(docs["doc_id"].cast("bigint"), F.make_valid_utf8(or_empty("text")).alias("text"))
+    return texts.mapInArrow(cut, from_arrow_schema(pa.schema(_PIECE)))
