@@ -93,6 +93,12 @@ def _bucket_of(variants: np.ndarray, buckets: int) -> np.ndarray:
     return (((mixed >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
 
 
+def _as_blobs(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of the values, cut into one binary value from each start."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
     """Pairs ``(a, b)`` within ``max_distance`` bits that connect the same values of ``fingerprint`` as all such pairs.
 
@@ -111,14 +117,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
                 variants, numbers = ball.variants(values[first : first + block_size])
                 bucket = _bucket_of(variants, buckets)
                 order = np.argsort(bucket, kind="stable")
-                parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
-                yield pa.record_batch(
-                    {
-                        "bucket": pa.array([bucket[part[0]] for part in parts], pa.int64()),
-                        "variants": [variants[part].tobytes() for part in parts],
-                        "numbers": [numbers[part].tobytes() for part in parts],
-                    }
-                )
+                present, starts = np.unique(bucket[order], return_index=True)
+                packed = [_as_blobs(column[order], starts) for column in (variants, numbers)]
+                yield pa.record_batch([present.astype(np.int32), *packed], ["bucket", "variants", "numbers"])
 
     def meet(bucket: pa.Table) -> pa.Table:
         variants = np.frombuffer(b"".join(bucket["variants"].to_pylist()), np.uint64)
@@ -130,7 +131,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
         # A fingerprint grows several hundredfold here, so tasks are sized by their output.
         fingerprints.select("fingerprint")
         .repartition(partitions, "fingerprint")
-        .mapInArrow(emit, "bucket bigint, variants binary, numbers binary")
+        .mapInArrow(emit, "bucket int, variants binary, numbers binary")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(meet, "a bigint, b bigint")
         .distinct()
