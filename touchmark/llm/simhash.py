@@ -26,8 +26,8 @@ from touchmark.session import checkpoint
 BITS = 64
 HASH_SEED = 42
 
-# How many variants are held in memory at once, both when they are made and when they meet: about 20 MB of them.
-VARIANTS_PER_BLOCK = 2_000_000
+# How many variants are held in memory at once, both when they are made and when they meet: about 10 MB of them.
+VARIANTS_PER_BLOCK = 1_000_000
 
 
 def fingerprint(text: Column | str = "text", shingle_words: int = 3) -> Column:

@@ -60,6 +60,11 @@ class BatchEncoder:
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._forget()
 
+    def __del__(self) -> None:
+        # A worker outlives the job, and Arrow would keep its hundreds of megabytes of freed buffers from later jobs.
+        self._forget()
+        pa.default_memory_pool().release_unused()
+
     def _forget(self) -> None:
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.large_list(pa.uint32()))
