@@ -9,6 +9,7 @@ from tests.comparison import assert_matches_sql
 from tests.hostile import hostile_tables
 from tests.rows import conversion, data_files, link, payment, touch, values, write_table
 from touchmark.definitions import sql_definition
+from touchmark.sources.files import Folder
 from touchmark.sources.store import StoredTable
 from touchmark.streaming.ingest import AssistedInstalls, ConversionIngest
 from touchmark.streaming.totals import CampaignHours, ClickFloods, CohortValue, DailyRevenue
@@ -156,5 +157,6 @@ def test_each_date_stays_one_folder_however_many_batches_come(spark, land):
     main = stream.stored("main", "log_date")
     assert len({path.rpartition("/")[0] for path in data_files(main.path)}) == len(main.locations) == 2
     assert main.superseded_folders() == [] and main.read().count() == 40
+    assert len(Folder(spark, main.path).names()) == 1 and not Folder(spark, f"{stream.output}/side").names()
     main.compact()
     assert [len(data_files(location)) for location in main.locations] == [1, 1] and stream.read().count() == 40

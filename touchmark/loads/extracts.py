@@ -100,7 +100,8 @@ def tenant_log_extracts(
     rows = deliver(named, "log_id", *facts, *names, "latitude", "longitude", "revenues_usd")
     output = output_folder(spark, output, "tenant_extracts")
     places = hand_over_by(rows, output, "advertiser_id", PARQUET, None if advertiser_id is None else [advertiser_id])
-    return spark.read.schema(rows.schema).option("basePath", output).parquet(*places).select(*rows.columns)
+    reader = spark.read.schema(rows.schema).options(basePath=output, pathGlobFilter="*.parquet")
+    return reader.parquet(*places).select(*rows.columns)
 
 
 def sort_rows(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

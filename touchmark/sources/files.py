@@ -61,5 +61,5 @@ class Folder:
 
     def remove_if_empty(self, name: str) -> None:
         """Remove a folder, provided that nothing at all is in it."""
-        if not self.names(name, hidden=True):
+        if self.exists(name) and not len(self._fs.listStatus(self._resolve(name))):
             self._fs.delete(self._resolve(name), False)

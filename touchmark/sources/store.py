@@ -38,6 +38,9 @@ _WRITE_PREFIX = "write=w"
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Partitioned writes leave no marker file, so that one without files of its own leaves no folder behind either.
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # What the names of the files of one write have in common.
 _JOB_ID = re.compile("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
@@ -179,7 +182,9 @@ class StoredTable:
         partitioning = [] if self.partition_by is None else [self.partition_by]
         if partitioning:
             rows = arrange_for_writing(rows, self.partition_by).sortWithinPartitions(*partitioning, *self._sort_by)
-        rows.write.save(f"{self.path}/{write}", self._format.name, partitionBy=partitioning, **self._format.options)
+        options = {**self._format.options, _SUCCESS_MARKER: not partitioning}
+        rows.write.save(f"{self.path}/{write}", self._format.name, partitionBy=partitioning, **options)
+        self._folder.remove_if_empty(write)
         return self._folders_in(write)
 
     def commit(self, schema: StructType, folders: Sequence[str], **notes: Any) -> None:
@@ -218,6 +223,8 @@ class StoredTable:
                 for name in self._folder.names(folder):
                     self._folder.move(f"{folder}/{name}", f"{home}/{name}")
                 self._folder.remove_if_empty(folder)
+        if written:
+            self._folder.remove_if_empty(written[0].partition("/")[0])
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = (), **notes: Any) -> None:
         """Replace the partitions that ``rows`` fall in, and empty any further ``partitions`` named."""
