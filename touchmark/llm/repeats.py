@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchmark.llm.corpus import document_key, or_empty
+from touchmark.llm.corpus import WORD, document_key, or_empty
 from touchmark.llm.expressions import bind, gaps_between, indexes, running_totals, span, substrings
 
 # The matches of each pattern tile a text: a unit includes the break that ends it.
@@ -23,7 +23,9 @@ SENTENCES = r"(?!\z)(?:[^\n.!?]++|[.!?](?![ \t]))*+(?:[.!?][ \t]++)?\n?"
 
 def _normalised(unit: Column) -> Column:
     """A unit's words in lower case, with one space between them."""
-    return F.array_join(F.regexp_extract_all(F.lower(unit), F.lit(r"[\p{L}\p{N}\p{M}]++"), 0), " ")
+    # Words that one space already separates are matched together, which is much cheaper than one by one.
+    runs = F.regexp_extract_all(F.lower(unit), F.lit(f"{WORD}(?: {WORD})*+"), 0)
+    return F.array_join(runs, " ")
 
 
 def _digests(units: Column, level: int, min_chars: int) -> Column:
@@ -54,13 +56,17 @@ def _repeated_spans(units: Column, level: int, min_chars: int) -> Column:
     """Where the units of one level lie that count, but are not among the document's ``firsts``."""
     firsts = F.filter(F.coalesce("firsts", F.array()), lambda first: first["level"] == level)["position"]
 
-    def locate(parts: Column) -> Column:
+    def locate(parts: Column, repeats: Column) -> Column:
+        offsets = running_totals(F.transform(parts, lambda part: F.length(part)))
+        spans = bind(offsets, lambda offset: F.transform(repeats, lambda i: span(offset[i], offset[i + 1])))
+        return F.when(F.size(repeats) > 0, spans).otherwise(F.array())
+
+    def search(parts: Column) -> Column:
         others = F.array_except(indexes(F.size(parts)), firsts)
         repeats = F.filter(others, lambda i: F.length(_normalised(parts[i])) >= min_chars)
-        offsets = running_totals(F.transform(parts, lambda part: F.length(part)))
-        return bind(offsets, lambda offset: F.transform(repeats, lambda i: span(offset[i], offset[i + 1])))
+        return bind(repeats, lambda found: locate(parts, found))
 
-    return bind(units, locate)
+    return bind(units, search)
 
 
 def _complement(spans: Column, length: Column) -> Column:
@@ -85,15 +91,17 @@ def remove_repeats(docs: DataFrame, units: Sequence[str] = (LINES, SENTENCES), m
     docs = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
     levels = [F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in units]
     repeated = F.concat(*(_repeated_spans(parts, level, min_chars) for level, parts in enumerate(levels)))
+    original, removed, length = F.col("text"), F.col("removed"), F.length("text")
+    remainder = F.array_join(substrings(original, _complement(removed, length)), "")
+    removed_chars = F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, cut: total + cut["end"] - cut["start"])
     return (
         docs.dropDuplicates(["key"])
         .join(_first_occurrences(docs, levels, min_chars), "key", "left")
-        .select("key.doc_id", F.col("text").alias("original"), _complement(repeated, F.length("text")).alias("kept"))
-        .withColumn("text", F.array_join(substrings(F.col("original"), F.col("kept")), ""))
+        .select("key.doc_id", "text", _complement(_complement(repeated, length), length).alias("removed"))
         .select(
             "doc_id",
-            "text",
-            _complement(F.col("kept"), F.length("original")).alias("removed"),
-            (F.length("original") - F.length("text")).cast("bigint").alias("removed_chars"),
+            F.when(F.size(removed) > 0, remainder).otherwise(original).alias("text"),
+            removed,
+            removed_chars.alias("removed_chars"),
         )
     )
