@@ -9,7 +9,8 @@ from tests.llm.texts import prose, with_clashes
 from tests.rows import values
 from touchmark.llm.corpus import read_table
 from touchmark.llm.queries import deduplicated_texts
-from touchmark.llm.repeats import LINES, PARAGRAPHS, remove_repeats
+from touchmark.llm.repeats import remove_repeats
+from touchmark.llm.units import LINES, PARAGRAPHS
 
 LINE = "This line is long enough to count."
 
@@ -47,6 +48,36 @@ def test_a_passage_is_found_inside_a_line_and_a_copy_loses_even_its_short_senten
     assert values(result, "doc_id", "text") == [(1, first), (2, f"{prose(2)} {prose(3)}"), (3, "")]
 
 
+def test_every_passage_of_fifty_words_is_found_without_punctuation_and_nothing_around_it_goes(docs_of, like_a_cluster):
+    random = Random(0)
+
+    def bare(seed: int, words: int) -> str:
+        return "".join(f"{word}{seed} " for word in re.findall(r"\w+", prose(seed, words)))
+
+    parts = {}
+    for n in range(300):
+        passage = bare(n, 50 + n % 3 * random.randrange(100))
+        for doc_id, spelling in ((n, passage), (1000 + n, passage.upper().replace(" ", "  "))):
+            before, after = (bare(seed + doc_id, random.randrange(80)) for seed in (2000, 4000))
+            parts[doc_id] = (before, spelling, after)
+
+    rows = remove_repeats(docs_of((doc_id, "".join(each)) for doc_id, each in parts.items())).collect()
+    assert sorted(row.doc_id for row in rows if row.removed) == list(range(1000, 1300))
+    for row in (row for row in rows if row.removed):
+        before, passage, _ = parts[row.doc_id]
+        [(start, end)] = [(start - len(before), end - len(before)) for start, end in row.removed]
+        assert 0 <= start < end <= len(passage) and len(passage[start:end].split()) >= 30
+        assert len(passage[:start].split()) <= 20 and len(passage[end:].split()) <= 20
+
+
+def test_a_text_that_loops_keeps_its_first_turn(docs_of):
+    chant = "one two three four five six seven "
+    docs = docs_of([(1, chant * 500)])
+    [text] = values(remove_repeats(docs), "text")
+    assert text.startswith(chant) and len(text.split()) < 50
+    assert values(remove_repeats(docs, passage_words=None), "removed") == [[]]
+
+
 def test_odd_rows(docs_of):
     rows = [(None, LINE), (None, "other"), (1, None), (2, ""), (3, LINE), (3, LINE), (4, f"{LINE}\n" * 30_000 + "end")]
     result = remove_repeats(with_clashes(docs_of(rows), "key", "firsts", "removed"))

@@ -1,4 +1,4 @@
-"""Substring deduplication by hashing units of text: paragraphs, lines, or the sentences within a line.
+"""Substring deduplication by hashing units of text: lines or paragraphs, and the sentences and passages within them.
 
 Units are normalised and hashed, and one aggregate over all digests finds the earliest occurrence of each. Only these
 winners travel back to their documents, which drop their other units. Nothing is ever joined on a digest, so a line
@@ -9,99 +9,77 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from touchmark.llm.corpus import WORD, document_key, or_empty
-from touchmark.llm.expressions import bind, gaps_between, indexes, running_totals, span, substrings
+from touchmark.llm.corpus import document_key, map_texts, or_empty
+from touchmark.llm.units import LINES, SENTENCES, UnitCutter
 
-# The matches of each pattern tile a text: a unit includes the break that ends it.
-PARAGRAPHS = r"(?s).+?(?:\n(?:[ \t\r]*+\n)++|\z)"
-LINES = r"(?!\z)[^\n]*+\n?"
-SENTENCES = r"(?!\z)(?:[^\n.!?]++|[.!?](?![ \t]))*+(?:[.!?][ \t]++)?\n?"
+_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_REMAINDER = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN), "removed_chars": pa.int64()})
 
 
-def _normalised(unit: Column) -> Column:
-    """A unit's words in lower case, with one space between them."""
-    # Words that one space already separates are matched together, which is much cheaper than one by one.
-    runs = F.regexp_extract_all(F.lower(unit), F.lit(f"{WORD}(?: {WORD})*+"), 0)
-    return F.array_join(runs, " ")
-
-
-def _digests(units: Column, level: int, min_chars: int) -> Column:
-    """A 96-bit digest of each unit that is long enough to count, else null; 64 bits would collide at scale."""
-
-    def digest(words: Column) -> Column:
-        halves = F.struct(F.xxhash64(F.lit(level), words).alias("high"), F.hash(words).alias("low"))
-        return F.when(F.length(words) >= min_chars, halves)
-
-    return F.transform(units, lambda unit: bind(_normalised(unit), digest))
-
-
-def _first_occurrences(docs: DataFrame, levels: Sequence[Column], min_chars: int) -> DataFrame:
-    """Per document ``key``, the ``firsts``: the level and position of its units that occur nowhere earlier."""
-    digests = F.array(*(_digests(units, level, min_chars) for level, units in enumerate(levels)))
+def _first_occurrences(docs: DataFrame, cutter: UnitCutter) -> DataFrame:
+    """Per document ``key``, the ``firsts``: the positions of its units that occur nowhere earlier."""
+    digests = map_texts(cutter.digests, "text", "array<binary>")
     return (
-        docs.select("key", F.posexplode(digests).alias("level", "digests"))
-        .select("key", "level", F.posexplode("digests").alias("position", "digest"))
-        .where(F.col("digest").isNotNull())
-        .groupBy("digest.high", "digest.low")
-        .agg(F.min(F.struct("key", "level", "position")).alias("first"))
+        docs.select("key", F.posexplode(digests).alias("position", "digest"))
+        .groupBy("digest")
+        .agg(F.min(F.struct("key", "position")).alias("first"))
         .groupBy("first.key")
-        .agg(F.collect_list(F.struct("first.level", "first.position")).alias("firsts"))
+        .agg(F.collect_list("first.position").alias("firsts"))
     )
 
 
-def _repeated_spans(units: Column, level: int, min_chars: int) -> Column:
-    """Where the units of one level lie that count, but are not among the document's ``firsts``."""
-    firsts = F.filter(F.coalesce("firsts", F.array()), lambda first: first["level"] == level)["position"]
-
-    def locate(parts: Column, repeats: Column) -> Column:
-        offsets = running_totals(F.transform(parts, lambda part: F.length(part)))
-        spans = bind(offsets, lambda offset: F.transform(repeats, lambda i: span(offset[i], offset[i + 1])))
-        return F.when(F.size(repeats) > 0, spans).otherwise(F.array())
+def _without(text: str, spans: list[list[int]]) -> tuple[str, list[tuple[int, int]], int]:
+    """What the spans leave of a text, the spans in order with touching ones merged, and their total length."""
+    kept, merged, reached = [], [], 0
+    for start, end in sorted(spans):
+        if merged and start <= reached:
+            start = merged.pop()[0]
+        else:
+            kept.append(text[reached:start])
+        reached = max(reached, end)
+        merged.append((start, reached))
+    remainder = "".join(kept) + text[reached:]
+    return remainder, merged, len(text) - len(remainder)
 
-    def search(parts: Column) -> Column:
-        others = F.array_except(indexes(F.size(parts)), firsts)
-        repeats = F.filter(others, lambda i: F.length(_normalised(parts[i])) >= min_chars)
-        return bind(repeats, lambda found: locate(parts, found))
 
-    return bind(units, search)
-
-
-def _complement(spans: Column, length: Column) -> Column:
-    return F.filter(bind(spans, lambda bound: gaps_between(bound, length)), lambda gap: gap["start"] < gap["end"])
-
-
-def remove_repeats(docs: DataFrame, units: Sequence[str] = (LINES, SENTENCES), min_chars: int = 25) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, units: Sequence[str] = (LINES, SENTENCES), min_chars: int = 25, passage_words: int | None = 50
+) -> DataFrame:
     """Keep the earliest occurrence of every unit in the corpus, by ``doc_id`` and then offset, and remove the rest.
 
     Args:
         docs: The columns ``doc_id`` and ``text``; others are ignored.
-        units: The ways to cut a text, each deduplicated by itself. ``SENTENCES`` also finds passages that were
-            pasted into the middle of a line.
-        min_chars: Shorter units, measured after normalising, recur by chance and always stay.
+        units: The ways to cut a text, as patterns of the breaks between units. Each is deduplicated by itself.
+        min_chars: Shorter units, measured after normalising, recur by chance and are no repeats by themselves.
+        passage_words: A repeat of this many words is always found, wherever it lies and however it is punctuated. It
+            goes in one piece, except for at most two fifths of this many words at either end. Repeats down to three
+            fifths of this length may go too. None looks for whole ``units`` only.
 
     Returns:
         One row per distinct ``doc_id`` and text, with what is left of ``text``, the ``removed`` spans (``start`` and
         exclusive ``end`` in code points of the original, adjacent ones merged) and their total ``removed_chars``.
-        A null text counts as empty, and long ones are read whole. Null ids rank last, and different texts with the
-        same id rank by their hash. No rows in, no rows out.
+        A null text counts as empty, bytes that are not UTF-8 become U+FFFD, and long texts are read whole. Null ids
+        rank last, and different texts with the same id rank by their hash. No rows in, no rows out.
     """
+    cutter = UnitCutter(units, min_chars, passage_words)
+
+    def remainder(text: str, firsts: list[int]) -> tuple:
+        return _without(text, np.delete(cutter.spans(text), firsts, axis=0).tolist())
+
+    @F.arrow_udf(from_arrow_type(_REMAINDER))
+    def remainders(texts: pa.Array, firsts: pa.Array) -> pa.Array:
+        return pa.array((remainder(text.as_py(), own.as_py() or []) for text, own in zip(texts, firsts)), _REMAINDER)
+
     docs = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
-    levels = [F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in units]
-    repeated = F.concat(*(_repeated_spans(parts, level, min_chars) for level, parts in enumerate(levels)))
-    original, removed, length = F.col("text"), F.col("removed"), F.length("text")
-    remainder = F.array_join(substrings(original, _complement(removed, length)), "")
-    removed_chars = F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, cut: total + cut["end"] - cut["start"])
     return (
         docs.dropDuplicates(["key"])
-        .join(_first_occurrences(docs, levels, min_chars), "key", "left")
-        .select("key.doc_id", "text", _complement(_complement(repeated, length), length).alias("removed"))
-        .select(
-            "doc_id",
-            F.when(F.size(removed) > 0, remainder).otherwise(original).alias("text"),
-            removed,
-            removed_chars.alias("removed_chars"),
-        )
+        .join(_first_occurrences(docs, cutter), "key", "left")
+        .select("key.doc_id", remainders(F.make_valid_utf8("text"), "firsts").alias("remainder"))
+        .select("doc_id", "remainder.*")
     )
