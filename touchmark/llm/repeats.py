@@ -1,36 +1,66 @@
 """Substring deduplication by hashing units of text: lines or paragraphs, and the sentences and passages within them.
 
-Units are normalised and hashed, and one aggregate over all digests finds the earliest occurrence of each. Only these
-winners travel back to their documents, which drop their other units. Nothing is ever joined on a digest, so a line
-that a third of the corpus shares shrinks to one row per task before the shuffle.
+Units are normalised and hashed once, and the occurrences of each digest are ranked: first within a batch of documents,
+then across the corpus. Only the spans of the later ones travel back to their documents. Nothing is ever joined on a
+digest, and of a line that a third of the corpus shares, just one row per batch is left to rank after the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from touchmark.llm.corpus import document_key, map_texts, or_empty
+from touchmark.llm.corpus import document_key, or_empty
 from touchmark.llm.units import LINES, SENTENCES, UnitCutter
 
+_OCCURRENCE = "start int, end int, high bigint, low int, is_repeat boolean"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _REMAINDER = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN), "removed_chars": pa.int64()})
 
+# Texts are cut in groups of about this size, whose working arrays stay in the processor's cache.
+_GROUP_BYTES = 64_000
 
-def _first_occurrences(docs: DataFrame, cutter: UnitCutter) -> DataFrame:
-    """Per document ``key``, the ``firsts``: the positions of its units that occur nowhere earlier."""
-    digests = map_texts(cutter.digests, "text", "array<binary>")
+
+def _occurrences(docs: pa.RecordBatch, cutter: UnitCutter) -> pa.RecordBatch:
+    """The units of a batch's distinct documents. ``is_repeat`` marks those that occur earlier in the same batch."""
+    row_of = {key: row for row, key in enumerate(zip(*(field.to_pylist() for field in docs["key"].flatten())))}
+    ranked = np.array([row_of[key] for key in sorted(row_of)])
+    texts, parts = docs["text"], []
+    group = pc.binary_length(texts).to_numpy()[ranked].cumsum() // _GROUP_BYTES
+    for rows in np.split(ranked, np.flatnonzero(np.diff(group)) + 1):
+        parts.append(cutter.cut(texts.take(rows).to_pylist()))
+        parts[-1]["text"] = rows[parts[-1]["text"]]
+
+    units = np.concatenate(parts)
+    order = np.argsort(units["high"], kind="stable")
+    is_repeat = np.zeros(len(units), bool)
+    is_repeat[order[1:]] = (np.diff(units["high"][order]) == 0) & (np.diff(units["low"][order]) == 0)
+    fields = {name: units[name] for name in ("start", "end", "high", "low")}
+    return pa.record_batch({"key": docs["key"].take(units["text"]), **fields, "is_repeat": is_repeat})
+
+
+def _repeated_spans(docs: DataFrame, cutter: UnitCutter) -> DataFrame:
+    """Per document ``key``, the ``spans`` of its units that occur earlier, each as an array of start and end."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_occurrences(batch, cutter) for batch in batches if batch.num_rows)
+
+    # Known repeats need no rank, so they are scattered instead of following their digest to one task.
+    high = F.when(F.col("is_repeat"), F.xxhash64("key", "start")).otherwise(F.col("high"))
+    earliest_first = Window.partitionBy("high", "low").orderBy("key", "start")
     return (
-        docs.select("key", F.posexplode(digests).alias("position", "digest"))
-        .groupBy("digest")
-        .agg(F.min(F.struct("key", "position")).alias("first"))
-        .groupBy("first.key")
-        .agg(F.collect_list("first.position").alias("firsts"))
+        docs.mapInArrow(cut, f"key {docs.schema['key'].dataType.simpleString()}, {_OCCURRENCE}")
+        .withColumn("high", high)
+        .withColumn("rank", F.rank().over(earliest_first))
+        .where(F.col("is_repeat") | (F.col("rank") > 1))
+        .groupBy("key")
+        .agg(F.collect_set(F.array("start", "end")).alias("spans"))
     )
 
 
@@ -69,17 +99,18 @@ def remove_repeats(
     """
     cutter = UnitCutter(units, min_chars, passage_words)
 
-    def remainder(text: str, firsts: list[int]) -> tuple:
-        return _without(text, np.delete(cutter.spans(text), firsts, axis=0).tolist())
+    def remainder(text: pa.Scalar, spans: pa.Scalar) -> tuple:
+        pairs = spans.values.flatten().to_numpy().reshape(-1, 2).tolist() if spans.is_valid else []
+        return _without(text.as_py(), pairs)
 
     @F.arrow_udf(from_arrow_type(_REMAINDER))
-    def remainders(texts: pa.Array, firsts: pa.Array) -> pa.Array:
-        return pa.array((remainder(text.as_py(), own.as_py() or []) for text, own in zip(texts, firsts)), _REMAINDER)
+    def remainders(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(remainder, texts, spans), _REMAINDER, size=len(texts))
 
-    docs = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
+    docs = docs.select(document_key().alias("key"), F.make_valid_utf8(or_empty("text")).alias("text"))
     return (
         docs.dropDuplicates(["key"])
-        .join(_first_occurrences(docs, cutter), "key", "left")
-        .select("key.doc_id", remainders(F.make_valid_utf8("text"), "firsts").alias("remainder"))
+        .join(_repeated_spans(docs, cutter), "key", "left")
+        .select("key.doc_id", remainders("text", "spans").alias("remainder"))
         .select("doc_id", "remainder.*")
     )

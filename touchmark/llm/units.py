@@ -1,10 +1,11 @@
-"""Cutting one text into the normalised units by which repeats are found: paragraphs, lines, sentences and windows."""
+"""Cutting texts into the normalised units by which repeats are found: paragraphs, lines, sentences and windows."""
 
 from __future__ import annotations
 
 import re
 import unicodedata
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import xxhash
@@ -13,10 +14,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 # The breaks that end a unit, and belong to it.
 PARAGRAPHS = r"\n(?:[ \t\r]*\n)+"
 LINES = r"\n"
-SENTENCES = r"[.!?][ \t]+\n?|\n"
+SENTENCES = r"[.!?\n](?:(?<=\n)|[ \t]+\n?)"
 
-# 64 bits would collide in a large corpus.
-DIGEST_BYTES = 12
+# A unit: the number of its text, its span there, and a digest of 96 bits, since 64 would collide in a large corpus.
+UNIT = np.dtype([("text", "i4"), ("start", "i4"), ("end", "i4"), ("high", "i8"), ("low", "i4")])
 
 _SPACE = ord(" ")
 # No letter or digit has this code point or a higher one.
@@ -31,60 +32,69 @@ def _folding() -> np.ndarray:
     return np.fromiter(folded, np.uint32)
 
 
-def _windows(letters: np.ndarray, bounds: np.ndarray, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first and exclusive last word of overlapping windows, of which every ``passage_words`` words hold one.
+def _between_breaks(pattern: re.Pattern, joined: str, borders: np.ndarray) -> np.ndarray:
+    """The starts and the ends of the stretches between a pattern's matches within each of the joined texts."""
+    cuts = []
+    for start, following in pairwise(borders.tolist()):
+        cuts += [start, *map(re.Match.end, pattern.finditer(joined, start, following - 1))]
+    return sliding_window_view(np.array([*cuts, len(joined)]), 2).T
+
+
+def _windows(totals: np.ndarray, text_of_word: np.ndarray, passage_words: int) -> np.ndarray:
+    """The first and the exclusive last words of overlapping windows, of which every ``passage_words`` words hold one.
 
     They are chosen by winnowing (Schleimer, Wilkerson and Aiken, 2003): of the windows within each such passage, that
     with the lowest hash. The choice depends on the passage alone, so it is the same wherever the passage is pasted.
+    ``totals`` are the sums of the letters before each word and after the last.
     """
+    if len(text_of_word) < passage_words:
+        return np.empty((2, 0), int)
     width = passage_words - 2 * passage_words // 5
-    totals = np.append(np.uint32(0), letters).cumsum(dtype=np.uint32)[bounds]
     hashes = (totals[width:] - totals[:-width]) * _GOLDEN_RATIO
     lowest = sliding_window_view(hashes, passage_words - width + 1).argmin(axis=1)
-    firsts = np.flatnonzero(np.bincount(lowest + np.arange(len(lowest))))
-    return firsts, firsts + width
+    passages = np.flatnonzero(text_of_word[: len(lowest)] == text_of_word[passage_words - 1 :])
+    firsts = np.flatnonzero(np.bincount(passages + lowest[passages]))
+    return np.array([firsts, firsts + width])
 
 
 class UnitCutter:
-    """Finds the units of a text that have at least ``min_chars`` characters once they are normalised.
+    """Finds the units of texts that have at least ``min_chars`` characters once they are normalised.
 
     A normalised unit is its words in lower case, with one space between them. Each pattern of ``breaks`` cuts one kind
-    of unit, and the windows within passages of ``passage_words`` words are a further kind. Units are listed by kind,
-    and then by start.
+    of unit, and the windows within passages of ``passage_words`` words are a further kind. Units of different kinds
+    never share a digest.
     """
 
     def __init__(self, breaks: Sequence[str], min_chars: int, passage_words: int | None) -> None:
-        if min_chars < 0 or (passage_words is not None and passage_words < 1):
-            raise ValueError("min_chars must not be negative, and passage_words must be positive or None")
+        if min_chars < 0 or (passage_words is not None and passage_words < 1) or not (breaks or passage_words):
+            raise ValueError("min_chars must not be negative, passage_words must be positive, and some unit is needed")
         self._breaks = [re.compile(pattern) for pattern in breaks]
         self._min_chars, self._passage_words, self._folding = min_chars, passage_words, _folding()
 
-    def spans(self, text: str) -> np.ndarray:
-        """Each unit's start and exclusive end, in code points of the original."""
-        return self._cut(text)[0]
-
-    def digests(self, text: str) -> list[bytes]:
-        """A digest of each unit's kind and normalised text."""
-        _, kinds, ranges, letters = self._cut(text)
-        view, units = memoryview(letters), zip(kinds.tolist(), ranges.tolist())
-        return [xxhash.xxh3_128_digest(view[start:end], kind)[:DIGEST_BYTES] for kind, (start, end) in units]
-
-    def _cut(self, text: str) -> tuple[np.ndarray, ...]:
-        """The units' spans, their kinds, their ranges among the normalised letters, and these letters."""
-        folded = self._folding.take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"), mode="clip")
+    def cut(self, texts: Sequence[str]) -> np.ndarray:
+        """Every ``UNIT`` of the texts, by kind, text and start. Short texts are much cheaper together than singly."""
+        joined = " ".join(["", *texts, ""])
+        borders = np.cumsum([1, *(len(text) + 1 for text in texts)])
+        folded = self._folding.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"), mode="clip")
         in_word = folded != _SPACE
         letters = folded[1:][in_word[1:] | in_word[:-1]]
-        # Where each word begins, and where the text ends: in the original, and among the letters.
-        offsets = np.append(np.flatnonzero(in_word[1:] > in_word[:-1]), len(text))
+        # Where each word begins, and where all end: in the joined texts, and among the normalised letters.
+        offsets = np.append(np.flatnonzero(in_word[1:] > in_word[:-1]) + 1, len(joined))
         bounds = np.append(0, np.flatnonzero(letters == _SPACE) + 1)
 
-        cuts = ([0, *(found.end() for found in pattern.finditer(text)), len(text)] for pattern in self._breaks)
-        by_kind = [np.array([each[:-1], each[1:]]) for each in cuts]
-        has_passage = self._passage_words is not None and self._passage_words < len(offsets)
-        by_kind.append(offsets.take(_windows(letters, bounds, self._passage_words) if has_passage else [[], []]))
-
-        spans = np.concatenate(by_kind, axis=1).T
+        by_kind = [_between_breaks(pattern, joined, borders) for pattern in self._breaks]
+        if self._passage_words:
+            totals = np.append(np.uint32(0), letters).cumsum(dtype=np.uint32)[bounds]
+            text_of_word = np.arange(len(texts)).repeat(np.diff(offsets.searchsorted(borders)))
+            by_kind.append(offsets[_windows(totals, text_of_word, self._passage_words)])
+        spans = np.concatenate(by_kind, axis=1)
         kinds = np.arange(len(by_kind)).repeat([each.shape[1] for each in by_kind])
         ranges = bounds[offsets.searchsorted(spans)]
-        long_enough = ranges[:, 1] - ranges[:, 0] > self._min_chars
-        return spans[long_enough], kinds[long_enough], ranges[long_enough], letters
+        long_enough = ranges[1] - ranges[0] > self._min_chars
+
+        normalised = map(memoryview(letters).__getitem__, map(slice, *ranges[:, long_enough].tolist()))
+        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, normalised, kinds[long_enough].tolist())), "<i8")
+        starts, ends = spans[:, long_enough]
+        text = borders.searchsorted(starts, side="right") - 1
+        starts, ends = starts - borders[text], np.minimum(ends, borders[text + 1] - 1) - borders[text]
+        return np.rec.fromarrays([text, starts, ends, digests[::2], digests[1::2]], UNIT)
