@@ -25,6 +25,7 @@ from touchmark.operators.filters import without_copies
 from touchmark.operators.journeys import INSTALLED, count_moves, reach_steps
 from touchmark.operators.lookups import join_groups
 from touchmark.operators.propagation import propagate
+from touchmark.operators.skew import salted_join
 from touchmark.operators.windows import cumulative_histogram, exact_percentile, group_total, sliced_running_sums
 from touchmark.session import checkpoint
 from touchmark.sources.schemas import deliver
@@ -100,7 +101,8 @@ def _near_a_start(actions: DataFrame, hours: int) -> DataFrame:
     dated = actions.withColumn("day_no", F.unix_date(day("log_created")))
     start_days = dated.where(starts_reengagement()).select(USER, "day_no").distinct()
     days_around = F.explode(F.sequence(F.col("day_no") - reach, F.col("day_no") + reach))
-    return dated.join(start_days.withColumn("day_no", days_around), [USER, "day_no"], "left_semi")
+    near_days = start_days.withColumn("day_no", days_around).distinct()
+    return salted_join(dated, near_days, [USER, "day_no"], spread_by=["log_id"])
 
 
 def _actions_and_readings(actions: DataFrame, keys: list[str], hours: int) -> DataFrame:
