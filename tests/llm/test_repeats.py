@@ -92,6 +92,11 @@ def test_odd_rows(docs_of):
     assert remove_repeats(docs_of([])).collect() == []
 
 
+def test_texts_are_shuffled_only_once(spark, sample, like_a_cluster):
+    plan = deduplicated_texts(spark, sample)._jdf.queryExecution().executedPlan().toString()
+    assert sorted(re.findall(r"Exchange hashpartitioning\(([a-z]+)", plan)) == ["high", "key", "key"]
+
+
 def test_no_long_line_is_left_twice_in_a_table(spark, sample):
     originals = dict(values(read_table(spark, sample, "documents"), "doc_id", "text"))
     rows = deduplicated_texts(spark, sample).collect()

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from touchmark.llm.corpus import document_key, or_empty
 from touchmark.llm.units import LINES, SENTENCES, UnitCutter
@@ -51,11 +52,13 @@ def _repeated_spans(docs: DataFrame, cutter: UnitCutter) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_occurrences(batch, cutter) for batch in batches if batch.num_rows)
 
+    # The key keeps its exact type, nullability included: a cast in the join would shuffle all texts a second time.
+    schema = StructType([docs.schema["key"], *StructType.fromDDL(_OCCURRENCE)])
     # Known repeats need no rank, so they are scattered instead of following their digest to one task.
     high = F.when(F.col("is_repeat"), F.xxhash64("key", "start")).otherwise(F.col("high"))
     earliest_first = Window.partitionBy("high", "low").orderBy("key", "start")
     return (
-        docs.mapInArrow(cut, f"key {docs.schema['key'].dataType.simpleString()}, {_OCCURRENCE}")
+        docs.mapInArrow(cut, schema)
         .withColumn("high", high)
         .withColumn("rank", F.rank().over(earliest_first))
         .where(F.col("is_repeat") | (F.col("rank") > 1))
