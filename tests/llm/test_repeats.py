@@ -1,6 +1,7 @@
 """Unit hashing against one pass over the corpus with a set."""
 
 import re
+from itertools import product
 from random import Random
 
 import pytest
@@ -32,7 +33,7 @@ def test_the_earliest_occurrence_stays_and_offsets_point_into_the_original(docs_
         expected.append("")
         for unit in document:
             words = " ".join(re.findall(r"\w+", unit.lower()))
-            expected[-1] += "" if words in seen and len(words) >= 25 else unit
+            expected[-1] += "" if words in seen else unit
             seen.add(words)
 
     rows = sorted(remove_repeats(docs_of(enumerate(map("".join, units))), [pattern]).collect())
@@ -41,6 +42,34 @@ def test_the_earliest_occurrence_stays_and_offsets_point_into_the_original(docs_
         assert without(original, row.removed) == row.text and row.removed_chars == len(original) - len(row.text)
 
 
+def test_a_short_line_that_many_documents_share_stays_only_in_the_first(docs_of, like_a_cluster):
+    # The notice and the texts around it are made up for the test.
+    layouts = [
+        ("{}\n", "All rights reserved.\n", "{}"),
+        ("", "ALL RIGHTS RESERVED\r\n", "{}"),
+        ("{}\n", "  All rights. Reserved!", ""),
+        ("", "All rights reserved.", ""),
+    ]
+    rows, expected = [], []
+    for n, (before, notice, after) in enumerate(layouts * 15):
+        before, after = before.format(prose(n, 20)), after.format(prose(100 + n, 20))
+        rows.append((n, before + notice + after))
+        expected.append((n, before + after, [(len(before), len(before + notice))]) if n else (*rows[0], []))
+    assert sorted(remove_repeats(docs_of(rows)).select("doc_id", "text", "removed").collect()) == expected
+
+
+def test_a_line_of_one_letter_goes_but_wordless_lines_and_short_sentences_inside_a_line_stay(docs_of):
+    first = f"Yes. {prose(1, 10)} Yes. {prose(2, 10)} Yes.\n\n---\n❤\ufe0f\n"
+    second = f"Yes. {prose(3, 10)} Yes. {prose(4, 10)} Yes.\n\n---\n✔\ufe0f\n"
+    result = remove_repeats(docs_of([(1, f"{first}Yes.\na\na\n"), (2, f"a\n{second}")]))
+    assert values(result, "doc_id", "text") == [(1, f"{first}Yes.\na\n"), (2, second)]
+
+
+def test_short_lines_that_differ_in_one_letter_all_stay(docs_of):
+    lines = ["".join(letters) for length in range(1, 5) for letters in product("abcde", repeat=length)]
+    assert values(remove_repeats(docs_of(enumerate(lines))), "doc_id", "text") == list(enumerate(lines))
+
+
 def test_a_passage_is_found_inside_a_line_and_a_copy_loses_even_its_short_sentences(docs_of):
     passage = prose(1, 60)
     first, second = f"Yes. {passage} No.", f"{prose(2)} {passage} {prose(3)}"

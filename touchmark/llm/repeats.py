@@ -89,7 +89,8 @@ def remove_repeats(
     Args:
         docs: The columns ``doc_id`` and ``text``; others are ignored.
         units: The ways to cut a text, as patterns of the breaks between units. Each is deduplicated by itself.
-        min_chars: Shorter units, measured after normalising, recur by chance and are no repeats by themselves.
+        min_chars: Shorter parts of a line, measured after normalising, recur by chance and are no repeats by
+            themselves. Whole lines and paragraphs count however short they are, as long as they have a word.
         passage_words: A repeat of this many words is always found, wherever it lies and however it is punctuated. It
             goes in one piece, except for at most two fifths of this many words at either end. Repeats down to three
             fifths of this length may go too. None looks for whole ``units`` only.

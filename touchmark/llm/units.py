@@ -20,6 +20,9 @@ SENTENCES = r"[.!?\n](?:(?<=\n)|[ \t]+\n?)"
 UNIT = np.dtype([("text", "i4"), ("start", "i4"), ("end", "i4"), ("high", "i8"), ("low", "i4")])
 
 _SPACE = ord(" ")
+_NEWLINE = ord("\n")
+# These marks only choose how a symbol is drawn. As words, they would make lines of different emoji equal.
+_PRESENTATION_SELECTORS = [0xFE0E, 0xFE0F]
 # No letter or digit has this code point or a higher one.
 _BEYOND_LETTERS = 0x34000
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
@@ -29,7 +32,9 @@ def _folding() -> np.ndarray:
     """For each code point, its lower case if it is a letter, digit or mark of any script, and else a space."""
     characters = map(chr, range(_BEYOND_LETTERS + 1))
     folded = (ord(each.lower()[0]) if unicodedata.category(each)[0] in "LNM" else _SPACE for each in characters)
-    return np.fromiter(folded, np.uint32)
+    table = np.fromiter(folded, np.uint32)
+    table[_PRESENTATION_SELECTORS] = _SPACE
+    return table
 
 
 def _between_breaks(pattern: re.Pattern, joined: str, borders: np.ndarray) -> np.ndarray:
@@ -40,6 +45,13 @@ def _between_breaks(pattern: re.Pattern, joined: str, borders: np.ndarray) -> np
     return sliding_window_view(np.array([*cuts, len(joined)]), 2).T
 
 
+def _are_whole_lines(spans: np.ndarray, code_points: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """For each span of the joined texts, whether it both starts and ends after a line break or at a text's border."""
+    starts_line = np.append(False, code_points == _NEWLINE)
+    starts_line[borders] = True
+    return starts_line[spans].all(axis=0)
+
+
 def _windows(totals: np.ndarray, text_of_word: np.ndarray, passage_words: int) -> np.ndarray:
     """The first and the exclusive last words of overlapping windows, of which every ``passage_words`` words hold one.
 
@@ -58,7 +70,7 @@ def _windows(totals: np.ndarray, text_of_word: np.ndarray, passage_words: int) -
 
 
 class UnitCutter:
-    """Finds the units of texts that have at least ``min_chars`` characters once they are normalised.
+    """Finds the units of texts: whole lines with a word, and other units of at least ``min_chars`` once normalised.
 
     A normalised unit is its words in lower case, with one space between them. Each pattern of ``breaks`` cuts one kind
     of unit, and the windows within passages of ``passage_words`` words are a further kind. Units of different kinds
@@ -75,7 +87,8 @@ class UnitCutter:
         """Every ``UNIT`` of the texts, by kind, text and start. Short texts are much cheaper together than singly."""
         joined = " ".join(["", *texts, ""])
         borders = np.cumsum([1, *(len(text) + 1 for text in texts)])
-        folded = self._folding.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"), mode="clip")
+        code_points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        folded = self._folding.take(code_points, mode="clip")
         in_word = folded != _SPACE
         letters = folded[1:][in_word[1:] | in_word[:-1]]
         # Where each word begins, and where all end: in the joined texts, and among the normalised letters.
@@ -90,11 +103,14 @@ class UnitCutter:
         spans = np.concatenate(by_kind, axis=1)
         kinds = np.arange(len(by_kind)).repeat([each.shape[1] for each in by_kind])
         ranges = bounds[offsets.searchsorted(spans)]
-        long_enough = ranges[1] - ranges[0] > self._min_chars
+        min_chars = np.where(_are_whole_lines(spans, code_points, borders), 0, self._min_chars)
+        long_enough = ranges[1] - ranges[0] > min_chars
 
         normalised = map(memoryview(letters).__getitem__, map(slice, *ranges[:, long_enough].tolist()))
-        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, normalised, kinds[long_enough].tolist())), "<i8")
+        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, normalised)), "<i8")
+        # The kind cannot be the hash's seed: under neighbouring seeds, short units like "aab" and "aac" collide.
+        high, low = digests[::2] ^ kinds[long_enough], digests[1::2]
         starts, ends = spans[:, long_enough]
         text = borders.searchsorted(starts, side="right") - 1
         starts, ends = starts - borders[text], np.minimum(ends, borders[text + 1] - 1) - borders[text]
-        return np.rec.fromarrays([text, starts, ends, digests[::2], digests[1::2]], UNIT)
+        return np.rec.fromarrays([text, starts, ends, high, low], UNIT)
