@@ -17,6 +17,8 @@ from touchmark.operators.ordering import number_rows
 from touchmark.operators.propagation import propagate
 from touchmark.operators.skew import salted_join
 from touchmark.operators.windows import cumulative_histogram, exact_percentile, sliced_running_sums
+from touchmark.session import shared_folder
+from touchmark.sources.files import Folder
 from touchmark.sources.store import StoredTable
 from touchmark.sources.tables import read_conversions
 
@@ -85,6 +87,16 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, edges_per_task):
     assert found == {component: expected[component] for component in found}
 
 
+def test_components_keep_a_realistic_size_estimate_and_leave_no_scratch_tables(spark):
+    chain = spark.range(20).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    labels = connected_components(chain)
+    estimate = labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimate.bit_length() <= 20
+    assert not any(name.startswith("scratch") for name in Folder(spark, shared_folder(spark)).names())
+    assert values(labels, "node") == list(range(21))
+    assert len(set(values(labels, "component"))) == 1
+
+
 @pytest.mark.parametrize(("origin", "conserve"), [(None, True), ("n0", False)])
 def test_propagation_with_split_hubs_equals_matrix_powers(spark, origin, conserve):
     random = Random(0)

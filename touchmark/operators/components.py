@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.operators.skew import ROWS_PER_TASK, salted_join
-from touchmark.session import checkpoint
+from touchmark.session import checkpoint, scratch_tables
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
@@ -33,18 +33,19 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, degrees: DataFrame
 
 def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component``: the id of one of its members."""
-    passes = []
-    edges = checkpoint(edges.select("a", "b"))
-    while not passes or not edges.isEmpty():
-        representatives = checkpoint(_representatives(edges, seed=len(passes)))
-        passes.append(representatives)
-        for end in "ab":
-            edges = _relabel(edges, end, representatives, representatives, edges_per_task)
-        between = edges.where(F.col("a") != F.col("b"))
-        edges = checkpoint(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-    # A representative without a later label had no edge left, and so stands for a whole component.
-    labels = passes.pop().select("node", "component")
-    for earlier in reversed(passes):
-        labels = _relabel(earlier.select("node", "component"), "component", labels, earlier, edges_per_task)
-    return checkpoint(labels)
+    with scratch_tables(edges.sparkSession) as store:
+        passes = []
+        edges = store(edges.select("a", "b"))
+        while not passes or not edges.isEmpty():
+            representatives = store(_representatives(edges, seed=len(passes)))
+            passes.append(representatives)
+            for end in "ab":
+                edges = _relabel(edges, end, representatives, representatives, edges_per_task)
+            between = edges.where(F.col("a") != F.col("b"))
+            edges = store(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+        # A representative without a later label had no edge left, and so stands for a whole component.
+        labels = passes.pop().select("node", "component")
+        for earlier in reversed(passes):
+            labels = store(_relabel(earlier.select("node", "component"), "component", labels, earlier, edges_per_task))
+        return checkpoint(labels)
