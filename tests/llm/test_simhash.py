@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.texts import frame, prose, with_clashes
 from tests.rows import values
@@ -67,6 +68,15 @@ def test_the_groups_of_a_table_equal_those_of_all_pairs(spark, sample, docs_of,
     assert any((prints[doc_id] ^ prints[leader]).bit_count() > 3 for doc_id, leader in lowest.items())
 
 
+def test_the_size_estimate_of_the_groups_does_not_compound_along_a_chain(docs_of, monkeypatch):
+    # The texts are made up for the test: each spells its own fingerprint, three bits away from the one before.
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, _: F.col(text).cast("bigint"))
+    groups = near_duplicate_groups(docs_of([(n, str(8**n - 1)) for n in range(22)]))
+    estimate = groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimate.bit_length() < 256
+    assert values(groups, "doc_id", "component_id") == [(n, 0) for n in range(22)]
+
+
 def test_odd_rows(docs_of, like_a_cluster):
     long = prose(1, 100_000)
     rows = [(1, None), (2, " \t"), (3, "Two É"), (3, "Two É"), (None, "two\nÉ"), (4, "two é"), (None, "alone")]
