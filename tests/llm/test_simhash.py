@@ -1,7 +1,9 @@
 """Fingerprints and their groups against bit-by-bit counting and all-pairs comparison."""
 
+import re
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from touchmark.llm import simhash
 from touchmark.llm.corpus import read_table
 from touchmark.llm.queries import near_duplicates
 from touchmark.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from touchmark.operators import components
 
 
 def plain_fingerprint(text: str) -> int:
@@ -77,6 +80,25 @@ def test_the_size_estimate_of_the_groups_does_not_compound_along_a_chain(docs_of
     assert values(groups, "doc_id", "component_id") == [(n, 0) for n in range(22)]
 
 
+def test_a_chain_of_near_copies_is_grouped_in_two_passes(docs_of, monkeypatch):
+    # The texts are made up for the test: each spells its own fingerprint, two bits away from the one before.
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, _: F.col(text).cast("bigint"))
+    monkeypatch.setattr(components, "_representatives", passes := Mock(wraps=components._representatives))
+    groups = near_duplicate_groups(docs_of([(n, str(4**n - 1)) for n in range(32)]))
+    assert values(groups, "doc_id", "component_id") == [(n, 0) for n in range(32)]
+    assert passes.call_count == 2
+
+
+def test_buckets_of_variants_share_tasks_and_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "VARIANTS_PER_BLOCK", 1)
+    random = Random(0)
+    pairs = sorted((value, value + 7) for value in (random.getrandbits(60) << 3 for _ in range(80)))
+    links = link_fingerprints(frame(spark, [(value,) for pair in pairs for value in pair], "fingerprint bigint"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange \S*bucket\S*, (\d+)\)", plan) == ["20"]
+    assert values(links, "a", "b") == pairs
+
+
 def test_odd_rows(docs_of, like_a_cluster):
     long = prose(1, 100_000)
     rows = [(1, None), (2, " \t"), (3, "Two É"), (3, "Two É"), (None, "two\nÉ"), (4, "two é"), (None, "alone")]

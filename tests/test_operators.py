@@ -87,6 +87,22 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, edges_per_task):
     assert found == {component: expected[component] for component in found}
 
 
+@pytest.mark.parametrize(("kind", "bits", "edges_per_task"), [("bigint", 64, 25), ("int", 32, 10_000)])
+def test_components_of_integers_hold_across_blocks_and_batches(spark, settings, kind, bits, edges_per_task):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    random = Random(0)
+    groups = [[random.getrandbits(bits) - 2 ** (bits - 1) for _ in range(size)] for size in (400, 90, 30, 9, 3, 2)]
+    edges = [edge for group in groups for edge in zip(group, group[1:])]
+    edges += [tuple(random.choices(groups[1], k=2)) for _ in range(40)]
+
+    labels = connected_components(spark.createDataFrame(edges, f"a {kind}, b {kind}"), edges_per_task).collect()
+    found = defaultdict(list)
+    for node, component in labels:
+        found[component].append(node)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
+    assert all(component in members for component, members in found.items())
+
+
 def test_components_keep_a_realistic_size_estimate_and_leave_no_scratch_tables(spark):
     chain = spark.range(20).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     labels = connected_components(chain)

@@ -29,6 +29,9 @@ HASH_SEED = 42
 # How many variants are held in memory at once, both when they are made and when they meet: about 10 MB of them.
 VARIANTS_PER_BLOCK = 1_000_000
 
+# How many such buckets one task may meet in turn. The scheduler keeps a record of every task and shuffle block.
+BUCKETS_PER_TASK = 8
+
 
 def fingerprint(text: Column | str = "text", shingle_words: int = 3) -> Column:
     """The SimHash of a whole text as a signed integer: the bits set in more than half of its shingles' XXH64 hashes.
@@ -109,6 +112,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
     block_size = max(VARIANTS_PER_BLOCK // ball.mean_size, 1)
     partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, math.ceil(fingerprints.count() / block_size))
+    tasks = max(partitions, math.ceil(buckets / BUCKETS_PER_TASK))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +136,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
         fingerprints.select("fingerprint")
         .repartition(partitions, "fingerprint")
         .mapInArrow(emit, "bucket int, variants binary, numbers binary")
-        .repartitionById(buckets, "bucket")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(meet, "a bigint, b bigint")
         .distinct()

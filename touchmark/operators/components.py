@@ -3,16 +3,30 @@
 In each pass every node is replaced by the neighbour, or itself, with the lowest hash. Whatever the graph's shape,
 this removes a constant share of the nodes on average, so long chains take only logarithmically many passes and
 each pass is cheaper than the one before. The edges of a hub are spread over tasks according to its degree.
+
+However few edges are left, each pass takes memory for its plans and broadcasts. So between two passes, tasks shorten
+the paths among integer nodes, a bounded block of edges at a time, which spares the long tail of small passes.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from touchmark.operators.skew import ROWS_PER_TASK, salted_join
 from touchmark.session import checkpoint, scratch_tables
 
+# Tasks carry the functions they run, so executors need no copy of this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with its ``count`` of edges and the lowest-hashed ``component`` among itself and its neighbours."""
@@ -31,12 +45,55 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, degrees: DataFrame
     return moved.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """All rows of the batches, in tables of at most ``size`` rows."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        while len(rows) > size:
+            yield rows.slice(0, size)
+            rows = rows.slice(size)
+        held = rows.to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _stars(block: pa.Table) -> pa.RecordBatch:
+    """An edge from each node of a block to the lowest-hashed node that the block connects it with."""
+    ends = np.concatenate([block["a"], block["b"]])
+    nodes, first, numbers = np.unique(ends, return_index=True, return_inverse=True)
+    by_hash = np.argsort(np.concatenate([block["hash_a"], block["hash_b"]])[first])
+    nodes, lowest = nodes[by_hash], np.arange(len(nodes))
+    a, b = np.argsort(by_hash)[numbers].reshape(2, -1)
+    while (apart := lowest[a] != lowest[b]).any():
+        a, b = lowest[a[apart]], lowest[b[apart]]
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while ((further := lowest[lowest]) != lowest).any():
+            lowest = further
+    leaves = nodes != nodes[lowest]
+    return pa.record_batch([nodes[leaves], nodes[lowest[leaves]]], ["a", "b"])
+
+
+def _shortened(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
+    """Edges with the same nodes and components, in stars whose centres the pass with this ``seed`` will choose.
+
+    The nodes must be integers, and no edge may be a loop.
+    """
+    return (
+        edges.coalesce(math.ceil(edges.count() / edges_per_task))
+        .withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .mapInArrow(lambda batches: map(_stars, _blocks(batches, edges_per_task)), edges.schema)
+    )
+
+
 def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component``: the id of one of its members."""
     with scratch_tables(edges.sparkSession) as store:
         passes = []
         edges = store(edges.select("a", "b"))
         while not passes or not edges.isEmpty():
+            if passes and isinstance(edges.schema["a"].dataType, IntegralType):
+                edges = store(_shortened(edges, len(passes), edges_per_task))
             representatives = store(_representatives(edges, seed=len(passes)))
             passes.append(representatives)
             for end in "ab":
